@@ -1,0 +1,113 @@
+"""Folders on any Hadoop file system that appear complete or not at all."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_PUBLISHER = "_publisher"
+_LONGEST_PARTITION_NAME = 120
+
+
+def folder_name(text: str) -> str:
+    """Any text as one visible folder name: unsafe bytes become `~XX`, so no two texts collide."""
+    unsafe = rb"^[._]|[^A-Za-z0-9._-]"
+    return re.sub(unsafe, lambda match: b"~%02X" % match[0][0], text.encode()).decode() or "~"
+
+
+def partition_name(text: Column | str) -> Column:
+    """An ASCII partition value of bounded length for text from the data, which the rows should keep as well."""
+    encoded = F.replace(F.url_encode(text), F.lit("%"), F.lit("~"))
+    shortened = F.concat_ws("~~", F.substring(encoded, 1, _LONGEST_PARTITION_NAME // 2), F.sha1(text))
+    return F.when(F.length(encoded) > _LONGEST_PARTITION_NAME, shortened).otherwise(encoded)
+
+
+class Folder:
+    """A path, with the few metadata operations that the outputs need. Data is only ever moved by Spark."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
+    def exists(self) -> bool:
+        fs, path = self._resolve()
+        return fs.exists(path)
+
+    def is_file(self) -> bool:
+        fs, path = self._resolve()
+        return fs.isFile(path)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with `prefix`; none if it does not exist."""
+        fs, path = self._resolve()
+        if not fs.exists(path):
+            return []
+        return sorted(name for status in fs.listStatus(path) if (name := status.getPath().getName()).startswith(prefix))
+
+    def read_text(self) -> str:
+        fs, path = self._resolve()
+        stream = fs.open(path)
+        try:
+            return bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; it must not exist yet."""
+        fs, path = self._resolve()
+        stream = fs.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_json(self) -> dict:
+        return json.loads(self.read_text())
+
+    def write_json(self, value: dict) -> None:
+        self.write_text(json.dumps(value))
+
+    def move_to(self, target: Folder) -> None:
+        fs, path = self._resolve()
+        fs.mkdirs(target.parent._resolve()[1])
+        if not fs.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def publish(self, fill: Callable[[Folder], None]) -> bool:
+        """Create this folder once. False if it exists, or if another writer got there first.
+
+        `fill` writes into a hidden sibling, which one rename then makes visible. A failure leaves
+        nothing that readers see, and nothing that exists is overwritten. The file system must
+        rename folders atomically, which Spark's own streaming checkpoints also rely on.
+        """
+        if self.exists():
+            return False
+        staging = self.parent / f"_staging-{uuid.uuid4().hex}"
+        fill(staging)
+        (staging / _PUBLISHER).write_text(staging.name)
+        if self.exists():
+            return False
+        # The loser of a race is refused, or lands as a hidden child of the winner; the mark tells which is which.
+        fs, path = self._resolve()
+        fs.rename(staging._resolve()[1], path)
+        return (self / _PUBLISHER).read_text() == staging.name
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
