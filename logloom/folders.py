@@ -6,6 +6,8 @@ import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ def folder_name(text: str) -> str:
 
 def partition_name(text: Column | str) -> Column:
     """An ASCII partition value of bounded length for text from the data, which the rows should keep as well."""
-    encoded = F.replace(F.url_encode(text), F.lit("%"), F.lit("~"))
+    # With a leading underscore, the text could spell the name that Spark gives the folder for nulls.
+    encoded = F.regexp_replace(F.replace(F.url_encode(text), F.lit("%"), F.lit("~")), "^_", "~5F")
     shortened = F.concat_ws("~~", F.substring(encoded, 1, _LONGEST_PARTITION_NAME // 2), F.sha1(text))
     return F.when(F.length(encoded) > _LONGEST_PARTITION_NAME, shortened).otherwise(encoded)
 
@@ -46,36 +49,32 @@ class Folder:
         return Folder(self.spark, self.path.rpartition("/")[0] or ".")
 
     def exists(self) -> bool:
-        fs, path = self._resolve()
-        return fs.exists(path)
+        return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
-        fs, path = self._resolve()
-        return fs.isFile(path)
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if it does not exist."""
-        fs, path = self._resolve()
-        if not fs.exists(path):
+        if not self.exists():
             return []
-        return sorted(name for status in fs.listStatus(path) if (name := status.getPath().getName()).startswith(prefix))
+        # Joined in the JVM, since a call for each entry would take seconds in a folder of many batches.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self) -> str:
-        fs, path = self._resolve()
-        stream = fs.open(path)
-        try:
-            return bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
-        finally:
-            stream.close()
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small file; it must not exist yet."""
-        fs, path = self._resolve()
-        stream = fs.create(path, False)
-        try:
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_json(self) -> dict:
         return json.loads(self.read_text())
@@ -84,9 +83,8 @@ class Folder:
         self.write_text(json.dumps(value))
 
     def move_to(self, target: Folder) -> None:
-        fs, path = self._resolve()
-        fs.mkdirs(target.parent._resolve()[1])
-        if not fs.rename(path, target._resolve()[1]):
+        self._fs.mkdirs(target.parent._path)
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def publish(self, fill: Callable[[Folder], None]) -> bool:
@@ -104,10 +102,17 @@ class Folder:
         if self.exists():
             return False
         # The loser of a race is refused, or lands as a hidden child of the winner; the mark tells which is which.
-        fs, path = self._resolve()
-        fs.rename(staging._resolve()[1], path)
+        self._fs.rename(staging._path, self._path)
         return (self / _PUBLISHER).read_text() == staging.name
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str):
+        """PySpark has no file system API of its own, so Hadoop's is reached through the session's JVM."""
+        return getattr(self.spark._jvm, name)

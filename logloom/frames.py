@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logloom.folders import Folder
 from logloom.session import scratch_path
 
 Item = TypeVar("Item")
@@ -21,6 +23,9 @@ Result = TypeVar("Result")
 
 PARALLEL_JOBS = 8
 
+# This much Parquet holds about two thousand messages, enough parsing to be worth a task.
+MIN_BYTES_PER_TASK = 256 * 1024
+
 
 class TooManyRows(ValueError):
     """A result that should be metadata, such as a list of fields or tables, is too large to be that."""
@@ -67,14 +72,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def input_bytes(rows: DataFrame, up_to: int) -> int:
+    """The size of the files that the rows are computed from. Counting stops once it reaches `up_to`."""
+    total = 0
+    for file in rows.inputFiles():
+        total += Folder(rows.sparkSession, unquote(file)).size()
+        if total >= up_to:
+            break
+    return total
+
+
 def missing_tasks(rows: DataFrame) -> int | None:
-    """The number of cores, if the input has too few splits to keep them all parsing; else None."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if rows.rdd.getNumPartitions() < cores else None
+    """How many tasks should parse an input that has too few splits for its size; None if it has enough."""
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits >= cores:
+        return None
+    tasks = min(cores, input_bytes(rows, up_to=cores * MIN_BYTES_PER_TASK) // MIN_BYTES_PER_TASK)
+    return tasks if tasks > splits else None
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one already has enough splits and is not shuffled."""
+    """Deal a file or two out to more cores. A large input already has enough splits and is not shuffled."""
     tasks = missing_tasks(rows)
     return rows.repartition(tasks) if tasks else rows
 

@@ -50,11 +50,13 @@ def offences(schema: Schema, added: Iterable[Addition] = ()) -> Column:
     return F.array_distinct(F.expr(_check_object("record", schema.fields, (), since)))
 
 
-def offences_by_destination(schemas: Mapping[str, Schema]) -> Column:
+def offences_by_destination(
+    schemas: Mapping[str, Schema], added: Mapping[str, Iterable[Addition]] | None = None
+) -> Column:
     """`offences` against the schema of each row's `destination`; an unknown table has no fields."""
     result = F.when(F.col("record").isNull(), None)
     for name, schema in schemas.items():
-        result = result.when(F.col("destination") == name, offences(schema))
+        result = result.when(F.col("destination") == name, offences(schema, (added or {}).get(name, ())))
     return result.otherwise(offences(Schema()))
 
 

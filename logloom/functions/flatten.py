@@ -1,14 +1,15 @@
-"""List every value of a JSON record, at any depth.
+"""List the values of a JSON record at any depth.
 
-Spark expressions cannot recurse, so this is the library's one Python function on the executors.
-It only flattens; all counting, joining and deciding on its output is left to Spark.
+Spark expressions cannot recurse, so these two helpers run in Python. They only flatten; all
+counting, joining and deciding on their output is left to Spark.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,84 +20,121 @@ from pyspark.sql.pandas.types import from_arrow_type
 from logloom import schema
 from logloom.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULLABLE, RECORD, REPEATED, STRING, Keys, join_path
 
-# The function travels with the task, so executors need not have this package installed.
+# The functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(schema)
 
 _TYPES = {str: STRING, bool: BOOLEAN, int: INTEGER, float: FLOAT, dict: RECORD, list: ARRAY}
-_PLACE = pa.struct(
+_VARIANT = pa.struct({"type": pa.string(), "mode": pa.string()})
+_FIELD = pa.struct(
     {
         "keys": pa.list_(pa.string()),
         "path": pa.string(),
-        "type": pa.string(),
-        "mode": pa.string(),
-        "starts_key": pa.bool_(),
-        "starts_path": pa.bool_(),
+        "variants": pa.list_(_VARIANT),
+        "n_occurrences": pa.int64(),
+        "n_null": pa.int64(),
+        "n_arrays": pa.int64(),
     }
 )
-_VALUE = pa.struct([*_PLACE, pa.field("text", pa.string())])
+_STRING = pa.struct({"path": pa.string(), "text": pa.string()})
 
 
-def flatten_json(json_text: Column | str, with_text: bool = False) -> Column:
-    """An array with one struct per value of a JSON object; empty where the text is null.
+def json_fields(json_text: Column | str) -> Column:
+    """An array with one struct per path of a JSON object; null where the text is null.
 
-    `keys`, `path`  where the value is, array positions left out
-    `type`, `mode`  both null for a JSON null. An array gives one REPEATED struct per non-null
-                    element, or a single one without a type if it has none
-    `starts_key`    true once for each key in each object
-    `starts_path`   true once for each path in the record, for counting records without a shuffle
-    `text`          the value if it is a string and `with_text` is set
+    `keys`, `path`   where the values are, array positions left out
+    `variants`       the distinct `type` and `mode` of the non-null values. An array shows the type
+                     of each non-null element, or a null type if it has none
+    `n_occurrences`  how many objects have the key; `n_null` of them hold null, `n_arrays` an array
     """
+    return F.arrow_udf(_fields_of_batch, from_arrow_type(pa.list_(_FIELD)))(json_text)
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_VALUE)))
-    def flatten(texts: pa.Array) -> pa.Array:
-        return _flatten_batch(texts, with_text)
 
-    return flatten(json_text)
+def json_strings(json_text: Column | str, skip: Iterable[str] = (), with_others: bool = False) -> Column:
+    """An array with the `path` and `text` of every string in a JSON object, except at the paths in `skip`.
 
+    `with_others` also lists the other non-null values and array elements, with a null `text`.
+    """
+    skip = frozenset(skip)
 
-def _flatten_batch(texts: pa.Array, with_text: bool) -> pa.Array:
-    """Records repeat the same few places, so each is converted to Arrow once and then copied by position."""
-    places, positions, strings, offsets = {}, [], [], [0]
-    for text in texts.to_pylist():
-        for place, value in _values(text) if text else ():
-            positions.append(places.setdefault(place, len(places)))
-            strings.append(value if with_text and type(value) is str else None)
+    @F.arrow_udf(from_arrow_type(pa.list_(_STRING)))
+    def strings(texts: pa.Array) -> pa.Array:
+        return _strings_of_batch(texts, skip, with_others)
+
+    return strings(json_text)
+
+
+def _fields_of_batch(texts: pa.Array) -> pa.Array:
+    """Texts repeat and so do their fields, so each is converted once and then copied by position."""
+    texts = texts.dictionary_encode()
+    distinct, positions, offsets = {}, [], [0]
+    for text in texts.dictionary.to_pylist():
+        positions += [distinct.setdefault(field, len(distinct)) for field in _kinds_by_keys(_load(text)).items()]
         offsets.append(len(positions))
-    distinct = pa.array([(keys, join_path(keys), *rest) for keys, *rest in places], _PLACE)
-    columns = [*distinct.take(pa.array(positions, pa.int32())).flatten(), pa.array(strings, pa.string())]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_VALUE)))
+    fields = pa.array([_describe(*field) for field in distinct], _FIELD).take(pa.array(positions, pa.int32()))
+    return pa.ListArray.from_arrays(offsets, fields).take(texts.indices)
 
 
-def _values(text: str) -> Iterator[tuple[tuple, object]]:
-    seen: set[Keys] = set()
-    pending = [((), _load(text))]
+def _kinds_by_keys(record: dict) -> dict[Keys, tuple]:
+    """For each path, the mode and the types of every value there."""
+    found: dict[Keys, list] = {}
+    pending = [((), record)]
     for parent, container in pending:
         if type(container) is list:
             pending += [(parent, item) for item in container if type(item) in (dict, list)]
             continue
         for key, value in container.items():
             keys = (*parent, key)
-            new = keys not in seen
-            seen.add(keys)
-            if type(value) is list:
-                for index, item in enumerate([item for item in value if item is not None] or [None]):
-                    yield (keys, _type_of(item), REPEATED, index == 0, new and index == 0), item
-            else:
-                yield (keys, _type_of(value), None if value is None else NULLABLE, True, new), value
+            found.setdefault(keys, []).append(_kind_of(value))
             if type(value) in (dict, list):
                 pending.append((keys, value))
+    return {keys: tuple(kinds) for keys, kinds in found.items()}
+
+
+def _kind_of(value: object) -> tuple[str | None, tuple]:
+    if value is None:
+        return None, ()
+    if type(value) is list:
+        return REPEATED, tuple(sorted({_type_of(item) for item in value if item is not None})) or (None,)
+    return NULLABLE, (_type_of(value),)
 
 
-def _type_of(value: object) -> str | None:
-    if type(value) is int and not -(2**63) <= value < 2**63:
-        return FLOAT
-    return _TYPES.get(type(value))
+def _type_of(value: object) -> str:
+    return FLOAT if type(value) is int and not -(2**63) <= value < 2**63 else _TYPES[type(value)]
+
+
+def _describe(keys: Keys, kinds: tuple) -> tuple:
+    modes = Counter(mode for mode, _ in kinds)
+    variants = list(dict.fromkeys((value_type, mode) for mode, types in kinds for value_type in types))
+    return keys, join_path(keys), variants, len(kinds), modes[None], modes[REPEATED]
+
+
+def _strings_of_batch(texts: pa.Array, skip: frozenset[str], with_others: bool) -> pa.Array:
+    @cache
+    def path_of(parent: str | None, key: str) -> str:
+        return join_path([key]) if parent is None else f"{parent}.{join_path([key])}"
+
+    paths, strings, offsets = [], [], [0]
+    for text in texts.to_pylist():
+        pending = [(None, _load(text))] if text else []
+        for parent, container in pending:
+            in_list = type(container) is list
+            for key, value in enumerate(container) if in_list else container.items():
+                path, kind = parent if in_list else path_of(parent, key), type(value)
+                if kind is dict or kind is list:
+                    pending.append((path, value))
+                listed = kind is str or (with_others and value is not None and (in_list or kind is not list))
+                if listed and path not in skip:
+                    paths.append(path)
+                    strings.append(value if kind is str else None)
+        offsets.append(len(paths))
+    columns = [pa.array(paths, pa.string()), pa.array(strings, pa.string())]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_STRING)))
 
 
 def _load(text: str) -> dict:
     record = json.loads(text)
-    if "\\u" in text:
+    if "\\ud" in text or "\\uD" in text:
         # An escape may name half a surrogate pair, which has no UTF-8 form. Spark reads it as `?`.
         record = json.loads(json.dumps(record, ensure_ascii=False).encode("utf-8", "replace"))
     return record

@@ -7,10 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.records import MEMBERS, as_string, members, with_members
+from logloom.functions.json_text import object_around, rebuilt
+from logloom.functions.records import MEMBERS, as_string, let, members, with_members
 
 LABELS = "map<string,string>"
 
+# Where a record has its labels, and the one among them that names its project.
+OWN_LABELS, PROJECT_KEY = "resource.labels", "project_id"
+
 # The labels that enrichment stamps on every record unless the job is given others.
 CONSTANT_LABELS: Mapping[str, str] = {"seal_id": "seal999", "env": "enrich"}
 
@@ -30,7 +34,7 @@ def overlay(*layers: Column | str) -> Column:
 
 def own_labels(record: Column | str) -> Column:
     """A record's `resource.labels`, whose values may be any JSON."""
-    return members(record, "resource.labels")
+    return members(record, OWN_LABELS)
 
 
 def string_labels(labels: Column) -> Column:
@@ -38,11 +42,25 @@ def string_labels(labels: Column) -> Column:
     return F.map_filter(F.transform_values(labels, lambda _, value: as_string(value)), lambda _, text: text.isNotNull())
 
 
-def relabelled(record: Column | str, labels: Column) -> Column:
-    """The record with `labels` laid over its `resource.labels`; every other value stays as it is."""
-    merged = F.to_variant_object(F.map_concat(own_labels(record), labels.cast(MEMBERS)))
-    resource = with_members(members(record, "resource"), {"labels": merged})
-    return with_members(members(record), {"resource": resource})
+def relabelled(json: Column, labels: Column) -> Column:
+    """The text of a record that has a project key, with `labels` laid over its own. No other value changes.
+
+    Usually only the few bytes of the label object are replaced. The whole record is rebuilt, at
+    several times the cost, where that object cannot be found safely by searching.
+    """
+
+    def overlaid(own: Column) -> Column:
+        return F.map_concat(own, labels.cast(MEMBERS))
+
+    def in_place(own: Column) -> Column:
+        return F.replace(json, own, rebuilt(own, lambda parsed: overlaid(members(parsed))))
+
+    def in_record(record: Column) -> Column:
+        merged = F.to_variant_object(overlaid(own_labels(record)))
+        resource = with_members(members(record, "resource"), {"labels": merged})
+        return with_members(members(record), {"resource": resource})
+
+    return F.coalesce(let(object_around(json, PROJECT_KEY), in_place), rebuilt(json, in_record))
 
 
 def sorted_labels(labels: Column | str) -> Column:
@@ -50,6 +68,11 @@ def sorted_labels(labels: Column | str) -> Column:
     return F.sort_array(F.map_entries(labels))
 
 
+def in_key_order(labels: Column | str) -> Column:
+    """The labels as a non-null map in key order, so that equal label sets give records of equal shape."""
+    return F.map_from_entries(sorted_labels(or_no_labels(labels)))
+
+
 def labels_text(labels: Column | str) -> Column:
     """`key=value` pairs in key order, joined by commas. Meant for people: it is not escaped."""
     return F.array_join(F.transform(sorted_labels(labels), lambda label: F.concat_ws("=", label.key, label.value)), ",")
@@ -57,4 +80,4 @@ def labels_text(labels: Column | str) -> Column:
 
 def json_labels_text(json: Column | str) -> Column:
     """`labels_text` of the string labels in a record's JSON text; the rest of the text is skipped over."""
-    return labels_text(string_labels(F.from_json(json, f"resource struct<labels:{MEMBERS}>").resource.labels))
+    return labels_text(string_labels(members(F.from_json(json, "resource variant").resource, "labels")))

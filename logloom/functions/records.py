@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, with `costly` computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(costly), use), 0)
+
+
 def members(record: Column | str, path: str = "") -> Column:
     """The keys and values of the object at a dotted path; null if no object is there."""
     return F.try_variant_get(record, f"$.{path}" if path else "$", MEMBERS)
@@ -30,7 +37,7 @@ def string_field(record: Column | str, path: str) -> Column:
     return as_string(F.try_variant_get(record, f"$.{path}", "variant"))
 
 
-def with_members(members_before: Column, replacements: dict[str, Column]) -> Column:
+def with_members(members_before: Column, replacements: Mapping[str, Column]) -> Column:
     """An object with some members set or replaced; a null replacement becomes a JSON null."""
     pairs = [part for key, value in replacements.items() for part in (F.lit(key), value.cast("variant"))]
     return F.to_variant_object(F.map_concat(members_before, F.create_map(*pairs)))

@@ -45,5 +45,9 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
+def plus_minutes(time: Column | str, minutes: float) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + round(minutes * 60 * MICROS_PER_SECOND))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)

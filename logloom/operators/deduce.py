@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import cached, collect_at_most, local_frame
-from logloom.functions.flatten import flatten_json
+from logloom.operators.shapes import shape, shape_fields
 from logloom.schema import (
     ALWAYS,
     ARRAY,
@@ -32,11 +32,6 @@ CONFLICT = "CONFLICT"
 MAX_NEW_FIELDS = 10_000
 
 
-def json_values(rows: DataFrame, *keep: str | Column, with_text: bool = False) -> DataFrame:
-    """One row per value at any depth of column `json`; see `flatten_json` for the columns."""
-    return rows.select(*keep, F.inline(flatten_json("json", with_text)))
-
-
 def agreed_type(types: Column) -> Column:
     """The field type that takes all of these distinct value types, or CONFLICT."""
     return (
@@ -53,30 +48,26 @@ def agreed_mode(modes: Column) -> Column:
     return F.when(F.size(modes) > 1, CONFLICT).when(F.array_contains(modes, REPEATED), REPEATED).otherwise(NULLABLE)
 
 
-def deduce_fields(values: DataFrame, *keys: str) -> DataFrame:
-    """The `type` and `mode` that the values of each group agree on."""
-    return (
-        values.select(*keys, "type", "mode")
-        .distinct()
-        .groupBy(*keys)
-        .agg(agreed_type(F.collect_set("type")).alias("type"), agreed_mode(F.collect_set("mode")).alias("mode"))
-    )
-
-
 @contextmanager
-def field_candidates(rows: DataFrame, schemas: Mapping[str, Schema]) -> Iterator[DataFrame]:
+def field_candidates(rows: DataFrame, schemas: Mapping[str, Schema], column: str = "json") -> Iterator[DataFrame]:
     """Per `destination` and window, the new paths whose values agree on one type and mode.
 
-    `rows` has `destination`, `json` and, if it spans several windows, `window_start`.
+    `rows` has `destination`, the records' text in `column` and, if it spans several windows, `window_start`.
     """
     window = F.unix_seconds("window_start") if "window_start" in rows.columns else F.lit(ALWAYS)
-    values = json_values(rows, "destination", window.alias("window"))
+    shapes = rows.select("destination", window.alias("window"), shape(column)).distinct()
     existing = local_frame(
         rows.sparkSession,
         [(name, keys) for name, schema in schemas.items() for keys in schema.by_keys()],
         "destination string, keys array<string>",
     )
-    fields = deduce_fields(values.join(existing, ["destination", "keys"], "anti"), "destination", "keys", "window")
+    fields = (
+        shape_fields(shapes)
+        .join(existing, ["destination", "keys"], "anti")
+        .select("destination", "keys", "window", F.inline_outer("variants"))
+        .groupBy("destination", "keys", "window")
+        .agg(agreed_type(F.collect_set("type")).alias("type"), agreed_mode(F.collect_set("mode")).alias("mode"))
+    )
     with cached(fields.where((F.col("type") != CONFLICT) & (F.col("mode") != CONFLICT))) as candidates:
         yield candidates
 
@@ -107,11 +98,6 @@ def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema]) -> dict
         asked = candidates.join(floors, ["destination", "keys"]).where(F.col("window") >= F.col("floor"))
 
 
-def find_additions(rows: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, list[Addition]]:
-    with field_candidates(rows, schemas) as candidates:
-        return plan_additions(candidates, schemas)
-
-
 def _attach(schema: Schema, first: Mapping[Keys, Addition]) -> tuple[list[Addition], dict[Keys, int]]:
     """The candidates that have a RECORD parent in time, and the parent's window for those that precede it."""
     existing = schema.by_keys()

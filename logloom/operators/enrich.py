@@ -7,10 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, own_labels, relabelled, string_labels
+from logloom.functions.labels import (
+    CONSTANT_LABELS,
+    OWN_LABELS,
+    PROJECT_KEY,
+    label_map,
+    overlay,
+    own_labels,
+    relabelled,
+    string_labels,
+)
 from logloom.functions.records import once, string_field
-from logloom.operators.joins import lookup
-from logloom.operators.parse import with_record
+from logloom.operators.joins import lookup, sample_of
+from logloom.operators.parse import parse_records, with_json
 
 MISSING_PATH, UNKNOWN_PROJECT = "missing_path", "unknown_project"
 
@@ -19,21 +28,46 @@ QUARANTINE, KEEP, FAIL = "quarantine", "keep", "fail"
 ON_MISSING = (QUARANTINE, KEEP, FAIL)
 
 
-def with_project_key(parsed: DataFrame) -> DataFrame:
-    """Add `project_id`, the string at `resource.labels.project_id`. A record without one gets a `reason`."""
-    return parsed.withColumn("project_id", once(string_field("record", "resource.labels.project_id"))).withColumn(
-        "reason", F.coalesce("reason", F.when(F.col("project_id").isNull(), MISSING_PATH))
+def enrich(
+    messages: DataFrame,
+    projects: DataFrame,
+    constants: Mapping[str, str] = CONSTANT_LABELS,
+    on_missing: str = QUARANTINE,
+) -> DataFrame:
+    """Every message of a batch or stream, with its enriched `json` or the `reason` why it has none."""
+    return apply_labels(match_projects(messages, projects, on_missing), constants)
+
+
+def keyed_records(messages: DataFrame, *paths: str) -> DataFrame:
+    """Parse the labels and any further `paths` of each message, and add its `project_id`.
+
+    A readable record without a string at `resource.labels.project_id` gets a `reason`.
+    """
+    return (
+        parse_records(messages, paths=[OWN_LABELS, *paths])
+        .withColumn("project_id", once(string_field("record", f"{OWN_LABELS}.{PROJECT_KEY}")))
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("project_id").isNull(), MISSING_PATH)))
     )
 
 
-def match_projects(parsed: DataFrame, projects: DataFrame, on_missing: str = QUARANTINE) -> DataFrame:
+def lookup_projects(messages: DataFrame, table: DataFrame) -> DataFrame:
+    """`keyed_records` with the columns of a table that has one row per `project_id`."""
+    return lookup(keyed_records(messages), table, "project_id", sample=lambda: keyed_records(sample_of(messages)))
+
+
+def match_projects(messages: DataFrame, projects: DataFrame, on_missing: str = QUARANTINE) -> DataFrame:
     """Add `project_id` and `project_labels` from a table of one non-null `labels` map per project.
 
     `project_labels` is null exactly when the project is unknown. Such a row gets a `reason`
     (`quarantine`), passes (`keep`) or stops the job (`fail`).
     """
     labels = projects.select("project_id", F.col("labels").alias("project_labels"))
-    return mark_unknown(lookup(with_project_key(parsed), labels, "project_id"), on_missing)
+    return mark_unknown(lookup_projects(messages, labels), on_missing)
+
+
+def matched_records(messages: DataFrame, projects: DataFrame) -> DataFrame:
+    """The messages of known projects with their `project_labels`."""
+    return match_projects(messages, projects, KEEP).where(F.col("project_labels").isNotNull())
 
 
 def mark_unknown(rows: DataFrame, on_missing: str = QUARANTINE) -> DataFrame:
@@ -49,36 +83,20 @@ def mark_unknown(rows: DataFrame, on_missing: str = QUARANTINE) -> DataFrame:
 
 
 def apply_labels(matched: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS) -> DataFrame:
-    """Enrich the records that have no `reason`; the others keep only their raw bytes.
+    """Enrich the `json` of the rows that have no `reason`; the others keep only their raw bytes.
 
     The project's labels win over the record's own, even over `project_id`, and the constants over both.
     """
-    record = relabelled("record", overlay("project_labels", label_map(constants)))
-    return with_record(matched, F.when(F.col("reason").isNull(), record))
-
-
-def enrich(
-    parsed: DataFrame,
-    projects: DataFrame,
-    constants: Mapping[str, str] = CONSTANT_LABELS,
-    on_missing: str = QUARANTINE,
-) -> DataFrame:
-    """Every input row, either enriched or with the `reason` why it cannot be."""
-    return apply_labels(match_projects(parsed, projects, on_missing), constants)
-
-
-def matched_records(parsed: DataFrame, projects: DataFrame) -> DataFrame:
-    """The rows of known projects with their `project_labels`, for reports that need no rewritten record."""
-    return match_projects(parsed, projects, KEEP).where(F.col("project_labels").isNotNull())
+    return with_json(matched, relabelled(F.col("json"), overlay("project_labels", label_map(constants))))
 
 
 def enriched_string_labels(constants: Mapping[str, str] = CONSTANT_LABELS) -> Column:
-    """The string labels that a matched row has after enrichment."""
+    """The string labels that a matched row will have after enrichment."""
     return overlay(string_labels(own_labels("record")), "project_labels", label_map(constants))
 
 
 def enriched_label(key: str, constants: Mapping[str, str] = CONSTANT_LABELS) -> Column:
-    """One string label of a matched row after enrichment, or null."""
+    """One string label that a matched row will have after enrichment, or null."""
     if key in constants:
         return F.lit(constants[key])
-    return F.coalesce(F.col("project_labels")[key], string_field("record", f"resource.labels.{key}"))
+    return F.coalesce(F.col("project_labels")[key], string_field("record", f"{OWN_LABELS}.{key}"))

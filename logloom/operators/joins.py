@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.frames import input_bytes
+from logloom.session import broadcast_limit
+
 # Hot keys are looked for in this share of the rows. The sample steers the plan, never the result.
 HOT_KEY_SAMPLE = 0.01
 
+# A table whose files are this many times smaller than the broadcast limit is sure to stay within it.
+_MARGIN = 4
+
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, sample: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Left join to a table that has at most one row per key.
 
-    The table is broadcast if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond
-    that both sides are shuffled, and each key too frequent for one task is salted over all tasks.
-    A stream cannot be sampled, so a large table is best joined inside `foreachBatch`.
+    No broadcast is forced: Spark checks the table against `spark.sql.autoBroadcastJoinThreshold`.
+    Where the table may be beyond that, so that both sides are shuffled, each key too frequent for
+    one task is salted over all tasks. A caller whose keys are costly to compute can supply a
+    cheaper `sample` of them. A stream cannot be sampled; join a large table inside `foreachBatch`.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), "left")
+    if rows.isStreaming or is_small(table):
+        return rows.join(table, list(keys), "left")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if rows.isStreaming else hot_key_hashes(rows, keys, tasks)
+    hot = hot_key_hashes(sample() if sample else sample_of(rows), keys, tasks)
     if not hot:
         return rows.join(table, list(keys), "left")
 
@@ -34,15 +43,20 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Compare Spark's size estimate, which comes from file or cache sizes, with the session's limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are well within the broadcast limit. False if it has none to go by."""
+    limit = broadcast_limit(table.sparkSession) // _MARGIN
+    return 0 < input_bytes(table, up_to=limit) < limit
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    return rows.sample(HOT_KEY_SAMPLE, seed=0)
 
 
-def hot_key_hashes(rows: DataFrame, keys: tuple[str, ...], tasks: int) -> list[int]:
+def hot_key_hashes(sample: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
     """Hashes of the keys with more than one task's share of the rows. There are fewer than `tasks` such keys."""
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(F.array(F.xxhash64(*keys), F.lit(None))).alias("key"))
-    counts = dict(sample.groupBy("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
+    # Every row also counts under null, which gives the total in the same pass.
+    hashes = sample.select(F.explode(F.array(F.xxhash64(*keys), F.lit(None))).alias("key"))
+    counts = dict(hashes.groupBy("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
     total = counts.pop(None, 0)
     return [key for key, count in counts.items() if count * tasks > total]

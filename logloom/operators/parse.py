@@ -7,69 +7,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.records import members, once, with_members
+from logloom.functions.json_text import read_record, skim_record, utf8_text, with_top_level
+from logloom.functions.records import once
 from logloom.session import configure
 
 BAD_UTF8, BAD_JSON = "bad_utf8", "bad_json"
 UNREADABLE = (BAD_UTF8, BAD_JSON)
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_ZERO_FRACTION = r"0++[\s,}\]]"
-_UP_TO_WHOLE_FLOAT = rf'\G((?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!{_ZERO_FRACTION}))*+\.0++)'
-
-
-def parse_records(rows: DataFrame, column: str = "data") -> DataFrame:
+def parse_records(rows: DataFrame, column: str = "data", paths: Sequence[str] | None = None) -> DataFrame:
     """Add `record` (VARIANT), its text `json`, and `reason`, to a batch or a stream.
 
     A value of `column` is readable if it is valid UTF-8 holding exactly one standard JSON object.
     Otherwise `record` and `json` are null and `reason` is `bad_utf8` or `bad_json`.
+
+    A caller that reads only some dotted `paths` of the record should name them, which is twice as
+    fast. `json` is the whole text either way.
     """
     configure(rows.sparkSession)
-    text, parsed = F.col("_text"), F.col("_parsed")
-
-    # Spark stops reading after the first JSON value. Parsing `[text,seal]` makes it read to the end,
-    # and a seal computed from the text cannot be supplied by the text itself.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _keep_floats(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    is_one_object = (
-        (F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("bigint") == seal) & text.rlike(r"\A[ \t\r\n]*\{")
-    )
+    text, readable = F.col("json"), F.col("record").isNotNull()
+    reason = F.when(text.isNull() & F.col(column).isNotNull(), BAD_UTF8).when(~readable, BAD_JSON)
     return (
-        rows.withColumn("_text", F.try_validate_utf8(F.col(column).cast("string")))
-        .withColumn("_parsed", F.from_json(sealed, "array<variant>", _STANDARD_JSON))
-        .withColumn("record", once(F.when(is_one_object, F.get(parsed, 0))))
-        .withColumns(
-            {
-                "json": F.when(F.col("record").isNotNull(), text),
-                "reason": F.when(text.isNull() & F.col(column).isNotNull(), BAD_UTF8).when(
-                    F.col("record").isNull(), BAD_JSON
-                ),
-            }
-        )
-        .drop("_text", "_parsed")
+        rows.withColumn("json", utf8_text(column))
+        .withColumn("record", once(read_record(text) if paths is None else skim_record(text, paths)))
+        .withColumns({"json": F.when(readable, text), "reason": reason})
     )
 
 
-def readable_records(rows: DataFrame, column: str = "data") -> DataFrame:
+def readable_records(rows: DataFrame, column: str = "data", paths: Sequence[str] | None = None) -> DataFrame:
     """`parse_records` without the unreadable rows."""
-    return parse_records(rows, column).where(F.col("record").isNotNull())
+    return parse_records(rows, column, paths).where(F.col("record").isNotNull())
 
 
 def promote_attributes(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Copy message attributes into the record as top-level fields `attribute_<name>`, null if absent."""
+    """Copy message attributes into `json` as top-level fields `attribute_<name>`, null if absent."""
     if not names:
         return parsed
     fields = {f"attribute_{name}": F.col("attributes")[name] for name in names}
-    return with_record(parsed, with_members(members("record"), fields))
+    return with_json(parsed, with_top_level(F.col("json"), fields))
 
 
-def with_record(parsed: DataFrame, record: Column) -> DataFrame:
-    """Replace `record`, keeping `json` in step with it."""
-    return parsed.withColumn("record", once(record)).withColumn("json", F.to_json("record"))
+def with_json(parsed: DataFrame, json: Column) -> DataFrame:
+    """Replace the `json` of the rows that have no `reason`, and drop `record`, which no longer matches it."""
+    return (
+        parsed.withColumn("json", once(F.when(F.col("reason").isNull(), json)))
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("json").isNull(), BAD_JSON)))
+        .drop("record")
+    )
 
 
-def _keep_floats(text: Column) -> Column:
-    """Respell 2.0 as 2.0e0. A VARIANT would write the first back as 2, turning a FLOAT into an INTEGER."""
-    suspect = text.contains(".0") & text.rlike(rf"\.{_ZERO_FRACTION}")
-    return F.when(suspect, F.regexp_replace(text, _UP_TO_WHOLE_FLOAT, "$1e0")).otherwise(text)
+def with_record(rewritten: DataFrame) -> DataFrame:
+    """Add the whole `record` to rows whose `json` has been rewritten."""
+    rows = rewritten.withColumn("record", once(read_record(F.col("json"))))
+    return rows.withColumn("reason", F.coalesce("reason", F.when(F.col("record").isNull(), BAD_JSON)))

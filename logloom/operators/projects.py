@@ -1,17 +1,14 @@
-"""Project labels over time: the listing at job start and the updates that follow it."""
+"""The project lookup table: the listing at job start, and the updates that follow it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import materialize, union_all
-from logloom.functions.labels import or_no_labels, sorted_labels
+from logloom.functions.labels import in_key_order
 from logloom.operators.joins import lookup
-from logloom.operators.ordered import with_preceding
-
-# The position of the listing in a project's history, before any real time.
-_LISTED = -(2**62)
 
 
 def listed_labels(listings: DataFrame) -> DataFrame:
@@ -19,7 +16,7 @@ def listed_labels(listings: DataFrame) -> DataFrame:
     return listings.groupBy("project_id").agg(
         F.max("listing_id").alias("listing_id"),
         F.count("*").alias("n_listings"),
-        or_no_labels(F.max_by("labels", "listing_id")).alias("labels"),
+        in_key_order(F.max_by("labels", "listing_id")).alias("labels"),
     )
 
 
@@ -49,90 +46,19 @@ def current_labels(listings: DataFrame, updates: DataFrame) -> DataFrame:
     return last_updates(listing_as_updates(listings).unionByName(updates)).where(~F.col("deleted")).drop("deleted")
 
 
-def label_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per longest stretch in which a project exists with one label set.
-
-    `valid_from` is null for the listed labels and `valid_to`, which is exclusive, for current ones.
-    """
-    position = F.col("position")
-    states = _timeline(listings, updates).select(
-        "project_id",
-        "changed_at",
-        F.coalesce(F.unix_micros("changed_at"), F.lit(_LISTED)).alias("position"),
-        F.when(~F.col("deleted"), sorted_labels("labels")).alias("state"),
-    )
-    changes = with_preceding(states, "previous", F.max, F.struct(position, "state"), ["project_id"], position).where(
-        ~F.col("state").eqNullSafe(F.col("previous.state"))
-    )
-    changes = materialize(
-        changes.select("project_id", "changed_at", position, "state", F.col("previous.state").isNotNull().alias("ends"))
-    )
-
-    # A change ends the version before it, starts the next one, or both.
-    starts = F.col("state").isNotNull()
-    counted = with_preceding(changes, "n_before", F.sum, starts.cast("int"), ["project_id"], position)
-    n_before = F.coalesce("n_before", F.lit(0)).cast("int")
-    borders = F.array_compact(
-        F.array(
-            F.when(F.col("ends"), F.struct(n_before.alias("version"), F.lit(False).alias("is_start"))),
-            F.when(starts, F.struct((n_before + 1).alias("version"), F.lit(True).alias("is_start"))),
-        )
-    )
-    is_start = F.col("is_start")
-    return (
-        counted.select("project_id", "changed_at", "state", F.inline(borders))
-        .groupBy("project_id", "version")
-        .agg(
-            F.max(F.when(is_start, F.col("changed_at"))).alias("valid_from"),
-            F.max(F.when(~is_start, F.col("changed_at"))).alias("valid_to"),
-            F.map_from_entries(F.max(F.when(is_start, F.col("state")))).alias("labels"),
-        )
-    )
-
-
-def labels_as_of(rows: DataFrame, listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """The `labels` and `update_id` in force for each distinct `project_id` and `publish_time` in `rows`.
-
-    `labels` is null if the project did not exist then. The times are sorted in among the updates,
-    so a busy project that also changes often costs the sum of both and not their product.
-    """
-    # Doubled positions let an update take effect just before a message of the same microsecond.
-    changes = _timeline(listings, updates).select(
-        "project_id",
-        F.coalesce(F.unix_micros("changed_at") * 2, F.lit(_LISTED)).alias("position"),
-        F.struct("update_id", F.when(~F.col("deleted"), sorted_labels("labels")).alias("labels")).alias("change"),
-    )
-    moments = (
-        rows.where(F.col("project_id").isNotNull())
-        .select("project_id", "publish_time")
-        .distinct()
-        .withColumn("position", F.unix_micros("publish_time") * 2 + 1)
-    )
-    change = F.when(F.col("change").isNotNull(), F.struct("position", "change"))
-    return (
-        with_preceding(union_all([changes, moments]), "last", F.max, change, ["project_id"], F.col("position"))
-        .where(F.col("publish_time").isNotNull())
-        .select(
-            "project_id",
-            "publish_time",
-            "last.change.update_id",
-            F.map_from_entries("last.change.labels").alias("labels"),
-        )
-    )
-
-
 def with_listed_label(rows: DataFrame, listings: DataFrame, key: str) -> DataFrame:
     """Add one label of each row's project as a column, and `listed`."""
-    projects = listed_labels(listings).select("project_id", F.col("labels")[key].alias(key), F.lit(True).alias("listed"))
+    label = F.col("labels")[key].alias(key)
+    projects = listed_labels(listings).select("project_id", label, F.lit(True).alias("listed"))
     return lookup(rows, projects, "project_id").withColumn("listed", F.col("listed").isNotNull())
 
 
-def _timeline(listings: DataFrame, updates: DataFrame) -> DataFrame:
+def timeline(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """The listing and the updates that take effect: of those at one time, the one with the highest id."""
     return listing_as_updates(listings).unionByName(_one_update(updates, ["project_id", "changed_at"], F.max_by))
 
 
-def _one_update(updates: DataFrame, keys: list[str], pick) -> DataFrame:
-    update: Column = F.struct("update_id", "changed_at", "deleted", or_no_labels("labels").alias("labels"))
+def _one_update(updates: DataFrame, keys: list[str], pick: Callable[[Column, Column], Column]) -> DataFrame:
+    update = F.struct("update_id", "changed_at", "deleted", in_key_order("labels").alias("labels"))
     chosen = pick(update, F.struct("changed_at", "update_id"))
     return updates.groupBy(*keys).agg(chosen.alias("update")).select("project_id", "update.*")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, in_parallel, spread
+from logloom.frames import cached, in_parallel, local_frame, spread
 from logloom.functions.conformance import offences_by_destination
 from logloom.operators.parse import UNREADABLE, parse_records
-from logloom.operators.validate import check_fit, mark_first_offence
-from logloom.plans.load import RECOVERED, widen_for
+from logloom.operators.validate import mark_first_offence
+from logloom.plans.load import RECOVERED
+from logloom.plans.widen import widener_for
 from logloom.sinks.log_table import LogTable, Widening
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
@@ -21,6 +24,8 @@ from logloom.sources.schemas import destinations
 REPLAYED = "replayed"
 LOAD_FAILED = "load_failed"
 
+Result = TypeVar("Result")
+
 _log = logging.getLogger(__name__)
 
 
@@ -28,22 +33,37 @@ def recover_rows(rows: DataFrame, warehouse: Warehouse, batch: Batch, stop_on_er
     """Widen each row's `destination`, append the rows that then fit and keep the rest in `rejected_rows`.
 
     With a `window_start` column, a destination's windows take effect in time order: a row is judged
-    by the schema just after its own window. However many windows there are, a destination costs one
-    schema change and one append. A missing table is created.
+    by the schema just after its own window. However many windows there are, the rows are read twice
+    and a destination costs one schema change and one append. A missing table is created.
 
     If a table cannot be loaded, its rows are kept as `load_failed` and the other tables go on,
     unless `stop_on_error` is set. Any number of jobs may recover into the same tables at once.
     """
+    rejected = warehouse.rejected_rows
+    # Once the rows of a failed load have been filed, a retry must not load them as well.
+    failures = rejected.notes(batch)["failures"] if rejected.has(batch) else {}
+    tables = _Destinations(warehouse, destinations(rows), batch, failures, stop_on_error)
+
+    with widener_for(rows, tables.attempt(LogTable.schema), "payload") as widener:
+        widenings = tables.attempt(lambda table: widener.widen(table, batch))
+    found = offences_by_destination(
+        {name: widening.schema for name, widening in widenings.items()},
+        {name: widening.added for name, widening in widenings.items()},
+    )
+    with cached(mark_first_offence(parse_records(rows, "payload"), found).drop("json")) as judged:
+        # Computed here, a failure to read the rows is not mistaken for one of the tables.
+        judged.count()
+        fitting = judged.where(F.col("reason").isNull())
+        tables.attempt(lambda table: _append(fitting, table, RECOVERED, batch, widenings[table.name]))
 
-    def recover_table(name: str) -> None:
-        parsed = parse_records(spread(rows.where(F.col("destination") == name)), "payload")
-        _recover_table(parsed, warehouse, warehouse.log_table(name), batch.part(name), stop_on_error)
-
-    in_parallel(warehouse.spark, recover_table, destinations(rows))
+        lost = F.col("destination").isin(list(failures)) & F.col("record").isNotNull()
+        outcomes = judged.withColumn("reason", F.when(lost, LOAD_FAILED).otherwise(F.col("reason")))
+        rejected.append(outcomes.where(F.col("reason").isNotNull()), batch, {"failures": failures})
+        warehouse.recovery_audit.append(_window_audit(outcomes, widenings, failures), batch)
 
 
 def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, batch: Batch | None = None) -> None:
-    """Deal the windows out to several workers that recover side by side.
+    """Deal the windows out to several workers that recover side by side, as separate jobs would.
 
     Windows then no longer take effect in time order: where rows disagree on a new field's type, the
     first worker to publish decides it, and the rows of the other type are rejected.
@@ -61,79 +81,94 @@ def replay_rejected(warehouse: Warehouse) -> None:
     """Move the rejected rows that fit their table by now into it. No field is added.
 
     The rows that stay get the `path` and `reason` of their smallest offence against today's schema.
+    Those of a failed load are left to `retry_failed_loads`.
     """
 
     def decide(rejected: DataFrame) -> DataFrame:
         schemas = {name: warehouse.log_table(name).schema() for name in destinations(rejected)}
-        parsed = parse_records(spread(rejected.drop("reason", "path")), "payload")
+        parsed = parse_records(spread(rejected).withColumn("_untried", F.col("reason") == LOAD_FAILED), "payload")
+        parsed = parsed.withColumn("reason", F.when(F.col("_untried"), LOAD_FAILED).otherwise(F.col("reason")))
         judged = mark_first_offence(parsed, offences_by_destination(schemas))
-        return judged.drop("record", "json").withColumn("leaves", F.col("reason").isNull())
+        return judged.drop("record", "json", "_untried").withColumn("leaves", F.col("reason").isNull())
 
     def deliver(fitting: DataFrame, batch: Batch) -> None:
         def append(name: str) -> None:
             table = warehouse.log_table(name)
-            parsed = parse_records(fitting.where(F.col("destination") == name), "payload")
-            table.append_records(_as_table_rows(parsed, REPLAYED), batch, table.widen(batch, lambda _: ()))
+            _append(parse_records(fitting, "payload"), table, REPLAYED, batch, table.widen(batch, lambda _: ()))
 
         in_parallel(warehouse.spark, append, destinations(fitting))
 
-    warehouse.rejected_rows.settle(decide, deliver)
+    warehouse.rejected_rows.settle(decide, deliver, update_staying=True)
 
 
-def _recover_table(parsed: DataFrame, warehouse: Warehouse, table: LogTable, batch: Batch, stop_on_error: bool) -> None:
-    rejected = warehouse.rejected_rows
-    # Once the rows of a failed load have been filed, a retry must not load them as well.
-    failure = rejected.notes(batch)["failure"] if rejected.has(batch) else None
-    widening = None
-    with ExitStack() as stack:
-        if failure is None:
+def retry_failed_loads(warehouse: Warehouse) -> None:
+    """Recover the rows kept as `load_failed` once more. Unlike a replay, this adds the fields they need."""
+
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        recover_rows(spread(rows.drop("reason", "path")), warehouse, batch)
+
+    warehouse.rejected_rows.settle(lambda rows: rows.withColumn("leaves", F.col("reason") == LOAD_FAILED), deliver)
+
+
+@dataclass(frozen=True)
+class _Destinations:
+    """The tables of one batch, of which some may have failed."""
+
+    warehouse: Warehouse
+    names: Iterable[str]
+    batch: Batch
+    failures: dict[str, str]
+    stop_on_error: bool
+
+    def attempt(self, step: Callable[[LogTable], Result]) -> dict[str, Result]:
+        """Take a step on every table that has not failed, side by side. An error fails only its own table."""
+        results = {}
+
+        def run(name: str) -> None:
+            table = self.warehouse.log_table(name)
             try:
-                widening = widen_for(parsed, table, batch)
-                judged = stack.enter_context(cached(check_fit(parsed, widening.schema, widening.added).drop("json")))
-                table.append_records(_as_table_rows(judged.where(F.col("reason").isNull()), RECOVERED), batch, widening)
+                results[name] = step(table)
             except Exception as error:
-                if stop_on_error or table.has(batch):
+                if self.stop_on_error or table.has(self.batch):
                     raise
-                _log.exception("could not load %s; its rows are kept as %s", table.name, LOAD_FAILED)
-                failure = f"{type(error).__name__}: {error}".splitlines()[0]
-        if failure is not None:
-            judged = parsed.withColumn("reason", F.coalesce("reason", F.lit(LOAD_FAILED)))
-        rejected.append(judged.where(F.col("reason").isNotNull()), batch, {"failure": failure})
-        warehouse.recovery_audit.append(_window_audit(judged, widening, failure), batch)
+                _log.exception("could not load %s; its rows are kept as %s", name, LOAD_FAILED)
+                self.failures[name] = f"{type(error).__name__}: {error}".splitlines()[0]
+
+        in_parallel(self.warehouse.spark, run, [name for name in self.names if name not in self.failures])
+        return dict(sorted(results.items()))
 
 
-def _as_table_rows(rows: DataFrame, origin: str) -> DataFrame:
-    return rows.withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")})
+def _append(fitting: DataFrame, table: LogTable, origin: str, batch: Batch, widening: Widening) -> None:
+    rows = fitting.where(F.col("destination") == table.name)
+    table.append_records(rows.withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")}), batch, widening)
 
 
-def _window_audit(judged: DataFrame, widening: Widening | None, failure: str | None) -> DataFrame:
-    """One row per window, also if it loaded nothing. The field counts are null if the schema could not be read."""
-    keys = [name for name in ("destination", "window_start") if name in judged.columns]
+def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failures: Mapping[str, str]) -> DataFrame:
+    """One row per window, also if it loaded nothing. The field counts are null if the table could not be widened."""
+    tables = [(name, None, None, error) for name, error in failures.items() if name not in widenings]
+    tables += [
+        (name, [new.window for new in widening.added], len(widening.schema.paths()), failures.get(name, widening.problem))
+        for name, widening in widenings.items()
+    ]
+    columns = "destination string, added_at array<bigint>, n_final bigint, error string"
+
+    windowed = "window_start" in outcomes.columns
+    window = F.unix_seconds("window_start") if windowed else F.array_max("added_at")
     n_in, n_loaded, n_unreadable = F.col("n_in"), F.col("n_loaded"), F.col("n_unreadable")
-    audit = (
-        judged.groupBy(*keys)
+    return (
+        outcomes.groupBy("destination", *(["window_start"] if windowed else []))
         .agg(
             F.count("*").alias("n_in"),
             F.count_if(F.col("reason").isNull()).alias("n_loaded"),
             F.count_if(F.col("reason").isin(*UNREADABLE)).alias("n_unreadable"),
         )
+        .join(local_frame(outcomes.sparkSession, tables, columns), "destination", "left")
         .withColumns(
             {
                 "n_rejected": n_in - n_loaded - n_unreadable,
+                "n_fields_added": F.array_size(F.filter("added_at", lambda start: start == window)).cast("bigint"),
+                "n_fields": F.col("n_final") - F.array_size(F.filter("added_at", lambda start: start > window)),
                 "outcome": F.when(n_loaded == n_in, "complete").when(n_loaded == 0, "failed").otherwise("partial"),
-                "error": F.lit(failure or widening.problem).cast("string"),
             }
         )
     )
-    if widening is None:
-        return audit
-
-    added_at = F.from_json(F.lit(str([addition.window for addition in widening.added])), "array<bigint>")
-    window = F.unix_seconds("window_start") if "window_start" in keys else F.array_max(added_at)
-    added_later = F.size(F.filter(added_at, lambda start: start > window))
-    return audit.withColumns(
-        {
-            "n_fields_added": F.size(F.filter(added_at, lambda start: start == window)).cast("bigint"),
-            "n_fields": (len(widening.schema.paths()) - added_later).cast("bigint"),
-        }
-    )

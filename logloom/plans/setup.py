@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.frames import local_frame
+from logloom.frames import in_parallel, local_frame
 from logloom.functions.conformance import sql_string
 from logloom.schema import Schema, join_path
-from logloom.sinks.log_table import LogTable
+from logloom.sinks.log_table import LogTable, Widening
+from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import LOG_TABLE, Warehouse
 
 # The description and label of the main log table.
@@ -17,11 +18,24 @@ LOG_TABLE_DESCRIPTION = "Enriched Logs Table"
 LOG_TABLE_LABELS: Mapping[str, str] = {"organization": "development"}
 
 
-def create_tables(warehouse: Warehouse, schemas: Mapping[str, Schema]) -> None:
-    """Create each table empty; one that exists is left as it is."""
-    for name, schema in schemas.items():
-        about = (LOG_TABLE_DESCRIPTION, LOG_TABLE_LABELS) if name == LOG_TABLE else ()
-        warehouse.log_table(name).create(schema, *about)
+def create_table(
+    table: LogTable, schema: Schema, description: str | None = None, labels: Mapping[str, str] | None = None
+) -> bool:
+    """Create a table without rows. False, and no change, if it exists.
+
+    The main log table has a default description and label. An empty Parquet file shows the schema
+    to readers that know nothing of this library.
+    """
+    if table.name == LOG_TABLE:
+        description, labels = description or LOG_TABLE_DESCRIPTION, labels or LOG_TABLE_LABELS
+    if not table.create(schema, description, labels):
+        return False
+    return table.append_entries(table.read([]), Batch("created"), Widening(schema))
+
+
+def declare_tables(warehouse: Warehouse, schemas: Mapping[str, Schema]) -> None:
+    """Make sure that each table exists and has at least the fields of its schema file."""
+    in_parallel(warehouse.spark, lambda name: warehouse.log_table(name).declare(schemas[name]), schemas)
 
 
 def describe_tables(spark: SparkSession, tables: Iterable[LogTable]) -> DataFrame:
@@ -40,30 +54,22 @@ def describe_tables(spark: SparkSession, tables: Iterable[LogTable]) -> DataFram
 def register_table(table: LogTable) -> None:
     """Let SQL read `dataset.table` from the session's catalog. Call it again after the table has gained fields.
 
-    The catalog entry is external: it points at the table's folder and owns no files.
+    `dataset.table` is a view with exactly the table's fields, description and labels. It reads
+    `dataset.table_v<n>`, an external table with the n-th schema that points at the table's folder.
     """
-    spark, definition = table.spark, table.versions()[-1]
+    spark, versions = table.spark, table.versions()
     dataset, _, name = table.name.rpartition(".")
-    qualified = ".".join(_quoted(part) for part in (dataset, name) if part)
-    if dataset:
-        location = sql_string(table.folder.parent.path)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)} LOCATION {location}")
-    if spark.catalog.tableExists(qualified):
-        described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {qualified}").collect()}
-        if described.get("Type") != "EXTERNAL" or not described.get("Location", "").endswith(table.folder.name):
-            raise ValueError(f"the catalog already has another table named {table.name}")
-        spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(
-        qualified,
-        table.folder.path,
-        "parquet",
-        table.read([]).schema,
-        definition.description,
-        recursiveFileLookup="true",
-    )
-    if definition.labels:
-        labels = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in definition.labels.items())
-        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({labels})")
+    view, files = (f"{_quoted(dataset)}.{_quoted(name + suffix)}" for suffix in ("", f"_v{len(versions) - 1}"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)}")
+    if not spark.catalog.tableExists(files):
+        spark.catalog.createTable(files, table.folder.path, "parquet", table.read([]).schema, recursiveFileLookup="true")
+    spark.catalog.refreshTable(files)
+
+    description, labels = versions[-1].description, versions[-1].labels
+    comment = "" if description is None else f"COMMENT {sql_string(description)}"
+    pairs = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in labels.items())
+    properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {comment} {properties} AS SELECT entry.* FROM {files}")
 
 
 def _quoted(name: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from logloom.operators.projects import last_updates
 from logloom.operators.validate import check_fit
 from logloom.schema import Schema
 from logloom.sinks.log_table import LogTable, Widening
-from logloom.sinks.tables import Batch, Table
+from logloom.sinks.tables import Batch, Check, Table
 from logloom.sinks.warehouse import Warehouse
 
 STORED, INSERTED = "stored", "inserted"
@@ -32,7 +32,7 @@ def entry_schema(stored: DataFrame) -> Schema:
     return Schema.from_spark(stored.schema["entry"].dataType)
 
 
-def expect_rows(expected: int, total: Column | None = None) -> Callable[[DataFrame], None]:
+def expect_rows(expected: int, total: Column | None = None) -> Check:
     """A check for `Table` writes: the rows written, or their `total`, must come to `expected`."""
 
     def check(written: DataFrame) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logloom.folders import Folder
 from logloom.plans.stored import entry_schema, expect_rows
 from logloom.schema import Schema, SchemaError
-from logloom.sinks.folders import Folder
 from logloom.sinks.log_table import LogTable, Widening
 from logloom.sinks.tables import Batch
 

@@ -3,3 +3,22 @@
 `data_dir` holds the inputs as `<name>.parquet`; see `Dataset`. A job runs to the end of its input in
 a new scratch warehouse, and what it wrote there is read back and returned.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logloom.queries import enrichment, labels, loading, monitoring, recovery, schemas, stored
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (enrichment, loading, recovery, stored, labels, schemas, monitoring)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -77,5 +77,5 @@ class Dataset:
 
     @property
     def to_the_end(self) -> StreamOptions:
-        """Options that make a stream read all input, decide on every row, and stop."""
-        return StreamOptions(self.warehouse.checkpoint("job"))
+        """Options that make a new stream read all input, decide on every row, and stop."""
+        return StreamOptions(scratch_path(self.spark, "stream"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.labels import labels_text
-from logloom.operators.projects import label_history
+from logloom.operators.history import label_history
 from logloom.queries.dataset import Dataset
 from logloom.reports import labels, projects, teams
 from logloom.streaming.labels import follow_updates, live_projects

@@ -10,12 +10,14 @@ from logloom.functions.entries import entry_field, length_or_zero
 from logloom.operators.parse import UNREADABLE
 from logloom.operators.windows import batch_summaries, with_window
 from logloom.plans import recover
-from logloom.plans.setup import create_tables
+from logloom.plans.setup import declare_tables
 from logloom.plans.stored import import_stored
 from logloom.queries.dataset import Dataset
 from logloom.schema import INTEGER, SPARK_TYPES
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
+from logloom.sources.files import stream_failed_rows
+from logloom.streaming.load import load_stream
 from logloom.streaming.recover import batch_failed_rows, recover_stream
 
 WORKERS = 3
@@ -31,9 +33,23 @@ def recover_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recovery job; one row per failed row, as found in its table or among the rejected."""
     data = _after_recovery(spark, data_dir)
     windows = with_window(data.failed_rows).select("failure_id", "window_start")
-    return _outcomes(data.warehouse).join(windows, "failure_id").select(
-        "failure_id", "destination", "window_start", "status"
+    outcomes = _outcomes(data.warehouse).join(windows, "failure_id")
+    return outcomes.select("failure_id", "destination", "window_start", "status")
+
+
+def load_then_recover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load job, then the recovery job on the rows that it set aside; where each message is in the end."""
+    data = Dataset(spark, data_dir)
+    warehouse, table = data.warehouse, data.warehouse.log_table()
+    load_stream(data.message_stream, warehouse, table, data.declared, data.to_the_end)
+    if warehouse.failed_rows.batches():
+        recover_stream(stream_failed_rows(spark, warehouse.failed_rows.folder.path), warehouse, data.to_the_end)
+    loaded = table.read().select(F.col("source_id").alias("message_id"), F.col("origin").alias("outcome"))
+    rejected = warehouse.rejected_rows.read().select(
+        F.col("failure_id").alias("message_id"), F.lit("rejected").alias("outcome"), "path", "reason"
     )
+    unreadable = warehouse.quarantine.read().select("message_id", F.lit("unreadable").alias("outcome"))
+    return union_all([loaded, rejected, unreadable])
 
 
 def recovery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +60,7 @@ def recovery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover, then retry the rejected rows against the final schemas; one row per row that was retried."""
     data = Dataset(spark, data_dir)
-    create_tables(data.warehouse, data.schemas)
+    declare_tables(data.warehouse, data.schemas)
     recover.recover_rows(with_window(data.failed_rows), data.warehouse, Batch.of_input("recovery", data.failed_rows))
     recover.replay_rejected(data.warehouse)
     retried = (F.col("origin") == recover.REPLAYED) | (F.col("status") == "rejected")
@@ -54,7 +70,7 @@ def replay_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_with_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let several workers recover into the same tables at once; one row per failed row with what became of it."""
     data = Dataset(spark, data_dir)
-    create_tables(data.warehouse, data.schemas)
+    declare_tables(data.warehouse, data.schemas)
     recover.recover_with_workers(with_window(data.failed_rows), data.warehouse, WORKERS)
     return _outcomes(data.warehouse).drop("origin")
 
@@ -85,7 +101,7 @@ def append_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_recovery(spark: SparkSession, data_dir: str) -> Dataset:
     data = Dataset(spark, data_dir)
-    create_tables(data.warehouse, data.schemas)
+    declare_tables(data.warehouse, data.schemas)
     recover_stream(data.failed_row_stream, data.warehouse, data.to_the_end)
     return data
 
@@ -102,7 +118,5 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
         for table in warehouse.log_tables()
     ]
     status = F.when(F.col("reason").isin(*UNREADABLE), "unreadable").otherwise("rejected")
-    kept = warehouse.rejected_rows.read().select(
-        "failure_id", "destination", status.alias("status"), "path", "reason", F.lit(None).cast("string").alias("origin")
-    )
-    return union_all([kept, *loaded])
+    kept = warehouse.rejected_rows.read().select("failure_id", "destination", status.alias("status"), "path", "reason")
+    return union_all([kept.withColumn("origin", F.lit(None).cast("string")), *loaded])

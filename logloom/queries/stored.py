@@ -16,7 +16,7 @@ from logloom.reports import access, delivery, fields
 def enrich_stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the stored table with project and constant labels added, and return its rows."""
     data = Dataset(spark, data_dir)
-    table = data.warehouse.table("labelled_logs")
+    table = data.warehouse.labelled_logs
     table.replace(stored.label_stored(data.stored, data.projects))
     return table.read().select(
         "row_id",
@@ -31,7 +31,7 @@ def enrich_stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_changed_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the stored rows of listed projects, correct them after the updates, and return the corrections."""
     data = Dataset(spark, data_dir)
-    table = data.warehouse.table("labelled_logs")
+    table = data.warehouse.labelled_logs
     table.replace(stored.label_stored(data.stored, data.projects).where("matched"))
     corrections = stored.relabel(table, data.updates)
     return corrections.withColumns({name: labels_text(name) for name in ("old_labels", "new_labels")})

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.audit import CHECKS, PRINCIPAL, is_denial
 from logloom.functions.records import string_field
 from logloom.functions.times import utc_day
-from logloom.operators.enrich import with_project_key
+from logloom.operators.enrich import keyed_records
 from logloom.operators.joins import lookup
-from logloom.operators.parse import parse_records
 from logloom.operators.projects import with_listed_label
 from logloom.reports.fields import SKETCH_BITS
 
-PRINCIPAL = "protoPayload.authenticationInfo.principalEmail"
-
-
-def is_denial(check: Column) -> Column:
-    """An element of `authorizationInfo` is a denial unless it says that it was granted."""
-    return check.isNotNull() & ~check.granted.eqNullSafe(True)
-
 
 def denied_permissions(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """Per team and permission that is ever denied: checks, denials, and the callers and projects denied."""
@@ -30,7 +23,7 @@ def denied_permissions(stored: DataFrame, listings: DataFrame) -> DataFrame:
         stored.select(
             F.col("entry.resource.labels.project_id"),
             F.col(f"entry.{PRINCIPAL}").alias("principal"),
-            F.explode("entry.protoPayload.authorizationInfo").alias("check"),
+            F.explode(f"entry.{CHECKS}").alias("check"),
         )
         .where(F.col("check").isNotNull())
         .withColumn("denied", is_denial(F.col("check")))
@@ -67,15 +60,17 @@ def top_callers(stored: DataFrame, listings: DataFrame, top: int = 10) -> DataFr
         .withColumn("rank", F.row_number().over(most_first))
         .where(F.col("rank") <= top)
         .join(of_teams.groupBy("team").agg(F.sum("n").alias("n_team")), "team")
-        .select("team", "rank", "principal", "n_rows", "n_projects", F.try_divide("n_rows", "n_team").alias("team_share"))
+        .withColumn("team_share", F.try_divide("n_rows", "n_team"))
+        .select("team", "rank", "principal", "n_rows", "n_projects", "team_share")
     )
 
 
 def daily_caller_sketches(messages: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project label and day, the number of rows and a sketch of their principals, for `estimate_callers`."""
     calls = (
-        with_project_key(parse_records(messages))
-        .groupBy("project_id", utc_day("publish_time").alias("day"), string_field("record", PRINCIPAL).alias("principal"))
+        keyed_records(messages, PRINCIPAL)
+        .withColumns({"day": utc_day("publish_time"), "principal": string_field("record", PRINCIPAL)})
+        .groupBy("project_id", "day", "principal")
         .agg(F.count("*").alias("n"))
         .dropna()
     )
@@ -92,9 +87,10 @@ def daily_caller_sketches(messages: DataFrame, projects: DataFrame) -> DataFrame
 def estimate_callers(sketches: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
     """Distinct principals per label on each day of a range and, with a null `day`, over the whole range."""
     day_or_all = F.explode(F.array("day", F.lit(None)))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("principals"))
     return (
         sketches.where(F.col("day").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")))
         .withColumn("day", day_or_all)
         .groupBy("label_key", "label_value", "day")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("principals")).alias("est_principals"))
+        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("est_principals"))
     )

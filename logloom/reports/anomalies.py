@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize
+from logloom.functions.audit import CHECKS, METHOD, is_denial
 from logloom.functions.records import string_field
 from logloom.functions.times import SECONDS_PER_HOUR, window_start
-from logloom.operators.enrich import with_project_key
+from logloom.operators.enrich import keyed_records
 from logloom.operators.joins import lookup
-from logloom.operators.parse import parse_records
 from logloom.operators.projects import with_listed_label
-from logloom.reports.access import is_denial
 
 # To be flagged, a count must be this many standard deviations and this many times off its expectation.
 MIN_SCORE, MIN_RATIO = 5.0, 4.0
@@ -31,8 +30,8 @@ def learn_baseline(stored: DataFrame, listings: DataFrame) -> DataFrame:
     """Stored rows `n` and those with a denial, `n_denied`, per project or team (`scope`, `name`) and method."""
     activity = stored.select(
         "entry.resource.labels.project_id",
-        F.col("entry.protoPayload.methodName").alias("method"),
-        F.exists("entry.protoPayload.authorizationInfo", is_denial).alias("denied"),
+        F.col(f"entry.{METHOD}").alias("method"),
+        F.exists(f"entry.{CHECKS}", is_denial).alias("denied"),
     )
     return _per_subject(activity, listings, "method")
 
@@ -71,9 +70,8 @@ def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: DataFrame)
         for name in ("messages", "denied", "new_methods")
         for column in (f"n_{name}", F.round(f"expected_{name}", 3).alias(f"expected_{name}"))
     ]
-    return judged.select(
-        *_SUBJECT, "hour_start", *counts, F.round(F.greatest(*findings.values()), 3).alias("score"), reasons.alias("reasons")
-    ).where(F.col("reasons") != "")
+    score = F.round(F.greatest(*findings.values()), 3).alias("score")
+    return judged.select(*_SUBJECT, "hour_start", *counts, score, reasons.alias("reasons")).where("reasons != ''")
 
 
 def _per_subject(activity: DataFrame, listings: DataFrame, *keys: str) -> DataFrame:
@@ -95,14 +93,14 @@ def _per_subject(activity: DataFrame, listings: DataFrame, *keys: str) -> DataFr
 
 
 def _hourly_activity(messages: DataFrame, listings: DataFrame, baseline: DataFrame) -> DataFrame:
-    checks = F.try_variant_get("record", "$.protoPayload.authorizationInfo", "array<struct<granted:boolean>>")
+    checks = F.try_variant_get("record", f"$.{CHECKS}", "array<struct<granted:boolean>>")
     activity = (
-        with_project_key(parse_records(messages))
+        keyed_records(messages, METHOD, CHECKS)
         .select(
             "message_id",
             "project_id",
             window_start("publish_time", SECONDS_PER_HOUR).alias("hour_start"),
-            string_field("record", "protoPayload.methodName").alias("method"),
+            string_field("record", METHOD).alias("method"),
             F.exists(checks, is_denial).alias("denied"),
         )
         .distinct()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize, union_all
+from logloom.functions.audit import SERVICE
 from logloom.functions.records import once, string_field
 from logloom.functions.times import LATE_AFTER_MICROS, micros_between, parse_instant, utc_day
 from logloom.operators.joins import lookup
@@ -23,10 +24,10 @@ _LAG_BUCKET_BITS = 20
 def lags(messages: DataFrame) -> DataFrame:
     """Each readable row's `day`, `service` and `lag` in microseconds; null without a valid timestamp."""
     lag = micros_between(parse_instant(string_field("record", "timestamp")), "publish_time")
-    return readable_records(messages).select(
+    return readable_records(messages, paths=["timestamp", SERVICE]).select(
         "message_id",
         utc_day("publish_time").alias("day"),
-        string_field("record", "protoPayload.serviceName").alias("service"),
+        string_field("record", SERVICE).alias("service"),
         once(lag).alias("lag"),
     )
 
@@ -40,7 +41,7 @@ def daily_lag(messages: DataFrame) -> DataFrame:
     group, lag, n = ["day", "service"], F.col("lag"), F.col("n")
     counts = materialize(lags(messages).distinct().groupBy(*group, "lag").agg(F.count("*").alias("n")))
 
-    def messages_where(condition):
+    def messages_where(condition: Column) -> Column:
         return F.sum(F.when(condition, n).otherwise(0))
 
     totals = counts.groupBy(*group).agg(
@@ -83,7 +84,7 @@ def reconcile(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
     An entry is known by the exact text of its `insertId` and `timestamp`.
     """
-    published = readable_records(messages).select(
+    published = readable_records(messages, paths=["insertId", "timestamp"]).select(
         string_field("record", "insertId").alias("insertId"),
         string_field("record", "timestamp").alias("timestamp"),
         "message_id",

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.frames import local_frame, materialize
+from logloom.functions.audit import SERVICE
 from logloom.functions.conformance import offences, offences_by_destination
-from logloom.functions.flatten import flatten_json
 from logloom.functions.records import string_field
 from logloom.functions.times import utc_day
 from logloom.operators.deduce import CONFLICT, agreed_mode, agreed_type
 from logloom.operators.parse import readable_records
+from logloom.operators.shapes import shape, shape_fields
 from logloom.operators.validate import with_offences
 from logloom.schema import BOOLEAN, FLOAT, INTEGER, STRING, Schema, join_path
 
@@ -28,18 +29,21 @@ def drift_by_service(messages: DataFrame, declared: Schema) -> DataFrame:
     group = ["day", "service", "schema_version"]
     path, n = F.col("path"), F.col("n")
 
+    shapes = readable_records(messages, paths=[SERVICE]).select(
+        utc_day("publish_time").alias("day"),
+        string_field("record", SERVICE).alias("service"),
+        F.col("attributes")["schema_version"].alias("schema_version"),
+        shape(),
+    )
+    shapes = shapes.groupBy(*group, "shape").agg(F.count("*").alias("n"))
+
     # Every row also counts under the null path, so that totals and paths come out of one pass.
     counts = (
-        with_offences(readable_records(messages), declared)
-        .select(
-            utc_day("publish_time").alias("day"),
-            string_field("record", "protoPayload.serviceName").alias("service"),
-            F.col("attributes")["schema_version"].alias("schema_version"),
-            (F.size("offences") > 0).alias("failed"),
-            F.explode(F.array_append("offences.path", None)).alias("path"),
-        )
+        with_offences(readable_records(shapes, "shape"), declared)
+        .withColumn("n_failed", F.when(F.size("offences") > 0, n).otherwise(0))
+        .withColumn("path", F.explode(F.array_append("offences.path", None)))
         .groupBy(*group, "path")
-        .agg(F.count("*").alias("n"), F.count_if("failed").alias("n_failed"))
+        .agg(F.sum(n).alias("n"), F.sum("n_failed").alias("n_failed"))
     )
     return counts.groupBy(*group).agg(
         F.max(F.when(path.isNull(), n)).alias("n_rows"),
@@ -77,13 +81,11 @@ def conflicts(failed: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
 
     An existing field is disputed if it refuses a value; a new path if its values cannot share a field.
     """
-    seen = F.transform(flatten_json("json"), lambda value: F.struct(*(value[n].alias(n) for n in ("path", "type", "mode"))))
     variants = (
-        readable_records(failed, "payload")
-        .select("destination", F.inline(F.array_distinct(seen)))
-        .where(F.col("mode").isNotNull())
+        shape_fields(failed.groupBy("destination", shape("payload")).count())
+        .select("destination", "path", "count", F.inline("variants"))
         .groupBy("destination", "path", "type", "mode")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
     )
     fields = local_frame(
         failed.sparkSession,

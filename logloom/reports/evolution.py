@@ -7,11 +7,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.folders import Folder, folder_name
 from logloom.frames import local_frame
-from logloom.operators.deduce import find_additions
-from logloom.operators.parse import readable_records
+from logloom.operators.deduce import field_candidates, plan_additions
 from logloom.schema import Schema, join_path
-from logloom.sinks.folders import Folder, folder_name
 from logloom.sinks.log_table import Widening
 from logloom.sources.schemas import destinations
 
@@ -22,7 +21,8 @@ def preview_widenings(failed: DataFrame, schemas: Mapping[str, Schema]) -> dict[
     A destination without a schema starts from an empty one.
     """
     schemas = {**dict.fromkeys(destinations(failed), Schema()), **schemas}
-    additions = find_additions(readable_records(failed, "payload"), schemas)
+    with field_candidates(failed, schemas, "payload") as candidates:
+        additions = plan_additions(candidates, schemas)
     return {name: Widening(schemas[name].widened(added), tuple(added)) for name, added in additions.items()}
 
 

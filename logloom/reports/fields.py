@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from logloom.functions.entries import is_filled
 from logloom.functions.labels import CONSTANT_LABELS
 from logloom.functions.times import is_time_of_day, parse_date, parse_instant
-from logloom.operators.deduce import agreed_mode, agreed_type, json_values
-from logloom.operators.enrich import apply_labels, matched_records
-from logloom.operators.parse import parse_records, readable_records
-from logloom.schema import NULLABLE, PLACEHOLDER, RECORD, REPEATED, STRING, Schema, join_path
+from logloom.operators.deduce import agreed_mode, agreed_type
+from logloom.operators.enrich import enrich
+from logloom.operators.shapes import messages_per_shape, shape, shape_fields, string_values
+from logloom.schema import NULLABLE, PLACEHOLDER, RECORD, STRING, Schema, join_path
 
 # 2^12 registers give a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -21,7 +21,7 @@ SKETCH_BITS = 12
 
 def deduced_schema(messages: DataFrame) -> DataFrame:
     """Type and mode of every path, or CONFLICT. A record that never has a member gets the placeholder."""
-    variants = json_values(readable_records(messages)).select("keys", "type", "mode").distinct()
+    variants = shape_fields(messages.select(shape()).distinct()).select("keys", F.inline_outer("variants")).distinct()
 
     # Each variant also tells its parent that it has a child, which spares a self-join and a second pass.
     keys, nothing = F.col("keys"), F.lit(None).cast("string")
@@ -38,9 +38,8 @@ def deduced_schema(messages: DataFrame) -> DataFrame:
             F.bool_or("is_child").alias("has_child"),
         )
     )
-    placeholder = F.struct(
-        F.concat("path", F.lit(f".{PLACEHOLDER}")).alias("path"), F.lit(STRING).alias("type"), F.lit(NULLABLE).alias("mode")
-    )
+    below = F.concat("path", F.lit(f".{PLACEHOLDER}"))
+    placeholder = F.struct(below.alias("path"), F.lit(STRING).alias("type"), F.lit(NULLABLE).alias("mode"))
     childless = (F.col("type") == RECORD) & ~F.col("has_child")
     field = F.struct("path", "type", "mode")
     return fields.select(F.inline(F.when(childless, F.array(field, placeholder)).otherwise(F.array(field))))
@@ -50,15 +49,14 @@ def temporal_fields(messages: DataFrame, declared: Schema) -> DataFrame:
     """For each undeclared text field, how many of its strings are dates, times of day or timestamps."""
     text, n_values = F.col("text"), F.col("n_values")
     return (
-        json_values(readable_records(messages), with_text=True)
-        .where(F.col("type").isNotNull() & ~F.col("path").isin(declared.paths()))
+        string_values(messages, skip=declared.paths(), with_others=True)
         .groupBy("path")
         .agg(
             F.count("*").alias("n_values"),
             F.count(parse_date(text)).alias("n_date"),
             F.count_if(is_time_of_day(text)).alias("n_time"),
             F.count(parse_instant(text)).alias("n_timestamp"),
-            F.bool_and(F.col("type") == STRING).alias("only_strings"),
+            F.bool_and(text.isNotNull()).alias("only_strings"),
         )
         .where("only_strings")
         .drop("only_strings")
@@ -74,23 +72,14 @@ def temporal_fields(messages: DataFrame, declared: Schema) -> DataFrame:
 
 def profile(messages: DataFrame) -> DataFrame:
     """Per path, over distinct messages: how often it occurs, is null or an array, its types and its longest text."""
-    starts_key = F.col("starts_key")
-    counts = {
-        "n_messages": F.col("starts_path"),
-        "n_occurrences": starts_key,
-        "n_null": F.col("mode").isNull(),
-        "n_arrays": starts_key & (F.col("mode") == REPEATED),
-    }
+    n_messages = F.col("n_messages")
+    counts = [F.sum(n_messages * F.col(name)).alias(name) for name in ("n_occurrences", "n_null", "n_arrays")]
+    longest = string_values(messages).groupBy("path").agg(F.max(F.length("text")).cast("bigint").alias("max_length"))
     return (
-        json_values(readable_records(_one_delivery_each(messages)), with_text=True)
-        .groupBy("path", "type")
-        .agg(*[F.count_if(hit).alias(name) for name, hit in counts.items()], F.max(F.length("text")).alias("length"))
+        shape_fields(messages_per_shape(messages))
         .groupBy("path")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            _type_list().alias("types"),
-            F.max("length").cast("bigint").alias("max_length"),
-        )
+        .agg(F.sum(n_messages).alias("n_messages"), *counts, _type_list().alias("types"))
+        .join(longest, "path", "left")
     )
 
 
@@ -102,11 +91,9 @@ def sampled_paths(messages: DataFrame, one_in: int = 10) -> DataFrame:
     """
     drawn = messages.where(F.pmod(F.xxhash64("message_id"), F.lit(one_in)) == 0)
     return (
-        json_values(readable_records(_one_delivery_each(drawn)))
-        .groupBy("path", "type")
-        .agg(F.count_if("starts_path").alias("n"))
+        shape_fields(messages_per_shape(drawn))
         .groupBy("path")
-        .agg((F.sum("n") * one_in).alias("est_messages"), _type_list().alias("types"))
+        .agg((F.sum("n_messages") * one_in).alias("est_messages"), _type_list().alias("types"))
     )
 
 
@@ -115,8 +102,7 @@ def text_cardinality(messages: DataFrame) -> DataFrame:
     # The sketch skips empty strings, but not their hash.
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("text"), SKETCH_BITS))
     return (
-        json_values(readable_records(messages), with_text=True)
-        .where(F.col("type") == STRING)
+        string_values(messages)
         .groupBy("path")
         .agg(F.count("*").alias("n_values"), F.least(distinct, F.count("*")).alias("est_distinct"))
     )
@@ -126,15 +112,13 @@ def column_name_problems(
     messages: DataFrame, projects: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS
 ) -> DataFrame:
     """Keys of enriched records that have unsafe characters, or share their cleaned name with a sibling."""
-    enriched = apply_labels(matched_records(parse_records(_one_delivery_each(messages)), projects), constants)
     key = F.element_at("keys", -1)
     cleaned = F.regexp_replace(key, "[^A-Za-z0-9_]", "_")
     namesakes = Window.partitionBy(F.slice("keys", 1, F.size("keys") - 1), F.lower(cleaned))
     return (
-        json_values(enriched)
-        .where("starts_path")
+        shape_fields(messages_per_shape(enrich(messages, projects, constants), "json"))
         .groupBy("keys", "path")
-        .agg(F.count("*").alias("n_messages"))
+        .agg(F.sum("n_messages").alias("n_messages"))
         .select(
             "path",
             F.lower(cleaned).alias("safe_name"),
@@ -163,16 +147,12 @@ def fill_rates(stored: DataFrame) -> DataFrame:
     )
 
 
-def _one_delivery_each(messages: DataFrame) -> DataFrame:
-    """Deliveries of a message are equal in all columns, so most of them merge before the shuffle."""
-    return messages.select("message_id", "data").distinct()
-
-
 def _type_list() -> Column:
-    return F.array_join(F.sort_array(F.collect_set("type")), ",")
+    return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("variants.type")))), ",")
 
 
 def _path_of(keys: Column) -> Column:
-    return F.array_join(
-        F.transform(keys, lambda key: F.when(key.contains("."), F.concat(F.lit("`"), key, F.lit("`"))).otherwise(key)), "."
-    )
+    def spelt(key: Column) -> Column:
+        return F.when(key.contains("."), F.concat(F.lit("`"), key, F.lit("`"))).otherwise(key)
+
+    return F.array_join(F.transform(keys, spelt), ".")

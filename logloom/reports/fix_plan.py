@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logloom.frames import TooManyRows, local_frame, materialize
 from logloom.functions.conformance import TYPE_CONFLICT, has_reason
 from logloom.operators.parse import readable_records
+from logloom.operators.shapes import messages_per_shape
 from logloom.operators.validate import with_offences
 from logloom.schema import Schema
 
@@ -33,12 +34,10 @@ def fix_plan(messages: DataFrame, declared: Schema, in_memory_sets: int = IN_MEM
     takes steps on that table for as long as it is too large to finish in memory.
     """
     groups = materialize(
-        with_offences(readable_records(messages), declared)
+        with_offences(readable_records(messages_per_shape(messages), "shape"), declared)
         .where((F.size("offences") > 0) & ~has_reason("offences", TYPE_CONFLICT))
-        .select("message_id", F.sort_array("offences.path").alias("needs"))
-        .distinct()
-        .groupBy("needs")
-        .agg(F.count("*").alias("n"))
+        .groupBy(F.sort_array("offences.path").alias("needs"))
+        .agg(F.sum("n_messages").alias("n"))
     )
     n_sets, n_messages = groups.agg(F.count("*"), F.sum("n")).first()
 

@@ -12,9 +12,8 @@ from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, own_la
 from logloom.functions.records import MEMBERS, as_string, once, value_mode, value_types
 from logloom.functions.times import utc_day
 from logloom.operators.deduce import CONFLICT, agreed_mode, agreed_type
-from logloom.operators.enrich import matched_records, with_project_key
+from logloom.operators.enrich import keyed_records, matched_records
 from logloom.operators.joins import lookup
-from logloom.operators.parse import parse_records
 from logloom.schema import Schema
 
 # Where a label can come from, weakest first.
@@ -23,9 +22,7 @@ RECORD, PROJECT, CONSTANT = "record", "project", "constant"
 
 def coverage(messages: DataFrame, projects: DataFrame) -> DataFrame:
     """For each label key, the share of projects and of distinct messages that have a non-empty value."""
-    traffic = (
-        with_project_key(parse_records(messages)).groupBy("project_id").agg(F.count_distinct("message_id").alias("n"))
-    )
+    traffic = keyed_records(messages).groupBy("project_id").agg(F.count_distinct("message_id").alias("n"))
     per_project = materialize(
         projects.join(traffic, "project_id", "left").select("labels", F.coalesce("n", F.lit(0)).alias("n"))
     )
@@ -65,7 +62,7 @@ def overrides(messages: DataFrame, projects: DataFrame, constants: Mapping[str,
     from_project = F.when(F.col("loser") == RECORD, F.col("project_labels")[key])
     winning = F.coalesce(constant[key], from_project)
     return (
-        matched_records(parse_records(messages), projects)
+        matched_records(messages, projects)
         .select(
             "project_id",
             "project_labels",
@@ -94,7 +91,7 @@ def new_label_columns(
         .otherwise(RECORD)
     )
     variants = (
-        matched_records(parse_records(messages), projects)
+        matched_records(messages, projects)
         .select("publish_time", "project_labels", F.explode(labels).alias("label_key", "value"))
         .where(~key.isin(declared_labels))
         .groupBy(
@@ -124,7 +121,7 @@ def daily_volume(messages: DataFrame, projects: DataFrame, constants: Mapping[st
     labels work on sums.
     """
     sums = (
-        with_project_key(parse_records(messages))
+        keyed_records(messages)
         .where(F.col("project_id").isNotNull())
         .select(
             "message_id",

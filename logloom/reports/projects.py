@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.labels import or_no_labels
-from logloom.operators.enrich import UNKNOWN_PROJECT, match_projects, with_project_key
+from logloom.operators.enrich import UNKNOWN_PROJECT, keyed_records, match_projects
 from logloom.operators.joins import lookup
-from logloom.operators.parse import parse_records
 from logloom.operators.projects import current_labels, first_appearances, last_updates, listed_labels
 
 SILENT_AFTER_HOURS = 72
@@ -19,9 +18,11 @@ SILENT_AFTER_HOURS = 72
 def stale_labels(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each label whose value after all updates differs from the listed one."""
     listed = listed_labels(listings).select("project_id", F.col("labels").alias("old"))
-    projects = last_updates(updates).join(listed, "project_id", "left").select(
+    project_change = F.when(F.col("old").isNull(), "created").when(F.col("deleted"), "deleted").otherwise("kept")
+    updated = last_updates(updates).join(listed, "project_id", "left")
+    projects = updated.select(
         "project_id",
-        F.when(F.col("old").isNull(), "created").when(F.col("deleted"), "deleted").otherwise("kept").alias("project_change"),
+        project_change.alias("project_change"),
         or_no_labels("old").alias("old"),
         or_no_labels(F.when(~F.col("deleted"), F.col("labels"))).alias("new"),
     )
@@ -43,7 +44,7 @@ def stale_labels(listings: DataFrame, updates: DataFrame) -> DataFrame:
 def unknown_projects(messages: DataFrame, listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Traffic per unlisted project key, with its likely cause: a misspelt `near_match` or a late `created_at`."""
     traffic = (
-        match_projects(parse_records(messages), listed_labels(listings))
+        match_projects(messages, listed_labels(listings))
         .where(F.col("reason") == UNKNOWN_PROJECT)
         .groupBy("project_id")
         .agg(
@@ -64,7 +65,7 @@ def silent_projects(
 ) -> DataFrame:
     """The live projects without a message in the last `hours` of the input."""
     traffic = (
-        with_project_key(parse_records(messages))
+        keyed_records(messages)
         .groupBy("project_id")
         .agg(F.count_distinct("message_id").alias("n_messages"), F.max("publish_time").alias("last_seen"))
     )

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize
+from logloom.functions.audit import METHOD, PRINCIPAL, SERVICE
 from logloom.functions.records import string_field
-from logloom.operators.enrich import with_project_key
+from logloom.operators.enrich import keyed_records
 from logloom.operators.joins import lookup
-from logloom.operators.parse import parse_records
 from logloom.operators.projects import with_listed_label
 
 # The parts of a record that count as activity. Labels are not among them.
-FEATURES = ("protoPayload.serviceName", "protoPayload.methodName", "protoPayload.authenticationInfo.principalEmail")
+FEATURES = (SERVICE, METHOD, PRINCIPAL)
 
 # A project weighs as much as this many messages at most, so that a busy one does not define its team.
 MAX_WEIGHT = 10
@@ -53,7 +53,7 @@ def _feature_counts(messages: DataFrame, listings: DataFrame) -> DataFrame:
     """Distinct messages per listed project and feature; the null feature counts them all."""
     features = F.array_compact(F.array(*[F.concat(F.lit(f"{path}="), string_field("record", path)) for path in FEATURES]))
     counts = (
-        with_project_key(parse_records(messages))
+        keyed_records(messages, *FEATURES)
         .where(F.col("project_id").isNotNull())
         .select("message_id", "project_id", features.alias("features"))
         .distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -46,6 +47,13 @@ def open_session(name: str) -> SparkSession:
     return configure(SparkSession.builder.appName(f"logloom {name}").config("spark.ui.enabled", "false").getOrCreate())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's shared checkpoint folder.
 

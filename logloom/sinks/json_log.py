@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logloom.functions.records import once
+from logloom.folders import Folder, partition_name
+from logloom.functions.json_text import on_one_line
 from logloom.functions.times import utc_day
-from logloom.sinks.folders import Folder, partition_name
 from logloom.sinks.tables import Batch, Table
 
 # `project_id` is the key before enrichment; `update_id` and `labelled_at` name the label change used, if any.
@@ -25,7 +25,7 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 def json_line(envelope: list[str]) -> Column:
     """One log line. The record is JSON already, so it is spliced in instead of being serialised again."""
     head = F.to_json(F.struct(*envelope, F.lit(0).alias("record")), _EXACT_TIMES)
-    return F.concat(F.left(head, F.length(head) - len("0}")), "record", F.lit("}"))
+    return F.concat(F.left(head, F.length(head) - len("0}")), on_one_line(F.col("record")), F.lit("}"))
 
 
 class JsonLog(Table):
@@ -36,13 +36,12 @@ class JsonLog(Table):
 
     def append_enriched(self, rows: DataFrame, batch: Batch) -> bool:
         """Append the rows that enrichment left with a record."""
-        records = rows.withColumn("record", once(F.col("json")))
-        return self.append(records.where(F.col("record").isNotNull()), batch)
+        return self.append(rows.where(F.col("json").isNotNull()).withColumn("record", F.col("json")), batch)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.select(json_line(rows.drop("record").columns)).write.text(path)
 
-    def _reader(self, columns: StructType):
+    def _reader(self, columns: StructType) -> DataFrameReader:
         return self.spark.read.format("json").schema(columns).option("mode", "FAILFAST")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logloom.folders import Folder
 from logloom.schema import Addition, Schema
-from logloom.sinks.folders import Folder
-from logloom.sinks.tables import Batch, Table
+from logloom.sinks.tables import Batch, Check, Table
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ class LogTable(Table):
         versions = list(self._versions)
         while (folder := self._version_folder(len(versions))).exists():
             notes = (folder / "definition.json").read_json()
-            versions.append(Definition(Widening.from_notes(notes), notes["batch"], notes["description"], notes["labels"]))
+            about = notes["batch"], notes["description"], notes["labels"]
+            versions.append(Definition(Widening.from_notes(notes), *about))
         self._versions = versions
         return versions
 
@@ -101,9 +102,7 @@ class LogTable(Table):
             return Widening.from_notes(self.notes(batch))
         return next((version.widening for version in self.versions() if version.batch == str(batch)), None)
 
-    def append_entries(
-        self, rows: DataFrame, batch: Batch, widening: Widening, check: Callable[[DataFrame], None] | None = None
-    ) -> bool:
+    def append_entries(self, rows: DataFrame, batch: Batch, widening: Widening, check: Check | None = None) -> bool:
         """Append rows whose `entry` has the type of `widening.schema`."""
         return self.append(rows.select("origin", "source_id", "entry"), batch, widening.to_notes(), check)
 

@@ -1,9 +1,10 @@
-"""Tables made of write-once batch folders.
+"""Parquet tables to which a retried job can write again without doubling a row.
 
     <table>/batch=<writer>-<number>/     rows appended by one micro-batch or batch job
     <table>/batch=rewrite-<number>/      rows that stand for all batches named in its notes
 
-A batch that exists is never written again, which makes every retry harmless.
+Spark writes the files and a rename makes their folder visible. A batch that exists is never written
+again, and nothing is overwritten or deleted, so a reader never loses files under a running query.
 """
 
 from __future__ import annotations
@@ -12,15 +13,19 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logloom.frames import cached, local_frame, struct_type
-from logloom.sinks.folders import Folder, folder_name
+from logloom.folders import Folder
+from logloom.frames import local_frame, struct_type
 
-_PREFIX, _NOTES, _REWRITE, _LEAVING, _DELIVERED = "batch=", "_notes.json", "rewrite", "_leaving", "_delivered"
+_PREFIX, _NOTES, _REWRITE = "batch=", "_notes.json", "rewrite"
+
+# Sees the rows as written, before they are published, and raises to refuse them.
+Check = Callable[[DataFrame], None]
 
 
 class ConcurrentRewrite(RuntimeError):
@@ -55,13 +60,36 @@ class Batch:
         return Batch(f"{self.writer}.{hashlib.sha256(label.encode()).hexdigest()[:16]}", self.number)
 
 
+class Listing(NamedTuple):
+    """A table at one moment: its live and its superseded batches, its last rewrite and that one's notes."""
+
+    live: list[Batch]
+    superseded: list[Batch]
+    rewrite: Batch | None
+    notes: dict
+
+    def rewritten_for(self, step: Batch | None) -> bool:
+        return step is not None and self.notes.get("step") == str(step)
+
+
 class Table:
-    """A Parquet table. Without declared `columns` it has those of its latest batch."""
+    """A Parquet table. Without declared `columns` it has those of its latest batch.
+
+    A `sparse` table takes a small share of a large input. Its rows are gathered before they are
+    written, or every input split would leave a tiny file.
+    """
 
-    def __init__(self, folder: Folder, columns: StructType | str | None = None, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        columns: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+        sparse: bool = False,
+    ):
         self.folder = folder
         self.spark = folder.spark
         self.partition_by = tuple(partition_by)
+        self.sparse = sparse
         self._columns = columns
 
     @cached_property
@@ -76,116 +104,76 @@ class Table:
 
     def batches(self) -> list[Batch]:
         """The batches that make up the table now."""
-        return self._listing()[0]
+        return self._listing().live
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that new readers no longer need, for the owner of the storage to expire."""
+        return [self._folder_of(batch).path for batch in self._listing().superseded]
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         batches = self.batches() if batches is None else batches
         columns = self._read_columns(batches)
         if not batches:
             return local_frame(self.spark, [], columns)
-        return self._read_files([self._folder_of(batch).path for batch in batches], columns)
+        paths = [self._folder_of(batch).path for batch in batches]
+        if self.partition_by:
+            return self._reader(columns).load(paths, basePath=self.folder.path).select(*columns.names)
+        return self._reader(columns).load(paths)
 
-    def append(
-        self, rows: DataFrame, batch: Batch, notes: dict | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> bool:
-        """Add rows as `batch`; False if it is there already. `check` sees the written rows and may refuse them."""
+    def append(self, rows: DataFrame, batch: Batch, notes: dict | None = None, check: Check | None = None) -> bool:
+        """Add rows as `batch`; False if it is there already."""
         return self._folder_of(batch).publish(lambda staging: self._fill(staging, rows, notes or {}, check))
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        step: Batch | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replace the rows by `change(rows)` in one atomic step; readers see the old rows until then.
-
-        If the last rewrite was made for `step`, this is a retry and nothing happens.
-        """
-        self._rewrite(lambda staging, live, notes: self._fill(staging, change(self.read(live)), notes, check), step)
-
-    def replace(
-        self, rows: DataFrame, step: Batch | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], check: Check | None = None) -> None:
+        """Replace the rows by `change(rows)` in one atomic step; readers see the old rows until then."""
+        listing = self._listing()
+        rows = change(self.read(listing.live))
+        self._supersede(listing, lambda staging, notes: self._fill(staging, rows, notes, check))
+
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
         """`rewrite` with rows that do not depend on the old ones."""
-        self._rewrite(lambda staging, _, notes: self._fill(staging, rows, notes, check), step)
-
-    def settle(self, decide: Callable[[DataFrame], DataFrame], deliver: Callable[[DataFrame, Batch], None]) -> None:
-        """Move rows out of the table exactly once.
-
-        `decide` adds a boolean `leaves`. Its verdict is stored before any row is handed to `deliver`,
-        so after a crash the same rows are delivered again under the same batch name, however much
-        the inputs of `decide` have changed since.
-        """
-
-        def fill(staging: Folder, live: list[Batch], notes: dict) -> None:
-            with cached(decide(self.read(live))) as decided:
-                leaving = decided.where("leaves").drop("leaves")
-                self._fill(staging, decided.where(~F.col("leaves")), {**notes, "leaving": leaving.schema.jsonValue()})
-                leaving.write.parquet((staging / _LEAVING / "rows").path)
-
-        self._deliver_last(deliver)
-        if not self.read().isEmpty():
-            self._rewrite(fill, None)
-            self._deliver_last(deliver)
-
-    def _deliver_last(self, deliver: Callable[[DataFrame, Batch], None]) -> None:
-        _, last, notes = self._listing()
-        if "leaving" not in notes or (done := self._folder_of(last) / _DELIVERED).exists():
-            return
-        reader = self.spark.read.schema(StructType.fromJson(notes["leaving"]))
-        rows = reader.parquet((self._folder_of(last) / _LEAVING / "rows").path)
-        deliver(rows, Batch(f"settled.{folder_name(self.folder.name)}", last.number))
-        done.write_text("")
-
-    def _rewrite(self, fill: Callable[[Folder, list[Batch], dict], None], step: Batch | None) -> None:
-        live, last, notes = self._listing()
-        if step is not None and notes.get("step") == str(step):
-            return
-        absorbed = {**notes.get("absorbed", {}), **{batch.writer: batch.number for batch in live}}
-        notes = {"absorbed": absorbed, "step": step and str(step)}
-        target = self._folder_of(Batch(_REWRITE, last.number + 1 if last else 0))
-        if not target.publish(lambda staging: fill(staging, live, notes)):
+        self._supersede(self._listing(), lambda staging, notes: self._fill(staging, rows, notes, check))
+
+    def _supersede(self, listing: Listing, fill: Callable[[Folder, dict], None], step: Batch | None = None) -> None:
+        """Publish the next rewrite. Batches appended since `listing` was taken stay live beside it."""
+        absorbed = {**listing.notes.get("absorbed", {}), **{batch.writer: batch.number for batch in listing.live}}
+        target = self._folder_of(Batch(_REWRITE, listing.rewrite.number + 1 if listing.rewrite else 0))
+        if not target.publish(lambda staging: fill(staging, {"absorbed": absorbed, "step": step and str(step)})):
             raise ConcurrentRewrite(self.folder.path)
 
-    def _listing(self) -> tuple[list[Batch], Batch | None, dict]:
-        """The live batches, the last rewrite and its notes."""
+    def _listing(self) -> Listing:
         batches = sorted(Batch.parse(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX))
-        last = max((batch for batch in batches if batch.writer == _REWRITE), default=None)
-        notes = self.notes(last) if last else {}
-        absorbed = notes.get("absorbed", {})
-        return [batch for batch in batches if batch.number > absorbed.get(batch.writer, -1)], last, notes
-
-    def _fill(
-        self, staging: Folder, rows: DataFrame, notes: dict, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        if self.columns is not None:
-            given = set(rows.columns)
-            rows = rows.select(
-                *[
-                    column.name if column.name in given else F.lit(None).cast(column.dataType).alias(column.name)
-                    for column in self.columns
-                ]
-            )
+        rewrite = max((batch for batch in batches if batch.writer == _REWRITE), default=None)
+        listing = Listing([], [], rewrite, self.notes(rewrite) if rewrite else {})
+        absorbed = listing.notes.get("absorbed", {})
+        for batch in batches:
+            (listing.live if batch.number > absorbed.get(batch.writer, -1) else listing.superseded).append(batch)
+        return listing
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of the rows; one that they lack is null."""
+        if self.columns is None:
+            return rows
+        given = set(rows.columns)
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in self.columns if column.name not in given}
+        return rows.withColumns(nulls).select(*self.columns.names)
+
+    def _fill(self, staging: Folder, rows: DataFrame, notes: dict, check: Check | None = None) -> None:
+        rows = self._conform(rows)
         self._write_files(rows, staging.path)
         (staging / _NOTES).write_json({**notes, "columns": rows.schema.jsonValue()})
         if check is not None:
             check(self._reader(rows.schema).load(staging.path))
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by:
-            # Unlike a repartition, a rebalance splits a hot partition value over several tasks.
+        if self.partition_by or self.sparse:
+            # Unlike a repartition, a rebalance merges small outputs and splits a hot partition value.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
-    def _reader(self, columns: StructType):
+    def _reader(self, columns: StructType) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(columns)
 
-    def _read_files(self, paths: list[str], columns: StructType) -> DataFrame:
-        reader = self._reader(columns)
-        if self.partition_by:
-            return reader.load(paths, basePath=self.folder.path).select(*columns.names)
-        return reader.load(paths)
-
     def _read_columns(self, batches: Sequence[Batch]) -> StructType:
         if self.columns is not None:
             return self.columns

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from logloom.folders import Folder, folder_name
 from logloom.session import configure
-from logloom.sinks.folders import Folder, folder_name
 from logloom.sinks.json_log import JsonLog, TeamLogs
 from logloom.sinks.log_table import LogTable
+from logloom.sinks.queues import Queue
+from logloom.sinks.summaries import Combine, Summary
 from logloom.sinks.tables import Table
 from logloom.sources.files import FAILED_ROW_COLUMNS, MESSAGE_COLUMNS
 
@@ -30,6 +32,9 @@ RECOVERY_AUDIT_COLUMNS = """
     n_fields_added bigint, n_fields bigint, outcome string, error string
 """
 
+# A large summary table is rewritten once for this many micro-batches.
+MAX_PENDING_BATCHES = 30
+
 
 class Warehouse:
     """One root folder, on a file system that all executors share."""
@@ -41,15 +46,22 @@ class Warehouse:
 
         self.enriched_log = JsonLog(self.folder / "enriched_log")
         self.team_logs = TeamLogs(self.folder / "team_logs")
-        self.quarantine = self.table("quarantine", QUARANTINE_COLUMNS)
-        self.failed_rows = self.table("failed_rows", REFUSED_ROW_COLUMNS)
-        self.rejected_rows = self.table("rejected_rows", REFUSED_ROW_COLUMNS)
+        self.quarantine = self.queue("quarantine", QUARANTINE_COLUMNS)
+        self.failed_rows = Table(self.folder / "failed_rows", REFUSED_ROW_COLUMNS, sparse=True)
+        self.rejected_rows = self.queue("rejected_rows", REFUSED_ROW_COLUMNS)
+        self.labelled_logs = self.table("labelled_logs")
         self.load_audit = self.table("load_audit", LOAD_AUDIT_COLUMNS)
         self.recovery_audit = self.table("recovery_audit", RECOVERY_AUDIT_COLUMNS)
 
     def table(self, name: str, columns: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.folder / folder_name(name), columns, partition_by)
 
+    def queue(self, name: str, columns: str, sparse: bool = True) -> Queue:
+        return Queue(self.folder / folder_name(name), columns, sparse=sparse)
+
+    def summary(self, name: str, columns: str, combine: Combine, large: bool = False) -> Summary:
+        return Summary(self.folder / folder_name(name), columns, combine, MAX_PENDING_BATCHES if large else 0)
+
     def log_table(self, name: str = LOG_TABLE) -> LogTable:
         """The destination table `dataset.table`, whether or not it exists yet."""
         return self._log_tables.setdefault(name, LogTable(self.folder / "tables" / folder_name(name), name))
@@ -59,5 +71,9 @@ class Warehouse:
         folders = [self.folder / "tables" / name for name in (self.folder / "tables").names()]
         return [self.log_table(name) for folder in folders if (name := LogTable.name_at(folder)) is not None]
 
+    def superseded_paths(self) -> list[str]:
+        """The batch folders, of all tables, that a rewrite has made unnecessary."""
+        return [path for name in self.folder.names() for path in Table(self.folder / name).superseded_paths()]
+
     def checkpoint(self, job: str) -> str:
         return (self.folder / "checkpoints" / folder_name(job)).path

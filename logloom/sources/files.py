@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.folders import Folder
 from logloom.frames import missing_tasks, spread
 from logloom.session import configure
-from logloom.sinks.folders import Folder
 
 MESSAGE_COLUMNS = (
     "message_id bigint, publish_time timestamp, ordering_key string, attributes map<string,string>, data binary"

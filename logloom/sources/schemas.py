@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.folders import Folder
 from logloom.frames import collect_at_most
 from logloom.schema import Schema
-from logloom.sinks.folders import Folder
 from logloom.sources.files import read_files
 
 # Jobs hold one schema per destination table in memory and refuse to run on more tables than this.

@@ -7,24 +7,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, spread, union_all
+from logloom.frames import cached, materialize, spread, union_all
 from logloom.functions.labels import CONSTANT_LABELS
-from logloom.operators.enrich import (
-    QUARANTINE,
-    UNKNOWN_PROJECT,
-    apply_labels,
-    enrich,
-    mark_unknown,
-    with_project_key,
-)
+from logloom.functions.times import plus_minutes
+from logloom.operators.deliveries import first_deliveries
+from logloom.operators.enrich import QUARANTINE, UNKNOWN_PROJECT, apply_labels, enrich, mark_unknown
+from logloom.operators.history import match_as_published
 from logloom.operators.joins import lookup
 from logloom.operators.parse import parse_records, promote_attributes
-from logloom.operators.projects import first_appearances, labels_as_of, last_updates, listed_labels
-from logloom.plans.enrichment import EXPIRED, publish_enriched
+from logloom.operators.projects import first_appearances, last_updates, listed_labels
+from logloom.plans.enrichment import EXPIRED, publish_enriched, without_spare_bytes
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import MESSAGE_COLUMNS, UPDATE_COLUMNS
-from logloom.streaming.runner import Progress, StreamOptions, is_past, run_stream
+from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, Progress, StreamOptions, is_past, run_stream
 
 DEFAULT_HOLD_MINUTES = 10
 
@@ -41,25 +37,17 @@ def enrich_stream(
 ) -> None:
     """Append enriched records to the log and every other message to the quarantine.
 
-    `projects` is a lookup table that is loaded once, or a function that reads one for each batch.
-    With `deduplicate`, a message is written once however often and late it is delivered. That costs
-    a shuffle, and the state store keeps every id for good, as any watermark would drop late messages.
+    `projects` is a lookup table, of which a snapshot is taken at the start, or a function that reads
+    one for each batch. With `deduplicate`, a message is written once however often and late it is
+    delivered, at the cost of a shuffle and of state that remembers every id.
     """
-    if deduplicate:
-        messages = messages.dropDuplicates(["message_id"])
+    snapshot = materialize(projects) if isinstance(projects, DataFrame) else None
 
-    def run(read_projects: Callable[[], DataFrame]) -> None:
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            parsed = promote_attributes(parse_records(rows), attributes)
-            publish_enriched(enrich(parsed, read_projects(), constants, on_missing), warehouse, batch)
-
-        run_stream(messages, handle, options, stateful=deduplicate)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        enriched = enrich(rows, projects() if snapshot is None else snapshot, constants, on_missing)
+        publish_enriched(promote_attributes(enriched, attributes), warehouse, batch)
 
-    if isinstance(projects, DataFrame):
-        with cached(projects):
-            run(lambda: projects)
-    else:
-        run(projects)
+    run_stream(first_deliveries(messages) if deduplicate else messages, handle, options, stateful=deduplicate)
 
 
 def enrich_stream_as_published(
@@ -77,12 +65,8 @@ def enrich_stream_as_published(
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(with_project_key(parse_records(rows)).drop("json")) as keyed:
-            with cached(labels_as_of(keyed, listings, read_updates())) as labels:
-                # Filling the cache gives the lookup the true size to decide on.
-                labels.count()
-                matched = lookup(keyed, labels.withColumnRenamed("labels", "project_labels"), "project_id", "publish_time")
-                publish_enriched(apply_labels(mark_unknown(matched), constants), warehouse, batch)
+        matched = mark_unknown(match_as_published(rows, listings, read_updates()))
+        publish_enriched(apply_labels(matched, constants), warehouse, batch)
 
     run_stream(messages, handle, options)
 
@@ -94,7 +78,7 @@ def enrich_stream_with_hold(
     warehouse: Warehouse,
     options: StreamOptions,
     hold_minutes: float = DEFAULT_HOLD_MINUTES,
-    delay_minutes: float = 1,
+    delay_minutes: float = DEFAULT_DELAY_MINUTES,
     constants: Mapping[str, str] = CONSTANT_LABELS,
 ) -> None:
     """Enrich a stream, holding messages of unlisted projects until the project appears among the updates.
@@ -104,29 +88,24 @@ def enrich_stream_with_hold(
     which may be `delay_minutes` out of order, have passed that time. Held messages wait in a table
     rather than in a stream-stream join, whose watermark would drop late ones.
     """
-    held = warehouse.table("held_messages", f"{MESSAGE_COLUMNS}, project_id string")
-    changes = warehouse.table("first_and_last_updates", UPDATE_COLUMNS)
-    projects = listed_labels(listings)
+    held = warehouse.queue("held_messages", f"{MESSAGE_COLUMNS}, project_id string")
+    changes = warehouse.summary("first_and_last_updates", UPDATE_COLUMNS, _first_and_last, large=True)
+    projects = materialize(listed_labels(listings))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        def merge(known: DataFrame) -> DataFrame:
-            news = rows.where(F.col("update").isNotNull()).select("update.*")
-            seen = known.unionByName(news)
-            return first_appearances(seen).unionByName(last_updates(seen))
-
-        changes.rewrite(merge, step=batch)
+        changes.merge(rows.where(F.col("update").isNotNull()).select("update.*"), batch)
         arrived = rows.where(F.col("update").isNull()).drop("update")
         unknown = F.col("reason").eqNullSafe(UNKNOWN_PROJECT)
-        with cached(enrich(parse_records(arrived), projects, constants).drop("record", "project_labels")) as enriched:
-            held.append(enriched.where(unknown), batch)
+        with cached(without_spare_bytes(enrich(arrived, projects, constants))) as enriched:
             warehouse.enriched_log.append_enriched(enriched, batch)
+            held.append(enriched.where(unknown), batch)
             warehouse.quarantine.append(enriched.where(F.col("reason").isNotNull() & ~unknown), batch)
 
     def settle(progress: Progress) -> None:
         known = changes.read()
 
         def decide(waiting: DataFrame) -> DataFrame:
-            deadline = F.timestamp_micros(F.unix_micros("publish_time") + int(hold_minutes * 60e6))
+            deadline = plus_minutes("publish_time", hold_minutes)
             in_time = F.col("changed_at") <= deadline
             return lookup(waiting, first_appearances(known), "project_id").select(
                 *waiting.columns,
@@ -138,11 +117,15 @@ def enrich_stream_with_hold(
 
         def deliver(decided: DataFrame, batch: Batch) -> None:
             expired = F.when(F.col("project_labels").isNull(), EXPIRED)
-            rows = parse_records(spread(decided)).withColumn("reason", expired)
+            rows = parse_records(spread(decided), paths=()).withColumn("reason", expired)
             publish_enriched(apply_labels(rows, constants), warehouse, batch)
 
         held.settle(decide, deliver)
 
     both = union_all([messages, updates.select(F.struct(*updates.columns).alias("update"))])
-    with cached(projects):
-        run_stream(both, handle, options, settle=settle)
+    run_stream(both, handle, options, settle=settle)
+
+
+def _first_and_last(updates: DataFrame) -> DataFrame:
+    """A project's first update labels its held messages; the last one shows how far the updates have come."""
+    return first_appearances(updates).unionByName(last_updates(updates))

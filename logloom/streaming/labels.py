@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.projects import last_updates, listing_as_updates
-from logloom.sinks.tables import Batch, Table
+from logloom.sinks.summaries import Summary
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import UPDATE_COLUMNS
 from logloom.streaming.runner import StreamOptions, run_stream
@@ -21,17 +21,17 @@ def follow_updates(updates: DataFrame, listings: DataFrame, warehouse: Warehouse
     table = _label_table(warehouse)
     if not table.batches():
         table.replace(listing_as_updates(listings))
-
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        table.rewrite(lambda known: last_updates(known.unionByName(rows)), step=batch)
-
-    run_stream(updates, merge, options)
+    run_stream(updates, table.merge, options)
 
 
 def live_projects(warehouse: Warehouse) -> DataFrame:
     """The lookup table as it is now: one row per existing project."""
-    return _label_table(warehouse).read().where(~F.col("deleted")).drop("deleted")
+    table = _label_table(warehouse)
+    batches = table.batches()
+    if not batches:
+        raise FileNotFoundError(f"no label table at {table.folder.path}; follow the project updates first")
+    return table.read(batches).where(~F.col("deleted")).drop("deleted")
 
 
-def _label_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("project_labels", UPDATE_COLUMNS)
+def _label_table(warehouse: Warehouse) -> Summary:
+    return warehouse.summary("project_labels", UPDATE_COLUMNS, last_updates, large=True)

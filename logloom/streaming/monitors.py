@@ -12,13 +12,15 @@ from logloom.frames import cached
 from logloom.functions.conformance import TYPE_CONFLICT, has_reason
 from logloom.functions.records import once, string_field
 from logloom.functions.times import LATE_AFTER_MICROS, SECONDS_PER_HOUR, micros_between, parse_instant, window_start
-from logloom.operators.deduce import json_values
-from logloom.operators.enrich import with_project_key
-from logloom.operators.parse import parse_records, readable_records
+from logloom.operators.deliveries import first_deliveries
+from logloom.operators.enrich import keyed_records
+from logloom.operators.parse import parse_records
 from logloom.operators.projects import with_listed_label
+from logloom.operators.shapes import shape, shape_fields
 from logloom.operators.validate import with_offences
 from logloom.schema import Schema
-from logloom.sinks.tables import Batch, Table
+from logloom.sinks.summaries import Summary, sum_by
+from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.streaming.runner import StreamOptions, run_stream
 
@@ -36,72 +38,62 @@ _SKETCH_COLUMNS = """
 """
 
 
-def track_hourly_fit(messages: DataFrame, declared: Schema, warehouse: Warehouse, options: StreamOptions) -> Table:
+def track_hourly_fit(messages: DataFrame, declared: Schema, warehouse: Warehouse, options: StreamOptions) -> Summary:
     """Count per hour of publishing how many messages the declared schema accepts, and why it refuses the rest."""
-    table = warehouse.table("hourly_fit", HOURLY_FIT_COLUMNS)
+    table = warehouse.summary("hourly_fit", HOURLY_FIT_COLUMNS, sum_by("hour_start"))
     verdict = (
         F.when(F.col("offences").isNull(), "unreadable")
         .when(F.size("offences") == 0, "accepted")
         .when(has_reason("offences", TYPE_CONFLICT), "type_conflict")
         .otherwise("unknown_field")
     )
-    verdicts = ("accepted", "unknown_field", "type_conflict", "unreadable")
-    counts = (
-        with_offences(parse_records(messages), declared)
-        .withColumn("verdict", verdict)
-        .groupBy(F.window("publish_time", "1 hour"))
-        .agg(
-            F.count("*").alias("n_in"),
-            *[F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in verdicts],
-            F.sum(F.coalesce(F.length("data"), F.lit(0))).alias("n_bytes"),
+    counts = {
+        f"n_{name}": F.when(verdict == name, F.col("n_in")).otherwise(0)
+        for name in ("accepted", "unknown_field", "type_conflict", "unreadable")
+    }
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        shapes = rows.groupBy(window_start("publish_time", SECONDS_PER_HOUR).alias("hour_start"), shape()).agg(
+            F.count("*").alias("n_in"), F.sum(F.coalesce(F.length("data"), F.lit(0))).alias("n_bytes")
         )
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    run_stream(counts, table.replace, options, output_mode="complete", stateful=True)
+        table.merge(with_offences(parse_records(shapes, "shape"), declared).withColumns(counts), batch)
+
+    run_stream(messages, handle, options)
     return table
 
 
-def track_new_fields(messages: DataFrame, declared: Schema, warehouse: Warehouse, options: StreamOptions) -> Table:
+def track_new_fields(messages: DataFrame, declared: Schema, warehouse: Warehouse, options: StreamOptions) -> Summary:
     """Keep a table of the paths that the declared schema lacks, and append each to `field_alerts` once."""
-    known = warehouse.table("new_fields", NEW_FIELD_COLUMNS)
+    known = warehouse.summary("new_fields", NEW_FIELD_COLUMNS, lambda sightings: _sightings_by(sightings, "path"))
     alerts = warehouse.table("field_alerts", NEW_FIELD_COLUMNS)
 
-    def combine(sightings: DataFrame) -> DataFrame:
-        first = F.min(F.struct("first_seen", "first_message_id"))
-        return sightings.groupBy("path").agg(
-            first.first_seen.alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            first.first_message_id.alias("first_message_id"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-
     def handle(rows: DataFrame, batch: Batch) -> None:
-        values = json_values(readable_records(rows), "message_id", "publish_time")
-        sightings = values.where(F.col("starts_path") & ~F.col("path").isin(declared.paths())).select(
-            "path",
+        sightings = rows.select(
+            shape(),
             F.col("publish_time").alias("first_seen"),
             F.col("publish_time").alias("last_seen"),
             F.col("message_id").alias("first_message_id"),
-            F.lit(1).cast("bigint").alias("n_rows"),
+            F.lit(1).alias("n_rows"),
         )
-        with cached(combine(sightings)) as seen:
+        undeclared = shape_fields(_sightings_by(sightings, "shape")).where(~F.col("path").isin(declared.paths()))
+        with cached(known.combine(undeclared)) as seen:
             # Alerts come first: once a path is in the table, a retry would no longer find it new.
             alerts.append(seen.join(known.read(), "path", "anti"), batch)
-            known.rewrite(lambda before: combine(before.unionByName(seen)), step=batch)
+            known.merge(seen, batch)
 
     run_stream(messages, handle, options)
     return known
 
 
-def track_severities(messages: DataFrame, listings: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Table:
+def track_severities(messages: DataFrame, listings: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Summary:
     """Count the messages of listed projects per team, severity and hour in which they happened.
 
     Each message counts once. It is cut down to the counted fields before repeats are removed, so no
     payload is shuffled and the state store holds ids only.
     """
-    table = warehouse.table("hourly_severities", SEVERITY_COLUMNS)
+    table = warehouse.summary("hourly_severities", SEVERITY_COLUMNS, sum_by("hour_start", "team", "severity"), large=True)
     events = (
-        with_project_key(parse_records(messages))
+        keyed_records(messages, "timestamp", "severity")
         .withColumn("happened", once(parse_instant(string_field("record", "timestamp"))))
         .where(F.col("project_id").isNotNull() & F.col("happened").isNotNull())
         .select(
@@ -112,36 +104,27 @@ def track_severities(messages: DataFrame, listings: DataFrame, warehouse: Wareho
             string_field("record", "severity").alias("severity"),
             (micros_between("happened", "publish_time") > LATE_AFTER_MICROS).cast("bigint").alias("n_late"),
         )
-        .dropDuplicates(["message_id"])
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         matched = with_listed_label(rows, listings, "team").where("listed")
-        new = matched.select(
-            "hour_start", F.coalesce("team", "own_team").alias("team"), "severity", F.lit(1).alias("n_messages"), "n_late"
-        )
-        sums = [F.sum(name).alias(name) for name in ("n_messages", "n_late")]
-        table.rewrite(lambda old: old.unionByName(new).groupBy("hour_start", "team", "severity").agg(*sums), step=batch)
+        table.merge(matched.withColumns({"team": F.coalesce("team", "own_team"), "n_messages": F.lit(1)}), batch)
 
-    run_stream(events, handle, options, stateful=True)
+    run_stream(first_deliveries(events), handle, options, stateful=True)
     return table
 
 
-def track_project_traffic(messages: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Table:
+def track_project_traffic(messages: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Summary:
     """Fold each batch's project keys into one frequent-items sketch, whose size does not depend on the projects."""
-    table = warehouse.table("project_traffic_sketch", _SKETCH_COLUMNS)
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_PROJECTS})").alias("sketch")
+    new = F.expr(f"approx_top_k_accumulate(project_id, {TRACKED_PROJECTS})").alias("sketch")
+    table = warehouse.summary(
+        "project_traffic_sketch", _SKETCH_COLUMNS, lambda rows: rows.agg(merged, F.sum("n_rows").alias("n_rows"))
+    )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        keyed = with_project_key(parse_records(rows)).where(F.col("project_id").isNotNull())
-        new = keyed.agg(
-            F.expr(f"approx_top_k_accumulate(project_id, {TRACKED_PROJECTS})").alias("sketch"),
-            F.count("*").alias("n_rows"),
-        )
-        merged = [
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_PROJECTS})").alias("sketch"),
-            F.sum("n_rows").alias("n_rows"),
-        ]
-        table.rewrite(lambda old: old.unionByName(new).agg(*merged), step=batch)
+        keyed = keyed_records(rows).where(F.col("project_id").isNotNull())
+        table.merge(keyed.agg(new, F.count("*").alias("n_rows")), batch)
 
     run_stream(messages, handle, options)
     return table
@@ -157,3 +140,13 @@ def noisy_projects(sketch: DataFrame, listings: DataFrame, share: float = 0.01)
         F.col("item").alias("project_id"), F.col("count").alias("est_rows")
     )
     return with_listed_label(noisy, listings, "team").select("project_id", "est_rows", "listed", "team")
+
+
+def _sightings_by(sightings: DataFrame, key: str) -> DataFrame:
+    first = F.min(F.struct("first_seen", "first_message_id"))
+    return sightings.groupBy(key).agg(
+        first.first_seen.alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        first.first_message_id.alias("first_message_id"),
+        F.sum("n_rows").alias("n_rows"),
+    )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.folders import partition_name
+from logloom.frames import spread
 from logloom.functions.times import utc_day
 from logloom.operators.windows import DEFAULT_WINDOW_MINUTES, with_window
 from logloom.plans.recover import recover_rows
-from logloom.sinks.folders import partition_name
 from logloom.sinks.tables import Batch, Table
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import FAILED_ROW_COLUMNS
-from logloom.streaming.runner import Progress, StreamOptions, is_past, run_stream
+from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, Progress, StreamOptions, is_past, run_stream
 
 WINDOWED_COLUMNS = f"{FAILED_ROW_COLUMNS}, window_start timestamp, window_end timestamp"
 
@@ -39,7 +40,7 @@ def recover_stream(
     warehouse: Warehouse,
     options: StreamOptions,
     window_minutes: float = DEFAULT_WINDOW_MINUTES,
-    delay_minutes: float = 1,
+    delay_minutes: float = DEFAULT_DELAY_MINUTES,
     stop_on_error: bool = False,
 ) -> None:
     """Recover failed rows window by window, in time order.
@@ -48,14 +49,14 @@ def recover_stream(
     how they were cut into micro-batches. A row later than that is not dropped: it is recovered as a
     further batch of its window, against the schema that the table has by then.
     """
-    waiting = warehouse.table("open_windows", WINDOWED_COLUMNS)
+    waiting = warehouse.queue("open_windows", WINDOWED_COLUMNS, sparse=False)
 
     def settle(progress: Progress) -> None:
         def decide(rows: DataFrame) -> DataFrame:
             return rows.withColumn("leaves", is_past(F.col("window_end"), progress, rows, "failed_at", delay_minutes))
 
         def deliver(rows: DataFrame, batch: Batch) -> None:
-            recover_rows(rows, warehouse, batch, stop_on_error)
+            recover_rows(spread(rows), warehouse, batch, stop_on_error)
 
         waiting.settle(decide, deliver)
 

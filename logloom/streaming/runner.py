@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -9,10 +10,16 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.folders import Folder
 from logloom.frames import cached
-from logloom.sinks.folders import Folder
+from logloom.functions.times import plus_minutes
 from logloom.sinks.tables import Batch
 
+# How far out of order rows may arrive before a job that waits for them goes ahead.
+DEFAULT_DELAY_MINUTES = 1.0
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -40,7 +47,6 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], None],
     options: StreamOptions,
-    output_mode: str = "append",
     stateful: bool = False,
     settle: Callable[[Progress], None] | None = None,
 ) -> None:
@@ -53,6 +59,7 @@ def run_stream(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(metadata.read_json()["id"], number)
+        _log.info("batch %s", batch)
         if not stateful:
             handle(rows, batch)
             return
@@ -63,7 +70,7 @@ def run_stream(
 
     interval = options.interval_seconds
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", options.checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", options.checkpoint)
     query = writer.trigger(**trigger).foreachBatch(on_batch).start()
     try:
         if interval is None or settle is None:
@@ -86,4 +93,4 @@ def is_past(time: Column, progress: Progress, seen: DataFrame, column: str, dela
     if progress is Progress.FINISHED:
         return F.lit(True)
     now = F.current_timestamp() if progress is Progress.CAUGHT_UP else seen.agg(F.max(column)).scalar()
-    return F.coalesce(F.unix_micros(time) < F.unix_micros(now) - int(delay_minutes * 60e6), F.lit(False))
+    return F.coalesce(time < plus_minutes(now, -delay_minutes), F.lit(False))

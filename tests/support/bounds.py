@@ -88,12 +88,15 @@ def recover_with_concurrent_writers(data, rows):
     assert sorted(row[:2] for row in rows) == sorted((f.failure_id, f.destination) for f in data.failed)
     steady = {}
     for name, of_table in rules.grouped(data.failed, lambda f: f.destination).items():
-        # A field whose values all look alike gets the same type whichever worker adds it.
+        # A field whose values all look alike gets the same type whichever worker adds it. One named like
+        # the placeholder may have been added as a STRING before any of its values came.
         schema = data.schemas.get(name, {})
         values = rules.values_by_keys(f.record for f in of_table)
         added = rules.widen(schema, [f.record for f in of_table])
+        for keys in added:
+            values[keys] += [""] if keys[-1] == "__unknown__" else []
         steady[name] = schema | {
-            keys: field for keys, field in added.items() if all(rules.deduce([v]) == field for v in values.get(keys, []))
+            keys: field for keys, field in added.items() if all(rules.deduce([v]) == field for v in values[keys])
         }
     for failure_id, destination, status, *_ in rows:
         record = failed[failure_id].record

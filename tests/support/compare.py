@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
 import json
 from collections import Counter
 
-from logloom.queries import enrichment, labels, loading, monitoring, recovery, schemas, stored
+from logloom.queries import all_queries
 from tests.support import bounds, expected
 
-QUERIES = {
-    name: function
-    for module in (enrichment, loading, recovery, stored, labels, schemas, monitoring)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def rows_of(frame):
@@ -34,7 +28,7 @@ def assert_right(name, frame, data):
         getattr(bounds, name)(data, rows)
         return
     if frame.columns[-1] == "record":
-        rows = [(*row[:-1], json.loads(row[-1])) for row in rows]
+        rows = [(*row[:-1], row[-1] and json.loads(row[-1])) for row in rows]
     assert_same_rows(rows, getattr(expected, name)(data))
 
 

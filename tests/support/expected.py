@@ -29,6 +29,17 @@ def _field(record, schema, path, *types):
     return get(record, path) if field and field[0] in types and field[1] == "NULLABLE" else None
 
 
+def _damage(row):
+    """Why a message is unreadable, or None."""
+    if row.record is None:
+        return "bad_json" if row.data is None or row.data.decode(errors="ignore").encode() == row.data else "bad_utf8"
+    return None
+
+
+def parse_messages(data):
+    return [(m.message_id, _damage(m), m.record) for m in data.messages]
+
+
 def enrich_logs(data):
     return [(m.message_id, m.publish_time, m.key, m.enriched) for m in data.matched]
 
@@ -44,6 +55,11 @@ def enrich_stream_exactly_once(data):
     ]
 
 
+def enrich_stream_with_current_labels(data):
+    known = (m for m in data.keyed if m.key in data.current)
+    return [(m.message_id, m.key, record_labels(rules.enriched(m.record, data.current[m.key]))) for m in known]
+
+
 def enrich_stream_with_refresh(data):
     for m in data.keyed:
         earlier = [update for update in data.updates.get(m.key, []) if update.changed_at <= m.publish_time]
@@ -71,11 +87,7 @@ def hold_for_new_projects_stream(data):
 
 def message_dead_letters(data):
     for m in data.messages:
-        reason = _refusal(m, data)
-        if reason == "unreadable":
-            valid = m.data is None or m.data.decode(errors="ignore").encode() == m.data
-            reason = "bad_json" if valid else "bad_utf8"
-        if reason:
+        if reason := _damage(m) or _refusal(m, data):
             yield m.message_id, reason, m.key, None if m.data is None else len(m.data)
 
 
@@ -142,6 +154,17 @@ def load_stream_with_recovery(data):
             yield m.message_id, "failed" if offences(m.record, data.declared) else "direct", not offences(m.record, schema)
 
 
+def load_then_recover_stream(data):
+    schema = _widened(data.declared, [m.record for m in data.readable])
+    for m in data.messages:
+        if m.record is None:
+            yield m.message_id, "unreadable", None, None
+        elif found := offences(m.record, schema):
+            yield m.message_id, "rejected", *min(found)
+        else:
+            yield m.message_id, "recovered" if offences(m.record, data.declared) else "direct", None, None
+
+
 def enrich_and_load_stream(data):
     schema = _widened(data.declared, [m.enriched for m in data.matched])
     for m in data.messages:
