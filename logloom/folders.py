@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_PUBLISHER = "_publisher"
 _LONGEST_PARTITION_NAME = 120
 
 
@@ -98,12 +97,10 @@ class Folder:
             return False
         staging = self.parent / f"_staging-{uuid.uuid4().hex}"
         fill(staging)
-        (staging / _PUBLISHER).write_text(staging.name)
         if self.exists():
             return False
-        # The loser of a race is refused, or lands as a hidden child of the winner; the mark tells which is which.
-        self._fs.rename(staging._path, self._path)
-        return (self / _PUBLISHER).read_text() == staging.name
+        # The loser of a race is refused, or lands as a hidden child of the winner.
+        return self._fs.rename(staging._path, self._path) and not (self / staging.name).exists()
 
     @cached_property
     def _path(self):

@@ -1,7 +1,13 @@
-"""Check records against a schema, with one Catalyst expression generated from that schema."""
+"""Check records against schemas inside the JVM.
+
+Most records fit, and a regular expression made from the schema confirms that in one scan of their
+text. Only the others are visited key by key, by an expression with one step per level of nesting
+that looks fields up in a constant table, so its size does not grow with the number of fields.
+"""
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -9,20 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.schema import (
-    ALWAYS,
-    BOOLEAN,
-    FLOAT,
-    INTEGER,
-    RECORD,
-    REPEATED,
-    STRING,
-    Addition,
-    Field,
-    Keys,
-    Schema,
-    join_path,
-)
+from logloom.schema import ALWAYS, BOOLEAN, FLOAT, INTEGER, RECORD, REPEATED, STRING, Addition, Keys, Schema, join_path
 
 UNKNOWN_FIELD, TYPE_CONFLICT = "unknown_field", "type_conflict"
 
@@ -35,86 +28,121 @@ _TAKES = {
 }
 _NONE = "CAST(array() AS array<struct<path:string,reason:string>>)"
 
+# How the values that each scalar field is sure to take are spelt in valid JSON.
+_SPELLINGS = {
+    STRING: r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"|[\w.+-]++',
+    BOOLEAN: "true|false",
+    INTEGER: r"-?\d{1,18}+(?![\d.eE])",
+    FLOAT: r"[\d-][\d.eE+-]*+",
+}
+
+# One map of fields per RECORD; `inside` is the position of a RECORD's own map. The first map holds the tables.
+_RECORDS = "array<map<string,struct<path:string,type:string,repeated:boolean,since:bigint,inside:int>>>"
+
 
-def offences(schema: Schema, added: Iterable[Addition] = ()) -> Column:
-    """The distinct `(path, reason)` pairs of the keys in column `record` that the schema refuses.
+def offences(schema: Schema) -> Column:
+    """The distinct `(path, reason)` pairs of the keys that the schema refuses, from `record` and `json`.
 
     A key that is no field is an `unknown_field`, even when null. A non-null value of the wrong
     mode or type is a `type_conflict`. Nothing below an offending key is looked at. The result is
     empty if the record fits, and null if there is no record.
-
-    The fields in `added` exist only for rows whose `window_start` is at or after their window,
-    so that a single pass judges each row by the schema of its own time.
     """
-    since = {addition.keys: addition.window for addition in added if addition.window != ALWAYS}
-    return F.array_distinct(F.expr(_check_object("record", schema.fields, (), since)))
+    return _offences("''", {"": schema}, {})
 
 
 def offences_by_destination(
     schemas: Mapping[str, Schema], added: Mapping[str, Iterable[Addition]] | None = None
 ) -> Column:
-    """`offences` against the schema of each row's `destination`; an unknown table has no fields."""
-    result = F.when(F.col("record").isNull(), None)
-    for name, schema in schemas.items():
-        result = result.when(F.col("destination") == name, offences(schema, (added or {}).get(name, ())))
-    return result.otherwise(offences(Schema()))
+    """`offences` against the schema of each row's `destination`; an unknown table has no fields.
+
+    The fields in `added` exist only for rows whose `window_start` is at or after their window,
+    so that a single pass judges each row by the schema of its own time.
+    """
+    return _offences("destination", schemas, added or {})
 
 
 def has_reason(found: Column | str, reason: str) -> Column:
     return F.exists(found, lambda offence: offence.reason == reason)
 
 
-def _check_object(value: str, fields: tuple[Field, ...], parent: Keys, since: Mapping[Keys, int]) -> str:
-    """SQL for the offences inside `value`. It yields NULL if the value is no object, which its parent reports."""
-    member = f"m{len(parent)}"
-    prefix = sql_string(join_path(parent) + "." if parent else "")
-    path = f"concat({prefix}, IF(contains({member}.key, '.'), concat('`', {member}.key, '`'), {member}.key))"
-
-    def offence(reason: str) -> str:
-        return f"array(named_struct('path', {path}, 'reason', '{reason}'))"
-
-    names_by_check = defaultdict(list)
-    for field in fields:
-        names_by_check[_check_value(f"{member}.value", field, parent, since)].append(field.name)
-    checks = " ".join(f"WHEN {_one_of(f'{member}.key', names)} THEN {check}" for check, names in names_by_check.items())
-    return f"""flatten(transform(map_entries(try_cast({value} AS map<string,variant>)), {member} -> CASE
-        WHEN {_is_unknown(f"{member}.key", fields, parent, since)} THEN {offence(UNKNOWN_FIELD)}
-        ELSE coalesce(CASE WHEN is_variant_null({member}.value) THEN {_NONE} {checks} END, {offence(TYPE_CONFLICT)})
-        END))"""
+def sql_string(value: str) -> str:
+    """A SQL string literal. Field names come from the data, and Spark would even expand `${...}` in them."""
+    return "'" + re.sub(r"['\\$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
 
 
-def _check_value(value: str, field: Field, parent: Keys, since: Mapping[Keys, int]) -> str:
-    """SQL for the offences below a non-null value, or NULL if the field does not take the value."""
-    element = f"e{len(parent)}"
-    elements = f"try_cast({value} AS array<variant>)"
-    if field.type == RECORD:
-        keys = (*parent, field.name)
-        if field.mode != REPEATED:
-            return _check_object(value, field.fields, keys, since)
-        inside = _check_object(element, field.fields, keys, since)
-        return f"flatten(transform({elements}, {element} -> IF(is_variant_null({element}), {_NONE}, {inside})))"
-    if field.mode == REPEATED:
-        takes = f"forall({elements}, {element} -> {_TAKES[field.type].format(f'schema_of_variant({element})')})"
-    else:
-        takes = _TAKES[field.type].format(f"schema_of_variant({value})")
-    return f"IF({takes}, {_NONE}, NULL)"
+def _offences(table: str, schemas: Mapping[str, Schema], added: Mapping[str, Iterable[Addition]]) -> Column:
+    since = {(name, new.keys): new.window for name, fields in added.items() for new in fields if new.window != ALWAYS}
+    result = F.when(F.col("record").isNull(), None)
+    for name, schema in schemas.items():
+        applies = F.expr(table) == name
+        if windows := [window for (owner, _), window in since.items() if owner == name]:
+            applies &= F.unix_seconds("window_start") >= max(windows)
+        result = result.when(applies & F.col("json").rlike(rf"\A\s*+{_fitting_object(schema.fields)}"), F.expr(_NONE))
+    return result.otherwise(_visit_keys(table, schemas, since))
 
 
-def _is_unknown(key: str, fields: tuple[Field, ...], parent: Keys, since: Mapping[Keys, int]) -> str:
-    if not fields:
-        return "true"
-    unknown = f"NOT {_one_of(key, [field.name for field in fields])}"
-    windows = {field.name: since[keys] for field in fields if (keys := (*parent, field.name)) in since}
-    if not windows:
-        return unknown
-    cases = " ".join(f"WHEN {sql_string(name)} THEN {window}L" for name, window in windows.items())
-    return f"{unknown} OR unix_seconds(window_start) < CASE {key} {cases} END"
+def _fitting_object(fields: tuple[Field, ...]) -> str:
+    """Matches a valid JSON object only if it fits. One with escaped keys or huge integers may fit without matching."""
+    keys_by_value = defaultdict(list)
+    for field in fields:
+        value = f"{_fitting_object(field.fields) if field.type == RECORD else _SPELLINGS[field.type]}|null"
+        if field.mode == REPEATED:
+            value = rf"\[\s*+(?:(?:{value})[\s,]*+)*+\]|null"
+        keys_by_value[value].append(re.escape(json.dumps(field.name, ensure_ascii=False)))
+    members = "|".join(rf"(?:{'|'.join(keys)})[\s:]++(?:{value})" for value, keys in keys_by_value.items())
+    return rf"\{{\s*+(?:(?:{members})[\s,]*+)*+\}}"
 
 
-def _one_of(key: str, names: list[str]) -> str:
-    return f"{key} IN ({', '.join(map(sql_string, names))})"
+def _visit_keys(table: str, schemas: Mapping[str, Schema], since: Mapping[tuple[str, Keys], int]) -> Column:
+    records, depth = [{}], 1
+    for name, schema in schemas.items():
+        inside = {(): len(records)}
+        records[0][name] = {"inside": len(records)}
+        records.append({})
+        for keys, _, field in schema.walk():
+            if field.type == RECORD:
+                inside[keys], depth = len(records), max(depth, len(keys) + 1)
+                records.append({})
+            records[inside[keys[:-1]]][field.name] = {
+                "path": join_path(keys),
+                "type": field.type,
+                "repeated": field.mode == REPEATED,
+                "since": since.get((name, keys)),
+                "inside": inside.get(keys),
+            }
+    window = "unix_seconds(window_start)" if since else "NULL"
+    check = _check_object("record", f"records[0][{table}]", depth, window)
+    lookup = f"from_json({sql_string(json.dumps(records))}, '{_RECORDS}')"
+    return F.expr(f"array_distinct(transform(array({lookup}), records -> {check})[0])")
+
+
+def _check_object(value: str, parent: str, levels: int, window: str) -> str:
+    """SQL for the offences inside `value`. It yields NULL if the value is no object, which its parent reports."""
+    if levels == 0:
+        return _NONE
+    member, element = f"m{levels}", f"e{levels}"
+    field, elements = f"{member}.field", f"try_cast({member}.value AS array<variant>)"
+    members = f"""transform(map_entries(try_cast({value} AS map<string,variant>)), pair -> named_struct(
+        'key', pair.key, 'value', pair.value, 'field', records[{parent}.inside][pair.key]))"""
+    key = f"IF(contains({member}.key, '.'), concat('`', {member}.key, '`'), {member}.key)"
+    below = f"IF(is_variant_null({element}), {_NONE}, {_check_object(element, field, levels - 1, window)})"
+    return f"""flatten(transform({members}, {member} -> CASE
+        WHEN {field} IS NULL OR {window} < {field}.since
+            THEN array(named_struct('path', concat_ws('.', {parent}.path, {key}), 'reason', '{UNKNOWN_FIELD}'))
+        WHEN is_variant_null({member}.value) THEN {_NONE}
+        ELSE coalesce(
+            CASE
+                WHEN {field}.inside IS NOT NULL
+                    THEN flatten(transform(IF({field}.repeated, {elements}, array({member}.value)), {element} -> {below}))
+                WHEN IF({field}.repeated,
+                        forall({elements}, {element} -> {_takes(field, element)}),
+                        {_takes(field, f"{member}.value")})
+                    THEN {_NONE}
+            END,
+            array(named_struct('path', {field}.path, 'reason', '{TYPE_CONFLICT}')))
+        END))"""
 
 
-def sql_string(value: str) -> str:
-    """A SQL string literal. Field names come from the data, and Spark would even expand `${...}` in them."""
-    return "'" + re.sub(r"['\\$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
+def _takes(field: str, value: str) -> str:
+    tests = " ".join(f"WHEN '{name}' THEN {test.format(f'schema_of_variant({value})')}" for name, test in _TAKES.items())
+    return f"CASE {field}.type {tests} END"

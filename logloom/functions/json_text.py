@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 
@@ -21,6 +22,7 @@ _END = r"(?=[\s,\]}])"
 _SMALL_INTEGER = rf"-?(?:0|[1-8]\d{{0,18}}|9\d{{0,17}}){_END}"
 _LARGE_INTEGER = rf"-?(?:9\d{{18}}|\d{{20,}}){_END}"
 _FLOAT = rf"-?(?:0|[1-9]\d*+)(?=(?<point>[.eE]))(?:\.\d++)?(?:[eE][+-]?\d++)?{_END}"
+_OBJECT_OF_STRINGS = rf'\A\{{(?:\s*+"{_CHARACTERS}"\s*+:\s*+"{_CHARACTERS}"\s*+[,}}])++\z'
 
 # Each match starts where the last one ended, so the inside of a string is never taken for a token.
 _UP_TO_VALUE = (
@@ -82,24 +84,28 @@ def shape_of(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_VALUE, "${kept}${quote}1${point}1${quote}")
 
 
-def object_around(text: Column, key: str) -> Column:
-    """The text of the object that holds `key` in a record known to have it, found by searching alone.
+def overlaid_in_place(text: Column, key: str, strings: Column) -> Column:
+    """The text of a record known to have `key`, with a map of strings laid over the object that holds it.
 
-    Null where a search could be misled: the key is named twice or might be spelt with escapes, or
-    the object has a brace inside.
+    That object is found by searching, and all bytes outside it stay as they are. The result is null
+    where a search could be misled: the key is named twice or might be spelt with escapes, or the
+    object holds a brace or anything but strings.
     """
     token = f'"{key}"'
-    head, tail = (F.substring_index(text, token, side) for side in (1, -1))
 
-    def enclosing(parts: Column) -> Column:
-        is_unique = F.octet_length(parts[0]) + len(token) + F.octet_length(parts[1]) == F.octet_length(text)
+    def between(parts: Column) -> Column:
         opening, closing = F.substring_index(parts[0], "{", -1), F.substring_index(parts[1], "}", 1)
-        return F.when(is_unique, F.concat(F.lit("{"), opening, F.lit(token), closing, F.lit("}")))
+        start = F.octet_length(parts[0]) - F.octet_length(opening)
 
-    def if_whole(found: Column) -> Column:
-        return F.when(F.try_variant_get(F.try_parse_json(found), f"$.{key}", "variant").isNotNull(), found)
+        def replaced(old: Column) -> Column:
+            new = F.to_json(F.map_concat(F.from_json(old, "map<string,string>"), strings))
+            spliced = F.overlay(text.cast("binary"), new.cast("binary"), start, F.octet_length(old))
+            return F.when(old.rlike(_OBJECT_OF_STRINGS), spliced.cast("string"))
 
-    return F.when(_spells_keys_plainly(text), let(let(F.array(head, tail), enclosing), if_whole))
+        found = F.concat(F.lit("{"), opening, F.lit(token), closing, F.lit("}"))
+        return F.when(F.size(parts) == 2, let(found, replaced))
+
+    return F.when(_spells_keys_plainly(text), let(F.split(text, re.escape(token)), between))
 
 
 def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
@@ -108,13 +114,14 @@ def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
     A VARIANT rounds very long numbers and writes 2.0 as 2, so numbers pass through it as marked strings.
     """
     mark = F.concat(F.lit('"'), F.hex(F.xxhash64(text)), F.lit("#"))
+    marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit("$1"), mark, F.lit('$2"')))
+    source = F.when(text.rlike(r"[:,\[]\s*+[\d-]"), marked).otherwise(text)
 
-    def changed(source: Column) -> Column:
-        return F.to_json(let(F.try_parse_json(source), change))
+    def unmarked(result: Column) -> Column:
+        numbers = F.regexp_replace(result, F.concat(mark, F.lit('([^"]*)"')), F.lit("$1"))
+        return F.when(result.contains(mark), numbers).otherwise(result)
 
-    marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit("$1"), mark, F.lit('$2"')))
-    unmarked = F.regexp_replace(changed(marked), F.concat(mark, F.lit('([^"]*)"')), F.lit("$1"))
-    return F.when(text.rlike(r"[:,\[]\s*+[\d-]"), unmarked).otherwise(changed(text))
+    return let(F.to_json(let(F.try_parse_json(source), change)), unmarked)
 
 
 def with_top_level(text: Column, strings: Mapping[str, Column]) -> Column:
@@ -129,7 +136,7 @@ def with_top_level(text: Column, strings: Mapping[str, Column]) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """In valid JSON a raw line break can only be white space."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.when(text.contains("\n") | text.contains("\r"), F.translate(text, "\n\r", "  ")).otherwise(text)
 
 
 def _spells_keys_plainly(text: Column) -> Column:

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.json_text import object_around, rebuilt
-from logloom.functions.records import MEMBERS, as_string, let, members, with_members
+from logloom.functions.json_text import overlaid_in_place, rebuilt
+from logloom.functions.records import MEMBERS, as_string, members, with_members
 
 LABELS = "map<string,string>"
 
@@ -49,18 +49,12 @@ def relabelled(json: Column, labels: Column) -> Column:
     several times the cost, where that object cannot be found safely by searching.
     """
 
-    def overlaid(own: Column) -> Column:
-        return F.map_concat(own, labels.cast(MEMBERS))
-
-    def in_place(own: Column) -> Column:
-        return F.replace(json, own, rebuilt(own, lambda parsed: overlaid(members(parsed))))
-
-    def in_record(record: Column) -> Column:
-        merged = F.to_variant_object(overlaid(own_labels(record)))
+    def overlaid(record: Column) -> Column:
+        merged = F.to_variant_object(F.map_concat(own_labels(record), labels.cast(MEMBERS)))
         resource = with_members(members(record, "resource"), {"labels": merged})
         return with_members(members(record), {"resource": resource})
 
-    return F.coalesce(let(object_around(json, PROJECT_KEY), in_place), rebuilt(json, in_record))
+    return F.coalesce(overlaid_in_place(json, PROJECT_KEY, labels), rebuilt(json, overlaid))
 
 
 def sorted_labels(labels: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def apply_labels(matched: DataFrame, constants: Mapping[str, str] = CONSTANT_LAB
 
     The project's labels win over the record's own, even over `project_id`, and the constants over both.
     """
-    return with_json(matched, relabelled(F.col("json"), overlay("project_labels", label_map(constants))))
+    return with_json(matched, _enriched_json(tuple(constants.items())))
 
 
 def enriched_string_labels(constants: Mapping[str, str] = CONSTANT_LABELS) -> Column:
@@ -100,3 +101,8 @@ def enriched_label(key: str, constants: Mapping[str, str] = CONSTANT_LABELS) ->
     if key in constants:
         return F.lit(constants[key])
     return F.coalesce(F.col("project_labels")[key], string_field("record", f"{OWN_LABELS}.{key}"))
+
+
+@cache
+def _enriched_json(constants: tuple[tuple[str, str], ...]) -> Column:
+    return relabelled(F.col("json"), overlay("project_labels", label_map(dict(constants))))

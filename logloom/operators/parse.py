@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def parse_records(rows: DataFrame, column: str = "data", paths: Sequence[str] |
     reason = F.when(text.isNull() & F.col(column).isNotNull(), BAD_UTF8).when(~readable, BAD_JSON)
     return (
         rows.withColumn("json", utf8_text(column))
-        .withColumn("record", once(read_record(text) if paths is None else skim_record(text, paths)))
+        .withColumn("record", _record_of_json(None if paths is None else tuple(paths)))
         .withColumns({"json": F.when(readable, text), "reason": reason})
     )
 
@@ -58,5 +59,12 @@ def with_json(parsed: DataFrame, json: Column) -> DataFrame:
 
 def with_record(rewritten: DataFrame) -> DataFrame:
     """Add the whole `record` to rows whose `json` has been rewritten."""
-    rows = rewritten.withColumn("record", once(read_record(F.col("json"))))
+    rows = rewritten.withColumn("record", _record_of_json(None))
     return rows.withColumn("reason", F.coalesce("reason", F.when(F.col("record").isNull(), BAD_JSON)))
+
+
+@cache
+def _record_of_json(paths: tuple[str, ...] | None) -> Column:
+    """Cached, since building the expression takes hundreds of calls to the JVM and every micro-batch needs it."""
+    text = F.col("json")
+    return once(read_record(text) if paths is None else skim_record(text, paths))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.conformance import TYPE_CONFLICT, UNKNOWN_FIELD, offences
 from logloom.functions.records import once
-from logloom.schema import Addition, Schema
+from logloom.schema import Schema
 
 
 def with_offences(parsed: DataFrame, schema: Schema) -> DataFrame:
@@ -17,12 +15,12 @@ def with_offences(parsed: DataFrame, schema: Schema) -> DataFrame:
     return parsed.withColumn("offences", once(offences(schema)))
 
 
-def check_fit(parsed: DataFrame, schema: Schema, added: Iterable[Addition] = ()) -> DataFrame:
+def check_fit(parsed: DataFrame, schema: Schema) -> DataFrame:
     """Give each record that does not fit the `reason` and `path` of its smallest offending path.
 
     Rows that already have a `reason` keep it. Works on batches and streams, without a shuffle.
     """
-    return mark_first_offence(parsed, offences(schema, added))
+    return mark_first_offence(parsed, offences(schema))
 
 
 def mark_first_offence(parsed: DataFrame, found: Column) -> DataFrame:

@@ -25,6 +25,8 @@ TUNING_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Shapes compress so well that a megabyte of them, the default minimum for a task, is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Sketches per field or label stay in a hash table; by default 128 groups already force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
