@@ -1,8 +1,8 @@
 """Check records against schemas inside the JVM.
 
 Most records fit, and a regular expression made from the schema confirms that in one scan of their
-text. Only the others are visited key by key, by an expression with one step per level of nesting
-that looks fields up in a constant table, so its size does not grow with the number of fields.
+text. Only the others are visited key by key, by an expression that looks fields up in a constant
+table and so has the same size for any number of tables, fields and levels.
 """
 
 from __future__ import annotations
@@ -15,19 +15,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.schema import ALWAYS, BOOLEAN, FLOAT, INTEGER, RECORD, REPEATED, STRING, Addition, Keys, Schema, join_path
+from logloom.schema import ALWAYS, BOOLEAN, FLOAT, INTEGER, RECORD, REPEATED, STRING, Addition, Field, Schema, join_path
 
 UNKNOWN_FIELD, TYPE_CONFLICT = "unknown_field", "type_conflict"
 
-# What each scalar field takes, as a test on the value's Spark type. Only nested types end in `>`.
-_TAKES = {
-    STRING: "NOT endswith({}, '>')",
-    BOOLEAN: "{} IN ('BOOLEAN', 'VOID')",
-    INTEGER: "{} IN ('BIGINT', 'VOID')",
-    FLOAT: "{} RLIKE '^(BIGINT|DECIMAL|DOUBLE|VOID)'",
-}
-_NONE = "CAST(array() AS array<struct<path:string,reason:string>>)"
-
 # How the values that each scalar field is sure to take are spelt in valid JSON.
 _SPELLINGS = {
     STRING: r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"|[\w.+-]++',
@@ -39,6 +30,10 @@ _SPELLINGS = {
 # One map of fields per RECORD; `inside` is the position of a RECORD's own map. The first map holds the tables.
 _RECORDS = "array<map<string,struct<path:string,type:string,repeated:boolean,since:bigint,inside:int>>>"
 
+# An item is either an offence, which has a `reason`, or an object `value` to check against the fields at `inside`.
+_NO_ITEMS = "CAST(array() AS array<struct<path:string,reason:string,inside:int,value:variant>>)"
+_NO_OFFENCES = "CAST(array() AS array<struct<path:string,reason:string>>)"
+
 
 def offences(schema: Schema) -> Column:
     """The distinct `(path, reason)` pairs of the keys that the schema refuses, from `record` and `json`.
@@ -58,7 +53,8 @@ def offences_by_destination(
     The fields in `added` exist only for rows whose `window_start` is at or after their window,
     so that a single pass judges each row by the schema of its own time.
     """
-    return _offences("destination", schemas, added or {})
+    since = {name: {new.keys: new.window for new in news if new.window != ALWAYS} for name, news in (added or {}).items()}
+    return _offences("destination", schemas, since)
 
 
 def has_reason(found: Column | str, reason: str) -> Column:
@@ -70,15 +66,15 @@ def sql_string(value: str) -> str:
     return "'" + re.sub(r"['\\$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
 
 
-def _offences(table: str, schemas: Mapping[str, Schema], added: Mapping[str, Iterable[Addition]]) -> Column:
-    since = {(name, new.keys): new.window for name, fields in added.items() for new in fields if new.window != ALWAYS}
+def _offences(table: str, schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> Column:
     result = F.when(F.col("record").isNull(), None)
     for name, schema in schemas.items():
         applies = F.expr(table) == name
-        if windows := [window for (owner, _), window in since.items() if owner == name]:
-            applies &= F.unix_seconds("window_start") >= max(windows)
-        result = result.when(applies & F.col("json").rlike(rf"\A\s*+{_fitting_object(schema.fields)}"), F.expr(_NONE))
-    return result.otherwise(_visit_keys(table, schemas, since))
+        if since.get(name):
+            applies &= F.unix_seconds("window_start") >= max(since[name].values())
+        sure_to_fit = F.col("json").rlike(rf"\A\s*+{_fitting_object(schema.fields)}")
+        result = result.when(applies & sure_to_fit, F.expr(_NO_OFFENCES))
+    return result.otherwise(_visit_levels(table, schemas, since))
 
 
 def _fitting_object(fields: tuple[Field, ...]) -> str:
@@ -93,56 +89,70 @@ def _fitting_object(fields: tuple[Field, ...]) -> str:
     return rf"\{{\s*+(?:(?:{members})[\s,]*+)*+\}}"
 
 
-def _visit_keys(table: str, schemas: Mapping[str, Schema], since: Mapping[tuple[str, Keys], int]) -> Column:
-    records, depth = [{}], 1
+def _visit_levels(table: str, schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> Column:
+    """Start with the record as the only item and, once per level, replace every open item by what it holds."""
+    levels = max((len(keys) for schema in schemas.values() for keys in schema.by_keys()), default=1)
+    window = "unix_seconds(window_start)" if any(since.values()) else "NULL"
+    visit = f"""aggregate(
+        sequence(1, {levels}),
+        concat({_NO_ITEMS}, array({_item("NULL", inside=f"records[0][{table}].inside", value="record")})),
+        (items, level) -> flatten(transform(items, item -> IF(item.reason IS NULL, {_contents(window)}, array(item)))),
+        items -> array_distinct(transform(items, item -> named_struct('path', item.path, 'reason', item.reason))))"""
+    records = f"from_json({sql_string(json.dumps(_field_table(schemas, since)))}, '{_RECORDS}')"
+    return F.expr(f"transform(array({records}), records -> {visit})[0]")
+
+
+def _contents(window: str) -> str:
+    """SQL for the offences and the nested records directly inside `item`."""
+    members = """transform(map_entries(try_cast(item.value AS map<string,variant>)), pair ->
+        named_struct('key', pair.key, 'value', pair.value, 'field', records[item.inside][pair.key]))"""
+    new_path = "concat_ws('.', item.path, IF(contains(m.key, '.'), concat('`', m.key, '`'), m.key))"
+    elements = "filter(try_cast(m.value AS array<variant>), element -> NOT is_variant_null(element))"
+
+    def nested(value: str) -> str:
+        return _item("m.field.path", inside="m.field.inside", value=value)
+
+    return f"""flatten(transform({members}, m -> CASE
+        WHEN m.field IS NULL OR {window} < m.field.since THEN array({_item(new_path, reason=repr(UNKNOWN_FIELD))})
+        WHEN is_variant_null(m.value) THEN {_NO_ITEMS}
+        WHEN IF(m.field.repeated, forall({elements}, e -> {_takes("e")}), {_takes("m.value")}) IS NOT TRUE
+            THEN array({_item("m.field.path", reason=repr(TYPE_CONFLICT))})
+        WHEN m.field.inside IS NULL THEN {_NO_ITEMS}
+        WHEN m.field.repeated THEN transform({elements}, e -> {nested("e")})
+        ELSE array({nested("m.value")})
+        END))"""
+
+
+def _takes(value: str) -> str:
+    """SQL for whether `m.field` has the type for a non-null value. Only nested Spark types end in `>`."""
+    return f"""CASE m.field.type
+        WHEN '{STRING}' THEN NOT endswith(schema_of_variant({value}), '>')
+        WHEN '{RECORD}' THEN try_cast({value} AS struct<>) IS NOT NULL
+        WHEN '{BOOLEAN}' THEN schema_of_variant({value}) = 'BOOLEAN'
+        WHEN '{INTEGER}' THEN schema_of_variant({value}) = 'BIGINT'
+        WHEN '{FLOAT}' THEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
+        END"""
+
+
+def _item(path: str, reason: str = "NULL", inside: str = "NULL", value: str = "NULL") -> str:
+    return f"named_struct('path', {path}, 'reason', {reason}, 'inside', {inside}, 'value', {value})"
+
+
+def _field_table(schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> list[dict]:
+    records = [{}]
     for name, schema in schemas.items():
         inside = {(): len(records)}
         records[0][name] = {"inside": len(records)}
         records.append({})
         for keys, _, field in schema.walk():
             if field.type == RECORD:
-                inside[keys], depth = len(records), max(depth, len(keys) + 1)
+                inside[keys] = len(records)
                 records.append({})
             records[inside[keys[:-1]]][field.name] = {
                 "path": join_path(keys),
                 "type": field.type,
                 "repeated": field.mode == REPEATED,
-                "since": since.get((name, keys)),
+                "since": since.get(name, {}).get(keys),
                 "inside": inside.get(keys),
             }
-    window = "unix_seconds(window_start)" if since else "NULL"
-    check = _check_object("record", f"records[0][{table}]", depth, window)
-    lookup = f"from_json({sql_string(json.dumps(records))}, '{_RECORDS}')"
-    return F.expr(f"array_distinct(transform(array({lookup}), records -> {check})[0])")
-
-
-def _check_object(value: str, parent: str, levels: int, window: str) -> str:
-    """SQL for the offences inside `value`. It yields NULL if the value is no object, which its parent reports."""
-    if levels == 0:
-        return _NONE
-    member, element = f"m{levels}", f"e{levels}"
-    field, elements = f"{member}.field", f"try_cast({member}.value AS array<variant>)"
-    members = f"""transform(map_entries(try_cast({value} AS map<string,variant>)), pair -> named_struct(
-        'key', pair.key, 'value', pair.value, 'field', records[{parent}.inside][pair.key]))"""
-    key = f"IF(contains({member}.key, '.'), concat('`', {member}.key, '`'), {member}.key)"
-    below = f"IF(is_variant_null({element}), {_NONE}, {_check_object(element, field, levels - 1, window)})"
-    return f"""flatten(transform({members}, {member} -> CASE
-        WHEN {field} IS NULL OR {window} < {field}.since
-            THEN array(named_struct('path', concat_ws('.', {parent}.path, {key}), 'reason', '{UNKNOWN_FIELD}'))
-        WHEN is_variant_null({member}.value) THEN {_NONE}
-        ELSE coalesce(
-            CASE
-                WHEN {field}.inside IS NOT NULL
-                    THEN flatten(transform(IF({field}.repeated, {elements}, array({member}.value)), {element} -> {below}))
-                WHEN IF({field}.repeated,
-                        forall({elements}, {element} -> {_takes(field, element)}),
-                        {_takes(field, f"{member}.value")})
-                    THEN {_NONE}
-            END,
-            array(named_struct('path', {field}.path, 'reason', '{TYPE_CONFLICT}')))
-        END))"""
-
-
-def _takes(field: str, value: str) -> str:
-    tests = " ".join(f"WHEN '{name}' THEN {test.format(f'schema_of_variant({value})')}" for name, test in _TAKES.items())
-    return f"CASE {field}.type {tests} END"
+    return records

@@ -118,15 +118,18 @@ def _strings_of_batch(texts: pa.Array, skip: frozenset[str], with_others: bool)
     for text in texts.to_pylist():
         pending = [(None, _load(text))] if text else []
         for parent, container in pending:
-            in_list = type(container) is list
-            for key, value in enumerate(container) if in_list else container.items():
-                path, kind = parent if in_list else path_of(parent, key), type(value)
-                if kind is dict or kind is list:
-                    pending.append((path, value))
-                listed = kind is str or (with_others and value is not None and (in_list or kind is not list))
-                if listed and path not in skip:
-                    paths.append(path)
-                    strings.append(value if kind is str else None)
+            if type(container) is list:
+                pending += [(parent, item) for item in container if type(item) in (dict, list)]
+                continue
+            for key, value in container.items():
+                path = path_of(parent, key)
+                for item in value if type(value) is list else (value,):
+                    kind = type(item)
+                    if kind is dict or kind is list:
+                        pending.append((path, item))
+                    if (kind is str or (with_others and item is not None)) and path not in skip:
+                        paths.append(path)
+                        strings.append(item if kind is str else None)
         offsets.append(len(paths))
     columns = [pa.array(paths, pa.string()), pa.array(strings, pa.string())]
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_STRING)))

@@ -26,6 +26,9 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def scratch(self, purpose: str) -> str:
+        return scratch_path(self.spark, purpose)
+
     @cached_property
     def messages(self) -> DataFrame:
         return files.read_messages(self.spark, self.path("log_messages"))
@@ -73,9 +76,9 @@ class Dataset:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        return Warehouse(self.spark, self.scratch("warehouse"))
 
     @property
     def to_the_end(self) -> StreamOptions:
         """Options that make a new stream read all input, decide on every row, and stop."""
-        return StreamOptions(scratch_path(self.spark, "stream"))
+        return StreamOptions(self.scratch("stream"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -101,9 +101,12 @@ def add_file(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     columns = COLUMNS[table]
-    name = f"{len(list(target.iterdir())):04d}-{uuid.uuid4().hex}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)), target / f".{name}")
-    (target / f".{name}").rename(target / name)
+    number = len(list(target.iterdir()))
+    hidden = target / f".{number:04d}.parquet"
+    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)), hidden)
+    # A stream takes files in the order of their modification times.
+    os.utime(hidden, (at(number).timestamp(),) * 2)
+    hidden.rename(target / hidden.name[1:])
     return str(target)
 
 

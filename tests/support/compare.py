@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+from pyspark.sql import DataFrame
+
 from logloom.queries import all_queries
 from tests.support import bounds, expected
 
@@ -12,8 +14,9 @@ QUERIES = all_queries()
 
 
 def rows_of(frame):
-    """The rows as tuples, with times in UTC whatever the machine's zone is."""
-    return list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in frame.toArrow().columns)))
+    """The rows of a DataFrame or Arrow table as tuples, with times in UTC whatever the machine's zone is."""
+    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    return list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in table.columns)))
 
 
 def assert_same_rows(actual, wanted):
@@ -27,7 +30,7 @@ def assert_right(name, frame, data):
     if hasattr(bounds, name):
         getattr(bounds, name)(data, rows)
         return
-    if frame.columns[-1] == "record":
+    if frame.schema.names[-1] == "record":
         rows = [(*row[:-1], row[-1] and json.loads(row[-1])) for row in rows]
     assert_same_rows(rows, getattr(expected, name)(data))
 

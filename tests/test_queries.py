@@ -2,13 +2,45 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import QUERIES, assert_right
+from logloom.queries.sql import statements
+from tests.support.background import started_cases
+from tests.support.build import COLUMNS
+from tests.support.compare import QUERIES, assert_right, assert_same_rows, rows_of
+
+
+@pytest.fixture(scope="module")
+def inputs(awkward_data, empty_data, sample_data):
+    return {"awkward": awkward_data, "empty": empty_data, "sample": sample_data}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, inputs):
+    with started_cases(request, spark, lambda tables, name: QUERIES[name](spark, inputs[tables].folder).toArrow()) as get:
+        yield get
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["awkward_data", "empty_data", "sample_data"])
-def test_query_is_right(spark, request, tables, name):
-    data = request.getfixturevalue(tables)
-    assert_right(name, QUERIES[name](spark, data.folder), data)
+@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
+def test_query_matches_brute_force(result_of, inputs, tables, name):
+    assert_right(name, result_of(tables=tables, name=name), inputs[tables])
+
+
+@pytest.mark.parametrize("name", statements())
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_query_matches_its_sql(result_of, inputs, tables, name):
+    with duckdb.connect() as database:
+        for table in COLUMNS:
+            database.register(table, pq.read_table(f"{inputs[tables].folder}/{table}.parquet"))
+        stated = database.sql(statements()[name])
+        columns, rows = stated.columns, stated.fetchall()
+    result = result_of(tables=tables, name=name)
+    assert result.column_names == columns
+    assert_same_rows(
+        rows_of(result), [[v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row] for row in rows]
+    )
