@@ -140,7 +140,8 @@ class Job:
     @property
     def stream_options(self) -> StreamOptions:
         """By default each command, and each table or monitor that it feeds, has a checkpoint of its own."""
-        name = "-".join(getattr(self.args, part) for part in ("command", "dataset", "table", "kind") if part in self.args)
+        given = vars(self.args)
+        name = "-".join(given[part] for part in ("command", "dataset", "table", "kind") if part in given)
         interval = None if self._stops else window_seconds(self.args.window_minutes)
         return StreamOptions(self.args.checkpoint or self.warehouse.checkpoint(name), interval, flush=self.args.drain)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -12,21 +13,24 @@ from functools import cached_property
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_LONGEST_PARTITION_NAME = 120
+_LONGEST_NAME = 120
 
 
 def folder_name(text: str) -> str:
     """Any text as one visible folder name: unsafe bytes become `~XX`, so no two texts collide."""
     unsafe = rb"^[._]|[^A-Za-z0-9._-]"
-    return re.sub(unsafe, lambda match: b"~%02X" % match[0][0], text.encode()).decode() or "~"
+    name = re.sub(unsafe, lambda match: b"~%02X" % match[0][0], text.encode()).decode() or "~"
+    if len(name) > _LONGEST_NAME:
+        return f"{name[: _LONGEST_NAME // 2]}~~{hashlib.sha256(text.encode()).hexdigest()}"
+    return name
 
 
 def partition_name(text: Column | str) -> Column:
     """An ASCII partition value of bounded length for text from the data, which the rows should keep as well."""
     # With a leading underscore, the text could spell the name that Spark gives the folder for nulls.
     encoded = F.regexp_replace(F.replace(F.url_encode(text), F.lit("%"), F.lit("~")), "^_", "~5F")
-    shortened = F.concat_ws("~~", F.substring(encoded, 1, _LONGEST_PARTITION_NAME // 2), F.sha1(text))
-    return F.when(F.length(encoded) > _LONGEST_PARTITION_NAME, shortened).otherwise(encoded)
+    shortened = F.concat_ws("~~", F.substring(encoded, 1, _LONGEST_NAME // 2), F.sha2(text, 256))
+    return F.when(F.length(encoded) > _LONGEST_NAME, shortened).otherwise(encoded)
 
 
 class Folder:

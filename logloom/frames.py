@@ -91,10 +91,14 @@ def missing_tasks(rows: DataFrame) -> int | None:
     return tasks if tasks > splits else None
 
 
+def deal_out(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Spread the rows of Parquet files evenly. Going by position parts copies, without the sort of a round robin."""
+    return rows.repartition(tasks, "_metadata.row_index") if tasks else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a file or two out to more cores. A large input already has enough splits and is not shuffled."""
-    tasks = missing_tasks(rows)
-    return rows.repartition(tasks) if tasks else rows
+    """Deal a Parquet file or two out to more cores. A large input already has enough splits and is not shuffled."""
+    return deal_out(rows, missing_tasks(rows))
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -53,7 +53,10 @@ def offences_by_destination(
     The fields in `added` exist only for rows whose `window_start` is at or after their window,
     so that a single pass judges each row by the schema of its own time.
     """
-    since = {name: {new.keys: new.window for new in news if new.window != ALWAYS} for name, news in (added or {}).items()}
+    since = {
+        name: {addition.keys: addition.window for addition in additions if addition.window != ALWAYS}
+        for name, additions in (added or {}).items()
+    }
     return _offences("destination", schemas, since)
 
 

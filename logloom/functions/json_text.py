@@ -89,7 +89,8 @@ def overlaid_in_place(text: Column, key: str, strings: Column) -> Column:
 
     That object is found by searching, and all bytes outside it stay as they are. The result is null
     where a search could be misled: the key is named twice or might be spelt with escapes, or the
-    object holds a brace or anything but strings.
+    object holds a brace or anything but strings. It is also null if a top-level key is repeated,
+    which should not be passed on to readers that might take its first value.
     """
     token = f'"{key}"'
 
@@ -105,7 +106,9 @@ def overlaid_in_place(text: Column, key: str, strings: Column) -> Column:
         found = F.concat(F.lit("{"), opening, F.lit(token), closing, F.lit("}"))
         return F.when(F.size(parts) == 2, let(found, replaced))
 
-    return F.when(_spells_keys_plainly(text), let(F.split(text, re.escape(token)), between))
+    has_escaped_ascii = text.contains("\\u00") & text.rlike(r"\\u00[0-7]")
+    plain = ~has_escaped_ascii & let(F.json_object_keys(text), _all_different)
+    return F.when(plain, let(F.split(text, re.escape(token)), between))
 
 
 def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
@@ -127,10 +130,8 @@ def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
 def with_top_level(text: Column, strings: Mapping[str, Column]) -> Column:
     """A record's text with top-level members set to strings or nulls. New ones are just written in front."""
     new = F.create_map(*[part for key, value in strings.items() for part in (F.lit(key), value)])
-    all_new = text.contains('"') & _spells_keys_plainly(text)
-    for key in strings:
-        all_new &= ~text.contains(f'"{key}"') if key.isascii() and key.isidentifier() else F.lit(False)
     joined = F.concat(F.rtrim(F.to_json(new), F.lit("}")), F.lit(","), F.substr(text, F.instr(text, "{") + 1))
+    all_new = text.contains('"') & let(F.concat(F.json_object_keys(text), F.map_keys(new)), _all_different)
     return F.when(all_new, joined).otherwise(rebuilt(text, lambda record: with_members(members(record), strings)))
 
 
@@ -139,9 +140,8 @@ def on_one_line(text: Column) -> Column:
     return F.when(text.contains("\n") | text.contains("\r"), F.translate(text, "\n\r", "  ")).otherwise(text)
 
 
-def _spells_keys_plainly(text: Column) -> Column:
-    """True if no ASCII character is written as a numeric escape."""
-    return ~(text.contains("\\u00") & text.rlike(r"\\u00[0-7]"))
+def _all_different(keys: Column) -> Column:
+    return F.size(F.array_distinct(keys)) == F.size(keys)
 
 
 def _keep_floats(text: Column) -> Column:

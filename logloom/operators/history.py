@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize, union_all
 from logloom.functions.labels import sorted_labels
 from logloom.functions.records import once
 from logloom.operators.enrich import keyed_records, lookup_projects
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup, sample_of
 from logloom.operators.ordered import with_preceding
 from logloom.operators.projects import timeline
 
@@ -70,32 +70,43 @@ def match_as_published(
     message picks from its project's few changes after an ordinary lookup. Messages of a project with
     a longer history are sorted in among its changes, which costs the sum of both and not their product.
     """
-    # Doubled positions let an update take effect just before a message of the same microsecond.
     position = F.coalesce(F.unix_micros("changed_at") * 2, F.lit(_LISTED)).alias("position")
     labels = F.when(~F.col("deleted"), sorted_labels("labels")).alias("labels")
     often = updates.groupBy("project_id").count().where(F.col("count") >= short_history)
     changes = materialize(
-        lookup(timeline(listings, updates), often, "project_id").select(
-            "project_id", F.struct(position, "update_id", labels).alias("change"), F.col("count").isNotNull().alias("long")
+        lookup(timeline(listings, updates), often, "project_id", sample=lambda: sample_of(updates)).select(
+            "project_id",
+            F.struct(position, "update_id", labels).alias("change"),
+            F.col("count").isNotNull().alias("long"),
         )
     )
+    histories = changes.groupBy("project_id").agg(
+        F.collect_list(F.when(~F.col("long"), F.col("change"))).alias("_changes"), F.bool_or("long").alias("_long")
+    )
+    rows = lookup_projects(messages, histories)
+    change = F.array_max(F.filter("_changes", lambda earlier: earlier.position < _position_of_message()))
 
-    short = changes.where(~F.col("long")).groupBy("project_id").agg(F.collect_list("change").alias("_changes"))
-    rows = lookup_projects(messages, short)
-    published = F.unix_micros("publish_time") * 2 + 1
-    change = F.array_max(F.filter("_changes", lambda earlier: earlier.position < published))
-
-    long = changes.where("long").select("project_id", "change.position", "change")
+    long = changes.where("long")
     if not long.isEmpty():
-        moments = keyed_records(messages).select("project_id", "publish_time", published.alias("position")).distinct()
-        moments = lookup(moments, often, "project_id").where(F.col("count").isNotNull()).drop("count")
-        merged = materialize(union_all([long, moments]))
-        found = with_preceding(merged, "_change", F.max, F.col("change"), ["project_id"], F.col("position"))
-        found = found.where(F.col("publish_time").isNotNull()).select("project_id", "publish_time", "_change")
-        rows, change = lookup(rows, materialize(found), "project_id", "publish_time"), F.coalesce("_change", change)
+        found = materialize(_changes_in_force(rows.where("_long"), long))
+        rows = lookup(rows, found, "project_id", "publish_time", sample=lambda: keyed_records(sample_of(messages)))
+        change = F.coalesce("_change", change)
 
     return (
         rows.withColumn("_change", once(change))
         .withColumns({"update_id": F.col("_change.update_id"), "project_labels": F.map_from_entries("_change.labels")})
-        .drop("_changes", "_change")
+        .drop("_changes", "_long", "_change")
     )
+
+
+def _changes_in_force(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The last `_change` before each distinct `project_id` and `publish_time` of the rows."""
+    moments = rows.select("project_id", "publish_time").distinct().withColumn("position", _position_of_message())
+    merged = materialize(union_all([changes.select("project_id", "change.position", "change"), moments]))
+    found = with_preceding(merged, "_change", F.max, F.col("change"), ["project_id"], F.col("position"))
+    return found.where(F.col("publish_time").isNotNull()).select("project_id", "publish_time", "_change")
+
+
+def _position_of_message() -> Column:
+    """Positions are doubled times, so that an update takes effect just before a message of the same microsecond."""
+    return F.unix_micros("publish_time") * 2 + 1

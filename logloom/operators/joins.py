@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import input_bytes
+from logloom.frames import input_bytes, materialize
 from logloom.session import broadcast_limit
 
 # Hot keys are looked for in this share of the rows. The sample steers the plan, never the result.
@@ -43,6 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, sample: Callable[[], D
     )
 
 
+def lookup_for_totals(totals: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """`lookup` for aggregated rows. If they have to be sampled, storing them is cheaper than computing them twice."""
+    return totals.join(table, list(keys), "left") if is_small(table) else lookup(materialize(totals), table, *keys)
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind a table are well within the broadcast limit. False if it has none to go by."""
     limit = broadcast_limit(table.sparkSession) // _MARGIN

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.labels import in_key_order
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup_for_totals
 
 
 def listed_labels(listings: DataFrame) -> DataFrame:
@@ -46,11 +46,11 @@ def current_labels(listings: DataFrame, updates: DataFrame) -> DataFrame:
     return last_updates(listing_as_updates(listings).unionByName(updates)).where(~F.col("deleted")).drop("deleted")
 
 
-def with_listed_label(rows: DataFrame, listings: DataFrame, key: str) -> DataFrame:
-    """Add one label of each row's project as a column, and `listed`."""
+def with_listed_label(totals: DataFrame, listings: DataFrame, key: str) -> DataFrame:
+    """Add one label of each aggregated row's project as a column, and `listed`."""
     label = F.col("labels")[key].alias(key)
     projects = listed_labels(listings).select("project_id", label, F.lit(True).alias("listed"))
-    return lookup(rows, projects, "project_id").withColumn("listed", F.col("listed").isNotNull())
+    return lookup_for_totals(totals, projects, "project_id").withColumn("listed", F.col("listed").isNotNull())
 
 
 def timeline(listings: DataFrame, updates: DataFrame) -> DataFrame:

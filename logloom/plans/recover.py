@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from logloom.frames import cached, in_parallel, local_frame, spread
 from logloom.functions.conformance import offences_by_destination
 from logloom.operators.parse import UNREADABLE, parse_records
-from logloom.operators.validate import mark_first_offence
+from logloom.operators.validate import is_misfit, mark_first_offence
 from logloom.plans.load import RECOVERED
 from logloom.plans.widen import widener_for
 from logloom.sinks.log_table import LogTable, Widening
+from logloom.sinks.queues import Queue
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.schemas import destinations
@@ -78,27 +79,12 @@ def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, ba
 
 
 def replay_rejected(warehouse: Warehouse) -> None:
-    """Move the rejected rows that fit their table by now into it. No field is added.
+    """Move the rejected rows and quarantined records that fit their table by now into it. No field is added.
 
     The rows that stay get the `path` and `reason` of their smallest offence against today's schema.
-    Those of a failed load are left to `retry_failed_loads`.
     """
-
-    def decide(rejected: DataFrame) -> DataFrame:
-        schemas = {name: warehouse.log_table(name).schema() for name in destinations(rejected)}
-        parsed = parse_records(spread(rejected).withColumn("_untried", F.col("reason") == LOAD_FAILED), "payload")
-        parsed = parsed.withColumn("reason", F.when(F.col("_untried"), LOAD_FAILED).otherwise(F.col("reason")))
-        judged = mark_first_offence(parsed, offences_by_destination(schemas))
-        return judged.drop("record", "json", "_untried").withColumn("leaves", F.col("reason").isNull())
-
-    def deliver(fitting: DataFrame, batch: Batch) -> None:
-        def append(name: str) -> None:
-            table = warehouse.log_table(name)
-            _append(parse_records(fitting, "payload"), table, REPLAYED, batch, table.widen(batch, lambda _: ()))
-
-        in_parallel(warehouse.spark, append, destinations(fitting))
-
-    warehouse.rejected_rows.settle(decide, deliver, update_staying=True)
+    _replay(warehouse.rejected_rows, "payload", "failure_id", warehouse)
+    _replay(warehouse.quarantine, "json", "message_id", warehouse)
 
 
 def retry_failed_loads(warehouse: Warehouse) -> None:
@@ -138,6 +124,31 @@ class _Destinations:
         return dict(sorted(results.items()))
 
 
+def _replay(queue: Queue, text: str, source_id: str, warehouse: Warehouse) -> None:
+    def decide(kept: DataFrame) -> DataFrame:
+        rows = spread(kept).select(
+            F.struct("*").alias("kept"), "destination", F.when(is_misfit(), F.col(text)).alias("text")
+        )
+        retried = F.col("text").isNotNull()
+        schemas = {name: warehouse.log_table(name).schema() for name in destinations(kept.where(is_misfit()))}
+        verdict = {name: F.when(retried, F.col(name)).otherwise(F.col("kept")[name]) for name in ("reason", "path")}
+        return mark_first_offence(parse_records(rows, "text"), offences_by_destination(schemas)).select(
+            *[verdict.get(name, F.col("kept")[name]).alias(name) for name in kept.columns],
+            F.col("reason").isNull().alias("leaves"),
+        )
+
+    def deliver(fitting: DataFrame, batch: Batch) -> None:
+        parsed = parse_records(fitting.withColumns({"payload": F.col(text), "failure_id": F.col(source_id)}), "payload")
+
+        def append(name: str) -> None:
+            table = warehouse.log_table(name)
+            _append(parsed, table, REPLAYED, batch, table.widen(batch, lambda _: ()))
+
+        in_parallel(warehouse.spark, append, destinations(fitting))
+
+    queue.settle(decide, deliver, update_staying=True)
+
+
 def _append(fitting: DataFrame, table: LogTable, origin: str, batch: Batch, widening: Widening) -> None:
     rows = fitting.where(F.col("destination") == table.name)
     table.append_records(rows.withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")}), batch, widening)
@@ -146,10 +157,9 @@ def _append(fitting: DataFrame, table: LogTable, origin: str, batch: Batch, wide
 def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failures: Mapping[str, str]) -> DataFrame:
     """One row per window, also if it loaded nothing. The field counts are null if the table could not be widened."""
     tables = [(name, None, None, error) for name, error in failures.items() if name not in widenings]
-    tables += [
-        (name, [new.window for new in widening.added], len(widening.schema.paths()), failures.get(name, widening.problem))
-        for name, widening in widenings.items()
-    ]
+    for name, widening in widenings.items():
+        added_at = [addition.window for addition in widening.added]
+        tables.append((name, added_at, len(widening.schema.paths()), failures.get(name, widening.problem)))
     columns = "destination string, added_at array<bigint>, n_final bigint, error string"
 
     windowed = "window_start" in outcomes.columns

@@ -62,7 +62,8 @@ def register_table(table: LogTable) -> None:
     view, files = (f"{_quoted(dataset)}.{_quoted(name + suffix)}" for suffix in ("", f"_v{len(versions) - 1}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)}")
     if not spark.catalog.tableExists(files):
-        spark.catalog.createTable(files, table.folder.path, "parquet", table.read([]).schema, recursiveFileLookup="true")
+        columns = table.read([]).schema
+        spark.catalog.createTable(files, table.folder.path, "parquet", columns, recursiveFileLookup="true")
     spark.catalog.refreshTable(files)
 
     description, labels = versions[-1].description, versions[-1].labels

@@ -11,7 +11,7 @@ from logloom.functions.audit import CHECKS, PRINCIPAL, is_denial
 from logloom.functions.records import string_field
 from logloom.functions.times import utc_day
 from logloom.operators.enrich import keyed_records
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup_for_totals
 from logloom.operators.projects import with_listed_label
 from logloom.reports.fields import SKETCH_BITS
 
@@ -77,7 +77,7 @@ def daily_caller_sketches(messages: DataFrame, projects: DataFrame) -> DataFrame
     # The sketch skips empty strings, but not their hash.
     sketch = F.hll_sketch_agg(F.xxhash64("principal"), SKETCH_BITS)
     return (
-        lookup(calls, projects.select("project_id", "labels"), "project_id")
+        lookup_for_totals(calls, projects.select("project_id", "labels"), "project_id")
         .select("day", "principal", "n", F.explode("labels").alias("label_key", "label_value"))
         .groupBy("label_key", "label_value", "day")
         .agg(F.sum("n").alias("n_rows"), sketch.alias("principals"))

@@ -50,7 +50,7 @@ def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: DataFrame)
     totals = hours.groupBy(*of_hour).agg(F.sum(n).alias("total"))
     calm = F.least(n, F.ceil(MIN_RATIO * share * F.col("total") + MIN_SCORE))
     levels = lookup(hours, totals, *of_hour).groupBy(*of_hour).agg(F.sum(calm).alias("level"))
-    judged = hours.join(levels, of_hour).withColumns(
+    judged = lookup(hours, levels, *of_hour).withColumns(
         {
             "expected_messages": share * F.col("level"),
             "expected_denied": n * F.col("denial_rate"),
@@ -107,7 +107,8 @@ def _hourly_activity(messages: DataFrame, listings: DataFrame, baseline: DataFra
     )
     known = baseline.select(*_SUBJECT, "method", F.lit(True).alias("known"))
     return (
-        lookup(_per_subject(activity, listings, "hour_start", "method"), known, *_SUBJECT, "method")
+        _per_subject(activity, listings, "hour_start", "method")
+        .join(known, [*_SUBJECT, "method"], "left")
         .groupBy(*_SUBJECT, "hour_start")
         .agg(
             F.sum("n").alias("n_messages"),
@@ -123,7 +124,8 @@ def _with_habits(hours: DataFrame, baseline: DataFrame) -> DataFrame:
         F.sum("n").alias("seen"), F.sum("n_denied").alias("denied"), F.count_if(F.col("n") == 1).alias("seen_once")
     )
     overall = baseline.groupBy("scope").agg(F.sum("n").alias("all_seen"), F.sum("n_denied").alias("all_denied"))
-    rows = lookup(lookup(hours, usual, *_SUBJECT), overall, "scope")
+    # A subject has one row per hour however busy it is, and there are two scopes.
+    rows = hours.join(usual, _SUBJECT, "left").join(F.broadcast(overall), "scope", "left")
     seen, denied, seen_once, all_seen, all_denied = (
         F.coalesce(name, F.lit(0)) for name in ("seen", "denied", "seen_once", "all_seen", "all_denied")
     )

@@ -17,8 +17,8 @@ from logloom.operators.shapes import messages_per_shape
 from logloom.operators.validate import with_offences
 from logloom.schema import Schema
 
-# Up to this many distinct sets of missing paths are ranked in memory rather than by further Spark jobs.
-IN_MEMORY_SETS = 100_000
+# Sets of missing paths are ranked in memory, not by further Spark jobs, once they name this few paths in all.
+IN_MEMORY_PATHS = 200_000
 
 # A longer plan means that a producer uses data as keys; no schema file could follow it.
 MAX_STEPS = 1_000_000
@@ -26,7 +26,7 @@ MAX_STEPS = 1_000_000
 Step = tuple[str, int]
 
 
-def fix_plan(messages: DataFrame, declared: Schema, in_memory_sets: int = IN_MEMORY_SETS) -> DataFrame:
+def fix_plan(messages: DataFrame, declared: Schema, in_memory_paths: int = IN_MEMORY_PATHS) -> DataFrame:
     """Greedy order of the undeclared paths: each step adds the one that newly rescues the most messages.
 
     A message is rescued once all its outermost undeclared paths are added; those with a type
@@ -39,16 +39,17 @@ def fix_plan(messages: DataFrame, declared: Schema, in_memory_sets: int = IN_MEM
         .groupBy(F.sort_array("offences.path").alias("needs"))
         .agg(F.sum("n_messages").alias("n"))
     )
-    n_sets, n_messages = groups.agg(F.count("*"), F.sum("n")).first()
+    paths_named = F.coalesce(F.sum(F.size("needs")), F.lit(0))
+    size, n_messages = groups.agg(paths_named, F.sum("n")).first()
 
     steps: list[Step] = []
-    while n_sets > in_memory_sets and (taken := _next_steps(groups)):
+    while size > in_memory_paths and (taken := _next_steps(groups)):
         steps += taken
         if len(steps) > MAX_STEPS:
             raise TooManyRows(f"more than {MAX_STEPS} fields to add")
         groups = materialize(_after(groups, [path for path, _ in taken]))
-        n_sets = groups.count()
-    if n_sets <= in_memory_sets:
+        (size,) = groups.agg(paths_named).first()
+    if size <= in_memory_paths:
         steps += _remaining_steps(groups.collect())
 
     rescued = accumulate(n for _, n in steps)

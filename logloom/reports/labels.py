@@ -13,7 +13,7 @@ from logloom.functions.records import MEMBERS, as_string, once, value_mode, valu
 from logloom.functions.times import utc_day
 from logloom.operators.deduce import CONFLICT, agreed_mode, agreed_type
 from logloom.operators.enrich import keyed_records, matched_records
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup_for_totals
 from logloom.schema import Schema
 
 # Where a label can come from, weakest first.
@@ -52,9 +52,9 @@ def overrides(messages: DataFrame, projects: DataFrame, constants: Mapping[str,
     constant = label_map(constants)
 
     def offered(labels: Column, source: str) -> Column:
+        loser = F.lit(source).alias("loser")
         return F.transform(
-            F.map_entries(labels),
-            lambda label: F.struct(label.key.alias("label_key"), F.lit(source).alias("loser"), label.value.alias("lost")),
+            F.map_entries(labels), lambda pair: F.struct(pair.key.alias("label_key"), loser, pair.value.alias("lost"))
         )
 
     own = F.transform_values(own_labels("record"), lambda _, value: as_string(value))
@@ -134,9 +134,8 @@ def daily_volume(messages: DataFrame, projects: DataFrame, constants: Mapping[st
         .groupBy("day", "project_id", "own")
         .agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
     )
-    matched = materialize(
-        lookup(sums, projects.select("project_id", "labels"), "project_id").where(F.col("labels").isNotNull())
-    )
+    labelled = lookup_for_totals(sums, projects.select("project_id", "labels"), "project_id")
+    matched = materialize(labelled.where(F.col("labels").isNotNull()))
     days = matched.groupBy("day").agg(F.sum("n_bytes").alias("day_bytes"))
     labels = overlay(F.map_from_entries("own"), "labels", label_map(constants))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.labels import or_no_labels
 from logloom.operators.enrich import UNKNOWN_PROJECT, keyed_records, match_projects
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup_for_totals
 from logloom.operators.projects import current_labels, first_appearances, last_updates, listed_labels
 
 SILENT_AFTER_HOURS = 72
@@ -56,8 +56,8 @@ def unknown_projects(messages: DataFrame, listings: DataFrame, updates: DataFram
     )
     spellings = listings.groupBy(_loosely("project_id").alias("loose")).agg(F.min("project_id").alias("near_match"))
     created = first_appearances(updates).select("project_id", F.col("changed_at").alias("created_at"))
-    with_match = lookup(traffic.withColumn("loose", _loosely("project_id")), spellings, "loose").drop("loose")
-    return with_match.join(created, "project_id", "left")
+    with_match = lookup_for_totals(traffic.withColumn("loose", _loosely("project_id")), spellings, "loose")
+    return with_match.drop("loose").join(created, "project_id", "left")
 
 
 def silent_projects(

@@ -15,7 +15,7 @@ from logloom.functions.audit import METHOD, PRINCIPAL, SERVICE
 from logloom.functions.records import string_field
 from logloom.operators.enrich import keyed_records
 from logloom.operators.joins import lookup
-from logloom.operators.projects import with_listed_label
+from logloom.operators.projects import listed_labels
 
 # The parts of a record that count as activity. Labels are not among them.
 FEATURES = (SERVICE, METHOD, PRINCIPAL)
@@ -31,16 +31,15 @@ _UNIT = 1_000_000
 
 def suggest_teams(messages: DataFrame, listings: DataFrame) -> DataFrame:
     """For each listed project with messages: its `team`, the `suggested_team` and a `confidence` from 0 to 1."""
-    counts = materialize(_feature_counts(messages, listings))
-    projects = counts.where(F.col("feature").isNull()).select("project_id", "team", F.col("n").alias("n_messages"))
-    weight = F.ceil(_UNIT * F.col("n") * F.least(F.lit(1), MAX_WEIGHT / F.col("n_messages")))
+    counts = materialize(_feature_counts(messages))
+    projects = materialize(_projects(counts, listings))
     weights = materialize(
-        lookup(counts.where(F.col("feature").isNotNull()), projects.drop("team"), "project_id").select(
-            "project_id", "team", "feature", weight.alias("weight")
-        )
+        lookup(counts.where(F.col("feature").isNotNull()), projects, "project_id")
+        .where(F.col("n_messages").isNotNull())
+        .select("project_id", "team", "own_weight", "feature", _weight_of(F.col("n")).alias("weight"))
     )
     usual_team, usual_share = _commonest_other_team(projects)
-    return projects.join(_best_team(_scores(weights, projects)), "project_id", "left").select(
+    return projects.join(_best_team(_evidence(weights, projects)), "project_id", "left").select(
         "project_id",
         "team",
         "n_messages",
@@ -49,80 +48,106 @@ def suggest_teams(messages: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _feature_counts(messages: DataFrame, listings: DataFrame) -> DataFrame:
-    """Distinct messages per listed project and feature; the null feature counts them all."""
-    features = F.array_compact(F.array(*[F.concat(F.lit(f"{path}="), string_field("record", path)) for path in FEATURES]))
-    counts = (
+def _feature_counts(messages: DataFrame) -> DataFrame:
+    """Distinct messages per project and feature; the null feature counts them all."""
+    features = F.array(*[F.concat(F.lit(f"{path}="), string_field("record", path)) for path in FEATURES])
+    return (
         keyed_records(messages, *FEATURES)
         .where(F.col("project_id").isNotNull())
-        .select("message_id", "project_id", features.alias("features"))
+        .select("message_id", "project_id", F.array_compact(features).alias("features"))
         .distinct()
         .select("project_id", F.explode(F.array_append("features", None)).alias("feature"))
         .groupBy("project_id", "feature")
         .agg(F.count("*").alias("n"))
     )
-    listed = with_listed_label(counts, listings, "team").where("listed")
-    return listed.select("project_id", F.nullif("team", F.lit("")).alias("team"), "feature", "n")
 
 
-def _scores(weights: DataFrame, projects: DataFrame) -> DataFrame:
-    """The log-likelihood of each team whose other projects share a feature with the project."""
-    labelled, weight = F.col("team").isNotNull(), F.col("weight")
-    training = weights.where(labelled)
-    by_feature = training.groupBy("feature").agg(F.sum(weight).alias("feature_weight"))
-    by_team_and_feature = training.groupBy(F.col("team").alias("candidate"), "feature").agg(F.sum(weight).alias("shared"))
-    by_team = (
-        training.groupBy(F.col("team").alias("candidate"))
-        .agg(F.sum(weight).alias("team_weight"))
-        .join(projects.groupBy(F.col("team").alias("candidate")).agg(F.count("*").alias("team_size")), "candidate")
+def _projects(counts: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listed projects with messages: `team`, null unless labelled, and the weight of all their features."""
+    is_total = F.col("feature").isNull()
+    return (
+        counts.groupBy("project_id")
+        .agg(
+            F.max(F.when(is_total, F.col("n"))).alias("n_messages"),
+            F.sum(F.when(is_total, 0).otherwise(F.col("n"))).alias("n_features"),
+        )
+        .join(listed_labels(listings), "project_id")
+        .select(
+            "project_id",
+            F.nullif(F.col("labels")["team"], F.lit("")).alias("team"),
+            "n_messages",
+            _weight_of(F.col("n_features")).alias("own_weight"),
+        )
     )
 
-    def without_own(total: Column | str, own: Column | int, included: Column) -> Column:
-        return (F.col(total) if isinstance(total, str) else total) - F.when(included, own).otherwise(0)
 
-    # Features that no other labelled project has say nothing and are left out.
-    evidence = lookup(weights, by_feature, "feature").withColumn(
-        "feature_weight", without_own("feature_weight", weight, labelled)
-    )
-    known = F.col("feature_weight") > 0
-    by_project = evidence.groupBy("project_id").agg(
-        F.sum(weight).alias("own_weight"), F.sum(F.when(known, weight)).alias("known_weight")
-    )
-    evidence = lookup(evidence.where(known), by_project, "project_id")
-
-    is_own_team = F.col("team").eqNullSafe(F.col("candidate"))
-    shared = without_own("shared", weight, is_own_team)
-    all_weight = without_own(training.agg(F.sum(weight)).scalar(), F.col("own_weight"), labelled)
-    smoothing = F.lit(SMOOTHING * _UNIT)
-    lift = F.log1p(shared / (smoothing * (F.col("feature_weight") / all_weight)))
-    matches = (
-        evidence.join(by_team_and_feature, "feature")
-        .where(shared > 0)
-        .select("*", F.round(weight * lift).cast("bigint").alias("lift"))
-        .groupBy("project_id", "team", "candidate", "own_weight", "known_weight")
-        .agg(F.sum("lift").alias("lift"))
+def _weight_of(n: Column) -> Column:
+    return F.ceil(n * (_UNIT * F.least(F.lit(1), MAX_WEIGHT / F.col("n_messages"))))
+
+
+def _model(weights: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per feature of the labelled projects, its weight overall and in each team that has it."""
+    labelled, candidate = F.col("team").isNotNull(), F.col("team").alias("candidate")
+    sizes = F.sum("own_weight").alias("team_weight"), F.count("*").alias("team_size")
+    in_team = F.struct("candidate", "shared", "team_weight", "team_size")
+    return (
+        weights.where(labelled)
+        .groupBy(candidate, "feature")
+        .agg(F.sum("weight").alias("shared"))
+        .join(projects.where(labelled).groupBy(candidate).agg(*sizes), "candidate")
+        .groupBy("feature")
+        .agg(F.sum("shared").alias("feature_weight"), F.collect_list(in_team).alias("teams"))
     )
-    prior = _UNIT * F.log(without_own("team_size", 1, is_own_team))
-    spread = F.col("known_weight") * F.log1p(without_own("team_weight", F.col("own_weight"), is_own_team) / smoothing)
-    return lookup(matches, by_team, "candidate").select(
-        "project_id", "candidate", (F.col("lift") + F.round(prior - spread).cast("bigint")).alias("score")
+
+
+def _evidence(weights: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per project and team whose other projects share a feature with it, the `lift` of those features.
+
+    The row with a null `candidate` has the weight of all features that any other labelled project has.
+    """
+    labelled, weight = F.col("team").isNotNull(), F.col("weight")
+    all_weight = projects.where(labelled).agg(F.sum("own_weight")).scalar()
+    elsewhere = _without_own(F.col("feature_weight"), weight, labelled)
+    usual = elsewhere / _without_own(all_weight, F.col("own_weight"), labelled)
+    shared = _without_own(F.col("shared"), weight, F.col("team") == F.col("candidate"))
+    lift = F.round(weight * F.log1p(shared / (SMOOTHING * _UNIT * usual))).cast("bigint")
+    return (
+        lookup(weights, _model(weights, projects), "feature")
+        .where(elsewhere > 0)
+        .select("*", F.inline(F.array_append("teams", None)))
+        .where(F.col("candidate").isNull() | (shared > 0))
+        .groupBy("project_id", "team", "own_weight", "candidate", "team_weight", "team_size")
+        .agg(F.sum(lift).alias("lift"), F.sum(weight).alias("weight"))
     )
 
 
-def _best_team(scores: DataFrame) -> DataFrame:
-    """The top candidate and its share of the likelihood. The features overlap, so they count as one."""
-    ranking = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("loss"), "candidate")))
-    best = F.col("ranking")[0]
+def _best_team(evidence: DataFrame) -> DataFrame:
+    """The likeliest team and its share of the likelihood. The features overlap, so they count as one."""
+
+    def loss(option: Column) -> Column:
+        is_own = option.candidate == F.col("team")
+        prior = _UNIT * F.log(_without_own(option.team_size, F.lit(1), is_own))
+        team_weight = _without_own(option.team_weight, F.col("own_weight"), is_own)
+        spread = F.col("known_weight") * F.log1p(team_weight / (SMOOTHING * _UNIT))
+        return F.struct((F.round(spread - prior) - option.lift).alias("loss"), option.candidate.alias("candidate"))
+
+    option = F.when(F.col("candidate").isNotNull(), F.struct("candidate", "lift", "team_weight", "team_size"))
+    best = F.get("ranking", 0)
     odds = F.aggregate(
         "ranking", F.lit(0.0), lambda total, other: total + F.exp((best.loss - other.loss) / (_UNIT * len(FEATURES)))
     )
     return (
-        scores.groupBy("project_id")
-        .agg(ranking.alias("ranking"))
+        evidence.groupBy("project_id", "team", "own_weight")
+        .agg(F.collect_list(option).alias("options"), F.max("weight").alias("known_weight"))
+        .withColumn("ranking", F.sort_array(F.transform("options", loss)))
         .select("project_id", best.candidate.alias("suggested_team"), (1 / odds).alias("confidence"))
     )
 
 
+def _without_own(total: Column, own: Column, included: Column) -> Column:
+    return total - F.when(included, own).otherwise(0)
+
+
 def _commonest_other_team(projects: DataFrame) -> tuple[Column, Column]:
     """For a project whose activity resembles no other: the largest team without it, and that team's share."""
     labelled = projects.where(F.col("team").isNotNull())

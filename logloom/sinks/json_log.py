@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -61,18 +62,21 @@ class TeamLogs:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def replace_days(self, enriched: DataFrame) -> None:
-        """Write rows that have `team` and `json`, replacing the days of `publish_time` that occur in them."""
+    def replace_days(self, enriched: DataFrame, days: Iterable[str] = ()) -> None:
+        """Write rows that have `team` and `json`, replacing the days that occur in them and any other `days`."""
         run = uuid.uuid4().hex
         staging = self.folder / f"_staging-{run}"
         lines = enriched.withColumn("record", F.col("json")).select(
             json_line(self._ENVELOPE), utc_day("publish_time").alias("day"), partition_name("team").alias("team_folder")
         )
+        # A rebalance gives a small team one file a day, and splits a large one over many tasks.
         lines.hint("rebalance", "day", "team_folder").write.partitionBy("day", "team_folder").text(staging.path)
-        for day in staging.names("day="):
+        written = staging.names("day=")
+        for day in sorted({*written, *(f"day={day}" for day in days)}):
             if (self.folder / day).exists():
                 (self.folder / day).move_to(self.folder / "_replaced" / run / day)
-            (staging / day).move_to(self.folder / day)
+            if day in written:
+                (staging / day).move_to(self.folder / day)
 
     def read(self) -> DataFrame:
         """All days; a filter on `day` or `team_folder` reads only those folders."""

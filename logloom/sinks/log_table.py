@@ -16,7 +16,7 @@ from logloom.sinks.tables import Batch, Check, Table
 
 @dataclass(frozen=True)
 class Widening:
-    """The schema that a batch is judged by, the fields which it added, and why it could add none, if so."""
+    """The schema that a batch is judged by, the fields which it added, and why it left some out, if so."""
 
     schema: Schema
     added: tuple[Addition, ...] = ()
@@ -84,13 +84,15 @@ class LogTable(Table):
         if not self.create(schema):
             self.widen(None, schema.missing_from)
 
-    def widen(self, batch: Batch | None, propose: Callable[[Schema], Sequence[Addition]]) -> Widening:
+    def widen(
+        self, batch: Batch | None, propose: Callable[[Schema], Sequence[Addition]], problem: str | None = None
+    ) -> Widening:
         """Add the fields that `propose` finds for the current schema, creating the table if it is missing."""
         while True:
             versions = self.versions()
             last = versions[-1] if versions else Definition(Widening(Schema()))
             added = tuple(propose(last.widening.schema))
-            widening = Widening(last.widening.schema.widened(added), added)
+            widening = Widening(last.widening.schema.widened(added), added, problem)
             if versions and not added:
                 return widening
             if self._publish(len(versions), Definition(widening, batch and str(batch), last.description, last.labels)):

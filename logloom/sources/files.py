@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.folders import Folder
-from logloom.frames import missing_tasks, spread
+from logloom.frames import deal_out, missing_tasks, spread
 from logloom.session import configure
 
 MESSAGE_COLUMNS = (
@@ -17,6 +17,8 @@ FAILED_ROW_COLUMNS = "failure_id bigint, destination string, failed_at timestamp
 LISTING_COLUMNS = "listing_id bigint, project_id string, labels map<string,string>"
 UPDATE_COLUMNS = "update_id bigint, project_id string, changed_at timestamp, deleted boolean, labels map<string,string>"
 
+BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
+
 
 def read_files(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """One Parquet file, or all below a folder. Declared columns spare Spark a look at the footers."""
@@ -26,16 +28,22 @@ def read_files(spark: SparkSession, path: str, columns: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, columns: str, max_files: int | None = None, tasks: int | None = None
 ) -> DataFrame:
-    """The files that are or will be at `path`: at most `max_files` per micro-batch, dealt out to `tasks`."""
+    """The files that are or will be at `path`, dealt out to `tasks`.
+
+    A micro-batch takes `max_files`, or else about one split per task slot, so that a backlog of any
+    size is worked off in steps that the cluster can cache.
+    """
     reader = configure(spark).readStream.schema(columns).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        reader = reader.option("maxBytesPerTrigger", slots * BATCH_BYTES_PER_SLOT)
     if Folder(spark, path).is_file():
         # The file source accepts folders and patterns only, so a single file is named by a pattern.
         path = re.sub(r"[^/]$", r"[\g<0>]", path)
     # By default, a file that arrives with a timestamp a week behind the newest would be skipped.
-    stream = reader.option("maxFileAge", "36500d").parquet(path)
-    return stream.repartition(tasks) if tasks else stream
+    return deal_out(reader.option("maxFileAge", "36500d").parquet(path), tasks)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -123,7 +123,7 @@ def enrich_stream_with_hold(
         held.settle(decide, deliver)
 
     both = union_all([messages, updates.select(F.struct(*updates.columns).alias("update"))])
-    run_stream(both, handle, options, settle=settle)
+    run_stream(both, handle, options, settle=settle, delay_minutes=delay_minutes)
 
 
 def _first_and_last(updates: DataFrame) -> DataFrame:

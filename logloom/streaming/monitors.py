@@ -91,7 +91,8 @@ def track_severities(messages: DataFrame, listings: DataFrame, warehouse: Wareho
     Each message counts once. It is cut down to the counted fields before repeats are removed, so no
     payload is shuffled and the state store holds ids only.
     """
-    table = warehouse.summary("hourly_severities", SEVERITY_COLUMNS, sum_by("hour_start", "team", "severity"), large=True)
+    sums = sum_by("hour_start", "team", "severity")
+    table = warehouse.summary("hourly_severities", SEVERITY_COLUMNS, sums, large=True)
     events = (
         keyed_records(messages, "timestamp", "severity")
         .withColumn("happened", once(parse_instant(string_field("record", "timestamp"))))
@@ -107,8 +108,11 @@ def track_severities(messages: DataFrame, listings: DataFrame, warehouse: Wareho
     )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        matched = with_listed_label(rows, listings, "team").where("listed")
-        table.merge(matched.withColumns({"team": F.coalesce("team", "own_team"), "n_messages": F.lit(1)}), batch)
+        totals = rows.groupBy("project_id", "hour_start", "own_team", "severity").agg(
+            F.count("*").alias("n_messages"), F.sum("n_late").alias("n_late")
+        )
+        matched = with_listed_label(totals, listings, "team").where("listed")
+        table.merge(matched.withColumn("team", F.coalesce("team", "own_team")), batch)
 
     run_stream(first_deliveries(events), handle, options, stateful=True)
     return table

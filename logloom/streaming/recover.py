@@ -60,4 +60,5 @@ def recover_stream(
 
         waiting.settle(decide, deliver)
 
-    run_stream(with_window(failed, window_minutes), waiting.append, options, settle=settle)
+    windowed = with_window(failed, window_minutes)
+    run_stream(windowed, waiting.append, options, settle=settle, delay_minutes=delay_minutes)

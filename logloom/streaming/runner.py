@@ -49,9 +49,11 @@ def run_stream(
     options: StreamOptions,
     stateful: bool = False,
     settle: Callable[[Progress], None] | None = None,
+    delay_minutes: float = 0,
 ) -> None:
-    """Call `handle` on every micro-batch, and `settle` at each interval or at the end of the input.
+    """Call `handle` on every micro-batch, and `settle` now and then or at the end of the input.
 
+    Rows that wait for `delay_minutes` anyway are settled only twice in that time, as each turn copies them.
     A batch is named after the query's id and its number. A retry has the same name, while a job
     that starts from a new checkpoint cannot collide with the batches of an earlier one.
     """
@@ -76,7 +78,7 @@ def run_stream(
         if interval is None or settle is None:
             query.awaitTermination()
         else:
-            while not query.awaitTermination(interval):
+            while not query.awaitTermination(max(interval, delay_minutes * 60 / 2)):
                 idle = query.lastProgress is not None and not query.status["isDataAvailable"]
                 settle(Progress.CAUGHT_UP if idle else Progress.BEHIND)
     finally:

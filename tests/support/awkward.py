@@ -110,14 +110,15 @@ RECORDS = [
     '{"resource":{"labels":{"project_id":"nope","project\\u005fid":"p1"}},"severity":"A","severity":"B"}',
     '{"resource":{"labels":{"project_id":"p1"}},"resource":null}',
     '{"resource":{"labels":{"project_id":"p1"}},"w":2.0,"z":[-0.00 ,1e2],"s":"1.0, 2.0}","big":12345678901234567890}',
-    '{"resource":{"labels":{"project_id":"p1"}},"edge":[9223372036854775807,-9223372036854775808],"e":"\\ud83d\\udea7"}',
+    '{"resource":{"labels":{"project_id":"p1"}},'
+    '"edge":[9223372036854775807,-9223372036854775808],"e":"\\ud83d\\udea7"}',
     {"resource": {}},
     {"resource": "text"},
     {"resource": {"labels": [{"project_id": "p1"}]}},
     {"resource": [{"labels": {"project_id": "p1"}}]},
     entry(None),
     entry(7, insertId=7, timestamp=True, severity=300),
-    *(entry(key) for key in ("", "P1", " p1", "p1\t", "ÉP1", "bare", "null", "twice", "emptied", "P1 ", "long", "ghost")),
+    *map(entry, ("", "P1", " p1", "p1\t", "ÉP1", "bare", "null", "twice", "emptied", "P1 ", "long", "ghost")),
     entry("quiet", {"team": "own"}),
     entry("bare", {"team": "own", "env": "enrich", "shard": 3, "void": None}),
     entry("null", {"team": "", "shard": 2.5, "list": ["a"], "env": None}),
@@ -133,7 +134,9 @@ RECORDS = [
     entry("p1", httpRequest={"latency": 0.25}, protoPayload={"status": {}}),
     entry("p1", severity={"name": "x"}, protoPayload=None),
     entry("p1", severity=[], protoPayload={"serviceName": 5, "authenticationInfo": {"principalEmail": ""}}),
-    entry("p1", protoPayload={"authorizationInfo": [None, {"granted": True}, {"granted": None, "resourceAttributes": {}}]}),
+    entry(
+        "p1", protoPayload={"authorizationInfo": [None, {"granted": True}, {"granted": None, "resourceAttributes": {}}]}
+    ),
     entry("p1", protoPayload={"authorizationInfo": [{"granted": "true"}, {"permissionType": "READ"}]}),
     entry("p1", protoPayload={"authorizationInfo": [{"permissionType": "READ"}, {"permissionType": None}]}),
     entry("p1", protoPayload={"authorizationInfo": [{"hidden": 1}, "text"]}),
@@ -156,8 +159,11 @@ _TIMED = [
 
 MESSAGES = [
     *(message(100 + n, data, at(n // 2), "damaged") for n, data in enumerate(UNREADABLE)),
-    *(message(200 + n, data, at(), f"r{n % 9}" if n % 4 else None, _ATTRIBUTES[n % 4]) for n, data in enumerate(RECORDS)),
-    *(message(300 + n, entry(key), at(seconds), None if seconds > 999 else key) for n, (key, seconds) in enumerate(_TIMED)),
+    *(
+        message(200 + n, data, at(), f"r{n % 9}" if n % 4 else None, _ATTRIBUTES[n % 4])
+        for n, data in enumerate(RECORDS)
+    ),
+    *(message(300 + n, entry(key), at(time), None if time > 999 else key) for n, (key, time) in enumerate(_TIMED)),
     message(400, _audit("p1", 1, TIMES[1]), at(-1), "again"),
     message(401, _audit("p1", 2, TIMES[2]), at(), "again"),
 ]
@@ -226,7 +232,10 @@ _ENTRIES = [
     _stored(None, 5, TIMES[5], [_DENIED]),
     *(_stored(key, 6 + n, TIMES[4], [_DENIED]) for n, key in enumerate(("bare", "null", "twice", "quiet"))),
     {**_stored("clash", 10, TIMES[1], [_DENIED]), **entry("clash", {"service": "own", "method": ""})},
-    *(entry("p1", protoPayload={"authenticationInfo": {"principalEmail": f"U{n % 12}@test.example"}}) for n in range(15)),
+    *(
+        entry("p1", protoPayload={"authenticationInfo": {"principalEmail": f"U{n % 12}@test.example"}})
+        for n in range(15)
+    ),
 ]
 
 TABLES = {

@@ -36,7 +36,8 @@ def approx_callers_by_label(data, rows):
 
 
 def approx_lag_quantiles(data, rows):
-    services = rules.grouped((m for m in data.readable if lag_of(m) is not None), lambda m: rules.string(m.record, SERVICE))
+    timed = (m for m in data.readable if lag_of(m) is not None)
+    services = rules.grouped(timed, lambda m: rules.string(m.record, SERVICE))
     assert Counter(row[:2] for row in rows) == Counter((name, len(found)) for name, found in services.items())
     for service, n, *estimates in rows:
         lags = sorted(map(lag_of, services[service]))
@@ -65,7 +66,8 @@ def sampled_schema(data, rows):
     assert {path for path, n in messages.items() if n >= 200} <= {row[0] for row in rows} <= set(messages)
     for path, estimate, types in rows:
         assert estimate % 10 == 0 and abs(estimate - messages[path]) <= 18 * math.sqrt(messages[path]) + 30
-        assert {name for name, n in by_type[path].items() if n >= 200} <= set(types.split(",")) - {""} <= set(by_type[path])
+        common = {name for name, n in by_type[path].items() if n >= 200}
+        assert common <= set(types.split(",")) - {""} <= set(by_type[path])
 
 
 def suggest_team_labels(data, rows):

@@ -151,7 +151,8 @@ def load_stream_with_recovery(data):
         if m.record is None:
             yield m.message_id, "unreadable", False
         else:
-            yield m.message_id, "failed" if offences(m.record, data.declared) else "direct", not offences(m.record, schema)
+            route = "failed" if offences(m.record, data.declared) else "direct"
+            yield m.message_id, route, not offences(m.record, schema)
 
 
 def load_then_recover_stream(data):
@@ -213,7 +214,8 @@ def recovery_audit(data):
     for destination, start, added, schema, rows in _recovery(data):
         n = Counter(status for _, status in rows)
         outcome = "complete" if n["loaded"] == len(rows) else "partial" if n["loaded"] else "failed"
-        yield destination, start, len(rows), n["loaded"], n["rejected"], n["unreadable"], len(added), len(schema), outcome
+        counts = len(rows), n["loaded"], n["rejected"], n["unreadable"]
+        yield destination, start, *counts, len(added), len(schema), outcome
 
 
 def replay_rejected_rows(data):
@@ -243,8 +245,9 @@ def append_with_new_fields(data):
     schema = _widened(data.declared, [f.record for f in failed])
     rows = [("stored", row.row_id, row.entry) for row in data.stored]
     rows += [("recovered", f.failure_id, f.record) for f in failed if not offences(f.record, schema)]
+    paths = ("insertId", "severity", "resource.labels.zone")
     for origin, source_id, record in rows:
-        texts = (_field(record, schema, path, *rules.SCALARS) for path in ("insertId", "severity", "resource.labels.zone"))
+        texts = (_field(record, schema, path, *rules.SCALARS) for path in paths)
         checks = get(record, "protoPayload.authorizationInfo") or []
         code = _field(record, schema, "protoPayload.status.code", "INTEGER")
         yield origin, source_id, *map(as_text, texts), code, sum(get(c, "permissionType") is not None for c in checks)
@@ -378,7 +381,8 @@ def unknown_projects_report(data):
     for key, rows in grouped((m for m in data.keyed if m.key not in data.listed), lambda m: m.key).items():
         times = [m.publish_time for m in rows]
         created = min((u.changed_at for u in data.updates.get(key, []) if not u.deleted), default=None)
-        yield key, len(rows), len(distinct(rows)), min(times), max(times), min(spellings[loose(key)], default=None), created
+        near_match = min(spellings[loose(key)], default=None)
+        yield key, len(rows), len(distinct(rows)), min(times), max(times), near_match, created
 
 
 def silent_projects(data):
@@ -400,7 +404,8 @@ def label_coverage(data):
 
 
 def _sources(data, message):
-    layers = {"record": message.record["resource"]["labels"], "project": data.listed[message.key], "constant": CONSTANTS}
+    own = message.record["resource"]["labels"]
+    layers = {"record": own, "project": data.listed[message.key], "constant": CONSTANTS}
     for label in message.enriched["resource"]["labels"]:
         yield label, [(source, labels[label]) for source, labels in layers.items() if label in labels]
 
@@ -485,7 +490,8 @@ def field_profile(data):
         modes = Counter(map(rules.mode_of, values))
         types = ",".join(sorted(set().union(*map(rules.types_of, values))))
         lengths = [len(item) for value in values for item in rules.present(value) if isinstance(item, str)]
-        yield path_of(keys), len(having[keys]), len(values), modes[None], modes["REPEATED"], types, max(lengths, default=None)
+        counts = len(having[keys]), len(values), modes[None], modes["REPEATED"]
+        yield path_of(keys), *counts, types, max(lengths, default=None)
 
 
 def column_name_problems(data):
@@ -503,8 +509,10 @@ def schema_violations(data):
 
 
 def schema_drift_by_service(data):
-    groups = grouped(data.readable, lambda m: (m.day, string(m.record, SERVICE), (m.attributes or {}).get("schema_version")))
-    for key, rows in groups.items():
+    def group(m):
+        return m.day, string(m.record, SERVICE), (m.attributes or {}).get("schema_version")
+
+    for key, rows in grouped(data.readable, group).items():
         found = [offences(m.record, data.declared) for m in rows]
         paths = Counter(path for of_row in found for path, _ in of_row)
         yield *key, len(rows), sum(map(bool, found)), len(paths), min(paths, key=lambda p: (-paths[p], p), default=None)
@@ -526,7 +534,12 @@ def failed_row_examples(data):
     for f in data.failed:
         for offence in offences(f.record or {}, data.schemas.get(f.destination, {})):
             kinds[f.destination, *offence].append(f)
-    return [(*kind, n, f.failure_id, len(rows), f.payload) for kind, rows in kinds.items() for n, f in enumerate(rows[:3], 1)]
+    for kind, rows in kinds.items():
+        yield from ((*kind, n, f.failure_id, len(rows), f.payload) for n, f in enumerate(rows[:3], 1))
+
+
+def _is_disputed(field, values):
+    return "CONFLICT" in rules.deduce(values) if field is None else not all(rules.takes(field, v) for v in values)
 
 
 def schema_conflicts(data):
@@ -538,7 +551,7 @@ def schema_conflicts(data):
         disputed = {
             keys
             for keys, values in rules.values_by_keys(f.record for f in rows).items()
-            if (not all(rules.takes(schema[keys], v) for v in values) if keys in schema else "CONFLICT" in rules.deduce(values))
+            if _is_disputed(schema.get(keys), values)
         }
         for (keys, *variant), n in shown.items():
             if keys in disputed:

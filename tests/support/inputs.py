@@ -61,7 +61,7 @@ class Inputs:
 
     @cached_property
     def current(self):
-        state = {**self.listed, **{key: None if rows[-1].deleted else rows[-1].labels for key, rows in self.updates.items()}}
+        state = self.listed | {key: None if last.deleted else last.labels for key, (*_, last) in self.updates.items()}
         return {key: labels for key, labels in state.items() if labels is not None}
 
     @cached_property

@@ -36,7 +36,8 @@ def value(random, depth, keys=KEYS):
     if kind == "object":
         return spell_object(random, pairs(random, depth, keys))
     if kind == "array":
-        return "[" + random.choice([",", " , "]).join(value(random, depth - 1, keys) for _ in range(random.randrange(3))) + "]"
+        comma = random.choice([",", " , "])
+        return "[" + comma.join(value(random, depth - 1, keys) for _ in range(random.randrange(3))) + "]"
     if kind == "string":
         return spell_string(random, random.choice(STRINGS))
     return random.choice(NUMBERS if kind == "number" else ["true", "false", "null"])

@@ -150,8 +150,9 @@ def test_maintain_stored_logs(run, warehouse):
 
 
 def test_monitor_route_and_query(run, warehouse, tmp_path):
+    inputs = "--input {log_messages} --schema-file {tmp}/schema.json --listing {project_listings}"
     for kind in ("fit", "new-fields", "severities", "traffic"):
-        run(f"monitor {kind} --once --input {{log_messages}} --schema-file {{tmp}}/schema.json --listing {{project_listings}}")
+        run(f"monitor {kind} --once {inputs}")
     assert rows_of(warehouse.table("hourly_fit").read().select("n_in", "n_accepted")) == [(3, 1)]
     assert rows_of(warehouse.table("new_fields").read().select("path")) == [("extra",)]
     run("batch-failures --input {failed_rows} --once")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import product
 from random import Random
 
 import pytest
@@ -33,7 +34,7 @@ def test_offences_match_the_rules_for_random_schemas(spark):
             schema |= rules.widen(schema, [json.loads(text)])
     schemas = {name: Schema().widened(Addition(k, *f) for k, f in found.items()) for name, found in fields.items()}
 
-    rows = local_frame(spark, [(name, text) for name in [*schemas, "none"] for text in texts], "destination string, data string")
+    rows = local_frame(spark, product([*schemas, "none"], texts), "destination string, data string")
     judged = parse_records(rows.repartition(4)).select("destination", "json", offences_by_destination(schemas))
     for name, text, found in rows_of(judged):
         wanted = rules.offences(json.loads(text), fields.get(name, {}))
@@ -66,18 +67,19 @@ def test_a_record_too_deep_for_a_table_is_kept_whole(spark, warehouse):
     assert warehouse.log_table("logs.t").read().selectExpr("to_json(entry)").first()[0] == rows[0][1]
 
 
-def test_a_flood_of_keys_stops_only_its_own_table_from_growing(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(widen, "MAX_FIELDS", 20)
-    flood = {f"user{number}": 1 for number in range(21)}
-    assert recover(spark, warehouse, ("logs.flooded", flood), ("logs.calm", {"a": 1})) == [(0, "unknown_field")]
+def test_a_flood_of_keys_holds_back_only_its_own_records(spark, warehouse):
+    flood = {"users": {f"user{number}": {"n": 1} for number in range(widen.MAX_FIELDS + 1)}}
+    rows = ("logs.flooded", flood), ("logs.flooded", {"a": 1}), ("logs.calm", {"a": 1})
+    assert recover(spark, warehouse, *rows) == [(0, "unknown_field")]
     errors = dict(rows_of(warehouse.recovery_audit.read().select("destination", "error")))
-    assert errors == {"logs.flooded": "table not widened: more than 20 fields", "logs.calm": None}
+    assert errors == {"logs.flooded": "some fields not added: more than 10000 new fields", "logs.calm": None}
 
 
 def test_loaded_rows_hold_every_value_in_its_fields_type(spark, warehouse):
     table = warehouse.log_table("logs.t")
     table.create(Schema().widened([Addition(("text",), "STRING", "REPEATED")]))
-    payload = '{"text":[1,2.0,true,"x",null],"n":[1,2.5],"Team":"a","team":"b","a.b":{"c d":[{}]},"big":9007199254740993}'
+    payload = """{"text": [1, 2.0, true, "x", null], "n": [1, 2.5], "Team": "a", "team": "b",
+        "a.b": {"c d": [{}]}, "big": 9007199254740993}"""
     assert recover(spark, warehouse, ("logs.t", payload)) == []
     assert rows_of(table.read().select("entry"))[0][0] == {
         "text": ["1", "2.0", "true", "x", None],

@@ -16,6 +16,7 @@ from logloom.operators.enrich import FAIL, enrich
 from logloom.operators.windows import window_seconds, with_window
 from logloom.plans import enrichment, recover, setup, stored, transfer
 from logloom.queries.dataset import Dataset
+from logloom.schema import Field, Schema
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.tables import Batch
 from logloom.sources import files
@@ -132,7 +133,7 @@ def test_a_window_is_recovered_once_it_is_over_and_late_rows_are_kept(spark, tmp
 def test_a_running_recovery_closes_its_last_window_by_the_clock(spark, tmp_path, warehouse):
     stream = files.stream_failed_rows(spark, add_file(tmp_path, "failed_rows", [failure(1, "logs.t", 0, {"a": 1})]))
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(recover_stream, stream, warehouse, StreamOptions(warehouse.checkpoint("job"), 1))
+        job = pool.submit(recover_stream, stream, warehouse, StreamOptions(warehouse.checkpoint("job"), 1), 0.1, 0.01)
         try:
             wait_until(warehouse.recovery_audit.batches, job)
         finally:
@@ -191,6 +192,18 @@ def test_second_replays_move_nothing(data, awkward_data, warehouse):
     assert sorted(found) == sorted(row[0] for row in expected.message_dead_letters(awkward_data))
 
 
+def test_a_quarantined_record_is_loaded_once_the_schema_file_settles_its_field(spark, data, tmp_path, warehouse):
+    messages = [message(1, {"a": 1}), message(2, {"a": "x"}), message(3, {"a": {}}), message(4, "junk")]
+    stream, table = files.stream_messages(spark, add_file(tmp_path, "log_messages", messages)), warehouse.log_table()
+    load_stream(stream, warehouse, table, data.declared, data.to_the_end, recover=True)
+    assert table.read().isEmpty()
+    table.declare(Schema((Field("a", "STRING"),)))
+    recover.replay_rejected(warehouse)
+    assert sorted(rows_of(table.read().select("source_id", "entry.a"))) == [(1, "1"), (2, "x")]
+    kept = sorted(rows_of(warehouse.quarantine.read().select("message_id", "reason", "data")))
+    assert kept == [(3, "type_conflict", b'{"a": {}}'), (4, "bad_json", b"junk")]
+
+
 def test_each_new_path_is_announced_once(spark, data, tmp_path, warehouse):
     for number, record in enumerate([{"a": 1}, {"a": 2, "b": {"c": None}}]):
         stream = files.stream_messages(spark, add_file(tmp_path, "log_messages", [message(number, record)]))
@@ -199,12 +212,14 @@ def test_each_new_path_is_announced_once(spark, data, tmp_path, warehouse):
 
 
 def test_routing_a_day_again_replaces_that_day_only(spark, warehouse):
-    def route(team, *days):
+    def route(project, team, *days):
         messages = local_frame(spark, [message(day, entry("p"), at(days=day)) for day in days], files.MESSAGE_COLUMNS)
-        enrichment.route_by_team(messages, local_frame(spark, [(1, "p", {"team": team})], files.LISTING_COLUMNS), warehouse)
+        projects = local_frame(spark, [(1, project, {"team": team})], files.LISTING_COLUMNS)
+        enrichment.route_by_team(messages, projects, warehouse)
 
-    route("red", 0, 1)
-    route("blue", 1)
+    route("p", "red", 0, 1, 2)
+    route("p", "blue", 1)
+    route("other", "green", 2)
     assert sorted(rows_of(warehouse.team_logs.read().select("message_id", "team_folder"))) == [(0, "red"), (1, "blue")]
 
 

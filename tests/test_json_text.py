@@ -78,6 +78,7 @@ def test_relabelling_changes_nothing_but_the_labels(spark, records, labels):
         wanted = exactly(text)
         wanted["resource"]["labels"].update(labels)
         assert exactly(result) == wanted, text
+        assert len(json.loads(result, object_pairs_hook=list)) == len(wanted), "no top-level key is repeated"
     assert min(Counter(in_place for *_, in_place in rows)[way] for way in (True, False)) > 100
 
 
@@ -90,7 +91,8 @@ def test_top_level_members_are_added_or_replaced(spark, records):
 def test_flattening_finds_every_value(spark, records):
     for text, fields, strings in evaluate(spark, records, json_fields(TEXT), json_strings(TEXT)):
         values = rules.values_by_keys([json.loads(text)])
-        assert {tuple(field["keys"]): field["n_occurrences"] for field in fields} == {k: len(v) for k, v in values.items()}
+        occurrences = {tuple(field["keys"]): field["n_occurrences"] for field in fields}
+        assert occurrences == {keys: len(found) for keys, found in values.items()}
         for field in fields:
             found = [value for value in values[tuple(field["keys"])] if value is not None]
             variants = {(kind, rules.mode_of(value)) for value in found for kind in rules.types_of(value) or [None]}

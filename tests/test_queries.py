@@ -21,7 +21,10 @@ def inputs(awkward_data, empty_data, sample_data):
 
 @pytest.fixture(scope="module")
 def result_of(request, spark, inputs):
-    with started_cases(request, spark, lambda tables, name: QUERIES[name](spark, inputs[tables].folder).toArrow()) as get:
+    def run(tables, name):
+        return QUERIES[name](spark, inputs[tables].folder).toArrow()
+
+    with started_cases(request, spark, run) as get:
         yield get
 
 

@@ -118,13 +118,14 @@ def test_the_log_has_one_line_of_plain_json_per_record(spark, warehouse):
     log = warehouse.enriched_log
     log.append_enriched(rows, Batch("job"))
     (line,) = [line for file in Path(log.folder.path).glob("*/part-*") for line in file.read_bytes().splitlines()]
-    assert json.loads(line) == {"message_id": 1, "publish_time": "2025-03-03T00:00:00.000001Z", "record": json.loads(text)}
+    envelope = {"message_id": 1, "publish_time": "2025-03-03T00:00:00.000001Z"}
+    assert json.loads(line) == {**envelope, "record": json.loads(text)}
     ((time, record),) = rows_of(log.read().select("publish_time", "record"))
     assert (time, json.loads(record)) == (at(0.000001), json.loads(text))
 
 
 def test_any_table_name_stays_inside_the_warehouse():
-    names = ["", ".", "..", "../x", "_hidden", "a/b", "a~2Fb", "*", "é"]
+    names = ["", ".", "..", "../x", "_hidden", "a/b", "a~2Fb", "*", "é", "é" * 200, "é" * 201]
     folders = [folder_name(name) for name in names]
     assert len(set(folders)) == len(names)
-    assert not any(folder[0] in "._" or set(folder) & set("/*") for folder in folders)
+    assert not any(folder[0] in "._" or set(folder) & set("/*") or len(folder) > 255 for folder in folders)
