@@ -41,7 +41,7 @@ from logloom.streaming.recover import batch_failed_rows, recover_stream
 Run = Callable[[Job], None]
 COMMANDS: dict[str, tuple[Run, tuple[Option, ...]]] = {}
 
-FAILED_ROWS = path("--input", "Parquet folder of failed rows, such as WAREHOUSE/failed_rows")
+FAILED_ROWS = path("--input", "folder of failed rows, such as WAREHOUSE/failed_rows")
 
 
 def command(*options: Option) -> Callable[[Run], Run]:
@@ -64,15 +64,13 @@ def create_table(job: Job) -> None:
 @command(WAREHOUSE, *TABLE)
 def register_table(job: Job) -> None:
     """Make a destination table, with its current fields, readable by Spark SQL."""
-    _require_table(job)
-    setup.register_table(job.table)
+    setup.register_table(job.existing_table)
 
 
 @command(WAREHOUSE, *TABLE)
 def show_schema(job: Job) -> None:
     """Print a destination table's current schema as a schema file."""
-    _require_table(job)
-    print(job.table.schema().to_json())
+    print(job.existing_table.schema().to_json())
 
 
 @command(
@@ -224,7 +222,7 @@ def route(job: Job) -> None:
     enrichment.route_by_team(job.messages, job.projects, job.warehouse, job.constants)
 
 
-@command(STORED, WAREHOUSE, *TABLE)
+@command(path("--stored", "Parquet table of row_id and entry"), WAREHOUSE, *TABLE)
 def import_stored(job: Job) -> None:
     """Append the rows of an earlier Parquet table to a destination table."""
     stored.import_stored(job.stored, job.table)
@@ -233,11 +231,10 @@ def import_stored(job: Job) -> None:
 @command(BACKLOG, WAREHOUSE, *TABLE)
 def merge(job: Job) -> None:
     """Insert the entries of a replayed subscription that a table does not hold yet."""
-    _require_table(job)
-    stored.merge_messages(job.messages, job.warehouse, job.table)
+    stored.merge_messages(job.messages, job.warehouse, job.existing_table)
 
 
-@command(STORED, WAREHOUSE, LISTING, CONSTANTS)
+@command(*STORED, WAREHOUSE, LISTING, CONSTANTS)
 def label_stored(job: Job) -> None:
     """Write a copy of stored rows, with project and constant labels, to labelled_logs."""
     job.warehouse.labelled_logs.replace(stored.label_stored(job.stored, job.projects, job.constants))
@@ -249,17 +246,16 @@ def relabel(job: Job) -> None:
     stored.relabel(job.warehouse.labelled_logs, job.updates, job.constants)
 
 
-@command(STORED, WAREHOUSE)
+@command(*STORED, WAREHOUSE)
 def compact(job: Job) -> None:
     """Write stored rows to compacted_logs, by day and without repeated entries."""
     stored.compact(job.stored, job.warehouse)
 
 
-@command(WAREHOUSE, *TABLE, path("--output", "new folder for the export"))
+@command(WAREHOUSE, *STORED, path("--output", "new folder for the export"))
 def export_json(job: Job) -> None:
-    """Export a destination table as JSON lines with its schema file."""
-    _require_table(job)
-    rows = job.table.read().withColumnRenamed("source_id", "row_id")
+    """Export stored rows as JSON lines with their schema file."""
+    rows = job.stored
     transfer.export_json(rows, stored.entry_schema(rows), job.args.output)
 
 
@@ -310,8 +306,3 @@ def list_superseded(job: Job) -> None:
     """Print the folders that rewrites have made unnecessary and that may be expired."""
     for folder in job.warehouse.superseded_paths():
         print(folder)
-
-
-def _require_table(job: Job) -> None:
-    if not job.table.versions():
-        raise UsageError(f"there is no table {job.table.name} in {job.args.warehouse}")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.functions.labels import CONSTANT_LABELS
 from logloom.operators.projects import listed_labels
 from logloom.operators.windows import DEFAULT_WINDOW_MINUTES, window_seconds
+from logloom.plans.stored import as_stored
 from logloom.schema import Schema
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.warehouse import DEFAULT_DATASET, DEFAULT_TABLE, Warehouse
@@ -60,10 +61,9 @@ def _window_minutes(text: str) -> float:
 
 
 WAREHOUSE = path("--warehouse", "root folder of all outputs")
-BACKLOG = path("--input", "Parquet file or folder of messages")
-LISTING = path("--listing", "Parquet listing of projects and their labels")
-UPDATES = path("--updates", "Parquet file or folder of project updates")
-STORED = path("--stored", "Parquet table of row_id and a typed entry")
+BACKLOG = path("--input", "file or folder of messages")
+LISTING = path("--listing", "listing of projects and their labels")
+UPDATES = path("--updates", "file or folder of project updates")
 SCHEMA_FILE = path("--schema-file", "JSON list of the table's declared fields")
 CONSTANTS = labels(f"labels stamped on every record (default: {' '.join(map('='.join, CONSTANT_LABELS.items()))})")
 ATTRIBUTES = option("--attributes", "message attributes to copy into the record", nargs="+", default=(), metavar="NAME")
@@ -72,6 +72,7 @@ TABLE = (
     option("--dataset", "dataset of the destination table", default=DEFAULT_DATASET),
     option("--table", "name of the destination table", default=DEFAULT_TABLE),
 )
+STORED = (path("--stored", "Parquet table of row_id and entry (default: the table named)", required=False), *TABLE)
 STREAM = (
     WAREHOUSE,
     option("--window-minutes", "size of a batch window", type=_window_minutes, default=DEFAULT_WINDOW_MINUTES),
@@ -80,7 +81,7 @@ STREAM = (
     switch("--once", "read what has arrived, then stop; rows that wait for later input keep waiting"),
     switch("--drain", "like --once, but no more input will come, so decide on all waiting rows"),
 )
-MESSAGE_STREAM = (path("--input", "Parquet folder of messages, or kafka://SERVERS/TOPIC"), *STREAM)
+MESSAGE_STREAM = (path("--input", "folder of messages, or kafka://SERVERS/TOPIC"), *STREAM)
 
 
 class Job:
@@ -98,6 +99,12 @@ class Job:
     def table(self) -> LogTable:
         return self.warehouse.log_table(f"{self.args.dataset}.{self.args.table}")
 
+    @property
+    def existing_table(self) -> LogTable:
+        if not self.table.versions():
+            raise UsageError(f"there is no table {self.table.name} in {self.args.warehouse}")
+        return self.table
+
     @property
     def declared(self) -> Schema:
         return read_schema_file(self.spark, self.args.schema_file)
@@ -124,6 +131,8 @@ class Job:
 
     @property
     def stored(self) -> DataFrame:
+        if self.args.stored is None:
+            return as_stored(self.existing_table)
         return files.read_stored_logs(self.spark, self.args.stored)
 
     @property

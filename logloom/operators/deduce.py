@@ -28,9 +28,6 @@ from logloom.schema import (
 
 CONFLICT = "CONFLICT"
 
-# More new fields than this for one table mean that a producer uses data as keys.
-MAX_NEW_FIELDS = 10_000
-
 
 def agreed_type(types: Column) -> Column:
     """The field type that takes all of these distinct value types, or CONFLICT."""
@@ -72,14 +69,14 @@ def field_candidates(rows: DataFrame, schemas: Mapping[str, Schema], column: str
         yield candidates
 
 
-def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, list[Addition]]:
+def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema], limit: int) -> dict[str, list[Addition]]:
     """The fields that each table gains when its windows are applied in time order.
 
     Existing fields never change. A path is added by the first window in which it is a candidate
     and its parent is a RECORD field. There is no loop over windows: one aggregation finds every
     path's first window, and only paths found before their parent was added are asked for again.
+    A schema is held in memory, so more than `limit` new paths raise TooManyRows.
     """
-    limit = MAX_NEW_FIELDS * max(len(schemas), 1)
     first: dict[str, dict[Keys, Addition]] = defaultdict(dict)
     asked = candidates
     while True:

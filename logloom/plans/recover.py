@@ -91,7 +91,7 @@ def retry_failed_loads(warehouse: Warehouse) -> None:
     """Recover the rows kept as `load_failed` once more. Unlike a replay, this adds the fields they need."""
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
-        recover_rows(spread(rows.drop("reason", "path")), warehouse, batch)
+        recover_rows(spread(rows).drop("reason", "path"), warehouse, batch)
 
     warehouse.rejected_rows.settle(lambda rows: rows.withColumn("leaves", F.col("reason") == LOAD_FAILED), deliver)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.frames import cached, materialize
@@ -12,6 +12,7 @@ from logloom.functions.entries import entry_field
 from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, sorted_labels
 from logloom.functions.times import parse_instant, utc_day
 from logloom.operators.joins import lookup
+from logloom.operators.ordered import with_preceding
 from logloom.operators.parse import parse_records
 from logloom.operators.projects import last_updates
 from logloom.operators.validate import check_fit
@@ -23,6 +24,9 @@ from logloom.sinks.warehouse import Warehouse
 STORED, INSERTED = "stored", "inserted"
 NO_IDENTITY = "no_identity"
 
+# Room for the files written in one second, and for the rows of one file.
+_FILE_BITS, _ROW_BITS = 24, 32
+
 
 class RowCountMismatch(RuntimeError):
     """Written rows do not account for the input. They were not published."""
@@ -51,6 +55,23 @@ def import_stored(stored: DataFrame, table: LogTable, batch: Batch | None = None
     table.append_entries(rows, batch or Batch.of_input(STORED, stored), Widening(schema))
 
 
+def as_stored(table: LogTable) -> DataFrame:
+    """A destination table as rows of `row_id` and `entry`, numbered by the age of their file and their place in it."""
+    rows = table.read()
+    if not table.batches():
+        return rows.select(F.col("source_id").alias("row_id"), "entry")
+    rows = rows.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.row_index", "entry")
+
+    # Files are ranked within the second in which they were written, so that no task sorts them all.
+    files = rows.select("file_path", F.unix_seconds("file_modification_time").alias("second")).distinct()
+    rank = F.row_number().over(Window.partitionBy("second").orderBy("file_path"))
+    files = materialize(files.select("file_path", (F.shiftleft("second", _FILE_BITS) + rank).alias("position")))
+    numbered = with_preceding(files, "n_before", F.sum, F.lit(1), [], F.col("position"), _FILE_BITS + 8)
+    first_ids = numbered.select("file_path", F.shiftleft(F.coalesce("n_before", F.lit(0)), _ROW_BITS).alias("first_id"))
+    row_id = F.col("first_id") + F.col("row_index")
+    return lookup(rows, first_ids, "file_path").select(row_id.alias("row_id"), "entry")
+
+
 def label_stored(stored: DataFrame, projects: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS) -> DataFrame:
     """Enrich typed rows. `entry.resource.labels` becomes a map; rows of unknown projects keep their own.
 

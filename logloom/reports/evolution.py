@@ -14,6 +14,9 @@ from logloom.schema import Schema, join_path
 from logloom.sinks.log_table import Widening
 from logloom.sources.schemas import destinations
 
+# Far more than a table could take, so that a preview still shows a producer that uses data as keys.
+MAX_PREVIEW_FIELDS = 1_000_000
+
 
 def preview_widenings(failed: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, Widening]:
     """Each table's schema after its failed rows: all at once, or window by window if they have a `window_start`.
@@ -22,7 +25,7 @@ def preview_widenings(failed: DataFrame, schemas: Mapping[str, Schema]) -> dict[
     """
     schemas = {**dict.fromkeys(destinations(failed), Schema()), **schemas}
     with field_candidates(failed, schemas, "payload") as candidates:
-        additions = plan_additions(candidates, schemas)
+        additions = plan_additions(candidates, schemas, MAX_PREVIEW_FIELDS)
     return {name: Widening(schemas[name].widened(added), tuple(added)) for name, added in additions.items()}
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -34,26 +35,30 @@ TUNING_DEFAULTS = {
 }
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+# For sessions that the library opens itself: a million projects are still cheaper to broadcast than logs to shuffle.
+JOB_DEFAULTS = {BROADCAST_LIMIT: "32m"}
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in TUNING_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_unless_chosen(spark, TUNING_DEFAULTS)
     return spark
 
 
 def open_session(name: str) -> SparkSession:
     """The session of a command-line job; master and resources come from spark-submit."""
-    return configure(SparkSession.builder.appName(f"logloom {name}").config("spark.ui.enabled", "false").getOrCreate())
+    spark = SparkSession.builder.appName(f"logloom {name}").config("spark.ui.enabled", "false").getOrCreate()
+    _set_unless_chosen(spark, JOB_DEFAULTS)
+    return configure(spark)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get(BROADCAST_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
@@ -70,3 +75,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

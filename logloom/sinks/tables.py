@@ -84,11 +84,13 @@ class Table:
         folder: Folder,
         columns: StructType | str | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         sparse: bool = False,
     ):
         self.folder = folder
         self.spark = folder.spark
         self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
         self.sparse = sparse
         self._columns = columns
 
@@ -169,6 +171,8 @@ class Table:
         if self.partition_by or self.sparse:
             # Unlike a repartition, a rebalance merges small outputs and splits a hot partition value.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
     def _reader(self, columns: StructType) -> DataFrameReader:

@@ -53,8 +53,10 @@ class Warehouse:
         self.load_audit = self.table("load_audit", LOAD_AUDIT_COLUMNS)
         self.recovery_audit = self.table("recovery_audit", RECOVERY_AUDIT_COLUMNS)
 
-    def table(self, name: str, columns: str | None = None, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.folder / folder_name(name), columns, partition_by)
+    def table(
+        self, name: str, columns: str | None = None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.folder / folder_name(name), columns, partition_by, sort_by)
 
     def queue(self, name: str, columns: str, sparse: bool = True) -> Queue:
         return Queue(self.folder / folder_name(name), columns, sparse=sparse)

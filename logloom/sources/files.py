@@ -1,4 +1,7 @@
-"""Parquet inputs, each readable as a batch or as a stream of arriving files."""
+"""File inputs, each readable as a batch or as a stream of arriving files.
+
+A file or folder is Parquet unless its name ends in `.json` or `.jsonl`. It then holds JSON lines, with bytes in base64.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.folders import Folder
-from logloom.frames import deal_out, missing_tasks, spread
+from logloom.frames import deal_out, missing_tasks
 from logloom.session import configure
 
 MESSAGE_COLUMNS = (
@@ -19,10 +22,12 @@ UPDATE_COLUMNS = "update_id bigint, project_id string, changed_at timestamp, del
 
 BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
 
+_READ_OPTIONS = {"recursiveFileLookup": True, "mode": "FAILFAST"}
+
 
 def read_files(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """One Parquet file, or all below a folder. Declared columns spare Spark a look at the footers."""
-    return configure(spark).read.schema(columns).parquet(path, recursiveFileLookup=True)
+    """One file, or all below a folder. Declared columns spare Spark a pass to infer them."""
+    return configure(spark).read.load(path, _format_of(path), columns, **_READ_OPTIONS)
 
 
 def stream_files(
@@ -33,7 +38,7 @@ def stream_files(
     A micro-batch takes `max_files`, or else about one split per task slot, so that a backlog of any
     size is worked off in steps that the cluster can cache.
     """
-    reader = configure(spark).readStream.schema(columns).option("recursiveFileLookup", True)
+    reader = configure(spark).readStream.format(_format_of(path)).schema(columns).options(**_READ_OPTIONS)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
@@ -43,21 +48,21 @@ def stream_files(
         # The file source accepts folders and patterns only, so a single file is named by a pattern.
         path = re.sub(r"[^/]$", r"[\g<0>]", path)
     # By default, a file that arrives with a timestamp a week behind the newest would be skipped.
-    return deal_out(reader.option("maxFileAge", "36500d").parquet(path), tasks)
+    return deal_out(reader.option("maxFileAge", "36500d").load(path), tasks)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return spread(read_files(spark, path, MESSAGE_COLUMNS))
+    return deal_out(read_files(spark, path, MESSAGE_COLUMNS), _parsing_tasks(spark, path, MESSAGE_COLUMNS))
 
 
 def stream_messages(spark: SparkSession, path: str, max_files: int | None = None, backlog: bool = False) -> DataFrame:
     """Messages as a stream. If only the present `backlog` will be read and it is small, all cores get a part."""
-    tasks = missing_tasks(read_files(spark, path, MESSAGE_COLUMNS)) if backlog else None
+    tasks = _parsing_tasks(spark, path, MESSAGE_COLUMNS) if backlog else None
     return stream_files(spark, path, MESSAGE_COLUMNS, max_files, tasks)
 
 
 def read_failed_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spread(read_files(spark, path, FAILED_ROW_COLUMNS))
+    return deal_out(read_files(spark, path, FAILED_ROW_COLUMNS), _parsing_tasks(spark, path, FAILED_ROW_COLUMNS))
 
 
 def stream_failed_rows(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -79,3 +84,12 @@ def stream_updates(spark: SparkSession, path: str, max_files: int | None = None)
 def read_stored_logs(spark: SparkSession, path: str) -> DataFrame:
     """Rows of `row_id` and a typed `entry`, whose fields are taken from the files."""
     return configure(spark).read.parquet(path)
+
+
+def _format_of(path: str) -> str:
+    return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+
+
+def _parsing_tasks(spark: SparkSession, path: str, columns: str) -> int | None:
+    """Parquet packs payloads so tightly that a small input has too few splits; JSON lines split well as they are."""
+    return missing_tasks(read_files(spark, path, columns)) if _format_of(path) == "parquet" else None

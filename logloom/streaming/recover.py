@@ -23,11 +23,11 @@ def batch_failed_rows(
 ) -> Table:
     """File every failed row under its destination and window, however late it comes.
 
-    There is a folder per destination and day, in which `window_start` selects a batch: six-second
-    windows would make 14,400 folders a day for each destination.
+    There is a folder per destination and day, sorted by `window_start` so that reading one batch skips
+    the others. A folder per six-second window would make 14,400 a day for each destination.
     """
     columns = f"{WINDOWED_COLUMNS}, destination_folder string, day date"
-    table = warehouse.table("failed_row_batches", columns, partition_by=["destination_folder", "day"])
+    table = warehouse.table("failed_row_batches", columns, ["destination_folder", "day"], sort_by=["window_start"])
     windowed = with_window(failed, window_minutes).withColumns(
         {"destination_folder": partition_name("destination"), "day": utc_day("window_start")}
     )

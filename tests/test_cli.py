@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 from pathlib import Path
 
@@ -138,7 +139,20 @@ def test_import_merge_and_copy_a_table(run, warehouse):
     run("export-json --output {tmp}/export")
     run("import-json --input {tmp}/export --table copy")
     assert loaded(warehouse.log_table()) == [(1, "inserted"), (7, "stored"), (8, "stored")]
-    assert loaded(warehouse.log_table("enriched_logs.copy")) == [(1, "imported"), (7, "imported"), (8, "imported")]
+    copy = warehouse.log_table("enriched_logs.copy").read()
+    assert rows_of(copy.orderBy("source_id").select("entry.insertId")) == [("b",), ("b",), ("a",)]
+    run("compact")
+    compacted = warehouse.table("compacted_logs").read().select("entry.insertId", "n_copies")
+    assert sorted(rows_of(compacted)) == [("a", 1), ("b", 2)]
+
+
+def test_inputs_may_be_json_lines(run, warehouse, tmp_path):
+    data = base64.b64encode(json.dumps(entry("p")).encode()).decode()
+    envelope = {"message_id": 9, "publish_time": "2025-03-03T00:00:00Z", "data": data}
+    (tmp_path / "messages.jsonl").write_text(json.dumps(envelope))
+    (tmp_path / "projects.json").write_text(json.dumps({"listing_id": 1, "project_id": "p", "labels": {"team": "tan"}}))
+    run("enrich --input {tmp}/messages.jsonl --listing {tmp}/projects.json --once")
+    assert logged(warehouse) == [(9, "tan")]
 
 
 def test_maintain_stored_logs(run, warehouse):
