@@ -55,6 +55,8 @@ def approx_callers_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the habits of projects and teams from the stored logs, and flag the hours of messages that break them."""
     data = Dataset(spark, data_dir)
-    baseline = data.warehouse.table("activity_baseline")
-    baseline.replace(anomalies.learn_baseline(data.stored, data.listings))
-    return anomalies.unusual_hours(data.messages, data.listings, baseline.read())
+    learned = anomalies.learn_baseline(data.stored, data.listings)
+    sums, methods = data.warehouse.table("usual_activity"), data.warehouse.table("usual_methods")
+    sums.replace(learned.sums)
+    methods.replace(learned.methods)
+    return anomalies.unusual_hours(data.messages, data.listings, anomalies.Baseline(sums.read(), methods.read()))

@@ -1,151 +1,167 @@
-"""Flag the hours in which a project or a team departs from its usual volume, denials or methods.
+"""Flag the hours in which a subject, a project or a team, departs from its usual volume, denials or methods.
 
-Each of the three is a count that is compared with its expectation under a Poisson model. An hour is
-flagged if the difference is both significant and large, since on big counts any wobble is significant.
+Traffic comes in bursts, so volume is compared on a log scale with the subject's own active hours.
+Denials and first-time methods are compared with Poisson counts at the subject's usual rates. An hour
+is flagged if a difference is both significant and large, since on big counts any wobble is significant.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize
 from logloom.functions.audit import CHECKS, METHOD, is_denial
 from logloom.functions.records import string_field
-from logloom.functions.times import SECONDS_PER_HOUR, window_start
+from logloom.functions.times import SECONDS_PER_HOUR, parse_instant, window_start
 from logloom.operators.enrich import keyed_records
 from logloom.operators.joins import lookup
 from logloom.operators.projects import with_listed_label
 
 # To be flagged, a count must be this many standard deviations and this many times off its expectation.
-MIN_SCORE, MIN_RATIO = 5.0, 4.0
+MIN_SCORE, MIN_RATIO = 4.0, 4.0
 
-# A subject's denial rate is blended with this many rows' worth of everyone's.
-PRIOR_ROWS = 20
+# A subject's habits are blended with this many rows' and hours' worth of everyone's.
+PRIOR_ROWS, PRIOR_HOURS = 20, 20
 
 _SUBJECT = ["scope", "name"]
 
 
-def learn_baseline(stored: DataFrame, listings: DataFrame) -> DataFrame:
-    """Stored rows `n` and those with a denial, `n_denied`, per project or team (`scope`, `name`) and method."""
-    activity = stored.select(
+class Baseline(NamedTuple):
+    """Per subject (`scope`, `name`): sums over its active hours, and the methods that it has used."""
+
+    sums: DataFrame
+    methods: DataFrame
+
+
+def learn_baseline(stored: DataFrame, listings: DataFrame) -> Baseline:
+    """What is usual, from the stored rows that have a valid time."""
+    rows = stored.select(
         "entry.resource.labels.project_id",
+        window_start(parse_instant(F.col("entry.timestamp")), SECONDS_PER_HOUR).alias("hour_start"),
         F.col(f"entry.{METHOD}").alias("method"),
         F.exists(f"entry.{CHECKS}", is_denial).alias("denied"),
     )
-    return _per_subject(activity, listings, "method")
+    activity = materialize(_activity(rows, listings)).where(F.col("hour_start").isNotNull())
+    methods = activity.groupBy(*_SUBJECT, "method").agg(F.sum("n").alias("n"))
+    rarities = methods.groupBy(*_SUBJECT).agg(F.count_if(F.col("n") == 1).alias("used_once"))
+    sums = (
+        activity.groupBy(*_SUBJECT, "hour_start")
+        .agg(F.sum("n").alias("n"), F.sum("n_denied").alias("n_denied"))
+        .groupBy(*_SUBJECT)
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum("n_denied").alias("denied"),
+            F.count("*").alias("hours"),
+            F.sum(F.log("n")).alias("logs"),
+            F.sum(F.log("n") ** 2).alias("squares"),
+        )
+    )
+    return Baseline(sums.join(rarities, _SUBJECT), methods.drop("n"))
 
 
-def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: DataFrame) -> DataFrame:
+def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: Baseline) -> DataFrame:
     """The flagged hours of publishing, with observed and expected counts, a `score` and the `reasons`.
 
-    Expected volume is the subject's usual share of whatever all subjects send in that hour, so day
-    and night or general growth flag nobody. Hours without any message are not judged.
+    Expected volume moves with what all subjects send in that hour, so day and night or general
+    growth flag nobody. Hours without any message are not judged; see `silent_projects` for those.
     """
-    hours = materialize(_with_habits(_hourly_activity(messages, listings, baseline), baseline))
-    n, share = F.col("n_messages"), F.col("share")
-
-    # A flood must not raise the hour's level, which it is measured against: it counts up to a few times its share.
-    of_hour = ["scope", "hour_start"]
-    totals = hours.groupBy(*of_hour).agg(F.sum(n).alias("total"))
-    calm = F.least(n, F.ceil(MIN_RATIO * share * F.col("total") + MIN_SCORE))
-    levels = lookup(hours, totals, *of_hour).groupBy(*of_hour).agg(F.sum(calm).alias("level"))
-    judged = lookup(hours, levels, *of_hour).withColumns(
-        {
-            "expected_messages": share * F.col("level"),
-            "expected_denied": n * F.col("denial_rate"),
-            "expected_new_methods": n * F.col("novelty_rate"),
-        }
-    )
+    hours = materialize(_with_habits(_hourly_counts(messages, listings, baseline.methods), baseline.sums))
+    n, usual = F.col("n_messages"), F.col("log_mean")
+    level = F.sum(F.log(n) - usual) / (F.count("*") + PRIOR_HOURS)
+    levels = hours.groupBy("scope", "hour_start").agg(level.alias("level"))
+    expected = {
+        "messages": F.exp(usual + F.col("level")),
+        "denied": n * F.col("denial_rate"),
+        "new_methods": n * F.col("novelty_rate"),
+    }
 
+    ratio = n / expected["messages"]
     findings = {
-        "volume_surge": _excess(n, F.col("expected_messages")),
-        "volume_drop": _shortfall(n, F.col("expected_messages")),
-        "denials": _excess(F.col("n_denied"), F.col("expected_denied")),
-        "new_methods": _excess(F.col("n_new_methods"), F.col("expected_new_methods")),
+        "volume_surge": F.when(ratio >= MIN_RATIO, F.log(ratio) / F.col("log_spread")),
+        "volume_drop": F.when(ratio <= 1 / MIN_RATIO, -F.log(ratio) / F.col("log_spread")),
+        "denials": _excess(F.col("n_denied"), expected["denied"]),
+        "new_methods": _excess(F.col("n_new_methods"), expected["new_methods"]),
     }
     reasons = F.concat_ws(",", *[F.when(score >= MIN_SCORE, name) for name, score in findings.items()])
     counts = [
         column
-        for name in ("messages", "denied", "new_methods")
-        for column in (f"n_{name}", F.round(f"expected_{name}", 3).alias(f"expected_{name}"))
+        for name, expectation in expected.items()
+        for column in (f"n_{name}", F.round(expectation, 3).alias(f"expected_{name}"))
     ]
-    score = F.round(F.greatest(*findings.values()), 3).alias("score")
-    return judged.select(*_SUBJECT, "hour_start", *counts, score, reasons.alias("reasons")).where("reasons != ''")
+    score = F.round(F.greatest(*findings.values()), 3)
+    return (
+        lookup(hours, levels, "scope", "hour_start")
+        .select(*_SUBJECT, "hour_start", *counts, score.alias("score"), reasons.alias("reasons"))
+        .where(F.col("reasons") != "")
+    )
 
 
-def _per_subject(activity: DataFrame, listings: DataFrame, *keys: str) -> DataFrame:
-    """Count rows and denials under their project and, if it has one, under its team."""
+def _activity(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Count rows and denials per hour and method, under their project and, if it has one, under its team."""
     counts = (
-        activity.where(F.col("project_id").isNotNull())
-        .withColumn("method", F.coalesce("method", F.lit("")))
-        .groupBy("project_id", *keys)
+        rows.where(F.col("project_id").isNotNull())
+        .groupBy("project_id", "hour_start", F.coalesce("method", F.lit("")).alias("method"))
         .agg(F.count("*").alias("n"), F.count_if("denied").alias("n_denied"))
     )
     names = F.create_map(F.lit("project"), "project_id", F.lit("team"), F.nullif("team", F.lit("")))
     return (
         with_listed_label(counts, listings, "team")
-        .select(*keys, "n", "n_denied", F.explode(names).alias(*_SUBJECT))
+        .select("hour_start", "method", "n", "n_denied", F.explode(names).alias(*_SUBJECT))
         .where(F.col("name").isNotNull())
-        .groupBy(*_SUBJECT, *keys)
+        .groupBy(*_SUBJECT, "hour_start", "method")
         .agg(F.sum("n").alias("n"), F.sum("n_denied").alias("n_denied"))
     )
 
 
-def _hourly_activity(messages: DataFrame, listings: DataFrame, baseline: DataFrame) -> DataFrame:
+def _hourly_counts(messages: DataFrame, listings: DataFrame, methods: DataFrame) -> DataFrame:
     checks = F.try_variant_get("record", f"$.{CHECKS}", "array<struct<granted:boolean>>")
-    activity = (
-        keyed_records(messages, METHOD, CHECKS)
-        .select(
-            "message_id",
-            "project_id",
-            window_start("publish_time", SECONDS_PER_HOUR).alias("hour_start"),
-            string_field("record", METHOD).alias("method"),
-            F.exists(checks, is_denial).alias("denied"),
-        )
-        .distinct()
+    rows = keyed_records(messages, METHOD, CHECKS).select(
+        "message_id",
+        "project_id",
+        window_start("publish_time", SECONDS_PER_HOUR).alias("hour_start"),
+        string_field("record", METHOD).alias("method"),
+        F.exists(checks, is_denial).alias("denied"),
     )
-    known = baseline.select(*_SUBJECT, "method", F.lit(True).alias("known"))
     return (
-        _per_subject(activity, listings, "hour_start", "method")
-        .join(known, [*_SUBJECT, "method"], "left")
+        _activity(rows.distinct(), listings)
+        .join(methods.withColumn("known", F.lit(True)), [*_SUBJECT, "method"], "left")
         .groupBy(*_SUBJECT, "hour_start")
         .agg(
             F.sum("n").alias("n_messages"),
             F.sum("n_denied").alias("n_denied"),
-            F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("n_new_methods"),
+            F.sum(F.when(F.col("known"), 0).otherwise(F.col("n"))).alias("n_new_methods"),
         )
     )
 
 
-def _with_habits(hours: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add the subject's usual rates. Smoothing keeps them above zero for a subject with little or no history."""
-    usual = baseline.groupBy(*_SUBJECT).agg(
-        F.sum("n").alias("seen"), F.sum("n_denied").alias("denied"), F.count_if(F.col("n") == 1).alias("seen_once")
-    )
-    overall = baseline.groupBy("scope").agg(F.sum("n").alias("all_seen"), F.sum("n_denied").alias("all_denied"))
+def _with_habits(hours: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add the subject's usual volume and rates. One with little or no history gets those of its whole scope."""
+    names = sums.drop(*_SUBJECT).columns
+    overall = sums.groupBy("scope").agg(*[F.sum(name).alias(f"all_{name}") for name in names])
+
+    def blended(total: str, per: str, prior: int) -> Column:
+        return (F.col(total) + prior * F.col(f"all_{total}") / F.col(f"all_{per}")) / (F.col(per) + prior)
+
+    mean = blended("logs", "hours", PRIOR_HOURS)
+    # However steady the history was, counts vary at least as much as Poisson counts do.
+    variance = F.greatest(blended("squares", "hours", PRIOR_HOURS) - mean**2, F.exp(-mean))
+
     # A subject has one row per hour however busy it is, and there are two scopes.
-    rows = hours.join(usual, _SUBJECT, "left").join(F.broadcast(overall), "scope", "left")
-    seen, denied, seen_once, all_seen, all_denied = (
-        F.coalesce(name, F.lit(0)) for name in ("seen", "denied", "seen_once", "all_seen", "all_denied")
-    )
+    rows = hours.join(sums, _SUBJECT, "left").fillna(0, names).join(F.broadcast(overall), "scope", "left")
     return rows.select(
         *hours.columns,
-        ((seen + 1) / (all_seen + 1)).alias("share"),
-        ((denied + PRIOR_ROWS * (all_denied + 1) / (all_seen + 2)) / (seen + PRIOR_ROWS)).alias("denial_rate"),
-        # Good-Turing: methods seen only once show how often this subject does something for the first time.
-        ((seen_once + 1) / (seen + 1)).alias("novelty_rate"),
+        mean.alias("log_mean"),
+        F.sqrt(variance).alias("log_spread"),
+        F.greatest(blended("denied", "rows", PRIOR_ROWS), 1 / F.col("all_rows")).alias("denial_rate"),
+        # Good-Turing: methods used only once show how often this subject does something for the first time.
+        ((F.col("used_once") + 1) / (F.col("rows") + 1)).alias("novelty_rate"),
     )
 
 
 def _excess(observed: Column, expected: Column) -> Column:
-    return F.when(observed >= MIN_RATIO * expected, _deviation(observed, expected))
-
-
-def _shortfall(observed: Column, expected: Column) -> Column:
-    return F.when(observed * MIN_RATIO <= expected, _deviation(observed, expected))
-
-
-def _deviation(observed: Column, expected: Column) -> Column:
     """The root of the Poisson deviance: standard deviations, but still meaningful for small expectations."""
-    return F.sqrt(2 * (observed * F.log(observed / expected) - (observed - expected)))
+    deviance = 2 * (observed * F.log(observed / expected) - (observed - expected))
+    return F.when(observed >= MIN_RATIO * expected, F.sqrt(deviance))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+from logloom.reports.anomalies import MIN_SCORE
 from tests.support import rules
 from tests.support.expected import PRINCIPAL, SERVICE, lag_of
 from tests.support.inputs import distinct
@@ -111,5 +112,5 @@ def unusual_project_activity(data, rows):
     for m in distinct(data.keyed):
         hour = rules.floor_time(m.publish_time, 3600)
         seen.update([("project", m.key, hour), ("team", data.team(m.key), hour)])
-    assert len({row[:3] for row in rows}) == len(rows)
-    assert all(row[3] == seen[row[:3]] and row[-2] >= 5 and row[-1] for row in rows)
+    assert len({row[:3] for row in rows}) == len(rows) <= max(2, 0.01 * len(seen)), "alerts must be rare"
+    assert all(row[3] == seen[row[:3]] and row[-2] >= MIN_SCORE and row[-1] for row in rows)

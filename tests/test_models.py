@@ -31,22 +31,30 @@ def test_a_project_is_judged_by_its_activity_and_never_by_its_own_label(spark, t
 
 def test_only_the_planted_hours_are_unusual(spark, tmp_path):
     projects = [f"p{n}" for n in range(20)]
-    usual = [call(project, "read") for project in projects for _ in range(5)]
-    planted = {
-        1: [call("p1", "read")] * 100,
-        2: [call("p2", "read", granted=False)] * 8,
-        3: [call("p3", "wipe")] * 8,
-    }
-    records = [(hour, record) for hour in range(5) for record in usual + planted.get(hour, [])]
+
+    def usual(hour):
+        steady = [call(project, "read") for project in projects for _ in range(5)]
+        return steady + [call("bursty", "read")] * (1, 100)[hour % 2] + [call("large", "read")] * 200
+
+    hours = [
+        usual(0),
+        usual(1) + [call("p1", "read")] * 100,
+        usual(2) + [call("p2", "read", granted=False)] * 8,
+        usual(3) + [call("p3", "wipe")] * 8,
+        usual(4)[:-199],
+    ]
+    history = [{**record, "timestamp": at(hours=hour).isoformat()} for hour in range(-400, 0) for record in usual(hour)]
+    records = [(hour, record) for hour, of_hour in enumerate(hours) for record in of_hour]
     messages = [message(number, record, at(hours=hour)) for number, (hour, record) in enumerate(records)]
     folder = write_tables(
         tmp_path,
-        stored_logs=list(enumerate(usual * 40)),
+        stored_logs=list(enumerate(history)),
         log_messages=messages + messages[:1] * 200,
         project_listings=[(n, project, {"team": f"t{n % 2}"}) for n, project in enumerate(projects)],
     )
     flagged = QUERIES["unusual_project_activity"](spark, folder).select("scope", "name", "hour_start", "reasons")
     assert sorted(rows_of(flagged)) == [
+        ("project", "large", at(hours=4), "volume_drop"),
         ("project", "p1", at(hours=1), "volume_surge"),
         ("project", "p2", at(hours=2), "denials"),
         ("project", "p3", at(hours=3), "new_methods"),
