@@ -199,8 +199,7 @@ def batch_failures(job: Job) -> None:
 
 @command(WAREHOUSE)
 def replay_rejected(job: Job) -> None:
-    """Retry loads that failed, then load the rejected rows that fit their table by now."""
-    recovery.retry_failed_loads(job.warehouse)
+    """Load the refused rows that fit their table by now, and retry loads that failed."""
     recovery.replay_rejected(job.warehouse)
 
 

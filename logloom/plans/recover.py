@@ -82,20 +82,12 @@ def replay_rejected(warehouse: Warehouse) -> None:
     """Move the rejected rows and quarantined records that fit their table by now into it. No field is added.
 
     The rows that stay get the `path` and `reason` of their smallest offence against today's schema.
+    Rows kept as `load_failed` were never judged, so they go through the whole recovery again.
     """
     _replay(warehouse.rejected_rows, "payload", "failure_id", warehouse)
     _replay(warehouse.quarantine, "json", "message_id", warehouse)
 
 
-def retry_failed_loads(warehouse: Warehouse) -> None:
-    """Recover the rows kept as `load_failed` once more. Unlike a replay, this adds the fields they need."""
-
-    def deliver(rows: DataFrame, batch: Batch) -> None:
-        recover_rows(spread(rows).drop("reason", "path"), warehouse, batch)
-
-    warehouse.rejected_rows.settle(lambda rows: rows.withColumn("leaves", F.col("reason") == LOAD_FAILED), deliver)
-
-
 @dataclass(frozen=True)
 class _Destinations:
     """The tables of one batch, of which some may have failed."""
@@ -134,10 +126,11 @@ def _replay(queue: Queue, text: str, source_id: str, warehouse: Warehouse) -> No
         verdict = {name: F.when(retried, F.col(name)).otherwise(F.col("kept")[name]) for name in ("reason", "path")}
         return mark_first_offence(parse_records(rows, "text"), offences_by_destination(schemas)).select(
             *[verdict.get(name, F.col("kept")[name]).alias(name) for name in kept.columns],
-            F.col("reason").isNull().alias("leaves"),
+            (F.col("reason").isNull() | (F.col("kept.reason") == LOAD_FAILED)).alias("leaves"),
         )
 
-    def deliver(fitting: DataFrame, batch: Batch) -> None:
+    def deliver(leaving: DataFrame, batch: Batch) -> None:
+        fitting, untried = leaving.where(F.col("reason").isNull()), leaving.where(F.col("reason") == LOAD_FAILED)
         parsed = parse_records(fitting.withColumns({"payload": F.col(text), "failure_id": F.col(source_id)}), "payload")
 
         def append(name: str) -> None:
@@ -145,8 +138,10 @@ def _replay(queue: Queue, text: str, source_id: str, warehouse: Warehouse) -> No
             _append(parsed, table, REPLAYED, batch, table.widen(batch, lambda _: ()))
 
         in_parallel(warehouse.spark, append, destinations(fitting))
+        if not untried.isEmpty():
+            recover_rows(untried, warehouse, batch.part(LOAD_FAILED))
 
-    queue.settle(decide, deliver, update_staying=True)
+    queue.settle("replay-rejected", decide, deliver, update_staying=True)
 
 
 def _append(fitting: DataFrame, table: LogTable, origin: str, batch: Batch, widening: Widening) -> None:

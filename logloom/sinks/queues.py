@@ -18,16 +18,20 @@ Decide = Callable[[DataFrame], DataFrame]
 Deliver = Callable[[DataFrame, Batch], None]
 
 
+class UnfinishedDelivery(RuntimeError):
+    """Another kind of job was stopped while moving rows out of the table. It has to be run again first."""
+
+
 class Queue(Table):
-    def settle(self, decide: Decide, deliver: Deliver, update_staying: bool = False) -> None:
+    def settle(self, job: str, decide: Decide, deliver: Deliver, update_staying: bool = False) -> None:
         """Hand the rows that `decide` marks with a boolean `leaves` to `deliver`, and keep the others.
 
-        The verdict is stored before any row is handed over, so after a crash the same rows are
-        delivered again under the same batch name, however the inputs of `decide` have changed.
+        The verdict is stored before any row is handed over, so after a crash the same `job` delivers
+        the same rows again under the same batch name, however the inputs of `decide` have changed.
         If no row leaves the table stays untouched, unless `update_staying` asks to store the
         changes that `decide` made to the others.
         """
-        listing = self._deliver_last(deliver)
+        listing = self._deliver_last(job, deliver)
         if not listing.live:
             return
         with cached(decide(self.read(listing.live))) as decided:
@@ -38,15 +42,17 @@ class Queue(Table):
 
             def fill(staging: Folder, notes: dict) -> None:
                 staying = decided.where(~F.col("leaves").eqNullSafe(True))
-                self._fill(staging, staying, {**notes, "leaving": leaving.schema.jsonValue()})
+                self._fill(staging, staying, {**notes, "job": job, "leaving": leaving.schema.jsonValue()})
                 leaving.write.parquet((staging / _LEAVING).path)
 
             self._supersede(listing, fill)
-        self._deliver_last(deliver)
+        self._deliver_last(job, deliver)
 
-    def _deliver_last(self, deliver: Deliver) -> Listing:
+    def _deliver_last(self, job: str, deliver: Deliver) -> Listing:
         listing = self._listing()
         if "leaving" in listing.notes and not (done := self._folder_of(listing.rewrite) / _DELIVERED).exists():
+            if listing.notes["job"] != job:
+                raise UnfinishedDelivery(f"run {listing.notes['job']} again: it left {self.folder.path} unsettled")
             reader = self.spark.read.schema(StructType.fromJson(listing.notes["leaving"]))
             batch = Batch(f"settled.{folder_name(self.folder.name)}", listing.rewrite.number)
             deliver(reader.parquet((done.parent / _LEAVING).path), batch)

@@ -16,7 +16,7 @@ from logloom.operators.history import match_as_published
 from logloom.operators.joins import lookup
 from logloom.operators.parse import parse_records, promote_attributes
 from logloom.operators.projects import first_appearances, last_updates, listed_labels
-from logloom.plans.enrichment import EXPIRED, publish_enriched, without_spare_bytes
+from logloom.plans.enrichment import EXPIRED, as_first_logged, publish_enriched, without_spare_bytes
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import MESSAGE_COLUMNS, UPDATE_COLUMNS
@@ -96,7 +96,8 @@ def enrich_stream_with_hold(
         changes.merge(rows.where(F.col("update").isNotNull()).select("update.*"), batch)
         arrived = rows.where(F.col("update").isNull()).drop("update")
         unknown = F.col("reason").eqNullSafe(UNKNOWN_PROJECT)
-        with cached(without_spare_bytes(enrich(arrived, projects, constants))) as enriched:
+        enriched = without_spare_bytes(as_first_logged(enrich(arrived, projects, constants), warehouse, batch))
+        with cached(enriched):
             warehouse.enriched_log.append_enriched(enriched, batch)
             held.append(enriched.where(unknown), batch)
             warehouse.quarantine.append(enriched.where(F.col("reason").isNotNull() & ~unknown), batch)
@@ -120,7 +121,7 @@ def enrich_stream_with_hold(
             rows = parse_records(spread(decided), paths=()).withColumn("reason", expired)
             publish_enriched(apply_labels(rows, constants), warehouse, batch)
 
-        held.settle(decide, deliver)
+        held.settle("enrich-with-hold", decide, deliver)
 
     both = union_all([messages, updates.select(F.struct(*updates.columns).alias("update"))])
     run_stream(both, handle, options, settle=settle, delay_minutes=delay_minutes)

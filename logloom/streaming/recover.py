@@ -58,7 +58,7 @@ def recover_stream(
         def deliver(rows: DataFrame, batch: Batch) -> None:
             recover_rows(spread(rows), warehouse, batch, stop_on_error)
 
-        waiting.settle(decide, deliver)
+        waiting.settle("recover", decide, deliver)
 
     windowed = with_window(failed, window_minutes)
     run_stream(windowed, waiting.append, options, settle=settle, delay_minutes=delay_minutes)

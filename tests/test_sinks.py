@@ -95,9 +95,9 @@ def test_a_queue_repeats_its_verdict_after_a_crash(spark, warehouse):
         refuse(target.append(rows, batch))
 
     with pytest.raises(RuntimeError):
-        queue.settle(lambda rows: rows.withColumn("leaves", F.when(rows.id < 2, True)), deliver_and_crash)
+        queue.settle("job", lambda rows: rows.withColumn("leaves", F.when(rows.id < 2, True)), deliver_and_crash)
     for _ in range(2):
-        queue.settle(lambda rows: rows.withColumn("leaves", rows.id.isin(0, 3)), target.append)
+        queue.settle("job", lambda rows: rows.withColumn("leaves", rows.id.isin(0, 3)), target.append)
     assert (ids(queue), ids(target)) == ([2], [0, 1, 3])
     assert queue.batches() == [Batch("rewrite", 1)]
 
