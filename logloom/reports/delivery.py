@@ -13,8 +13,8 @@ from logloom.operators.joins import lookup
 from logloom.operators.ordered import with_preceding
 from logloom.operators.parse import readable_records
 
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+# A sketch of this size misses a quantile's rank by less than 0.04% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 
 # The median is searched in buckets of 2^20 microseconds, about a second of lag.
@@ -69,13 +69,17 @@ def daily_lag(messages: DataFrame) -> DataFrame:
 
 
 def lag_quantiles(messages: DataFrame) -> DataFrame:
-    """Estimated lag quantiles per service, from summaries that each task builds before the shuffle."""
-    estimates = F.percentile_approx("lag", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """Estimated lag quantiles per service, from sketches that each task builds before the shuffle.
+
+    The sketch holds integers. `percentile_approx` would round the lag of a placeholder time such as the year 1.
+    """
+    estimates = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
     return (
         lags(messages)
         .where(F.col("lag").isNotNull())
         .groupBy("service")
-        .agg(F.count("*").alias("n_rows"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
+        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint("lag", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("service", "n_rows", *estimates)
     )
 
 

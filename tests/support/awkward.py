@@ -102,6 +102,7 @@ TIMES = [
     "2025-03-03T00:00:00.1234567890Z",
     "2025-03-03T00:00:00Z\n",
     "",
+    "0001-01-01T12:00:00.000001Z",
 ]
 
 RECORDS = [
