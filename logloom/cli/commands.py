@@ -26,9 +26,8 @@ from logloom.cli.options import (
     switch,
 )
 from logloom.operators.enrich import ON_MISSING, QUARANTINE
-from logloom.plans import enrichment, setup, stored, transfer
+from logloom.plans import enrichment, replay, setup, stored, transfer
 from logloom.plans import load as load_plans
-from logloom.plans import recover as recovery
 from logloom.queries import all_queries
 from logloom.sources.files import stream_failed_rows
 from logloom.sources.schemas import read_schema_table
@@ -200,13 +199,13 @@ def batch_failures(job: Job) -> None:
 @command(WAREHOUSE)
 def replay_rejected(job: Job) -> None:
     """Load the refused rows that fit their table by now, and retry loads that failed."""
-    recovery.replay_rejected(job.warehouse)
+    replay.replay_rejected(job.warehouse)
 
 
 @command(WAREHOUSE, UPDATES, CONSTANTS)
 def replay_unknown(job: Job) -> None:
     """Release quarantined messages whose project has become known into the enriched log."""
-    enrichment.replay_unknown_projects(job.warehouse, job.updates, job.constants)
+    replay.replay_unknown_projects(job.warehouse, job.updates, job.constants)
 
 
 @command(BACKLOG, WAREHOUSE, LISTING, CONSTANTS)

@@ -61,25 +61,27 @@ def label_history(listings: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def match_as_published(
-    messages: DataFrame, listings: DataFrame, updates: DataFrame, short_history: int = SHORT_HISTORY
-) -> DataFrame:
-    """`keyed_records` with the `project_labels` and `update_id` in force at each `publish_time`.
-
-    `project_labels` is null if the project did not exist then. Most projects change rarely, so a
-    message picks from its project's few changes after an ordinary lookup. Messages of a project with
-    a longer history are sorted in among its changes, which costs the sum of both and not their product.
-    """
+def label_changes(listings: DataFrame, updates: DataFrame, short_history: int = SHORT_HISTORY) -> DataFrame:
+    """A stored table of every project's changes, for `match_as_published`. `long` marks projects with many."""
     position = F.coalesce(F.unix_micros("changed_at") * 2, F.lit(_LISTED)).alias("position")
     labels = F.when(~F.col("deleted"), sorted_labels("labels")).alias("labels")
     often = updates.groupBy("project_id").count().where(F.col("count") >= short_history)
-    changes = materialize(
+    return materialize(
         lookup(timeline(listings, updates), often, "project_id", sample=lambda: sample_of(updates)).select(
             "project_id",
             F.struct(position, "update_id", labels).alias("change"),
             F.col("count").isNotNull().alias("long"),
         )
     )
+
+
+def match_as_published(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """`keyed_records` with the `project_labels` and `update_id` in force at each `publish_time`.
+
+    `project_labels` is null if the project did not exist then. Most projects change rarely, so a
+    message picks from its project's few changes after an ordinary lookup. Messages of a project with
+    a longer history are sorted in among its changes, which costs the sum of both and not their product.
+    """
     histories = changes.groupBy("project_id").agg(
         F.collect_list(F.when(~F.col("long"), F.col("change"))).alias("_changes"), F.bool_or("long").alias("_long")
     )

@@ -10,19 +10,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, in_parallel, local_frame, spread
+from logloom.frames import cached, in_parallel, local_frame
 from logloom.functions.conformance import offences_by_destination
 from logloom.operators.parse import UNREADABLE, parse_records
-from logloom.operators.validate import is_misfit, mark_first_offence
+from logloom.operators.validate import mark_first_offence
 from logloom.plans.load import RECOVERED
 from logloom.plans.widen import widener_for
 from logloom.sinks.log_table import LogTable, Widening
-from logloom.sinks.queues import Queue
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.schemas import destinations
 
-REPLAYED = "replayed"
 LOAD_FAILED = "load_failed"
 
 Result = TypeVar("Result")
@@ -54,8 +52,7 @@ def recover_rows(rows: DataFrame, warehouse: Warehouse, batch: Batch, stop_on_er
     with cached(mark_first_offence(parse_records(rows, "payload"), found).drop("json")) as judged:
         # Computed here, a failure to read the rows is not mistaken for one of the tables.
         judged.count()
-        fitting = judged.where(F.col("reason").isNull())
-        tables.attempt(lambda table: _append(fitting, table, RECOVERED, batch, widenings[table.name]))
+        tables.attempt(lambda table: table.append_records(_fitting(judged, table), batch, widenings[table.name]))
 
         lost = F.col("destination").isin(list(failures)) & F.col("record").isNotNull()
         outcomes = judged.withColumn("reason", F.when(lost, LOAD_FAILED).otherwise(F.col("reason")))
@@ -78,16 +75,6 @@ def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, ba
     in_parallel(warehouse.spark, work, range(workers))
 
 
-def replay_rejected(warehouse: Warehouse) -> None:
-    """Move the rejected rows and quarantined records that fit their table by now into it. No field is added.
-
-    The rows that stay get the `path` and `reason` of their smallest offence against today's schema.
-    Rows kept as `load_failed` were never judged, so they go through the whole recovery again.
-    """
-    _replay(warehouse.rejected_rows, "payload", "failure_id", warehouse)
-    _replay(warehouse.quarantine, "json", "message_id", warehouse)
-
-
 @dataclass(frozen=True)
 class _Destinations:
     """The tables of one batch, of which some may have failed."""
@@ -116,37 +103,9 @@ class _Destinations:
         return dict(sorted(results.items()))
 
 
-def _replay(queue: Queue, text: str, source_id: str, warehouse: Warehouse) -> None:
-    def decide(kept: DataFrame) -> DataFrame:
-        rows = spread(kept).select(
-            F.struct("*").alias("kept"), "destination", F.when(is_misfit(), F.col(text)).alias("text")
-        )
-        retried = F.col("text").isNotNull()
-        schemas = {name: warehouse.log_table(name).schema() for name in destinations(kept.where(is_misfit()))}
-        verdict = {name: F.when(retried, F.col(name)).otherwise(F.col("kept")[name]) for name in ("reason", "path")}
-        return mark_first_offence(parse_records(rows, "text"), offences_by_destination(schemas)).select(
-            *[verdict.get(name, F.col("kept")[name]).alias(name) for name in kept.columns],
-            (F.col("reason").isNull() | (F.col("kept.reason") == LOAD_FAILED)).alias("leaves"),
-        )
-
-    def deliver(leaving: DataFrame, batch: Batch) -> None:
-        fitting, untried = leaving.where(F.col("reason").isNull()), leaving.where(F.col("reason") == LOAD_FAILED)
-        parsed = parse_records(fitting.withColumns({"payload": F.col(text), "failure_id": F.col(source_id)}), "payload")
-
-        def append(name: str) -> None:
-            table = warehouse.log_table(name)
-            _append(parsed, table, REPLAYED, batch, table.widen(batch, lambda _: ()))
-
-        in_parallel(warehouse.spark, append, destinations(fitting))
-        if not untried.isEmpty():
-            recover_rows(untried, warehouse, batch.part(LOAD_FAILED))
-
-    queue.settle("replay-rejected", decide, deliver, update_staying=True)
-
-
-def _append(fitting: DataFrame, table: LogTable, origin: str, batch: Batch, widening: Widening) -> None:
-    rows = fitting.where(F.col("destination") == table.name)
-    table.append_records(rows.withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")}), batch, widening)
+def _fitting(judged: DataFrame, table: LogTable) -> DataFrame:
+    rows = judged.where(F.col("reason").isNull() & (F.col("destination") == table.name))
+    return rows.withColumns({"origin": F.lit(RECOVERED), "source_id": F.col("failure_id")})
 
 
 def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failures: Mapping[str, str]) -> DataFrame:

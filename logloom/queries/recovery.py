@@ -9,7 +9,7 @@ from logloom.frames import union_all
 from logloom.functions.entries import entry_field, length_or_zero
 from logloom.operators.parse import UNREADABLE
 from logloom.operators.windows import batch_summaries, with_window
-from logloom.plans import recover
+from logloom.plans import recover, replay
 from logloom.plans.setup import declare_tables
 from logloom.plans.stored import import_stored
 from logloom.queries.dataset import Dataset
@@ -62,8 +62,8 @@ def replay_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     declare_tables(data.warehouse, data.schemas)
     recover.recover_rows(with_window(data.failed_rows), data.warehouse, Batch.of_input("recovery", data.failed_rows))
-    recover.replay_rejected(data.warehouse)
-    retried = (F.col("origin") == recover.REPLAYED) | (F.col("status") == "rejected")
+    replay.replay_rejected(data.warehouse)
+    retried = (F.col("origin") == replay.REPLAYED) | (F.col("status") == "rejected")
     return _outcomes(data.warehouse).where(retried).drop("origin")
 
 

@@ -52,17 +52,19 @@ def stream_files(
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return deal_out(read_files(spark, path, MESSAGE_COLUMNS), _parsing_tasks(spark, path, MESSAGE_COLUMNS))
+    rows = read_files(spark, path, MESSAGE_COLUMNS)
+    return deal_out(rows, _parsing_tasks(rows, path))
 
 
 def stream_messages(spark: SparkSession, path: str, max_files: int | None = None, backlog: bool = False) -> DataFrame:
     """Messages as a stream. If only the present `backlog` will be read and it is small, all cores get a part."""
-    tasks = _parsing_tasks(spark, path, MESSAGE_COLUMNS) if backlog else None
+    tasks = _parsing_tasks(read_files(spark, path, MESSAGE_COLUMNS), path) if backlog else None
     return stream_files(spark, path, MESSAGE_COLUMNS, max_files, tasks)
 
 
 def read_failed_rows(spark: SparkSession, path: str) -> DataFrame:
-    return deal_out(read_files(spark, path, FAILED_ROW_COLUMNS), _parsing_tasks(spark, path, FAILED_ROW_COLUMNS))
+    rows = read_files(spark, path, FAILED_ROW_COLUMNS)
+    return deal_out(rows, _parsing_tasks(rows, path))
 
 
 def stream_failed_rows(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -90,6 +92,6 @@ def _format_of(path: str) -> str:
     return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
 
 
-def _parsing_tasks(spark: SparkSession, path: str, columns: str) -> int | None:
+def _parsing_tasks(rows: DataFrame, path: str) -> int | None:
     """Parquet packs payloads so tightly that a small input has too few splits; JSON lines split well as they are."""
-    return missing_tasks(read_files(spark, path, columns)) if _format_of(path) == "parquet" else None
+    return missing_tasks(rows) if _format_of(path) == "parquet" else None

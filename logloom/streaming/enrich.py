@@ -12,7 +12,7 @@ from logloom.functions.labels import CONSTANT_LABELS
 from logloom.functions.times import plus_minutes
 from logloom.operators.deliveries import first_deliveries
 from logloom.operators.enrich import QUARANTINE, UNKNOWN_PROJECT, apply_labels, enrich, mark_unknown
-from logloom.operators.history import match_as_published
+from logloom.operators.history import label_changes, match_as_published
 from logloom.operators.joins import lookup
 from logloom.operators.parse import parse_records, promote_attributes
 from logloom.operators.projects import first_appearances, last_updates, listed_labels
@@ -60,12 +60,18 @@ def enrich_stream_as_published(
 ) -> None:
     """Give each message the labels that its project had when it was published.
 
-    The updates are read anew for each batch, so changes take effect without a restart, and a late
-    message still gets the labels of its own time.
+    Each batch looks for new updates and rebuilds the lookup table only if there are any. So changes
+    take effect without a restart, and a late message still gets the labels of its own time.
     """
+    changes, built_from = None, None
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        matched = mark_unknown(match_as_published(rows, listings, read_updates()))
+        nonlocal changes, built_from
+        updates = read_updates()
+        fingerprint = updates.agg(F.count("*"), F.bit_xor(F.xxhash64("update_id"))).first()
+        if fingerprint != built_from:
+            changes, built_from = label_changes(listings, updates), fingerprint
+        matched = mark_unknown(match_as_published(rows, changes))
         publish_enriched(apply_labels(matched, constants), warehouse, batch)
 
     run_stream(messages, handle, options)

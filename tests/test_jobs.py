@@ -14,7 +14,7 @@ from logloom.frames import local_frame
 from logloom.functions.labels import json_labels_text
 from logloom.operators.enrich import FAIL, enrich
 from logloom.operators.windows import window_seconds, with_window
-from logloom.plans import enrichment, recover, setup, stored, transfer
+from logloom.plans import enrichment, recover, replay, setup, stored, transfer
 from logloom.queries.dataset import Dataset
 from logloom.schema import Field, Schema
 from logloom.sinks.log_table import LogTable
@@ -162,7 +162,7 @@ def test_a_failed_load_keeps_its_rows_and_spares_the_other_tables(spark, warehou
     assert audit == [("logs.down", "failed", "OSError: no space"), ("logs.up", "complete", None)]
 
     for _ in range(2):
-        recover.replay_rejected(warehouse)
+        replay.replay_rejected(warehouse)
     assert [column(table.read(), "source_id") for table in warehouse.log_tables()] == [[1], [3]]
     assert column(warehouse.rejected_rows.read(), "failure_id") == [2]
 
@@ -182,8 +182,8 @@ def test_second_replays_move_nothing(data, awkward_data, warehouse):
     recover.recover_rows(with_window(data.failed_rows), warehouse, Batch("job"))
     enrichment.quarantine_dead_letters(data.messages, data.projects, warehouse)
     for _ in range(2):
-        recover.replay_rejected(warehouse)
-        enrichment.replay_unknown_projects(warehouse, data.updates)
+        replay.replay_rejected(warehouse)
+        replay.replay_unknown_projects(warehouse, data.updates)
 
     found = [column(table.read(), "source_id") for table in warehouse.log_tables()]
     found = sum(found, column(warehouse.rejected_rows.read(), "failure_id"))
@@ -198,7 +198,7 @@ def test_a_quarantined_record_is_loaded_once_the_schema_file_settles_its_field(s
     load_stream(stream, warehouse, table, data.declared, data.to_the_end, recover=True)
     assert table.read().isEmpty()
     table.declare(Schema((Field("a", "STRING"),)))
-    recover.replay_rejected(warehouse)
+    replay.replay_rejected(warehouse)
     assert sorted(rows_of(table.read().select("source_id", "entry.a"))) == [(1, "1"), (2, "x")]
     kept = sorted(rows_of(warehouse.quarantine.read().select("message_id", "reason", "data")))
     assert kept == [(3, "type_conflict", b'{"a": {}}'), (4, "bad_json", b"junk")]

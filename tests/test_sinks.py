@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
@@ -117,7 +118,8 @@ def test_the_log_has_one_line_of_plain_json_per_record(spark, warehouse):
     rows = local_frame(spark, [(1, at(0.000001), text)], "message_id bigint, publish_time timestamp, json string")
     log = warehouse.enriched_log
     log.append_enriched(rows, Batch("job"))
-    (line,) = [line for file in Path(log.folder.path).glob("*/part-*") for line in file.read_bytes().splitlines()]
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in Path(log.folder.path).glob("*/part-*"))
+    (line,) = written.splitlines()
     envelope = {"message_id": 1, "publish_time": "2025-03-03T00:00:00.000001Z"}
     assert json.loads(line) == {**envelope, "record": json.loads(text)}
     ((time, record),) = rows_of(log.read().select("publish_time", "record"))
