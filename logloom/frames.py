@@ -10,7 +10,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,8 +57,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes. Lineage stays, so blocks of a lost executor are computed again."""
-    rows.persist()
+    """Keep rows for several writes. Lineage stays, so blocks of a lost executor are computed again.
+
+    They go to the executors' disks. In memory, the blocks being read could not be evicted and would
+    leave the tasks that read them nothing to aggregate with.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:

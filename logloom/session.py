@@ -28,8 +28,8 @@ TUNING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Shapes compress so well that a megabyte of them, the default minimum for a task, is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A cached batch is one buffer per column, and the default of 10,000 large messages would overflow it.
-    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+    # A task that spills its cache holds 100 batches at a time; of 10,000 messages each, they would take gigabytes.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "128",
     # Sketches per field or label stay in a hash table; by default 128 groups already force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
