@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_WINDOW_MINUTES = 0.1
 
+_ID_RANGE_BITS = 20
+
 
 def window_seconds(minutes: float) -> int:
     """A window size in minutes, cut down to whole seconds."""
@@ -33,9 +35,19 @@ def with_window(
 
 
 def batch_summaries(windowed: DataFrame) -> DataFrame:
-    """Size and members of each destination's batches. Only the ids of a batch are brought together."""
-    return windowed.groupBy("destination", "window_start", "window_end").agg(
+    """Size and members of each destination's batches.
+
+    Only the ids of a batch are brought together. They are sorted and printed range by range, so
+    the task that finishes a large batch just joins the pieces of its one output value.
+    """
+    batch = ["destination", "window_start", "window_end"]
+    ranges = windowed.groupBy(*batch, F.shiftright("failure_id", _ID_RANGE_BITS).alias("range")).agg(
         F.count("*").alias("n_rows"),
         F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("n_bytes"),
-        F.array_join(F.sort_array(F.collect_list("failure_id")).cast("array<string>"), ",").alias("failure_ids"),
+        F.array_join(F.sort_array(F.collect_list("failure_id")).cast("array<string>"), ",").alias("ids"),
+    )
+    return ranges.groupBy(*batch).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("range", "ids"))).ids, ",").alias("failure_ids"),
     )

@@ -209,7 +209,7 @@ FAILED_ROWS = [
             ]
         )
     ),
-    failure(300, "enriched_logs.junk", 0, "junk"),
+    *(failure(number, "enriched_logs.junk", 0, "junk") for number in (300, 10**10, -5, 9 * 10**8, -(2**63))),
 ]
 
 
