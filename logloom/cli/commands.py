@@ -28,8 +28,10 @@ from logloom.cli.options import (
 from logloom.operators.enrich import ON_MISSING, QUARANTINE
 from logloom.plans import enrichment, replay, setup, stored, transfer
 from logloom.plans import load as load_plans
+from logloom.plans.migrate import migrate_table
+from logloom.plans.salvage import salvage_rows
 from logloom.queries import all_queries
-from logloom.sources.files import stream_failed_rows
+from logloom.sources.files import read_failed_rows, stream_failed_rows
 from logloom.sources.schemas import read_schema_table
 from logloom.streaming import enrich as enrich_streams
 from logloom.streaming import load as load_streams
@@ -163,7 +165,7 @@ def enrich_and_load(job: Job) -> None:
 def backfill(job: Job) -> None:
     """Enrich and load a backlog of messages as one batch.
 
-    Running it again on the same files adds nothing.
+    Running it again takes only the files that are new.
     """
     load_plans.backfill(job.messages, job.projects, job.warehouse, job.table, job.declared, job.constants)
 
@@ -174,6 +176,7 @@ def backfill(job: Job) -> None:
     path("--schemas", "Parquet table of table_name and schema_json to start from", required=False),
     DELAY,
     switch("--stop-on-error", "stop if a table cannot be loaded, instead of keeping its rows and going on"),
+    switch("--typed-times", "make new fields that hold only dates, times of day or timestamps typed columns"),
 )
 def recover(job: Job) -> None:
     """Batch failed rows in short windows, add their new fields to their tables and load them again."""
@@ -186,9 +189,16 @@ def recover(job: Job) -> None:
         job.args.window_minutes,
         job.args.delay_minutes,
         job.args.stop_on_error,
+        job.args.typed_times,
     )
 
 
+@command(FAILED_ROWS, WAREHOUSE)
+def salvage(job: Job) -> None:
+    """Load what fits of failed rows without adding fields, and keep the rest in the overflow column."""
+    salvage_rows(read_failed_rows(job.spark, job.args.input), job.warehouse)
+
+
 @command(FAILED_ROWS, *STREAM)
 def batch_failures(job: Job) -> None:
     """File a stream of failed rows by destination and window, without loading them."""
@@ -244,10 +254,30 @@ def relabel(job: Job) -> None:
     stored.relabel(job.warehouse.labelled_logs, job.updates, job.constants)
 
 
-@command(*STORED, WAREHOUSE)
+@command(*STORED, WAREHOUSE, switch("--in-place", "rewrite the destination table itself"))
 def compact(job: Job) -> None:
     """Write stored rows to compacted_logs, by day and without repeated entries."""
-    stored.compact(job.stored, job.warehouse)
+    if not job.args.in_place:
+        stored.compact(job.stored, job.warehouse)
+    elif job.args.stored:
+        raise UsageError("--in-place works on a destination table, not on --stored")
+    else:
+        stored.compact_in_place(job.existing_table)
+
+
+@command(WAREHOUSE)
+def consolidate(job: Job) -> None:
+    """Merge the small batches that streams have appended to each table. Streams may go on running."""
+    job.warehouse.consolidate()
+
+
+@command(WAREHOUSE, SCHEMA_FILE, *TABLE)
+def migrate(job: Job) -> None:
+    """Rewrite a destination table under a schema file that retypes, requires or drops fields.
+
+    Stop the jobs that write to the table first.
+    """
+    migrate_table(job.existing_table, job.declared)
 
 
 @command(WAREHOUSE, *STORED, path("--output", "new folder for the export"))

@@ -67,7 +67,7 @@ UPDATES = path("--updates", "file or folder of project updates")
 SCHEMA_FILE = path("--schema-file", "JSON list of the table's declared fields")
 CONSTANTS = labels(f"labels stamped on every record (default: {' '.join(map('='.join, CONSTANT_LABELS.items()))})")
 ATTRIBUTES = option("--attributes", "message attributes to copy into the record", nargs="+", default=(), metavar="NAME")
-DELAY = option("--delay-minutes", "how far rows may be out of order", type=float, default=DEFAULT_DELAY_MINUTES)
+DELAY = option("--delay-minutes", "how late rows may arrive", type=float, default=DEFAULT_DELAY_MINUTES)
 TABLE = (
     option("--dataset", "dataset of the destination table", default=DEFAULT_DATASET),
     option("--table", "name of the destination table", default=DEFAULT_TABLE),

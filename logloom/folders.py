@@ -85,8 +85,15 @@ class Folder:
     def write_json(self, value: dict) -> None:
         self.write_text(json.dumps(value))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Only for scratch folders that this run has made itself."""
+        self._fs.delete(self._path, True)
+
     def move_to(self, target: Folder) -> None:
-        self._fs.mkdirs(target.parent._path)
+        target.parent.create()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 

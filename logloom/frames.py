@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import TypeVar
 from urllib.parse import unquote
@@ -26,9 +27,11 @@ PARALLEL_JOBS = 8
 # This much Parquet holds about two thousand messages, enough parsing to be worth a task.
 MIN_BYTES_PER_TASK = 256 * 1024
 
+_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+
 
 class TooManyRows(ValueError):
-    """A result that should be metadata, such as a list of fields or tables, is too large to be that."""
+    """A result that should be metadata, such as a list of classes, is too large to be that."""
 
 
 def struct_type(schema: StructType | str) -> StructType:
@@ -69,11 +72,34 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and continue from the files."""
-    path = scratch_path(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "intermediate"))
+    _intermediates.get([]).append(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def recorded_intermediates() -> Iterator[list[Folder]]:
+    """The folders that `materialize` makes within the block, for the caller to remove when it is done with them."""
+    made: list[Folder] = []
+    token = _intermediates.set(made)
+    try:
+        yield made
+    finally:
+        _intermediates.reset(token)
+
+
+@contextmanager
+def temporary_intermediates() -> Iterator[None]:
+    """Remove what `materialize` makes within the block at its end, so that an endless job leaves no endless trail."""
+    with recorded_intermediates() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.remove()
 
 
 def input_bytes(rows: DataFrame, up_to: int) -> int:

@@ -1,8 +1,8 @@
 """Check records against schemas inside the JVM.
 
-Most records fit, and a regular expression made from the schema confirms that in one scan of their
-text. Only the others are visited key by key, by an expression that looks fields up in a constant
-table and so has the same size for any number of tables, fields and levels.
+Most messages fit, and a regular expression made from the schema confirms that in one scan of their
+text. The others, and rows that have failed before, are visited key by key, by an expression that looks
+fields up in a constant table and so has the same size for any number of tables, fields and levels.
 """
 
 from __future__ import annotations
@@ -15,34 +15,75 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.schema import ALWAYS, BOOLEAN, FLOAT, INTEGER, RECORD, REPEATED, STRING, Addition, Field, Schema, join_path
-
-UNKNOWN_FIELD, TYPE_CONFLICT = "unknown_field", "type_conflict"
+from logloom.functions import values
+from logloom.functions.json_text import number_mark, unquoted, with_numbers_as_text
+from logloom.functions.records import members
+from logloom.functions.times import TIME_PATTERN
+from logloom.schema import (
+    ALWAYS,
+    BOOLEAN,
+    BYTES,
+    DATE,
+    FLOAT,
+    INTEGER,
+    NUMERIC,
+    PLACEHOLDER,
+    RECORD,
+    REPEATED,
+    REQUIRED,
+    STRING,
+    TIME,
+    TIMESTAMP,
+    Addition,
+    Field,
+    Schema,
+    join_path,
+)
+
+UNKNOWN_FIELD, TYPE_CONFLICT, MISSING_REQUIRED = "unknown_field", "type_conflict", "missing_required"
+
+# The days that every year has.
+_SURE_DAY = r"(?!0000)\d{4}-(?!02-29|02-30|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 
 # How the values that each scalar field is sure to take are spelt in valid JSON.
 _SPELLINGS = {
-    STRING: r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"|[\w.+-]++',
+    STRING: r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"|(?!null)[\w.+-]++',
     BOOLEAN: "true|false",
     INTEGER: r"-?\d{1,18}+(?![\d.eE])",
     FLOAT: r"[\d-][\d.eE+-]*+",
+    NUMERIC: r"-?\d{1,29}+(?:\.\d{1,9}+)?+(?![\d.eE])",
+    BYTES: f'"{values.BYTES_PATTERN}"',
+    DATE: f'"{_SURE_DAY}"',
+    TIME: f'"{TIME_PATTERN}"',
+    TIMESTAMP: rf'"{_SURE_DAY}T{TIME_PATTERN}(?:\.\d{{1,9}})?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"',
 }
 
+# The regular expression knows this many fields of a record, and this many levels. Other records are visited instead.
+_QUICK_FIELDS, _QUICK_LEVELS = 256, 16
+
 # One map of fields per RECORD; `inside` is the position of a RECORD's own map. The first map holds the tables.
-_RECORDS = "array<map<string,struct<path:string,type:string,repeated:boolean,since:bigint,inside:int>>>"
+_RECORDS = "array<map<string,struct<path:string,type:string,mode:string,since:bigint,inside:int>>>"
 
 # An item is either an offence, which has a `reason`, or an object `value` to check against the fields at `inside`.
-_NO_ITEMS = "CAST(array() AS array<struct<path:string,reason:string,inside:int,value:variant>>)"
+_NO_ITEMS = "CAST(array() AS array<struct<path:string,reason:string,inside:int,value:variant,pointer:string>>)"
 _NO_OFFENCES = "CAST(array() AS array<struct<path:string,reason:string>>)"
 
 
 def offences(schema: Schema) -> Column:
     """The distinct `(path, reason)` pairs of the keys that the schema refuses, from `record` and `json`.
 
-    A key that is no field is an `unknown_field`, even when null. A non-null value of the wrong
-    mode or type is a `type_conflict`. Nothing below an offending key is looked at. The result is
-    empty if the record fits, and null if there is no record.
+    A key that is no field is an `unknown_field`, even when null. A non-null value of the wrong mode or type is a
+    `type_conflict`, and a REQUIRED field that is null or absent from its object is `missing_required`. Nothing below
+    an offending key is looked at. The result is empty if the record fits, and null if there is no record.
     """
-    return _offences("''", {"": schema}, {})
+    sure_to_fit = F.col("json").rlike(rf"\A\s*+{_fitting_object(schema.fields, _QUICK_LEVELS)}")
+    if required := [field.name for field in schema.fields if field.mode == REQUIRED]:
+        sure_to_fit &= F.size(F.array_except(F.lit(required), F.map_keys(members("record")))) == 0
+    return (
+        F.when(F.col("record").isNull(), None)
+        .when(sure_to_fit, F.expr(_NO_OFFENCES))
+        .otherwise(_distinct_offences(_visit_levels(F.lit(""), {"": schema}, {})))
+    )
 
 
 def offences_by_destination(
@@ -57,88 +98,154 @@ def offences_by_destination(
         name: {addition.keys: addition.window for addition in additions if addition.window != ALWAYS}
         for name, additions in (added or {}).items()
     }
-    return _offences("destination", schemas, since)
+    return F.when(F.col("record").isNotNull(), _distinct_offences(_visit_levels(F.col("destination"), schemas, since)))
+
+
+def offending_values(schemas: Mapping[str, Schema]) -> Column:
+    """Each offence against a row's `destination`: `path`, `reason`, RFC 6901 `pointer` and the value's `json`."""
+    mark = number_mark(F.col("json"))
+
+    def described(item: Column) -> Column:
+        named = [item[name].alias(name) for name in ("path", "reason", "pointer")]
+        return F.struct(*named, unquoted(F.to_json(item["value"]), mark).alias("json"))
+
+    return F.transform(_visit_levels(F.col("destination"), schemas, {}, keep_values=True), described)
+
+
+def fitting_part(schema: Schema) -> Column:
+    """The typed entry of `record` and `json` without their offending keys."""
+
+    def struct_of(fields: tuple[Field, ...], value: str) -> str:
+        pairs = [f"{values.sql_string(field.name)}, {field_of(field)}" for field in fields]
+        struct = ", ".join(pairs or [f"'{PLACEHOLDER}', CAST(NULL AS string)"])
+        return f"transform(array({values.members(value)}), m -> IF(m IS NULL, NULL, named_struct({struct})))[0]"
+
+    def field_of(field: Field) -> str:
+        value = f"m[{values.sql_string(field.name)}]"
+        if field.mode != REPEATED:
+            return one_of(field, value)
+        taken = f"forall({values.elements(value)}, e -> is_variant_null(e) OR {_takes(field.type, 'e')})"
+        return f"IF({taken}, transform({values.elements(value)}, e -> {one_of(field, 'e')}), NULL)"
+
+    def one_of(field: Field, value: str) -> str:
+        if field.type == RECORD:
+            return struct_of(field.fields, value)
+        return values.from_variant(field.type, value, "given.mark")
+
+    return values.sql_of(struct_of(schema.fields, "given.record"), **_record_and_mark(exact_numbers=True))
 
 
 def has_reason(found: Column | str, reason: str) -> Column:
     return F.exists(found, lambda offence: offence.reason == reason)
 
 
-def sql_string(value: str) -> str:
-    """A SQL string literal. Field names come from the data, and Spark would even expand `${...}` in them."""
-    return "'" + re.sub(r"['\\$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
+def gravest(found: Column) -> Column:
+    """The first offence by path among the missing fields, or else the conflicts, or else the unknown keys."""
+    order = F.lit([MISSING_REQUIRED, TYPE_CONFLICT, UNKNOWN_FIELD])
+    ranked = F.transform(found, lambda one: F.struct(F.array_position(order, one.reason), one.alias("offence")))
+    return F.array_min(ranked).offence
 
 
-def _offences(table: str, schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> Column:
-    result = F.when(F.col("record").isNull(), None)
-    for name, schema in schemas.items():
-        applies = F.expr(table) == name
-        if since.get(name):
-            applies &= F.unix_seconds("window_start") >= max(since[name].values())
-        sure_to_fit = F.col("json").rlike(rf"\A\s*+{_fitting_object(schema.fields)}")
-        result = result.when(applies & sure_to_fit, F.expr(_NO_OFFENCES))
-    return result.otherwise(_visit_levels(table, schemas, since))
+def _distinct_offences(items: Column) -> Column:
+    return F.array_distinct(F.transform(items, lambda item: item.dropFields("inside", "value", "pointer")))
 
 
-def _fitting_object(fields: tuple[Field, ...]) -> str:
-    """Matches a valid JSON object only if it fits. One with escaped keys or huge integers may fit without matching."""
+def _fitting_object(fields: tuple[Field, ...], levels: int) -> str:
+    """Matches a valid JSON object only if its keys fit. One with escaped keys, say, may fit without matching."""
     keys_by_value = defaultdict(list)
-    for field in fields:
-        value = f"{_fitting_object(field.fields) if field.type == RECORD else _SPELLINGS[field.type]}|null"
+    for field in fields[:_QUICK_FIELDS]:
+        if field.type != RECORD:
+            value = _SPELLINGS[field.type]
+        elif levels > 1 and all(child.mode != REQUIRED for child in field.fields):
+            value = _fitting_object(field.fields, levels - 1)
+        else:
+            continue
         if field.mode == REPEATED:
-            value = rf"\[\s*+(?:(?:{value})[\s,]*+)*+\]|null"
-        keys_by_value[value].append(re.escape(json.dumps(field.name, ensure_ascii=False)))
-    members = "|".join(rf"(?:{'|'.join(keys)})[\s:]++(?:{value})" for value, keys in keys_by_value.items())
-    return rf"\{{\s*+(?:(?:{members})[\s,]*+)*+\}}"
+            value = rf"\[\s*+(?:(?:{value}|null)[\s,]*+)*+\]"
+        key = re.escape(json.dumps(field.name, ensure_ascii=False))
+        keys_by_value[value if field.mode == REQUIRED else f"{value}|null"].append(key)
+    pairs = "|".join(rf"(?:{'|'.join(keys)})[\s:]++(?:{value})" for value, keys in keys_by_value.items())
+    return rf"\{{\s*+(?:(?:{pairs})[\s,]*+)*+\}}"
+
 
+def _record_and_mark(exact_numbers: bool) -> dict[str, Column]:
+    record, mark = F.col("record"), number_mark(F.col("json"))
+    return {"record": with_numbers_as_text(record, F.col("json"), mark) if exact_numbers else record, "mark": mark}
 
-def _visit_levels(table: str, schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> Column:
+
+def _visit_levels(
+    table: Column, schemas: Mapping[str, Schema], since: Mapping[str, dict], keep_values: bool = False
+) -> Column:
     """Start with the record as the only item and, once per level, replace every open item by what it holds."""
-    levels = max((len(keys) for schema in schemas.values() for keys in schema.by_keys()), default=1)
-    window = "unix_seconds(window_start)" if any(since.values()) else "NULL"
-    visit = f"""aggregate(
-        sequence(1, {levels}),
-        concat({_NO_ITEMS}, array({_item("NULL", inside=f"records[0][{table}].inside", value="record")})),
-        (items, level) -> flatten(transform(items, item -> IF(item.reason IS NULL, {_contents(window)}, array(item)))),
-        items -> array_distinct(transform(items, item -> named_struct('path', item.path, 'reason', item.reason))))"""
-    records = f"from_json({sql_string(json.dumps(_field_table(schemas, since)))}, '{_RECORDS}')"
-    return F.expr(f"transform(array({records}), records -> {visit})[0]")
-
-
-def _contents(window: str) -> str:
-    """SQL for the offences and the nested records directly inside `item`."""
-    members = """transform(map_entries(try_cast(item.value AS map<string,variant>)), pair ->
-        named_struct('key', pair.key, 'value', pair.value, 'field', records[item.inside][pair.key]))"""
-    new_path = "concat_ws('.', item.path, IF(contains(m.key, '.'), concat('`', m.key, '`'), m.key))"
-    elements = "filter(try_cast(m.value AS array<variant>), element -> NOT is_variant_null(element))"
-
-    def nested(value: str) -> str:
-        return _item("m.field.path", inside="m.field.inside", value=value)
-
-    return f"""flatten(transform({members}, m -> CASE
-        WHEN m.field IS NULL OR {window} < m.field.since THEN array({_item(new_path, reason=repr(UNKNOWN_FIELD))})
+    fields = [(len(keys), field) for schema in schemas.values() for keys, field in schema.by_keys().items()]
+    types = {STRING, *(field.type for _, field in fields)}
+    contents = _contents(sorted(types), "unix_seconds(window_start)" if any(since.values()) else "NULL")
+    if any(field.mode == REQUIRED for _, field in fields):
+        contents = f"concat({contents}, {_missing()})"
+    pointer = "''" if keep_values else "NULL"
+    root = _item("NULL", "NULL", "given.records[0][given.table].inside", "given.record", pointer)
+    return values.sql_of(
+        f"""aggregate(
+            sequence(1, {max((depth for depth, _ in fields), default=1)}),
+            concat({_NO_ITEMS}, array({root})),
+            (items, level) -> flatten(transform(items, item -> IF(item.reason IS NULL, {contents}, array(item)))))""",
+        table=table,
+        records=F.from_json(F.lit(json.dumps(_field_table(schemas, since))), _RECORDS),
+        **_record_and_mark(exact_numbers=keep_values or NUMERIC in types),
+    )
+
+
+def _contents(types: list[str], window: str) -> str:
+    """SQL for the offences and the nested records directly inside `item`. Pointers are null if the root has none."""
+    found = f"""transform(map_entries({values.members("item.value")}), pair ->
+        named_struct('key', pair.key, 'value', pair.value, 'field', given.records[item.inside][pair.key]))"""
+    elements = values.elements("m.value")
+    pointer = "IF(item.pointer IS NULL, NULL, item.pointer || '/' || replace(replace(m.key, '~', '~0'), '/', '~1'))"
+
+    def takes(value: str) -> str:
+        return "CASE m.field.type " + " ".join(f"WHEN '{name}' THEN {_takes(name, value)}" for name in types) + " END"
+
+    def offence(path: str, reason: str) -> str:
+        return f"array({_item(path, repr(reason), 'NULL', 'm.value', pointer)})"
+
+    def nested(value: str, suffix: str = "") -> str:
+        return _item("m.field.path", "NULL", "m.field.inside", value, pointer + suffix)
+
+    return f"""flatten(transform({found}, m -> CASE
+        WHEN m.field IS NULL OR {window} < m.field.since
+            THEN {offence(values.child_path("item.path", "m.key"), UNKNOWN_FIELD)}
         WHEN is_variant_null(m.value) THEN {_NO_ITEMS}
-        WHEN IF(m.field.repeated, forall({elements}, e -> {_takes("e")}), {_takes("m.value")}) IS NOT TRUE
-            THEN array({_item("m.field.path", reason=repr(TYPE_CONFLICT))})
+        WHEN IF(m.field.mode = '{REPEATED}',
+                forall({elements}, e -> is_variant_null(e) OR {takes("e")}), {takes("m.value")}) IS NOT TRUE
+            THEN {offence("m.field.path", TYPE_CONFLICT)}
         WHEN m.field.inside IS NULL THEN {_NO_ITEMS}
-        WHEN m.field.repeated THEN transform({elements}, e -> {nested("e")})
+        WHEN m.field.mode = '{REPEATED}'
+            THEN filter(transform({elements}, (e, i) -> {nested("e", " || '/' || i")}),
+                e -> NOT is_variant_null(e.value))
         ELSE array({nested("m.value")})
         END))"""
 
 
-def _takes(value: str) -> str:
-    """SQL for whether `m.field` has the type for a non-null value. Only nested Spark types end in `>`."""
-    return f"""CASE m.field.type
-        WHEN '{STRING}' THEN NOT endswith(schema_of_variant({value}), '>')
-        WHEN '{RECORD}' THEN try_cast({value} AS struct<>) IS NOT NULL
-        WHEN '{BOOLEAN}' THEN schema_of_variant({value}) = 'BOOLEAN'
-        WHEN '{INTEGER}' THEN schema_of_variant({value}) = 'BIGINT'
-        WHEN '{FLOAT}' THEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
-        END"""
+def _missing() -> str:
+    """SQL for the REQUIRED fields that `item` lacks."""
+    value = f"{values.members('item.value')}[field.key]"
+    lacks = f"field.value.mode = '{REQUIRED}' AND ({value} IS NULL OR is_variant_null({value}))"
+    offence = _item("field.value.path", repr(MISSING_REQUIRED), "NULL", "NULL", "NULL")
+    missing = f"transform(filter(map_entries(given.records[item.inside]), field -> {lacks}), field -> {offence})"
+    return f"coalesce({missing}, {_NO_ITEMS})"
+
+
+def _takes(field_type: str, value: str) -> str:
+    """SQL for whether a field of that type takes a non-null value."""
+    if field_type == RECORD:
+        return values.is_object(value)
+    if field_type == STRING:
+        return f"(NOT {values.is_object(value)} AND {values.elements(value)} IS NULL)"
+    return f"({values.from_variant(field_type, value, 'given.mark')} IS NOT NULL)"
 
 
-def _item(path: str, reason: str = "NULL", inside: str = "NULL", value: str = "NULL") -> str:
-    return f"named_struct('path', {path}, 'reason', {reason}, 'inside', {inside}, 'value', {value})"
+def _item(path: str, reason: str, inside: str, value: str, pointer: str) -> str:
+    return f"struct({path} AS path, {reason} AS reason, {inside} AS inside, {value} AS value, {pointer} AS pointer)"
 
 
 def _field_table(schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> list[dict]:
@@ -154,7 +261,7 @@ def _field_table(schemas: Mapping[str, Schema], since: Mapping[str, dict]) -> li
             records[inside[keys[:-1]]][field.name] = {
                 "path": join_path(keys),
                 "type": field.type,
-                "repeated": field.mode == REPEATED,
+                "mode": field.mode,
                 "since": since.get(name, {}).get(keys),
                 "inside": inside.get(keys),
             }

@@ -3,12 +3,85 @@
 from __future__ import annotations
 
 import operator
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.schema import NULLABLE, RECORD, REPEATED, SPARK_TYPES, STRING, Field, Keys, Schema
+from logloom.functions import values
+from logloom.functions.conformance import MISSING_REQUIRED, TYPE_CONFLICT
+from logloom.functions.json_text import with_numbers_as_text
+from logloom.functions.records import let
+from logloom.functions.times import EXACT_TIMES, parse_instant
+from logloom.schema import (
+    BYTES,
+    RECORD,
+    REPEATED,
+    REQUIRED,
+    SPARK_TYPES,
+    STRING,
+    TIMESTAMP,
+    Field,
+    Keys,
+    Schema,
+    SchemaError,
+    join_path,
+)
+
+Fields = tuple[Field, ...]
+
+_OFFENCES = "array<struct<path:string,reason:string>>"
+
+
+def typed_entry(schema: Schema) -> Column:
+    """The entry of a `record` that fits. Numbers are taken from `json`, so text and NUMERIC fields keep every digit."""
+    undecoded = schema.changed(lambda _, field: replace(field, type=STRING) if field.type == BYTES else field)
+    entry = with_numbers_as_text(F.col("record"), F.col("json")).cast(undecoded.to_spark())
+    return entry if undecoded == schema else let(entry, lambda value: converted(value, undecoded.fields, schema.fields))
+
+
+def converted(value: Column, old: Fields, new: Fields) -> Column:
+    """A struct of the `old` fields with the `new` ones. Added fields and values that do not convert are null."""
+    before, spark_types = {field.name: field for field in old}, Schema(new).to_spark()
+
+    def column(field: Field) -> Column:
+        if (source := before.get(field.name)) is None:
+            return F.lit(None).cast(spark_types[field.name].dataType)
+        child = value.getField(field.name)
+        if (source.mode == REPEATED, source.type == RECORD) != (field.mode == REPEATED, field.type == RECORD):
+            raise SchemaError(f"{field.name} cannot go from {source.mode} {source.type} to {field.mode} {field.type}")
+        if (source.type, source.fields) == (field.type, field.fields):
+            return child
+        if field.mode == REPEATED:
+            return F.transform(child, lambda element: _converted_element(element, source, field))
+        return _converted_element(child, source, field)
+
+    return F.when(value.isNotNull(), F.struct(*(column(field).alias(field.name) for field in new)))
+
+
+def conversion_offences(value: Column, old: Fields, new: Fields, parent: Keys = ()) -> Column:
+    """`path` and `reason` for each REQUIRED field that `converted` leaves null, and each value that it would lose."""
+    before = {field.name: field for field in old}
+
+    def of_field(field: Field) -> list[Column]:
+        source, keys = before.get(field.name), (*parent, field.name)
+        child = value.getField(field.name) if source else F.lit(None)
+
+        def offence(condition: Column, reason: str) -> Column:
+            return F.when(condition, F.array(F.struct(F.lit(join_path(keys)), F.lit(reason))).cast(_OFFENCES))
+
+        def of_element(element: Column) -> Column:
+            if field.type == RECORD:
+                return conversion_offences(element, source.fields, field.fields, keys)
+            return offence(element.isNotNull() & _converted_element(element, source, field).isNull(), TYPE_CONFLICT)
+
+        found = [offence(value.isNotNull() & child.isNull(), MISSING_REQUIRED)] if field.mode == REQUIRED else []
+        if source and (source.type, source.fields) != (field.type, field.fields):
+            found.append(_joined(F.transform(child, of_element)) if field.mode == REPEATED else of_element(child))
+        return found
+
+    return _joined(F.array(F.lit(None).cast(_OFFENCES), *(found for field in new for found in of_field(field))))
 
 
 def entry_field(schema: Schema, path: str, *types: str) -> Column:
@@ -20,16 +93,21 @@ def entry_field(schema: Schema, path: str, *types: str) -> Column:
     types = types or (STRING,)
     keys, fields = tuple(path.split(".")), schema.by_keys()
     chain = [fields.get(keys[:depth]) for depth in range(1, len(keys) + 1)]
-    present = all(field is not None and field.mode == NULLABLE for field in chain) and chain[-1].type in types
+    present = all(field is not None and field.mode != REPEATED for field in chain) and chain[-1].type in types
     value = reduce(Column.getField, keys, F.col("entry")) if present else F.lit(None)
     return value.cast(SPARK_TYPES[types[0]])
 
 
+def entry_time(schema: Schema, path: str) -> Column:
+    """The instant at a dotted path, whether the table stores it as TIMESTAMP or as text; otherwise null."""
+    return F.coalesce(entry_field(schema, path, TIMESTAMP), parse_instant(entry_field(schema, path)))
+
+
 def length_or_zero(elements: Column) -> Column:
     return F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint")
 
 
-def is_filled(value: Column, fields: tuple[Field, ...], keys: Keys) -> Column:
+def is_filled(value: Column, fields: Fields, keys: Keys) -> Column:
     """Whether the struct `value` has a non-null value at `keys`; any one element of a list will do."""
     field = next(field for field in fields if field.name == keys[0])
 
@@ -40,7 +118,7 @@ def is_filled(value: Column, fields: tuple[Field, ...], keys: Keys) -> Column:
     return F.exists(child, fills) if field.mode == REPEATED else fills(child)
 
 
-def count_below(value: Column, fields: tuple[Field, ...], records: bool) -> Column:
+def count_below(value: Column, fields: Fields, records: bool) -> Column:
     """The number of non-null structs (`records`) or non-null scalars anywhere inside the struct `value`."""
 
     def count(field: Field) -> Column:
@@ -56,3 +134,16 @@ def count_below(value: Column, fields: tuple[Field, ...], records: bool) -> Colu
 
     counted = [count(field) for field in fields if field.type == RECORD or not records]
     return reduce(operator.add, counted, F.lit(0).cast("bigint"))
+
+
+def _converted_element(element: Column, old: Field, new: Field) -> Column:
+    """A scalar changes its type by way of its text."""
+    if new.type == RECORD:
+        return converted(element, old.fields, new.fields)
+    if old.type in (BYTES, TIMESTAMP):
+        element = F.get_json_object(F.to_json(F.struct(element.alias("value")), EXACT_TIMES), "$.value")
+    return values.sql_of(values.from_text(new.type, "given.text"), text=element.cast("string"))
+
+
+def _joined(arrays: Column) -> Column:
+    return F.flatten(F.array_compact(arrays))

@@ -1,7 +1,7 @@
 """List the values of a JSON record at any depth.
 
-Spark expressions cannot recurse, so these two helpers run in Python. They only flatten; all
-counting, joining and deciding on their output is left to Spark.
+The strings of every record are listed inside the JVM, level by level. The fields of a distinct shape, of which
+there are far fewer, are listed by a small Python helper.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 import json
 import sys
 from collections import Counter
-from collections.abc import Iterable
-from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from logloom import schema
+from logloom.functions import values
 from logloom.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULLABLE, RECORD, REPEATED, STRING, Keys, join_path
 
 # The functions travel with the task, so executors need not have this package installed.
@@ -37,7 +36,7 @@ _FIELD = pa.struct(
         "n_arrays": pa.int64(),
     }
 )
-_STRING = pa.struct({"path": pa.string(), "text": pa.string()})
+_NO_VALUES = "CAST(array() AS array<struct<path:string,value:variant,listed:boolean>>)"
 
 
 def json_fields(json_text: Column | str) -> Column:
@@ -51,18 +50,35 @@ def json_fields(json_text: Column | str) -> Column:
     return F.arrow_udf(_fields_of_batch, from_arrow_type(pa.list_(_FIELD)))(json_text)
 
 
-def json_strings(json_text: Column | str, skip: Iterable[str] = (), with_others: bool = False) -> Column:
-    """An array with the `path` and `text` of every string in a JSON object, except at the paths in `skip`.
+def json_values(record: Column, json_text: Column) -> Column:
+    """An array with the `path` and VARIANT `value` of every member of every object; for an array, of its elements.
 
-    `with_others` also lists the other non-null values and array elements, with a null `text`.
+    Each step opens the objects and arrays that the step before has found. A text has no more levels than brackets.
     """
-    skip = frozenset(skip)
+    members = f"""flatten(transform(map_entries({values.members("item.value")}), member -> transform(
+        coalesce({values.elements("member.value")}, array(member.value)),
+        value -> struct({values.child_path("item.path", "member.key")} AS path, value AS value, true AS listed))))"""
+    inner = f"""transform({values.elements("item.value")},
+        value -> struct(item.path AS path, value AS value, false AS listed))"""
+    opened = f"flatten(transform(levels[0], item -> coalesce({members}, {inner}, {_NO_VALUES})))"
+    return values.sql_of(
+        f"""aggregate(
+            sequence(1, given.brackets),
+            array(concat({_NO_VALUES}, array(struct(NULL AS path, given.record AS value, false AS listed)))),
+            (levels, level) -> IF(size(levels[0]) = 0, levels, concat(array({opened}), levels)),
+            levels -> filter(flatten(levels), item -> item.listed))""",
+        record=record,
+        brackets=F.regexp_count(json_text, F.lit(r"[{\[]")),
+    )
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_STRING)))
-    def strings(texts: pa.Array) -> pa.Array:
-        return _strings_of_batch(texts, skip, with_others)
 
-    return strings(json_text)
+def path_of(keys: Column | str) -> Column:
+    """An array of keys as a path: joined by dots, with backticks around a key that contains one."""
+
+    def spelt(key: Column) -> Column:
+        return F.when(key.contains("."), F.concat(F.lit("`"), key, F.lit("`"))).otherwise(key)
+
+    return F.array_join(F.transform(keys, spelt), ".")
 
 
 def _fields_of_batch(texts: pa.Array) -> pa.Array:
@@ -110,34 +126,8 @@ def _describe(keys: Keys, kinds: tuple) -> tuple:
     return keys, join_path(keys), variants, len(kinds), modes[None], modes[REPEATED]
 
 
-def _strings_of_batch(texts: pa.Array, skip: frozenset[str], with_others: bool) -> pa.Array:
-    @cache
-    def path_of(parent: str | None, key: str) -> str:
-        return join_path([key]) if parent is None else f"{parent}.{join_path([key])}"
-
-    paths, strings, offsets = [], [], [0]
-    for text in texts.to_pylist():
-        pending = [(None, _load(text))] if text else []
-        for parent, container in pending:
-            if type(container) is list:
-                pending += [(parent, item) for item in container if type(item) in (dict, list)]
-                continue
-            for key, value in container.items():
-                path = path_of(parent, key)
-                for item in value if type(value) is list else (value,):
-                    kind = type(item)
-                    if kind is dict or kind is list:
-                        pending.append((path, item))
-                    if (kind is str or (with_others and item is not None)) and path not in skip:
-                        paths.append(path)
-                        strings.append(item if kind is str else None)
-        offsets.append(len(paths))
-    columns = [pa.array(paths, pa.string()), pa.array(strings, pa.string())]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(_STRING)))
-
-
 def _load(text: str) -> dict:
-    record = json.loads(text)
+    record = json.loads(text, parse_int=lambda digits: int(digits) if len(digits) <= 20 else float(digits))
     if "\\ud" in text or "\\uD" in text:
         # An escape may name half a surrogate pair, which has no UTF-8 form. Spark reads it as `?`.
         record = json.loads(json.dumps(record, ensure_ascii=False).encode("utf-8", "replace"))

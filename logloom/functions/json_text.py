@@ -10,9 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from logloom.functions.records import let, members, with_members
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from logloom.functions.records import let, members, merged, with_members
+
+# Spark copies and prints a VARIANT by recursion, and its parser takes no longer keys whatever the options say.
+# Records beyond these limits are read all the same; see `within_limits`.
+VARIANT_LEVELS, _LONGEST_KEY = 700, 50_000
+
+_UNLIMITED = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # A record is parsed inside an array.
+    "maxNestingDepth": str(VARIANT_LEVELS + 1),
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
 
 # The tokens of standard JSON. An integer that matches _SMALL_INTEGER is sure to fit 64 bits.
 _PLAIN = r'(?>[^"\\\x00-\x1f]*)'
@@ -29,7 +41,11 @@ _UP_TO_VALUE = (
     rf'\G(?<kept>(?:[^"\d-]++|{_KEY}|{_LARGE_INTEGER})*+)(?:(?<quote>"){_CHARACTERS}"|{_SMALL_INTEGER}|{_FLOAT})'
 )
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)([\d.eE+-]++)'
-_UP_TO_WHOLE_FLOAT = rf'\G((?:[^".]++|"{_CHARACTERS}"|\.(?!0++{_END}))*+\.0++)'
+_UP_TO_KEY = rf'\G(?:[^"]++|"{_CHARACTERS}"(?!\s*+:))*+("{_CHARACTERS}"\s*+:)'
+_UP_TO_BRACKET = rf'\G(?:[^"\[\]{{}}]++|"{_CHARACTERS}")*+[\[\]{{}}]'
+
+# A VARIANT gives back small integers as they were written, but no other number.
+_RESPELT_NUMBER = r"[:,\[]\s*+(?:-0|-?\d{19,}+|-?\d++[.eE][\d.eE+-]*+)\s*+[,\]}]"
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -41,16 +57,19 @@ def read_record(text: Column) -> Column:
     """The VARIANT of a text that is exactly one standard JSON object; null for any other text.
 
     Spark stops reading after the first JSON value. Parsing `[text,seal]` makes it read to the end,
-    and a seal computed from the text cannot be supplied by the text itself.
+    and a seal computed from the text cannot be supplied by the text itself. A refused text that is
+    large enough to have hit a limit is checked again without any.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _keep_floats(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def only_object(items: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("bigint") == seal)
         return F.when(intact & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(items, 0))
 
-    return let(F.from_json(sealed, "array<variant>", _STANDARD_JSON), only_object)
+    valid = _skimmed(_with_short_keys(text), (), {"maxNestingDepth": _UNLIMITED}).isNotNull()
+    oversized = F.when((F.octet_length(text) > 2 * VARIANT_LEVELS) & valid, _parse(text, number_mark(text)))
+    return F.coalesce(let(F.from_json(sealed, "array<variant>", _STANDARD_JSON), only_object), oversized)
 
 
 def skim_record(text: Column, paths: Iterable[str]) -> Column:
@@ -60,6 +79,11 @@ def skim_record(text: Column, paths: Iterable[str]) -> Column:
     this quick reading stumbles over, such as one with a list where a path expects an object, is
     read in full.
     """
+    return F.coalesce(F.to_variant_object(_skimmed(text, paths, {})), read_record(text))
+
+
+def _skimmed(text: Column, paths: Iterable[str], options: Mapping[str, str]) -> Column:
+    """A struct of the values at the paths; null if the text is no single object or has another form there."""
     seal = F.xxhash64(text)
     mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
@@ -70,9 +94,10 @@ def skim_record(text: Column, paths: Iterable[str]) -> Column:
         first, found, last = (F.get(skimmed.items, index) for index in range(3))
         intact = (F.size(skimmed.items) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
         clean = skimmed.trouble.isNull() & intact & found.isNotNull()
-        return F.when(clean, F.to_variant_object(found)).otherwise(read_record(text))
+        return F.when(clean, found)
 
-    return let(F.from_json(sealed, layout, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}), record)
+    options = {**_STANDARD_JSON, **options, "columnNameOfCorruptRecord": "trouble"}
+    return let(F.from_json(sealed, layout, options), record)
 
 
 def shape_of(text: Column) -> Column:
@@ -89,8 +114,8 @@ def overlaid_in_place(text: Column, key: str, strings: Column) -> Column:
 
     That object is found by searching, and all bytes outside it stay as they are. The result is null
     where a search could be misled: the key is named twice or might be spelt with escapes, or the
-    object holds a brace or anything but strings. It is also null if a top-level key is repeated,
-    which should not be passed on to readers that might take its first value.
+    object holds a brace or anything but strings. It is also null if one of its keys or a top-level
+    key is repeated, which should not be passed on to readers that might take the first value.
     """
     token = f'"{key}"'
 
@@ -99,7 +124,8 @@ def overlaid_in_place(text: Column, key: str, strings: Column) -> Column:
         start = F.octet_length(parts[0]) - F.octet_length(opening)
 
         def replaced(old: Column) -> Column:
-            new = F.to_json(F.map_concat(F.from_json(old, "map<string,string>"), strings))
+            own = F.from_json(old, "map<string,string>")
+            new = let(own, lambda lower: F.when(_all_different(F.map_keys(lower)), F.to_json(merged(lower, strings))))
             spliced = F.overlay(text.cast("binary"), new.cast("binary"), start, F.octet_length(old))
             return F.when(old.rlike(_OBJECT_OF_STRINGS), spliced.cast("string"))
 
@@ -116,15 +142,60 @@ def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
 
     A VARIANT rounds very long numbers and writes 2.0 as 2, so numbers pass through it as marked strings.
     """
-    mark = F.concat(F.lit('"'), F.hex(F.xxhash64(text)), F.lit("#"))
-    marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit("$1"), mark, F.lit('$2"')))
-    source = F.when(text.rlike(r"[:,\[]\s*+[\d-]"), marked).otherwise(text)
+    mark = number_mark(text)
+    source = F.when(text.rlike(r"[:,\[]\s*+[\d-]"), _quote_numbers(text, mark)).otherwise(text)
+    result = unquoted(F.to_json(let(_parse(source, mark), change)), mark)
+    return F.aggregate(_long_keys(text), result, lambda restored, key: F.replace(restored, _stand_in(key), key))
+
+
+def has_respelt_numbers(text: Column) -> Column:
+    """Whether a VARIANT might round a number of the text or write it otherwise, such as 2.0 as 2."""
+    return text.rlike(_RESPELT_NUMBER)
+
+
+def with_numbers_as_text(record: Column, text: Column, mark: Column | str = "") -> Column:
+    """The record of a text, read again if it `has_respelt_numbers`: each number is then a string after the `mark`."""
+    return F.when(has_respelt_numbers(text), _parse(_quote_numbers(text, F.lit(mark)), F.lit(mark))).otherwise(record)
+
+
+def number_mark(text: Column) -> Column:
+    """A prefix that no string of the text has, since it is computed from the text."""
+    return F.concat(F.hex(F.xxhash64(text)), F.lit("#"))
+
+
+def within_limits(valid: Column, mark: Column) -> Column:
+    """Valid JSON text in a form that fits a VARIANT.
+
+    A key that is too long becomes its start and a digest. An object or array that lies too deep becomes a string: the
+    `mark`, a `#` and its text in hexadecimal.
+    """
+
+    def cut(text: Column) -> Column:
+        def piece(cuts: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(cuts, index - 1), F.lit(0))
+            part = F.substr(text.cast("binary"), start + 1, cuts[index] - start)
+            quoted = F.concat(F.lit('"'), mark, F.lit("#"), F.hex(part), F.lit('"'))
+            return F.when(index % 2 == 0, part.cast("string")).otherwise(quoted)
+
+        pieces = let(_deep_cuts(text), lambda cuts: F.transform(cuts, lambda _, index: piece(cuts, index)))
+        return F.when(F.regexp_count(text, F.lit(r"[\[{]")) > VARIANT_LEVELS, F.array_join(pieces, "")).otherwise(text)
+
+    return let(let(valid, _with_short_keys), cut)
 
-    def unmarked(result: Column) -> Column:
-        numbers = F.regexp_replace(result, F.concat(mark, F.lit('([^"]*)"')), F.lit("$1"))
-        return F.when(result.contains(mark), numbers).otherwise(result)
 
-    return let(F.to_json(let(F.try_parse_json(source), change)), unmarked)
+def unquoted(json: Column, mark: Column) -> Column:
+    """JSON text in which the marked strings are numbers and deep parts again."""
+
+    def decoded(part: Column, index: Column) -> Column:
+        halves = F.split(part, '"', 2)
+        return F.when(index == 0, part).otherwise(F.concat(F.unhex(halves[0]).cast("string"), halves[1]))
+
+    def restored(text: Column) -> Column:
+        parts = F.transform(F.split(text, F.concat(F.lit('"'), mark, F.lit("#"))), decoded)
+        numbers = F.regexp_replace(F.array_join(parts, ""), F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+        return F.when(text.contains(mark), numbers).otherwise(text)
+
+    return let(json, restored)
 
 
 def with_top_level(text: Column, strings: Mapping[str, Column]) -> Column:
@@ -144,10 +215,46 @@ def _all_different(keys: Column) -> Column:
     return F.size(F.array_distinct(keys)) == F.size(keys)
 
 
-def _keep_floats(text: Column) -> Column:
-    """Respell 2.0 as 2.0e0, so that a STRING field gets it as 2.0 and not as 2."""
-    suspect = text.contains(".0") & text.rlike(r"\.0++\s*+[,\]}]")
-    return F.when(suspect, F.regexp_replace(text, _UP_TO_WHOLE_FLOAT, "$1e0")).otherwise(text)
+def _parse(valid: Column, mark: Column) -> Column:
+    """Only inside another type does a VARIANT heed the parser's options."""
+    listed = F.concat(F.lit("["), within_limits(valid, mark), F.lit("]"))
+    return F.get(F.from_json(listed, "array<variant>", _STANDARD_JSON), 0)
+
+
+def _deep_cuts(text: Column) -> Column:
+    """The byte offsets at which the parts that lie too deep start and end, and then the end of the text."""
+
+    def state(depth: Column, end: Column, cuts: Column) -> Column:
+        return F.struct(depth, end, cuts).cast("struct<depth:int,end:int,cuts:array<int>>")
+
+    def step(before: Column, token: Column) -> Column:
+        depth = before.depth + F.when(token.endswith("[") | token.endswith("{"), 1).otherwise(-1)
+        end = before.end + F.octet_length(token)
+        with_cut = F.array_append(before.cuts, F.when(depth > before.depth, end - 1).otherwise(end))
+        crosses = F.least(depth, before.depth) == VARIANT_LEVELS
+        return state(depth, end, F.when(crosses, with_cut).otherwise(before.cuts))
+
+    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0)
+    return F.array_append(F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array()), step).cuts, F.octet_length(text))
+
+
+def _with_short_keys(text: Column) -> Column:
+    return F.aggregate(_long_keys(text), text, lambda result, key: F.replace(result, key, _stand_in(key)))
+
+
+def _quote_numbers(text: Column, mark: Column) -> Column:
+    return F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+
+
+def _long_keys(text: Column) -> Column:
+    """The keys that are too long, each with its quotes and colon."""
+    keys = F.when(F.octet_length(text) > _LONGEST_KEY, F.regexp_extract_all(text, F.lit(_UP_TO_KEY)))
+    return F.filter(keys.otherwise(F.array()), lambda key: F.octet_length(key) > _LONGEST_KEY)
+
+
+def _stand_in(key: Column) -> Column:
+    start = F.regexp_extract(key, r'^"[^"\\]{0,64}', 0)
+    return F.concat(start, F.lit("..."), F.sha2(F.rtrim(key, F.lit(": \t\r\n")), 256), F.lit('":'))
 
 
 def _struct_of(paths: list[list[str]]) -> StructType:

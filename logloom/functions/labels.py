@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.json_text import overlaid_in_place, rebuilt
-from logloom.functions.records import MEMBERS, as_string, members, with_members
+from logloom.functions.json_text import overlaid_in_place, rebuilt, skim_record
+from logloom.functions.records import MEMBERS, as_string, members, merged, with_members
 
 LABELS = "map<string,string>"
 
@@ -29,7 +30,7 @@ def or_no_labels(labels: Column | str) -> Column:
 
 def overlay(*layers: Column | str) -> Column:
     """Label maps laid over each other: the last one that has a key wins, and null is no labels."""
-    return F.map_concat(*[or_no_labels(layer) for layer in layers])
+    return reduce(merged, map(or_no_labels, layers))
 
 
 def own_labels(record: Column | str) -> Column:
@@ -50,8 +51,8 @@ def relabelled(json: Column, labels: Column) -> Column:
     """
 
     def overlaid(record: Column) -> Column:
-        merged = F.to_variant_object(F.map_concat(own_labels(record), labels.cast(MEMBERS)))
-        resource = with_members(members(record, "resource"), {"labels": merged})
+        all_labels = F.to_variant_object(merged(own_labels(record), labels.cast(MEMBERS)))
+        resource = with_members(members(record, "resource"), {"labels": all_labels})
         return with_members(members(record), {"resource": resource})
 
     return F.coalesce(overlaid_in_place(json, PROJECT_KEY, labels), rebuilt(json, overlaid))
@@ -72,6 +73,7 @@ def labels_text(labels: Column | str) -> Column:
     return F.array_join(F.transform(sorted_labels(labels), lambda label: F.concat_ws("=", label.key, label.value)), ",")
 
 
-def json_labels_text(json: Column | str) -> Column:
+@cache
+def json_labels_text(json: str) -> Column:
     """`labels_text` of the string labels in a record's JSON text; the rest of the text is skipped over."""
-    return labels_text(string_labels(members(F.from_json(json, "resource variant").resource, "labels")))
+    return labels_text(string_labels(own_labels(skim_record(F.col(json), [OWN_LABELS]))))

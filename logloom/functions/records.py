@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.schema import ARRAY, BOOLEAN, FLOAT, INTEGER, NULLABLE, RECORD, REPEATED, STRING
 
-MEMBERS = "map<string,variant>"
+MEMBERS, ELEMENTS = "map<string,variant>", "array<variant>"
 
 
 def once(costly: Column) -> Column:
@@ -29,7 +29,7 @@ def members(record: Column | str, path: str = "") -> Column:
 
 def as_string(value: Column) -> Column:
     """A VARIANT's text if it is a JSON string. A plain cast would also turn numbers and objects into text."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(_container_type(value).isNull() & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
 
 def string_field(record: Column | str, path: str) -> Column:
@@ -37,10 +37,15 @@ def string_field(record: Column | str, path: str) -> Column:
     return as_string(F.try_variant_get(record, f"$.{path}", "variant"))
 
 
+def merged(lower: Column, upper: Column) -> Column:
+    """Two maps as one; where both have a key, the upper one wins."""
+    return let(upper, lambda top: F.map_concat(F.map_filter(lower, lambda key, _: ~F.map_contains_key(top, key)), top))
+
+
 def with_members(members_before: Column, replacements: Mapping[str, Column]) -> Column:
     """An object with some members set or replaced; a null replacement becomes a JSON null."""
     pairs = [part for key, value in replacements.items() for part in (F.lit(key), value.cast("variant"))]
-    return F.to_variant_object(F.map_concat(members_before, F.create_map(*pairs)))
+    return F.to_variant_object(merged(members_before, F.create_map(*pairs)))
 
 
 def value_type(value: Column) -> Column:
@@ -48,26 +53,23 @@ def value_type(value: Column) -> Column:
 
     Only integers that are written without fraction or exponent and fit 64 bits are INTEGER.
     """
-    spark_type = F.schema_of_variant(value)
-    family = F.substring_index(F.substring_index(spark_type, "<", 1), "(", 1)
-    names = {
-        "STRING": STRING,
-        "BOOLEAN": BOOLEAN,
-        "BIGINT": INTEGER,
-        "DECIMAL": FLOAT,
-        "DOUBLE": FLOAT,
-        "OBJECT": RECORD,
-        "ARRAY": ARRAY,
-    }
-    return F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[family]
+    family = F.substring_index(F.schema_of_variant(value), "(", 1)
+    names = {"STRING": STRING, "BOOLEAN": BOOLEAN, "BIGINT": INTEGER, "DECIMAL": FLOAT, "DOUBLE": FLOAT}
+    scalar_types = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+    return F.coalesce(_container_type(value), scalar_types[family])
 
 
 def value_types(value: Column) -> Column:
     """The distinct types of an array's non-null elements, or the type of any other non-null value."""
-    elements = F.coalesce(value.try_cast("array<variant>"), F.array(value))
+    elements = F.coalesce(value.try_cast(ELEMENTS), F.array(value))
     return F.array_distinct(F.array_compact(F.transform(elements, value_type)))
 
 
 def value_mode(value: Column) -> Column:
     """REPEATED for an array, null for a JSON null, else NULLABLE."""
-    return F.when(value.try_cast("array<variant>").isNotNull(), REPEATED).when(~F.is_variant_null(value), NULLABLE)
+    return F.when(value.try_cast(ELEMENTS).isNotNull(), REPEATED).when(~F.is_variant_null(value), NULLABLE)
+
+
+def _container_type(value: Column) -> Column:
+    """RECORD, ARRAY or null. Unlike `schema_of_variant`, this does not descend into a value, however deep it is."""
+    return F.when(value.try_cast("struct<>").isNotNull(), RECORD).when(value.try_cast(ELEMENTS).isNotNull(), ARRAY)

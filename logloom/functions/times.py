@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.schema import DATE, STRING, TIME, TIMESTAMP
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -12,9 +14,12 @@ SECONDS_PER_DAY = 86400
 # An entry is late if it is published more than a minute after it happened.
 LATE_AFTER_MICROS = 60 * MICROS_PER_SECOND
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_INSTANT = rf"{_DATE}T{_TIME}(\.\d{{1,9}})?(Z|[+-]\d\d:\d\d)"
+# Options with which JSON keeps every microsecond.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
+TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+INSTANT_PATTERN = rf"{DATE_PATTERN}T{TIME_PATTERN}(\.\d{{1,9}})?(Z|[+-]\d\d:\d\d)"
 
 
 def _is_exactly(text: Column, pattern: str) -> Column:
@@ -23,16 +28,26 @@ def _is_exactly(text: Column, pattern: str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The instant named by text such as 2025-03-03T10:15:00.5+02:00, cut to microseconds; else null."""
-    return F.when(_is_exactly(text, _INSTANT), text.try_cast("timestamp"))
+    return F.when(_is_exactly(text, INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_date(text: Column) -> Column:
     """The day named by yyyy-MM-dd; else null."""
-    return F.when(_is_exactly(text, _DATE), text.try_cast("date"))
+    return F.when(_is_exactly(text, DATE_PATTERN), text.try_cast("date"))
 
 
 def is_time_of_day(text: Column) -> Column:
-    return _is_exactly(text, _TIME)
+    return _is_exactly(text, TIME_PATTERN)
+
+
+def time_type(text: Column) -> Column:
+    """DATE, TIME or TIMESTAMP for a text that is one, and STRING for any other."""
+    return (
+        F.when(parse_date(text).isNotNull(), DATE)
+        .when(is_time_of_day(text), TIME)
+        .when(parse_instant(text).isNotNull(), TIMESTAMP)
+        .otherwise(STRING)
+    )
 
 
 def window_start(time: Column | str, seconds: int) -> Column:

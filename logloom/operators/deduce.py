@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, collect_at_most, local_frame
-from logloom.operators.shapes import shape, shape_fields
+from logloom.frames import local_frame
+from logloom.functions.flatten import path_of
+from logloom.functions.times import time_type
+from logloom.operators.shapes import field_values, shape, shape_fields
 from logloom.schema import (
     ALWAYS,
     ARRAY,
@@ -45,43 +46,58 @@ def agreed_mode(modes: Column) -> Column:
     return F.when(F.size(modes) > 1, CONFLICT).when(F.array_contains(modes, REPEATED), REPEATED).otherwise(NULLABLE)
 
 
-@contextmanager
-def field_candidates(rows: DataFrame, schemas: Mapping[str, Schema], column: str = "json") -> Iterator[DataFrame]:
-    """Per `destination` and window, the new paths whose values agree on one type and mode.
+def declared_fields(spark: SparkSession, schemas: Mapping[str, Schema]) -> DataFrame:
+    """The fields that the tables have, in the columns of `field_candidates`."""
+    rows = [
+        (name, keys, ALWAYS, field.type, field.mode)
+        for name, schema in schemas.items()
+        for keys, field in schema.by_keys().items()
+    ]
+    return local_frame(spark, rows, "destination string, keys array<string>, window bigint, type string, mode string")
+
+
+def field_candidates(
+    rows: DataFrame, schemas: Mapping[str, Schema], column: str = "json", typed_times: bool = False
+) -> DataFrame:
+    """Per `destination` and `window`, the `keys` of the new paths whose values agree on one `type` and `mode`.
 
     `rows` has `destination`, the records' text in `column` and, if it spans several windows, `window_start`.
+    With `typed_times`, a path whose strings in the window are all dates, all times of day or all timestamps gets that
+    type instead of STRING. That takes a second pass, since shapes have no values.
     """
     window = F.unix_seconds("window_start") if "window_start" in rows.columns else F.lit(ALWAYS)
-    shapes = rows.select("destination", window.alias("window"), shape(column)).distinct()
-    existing = local_frame(
-        rows.sparkSession,
-        [(name, keys) for name, schema in schemas.items() for keys in schema.by_keys()],
-        "destination string, keys array<string>",
-    )
+    rows = rows.select("destination", window.alias("window"), column)
     fields = (
-        shape_fields(shapes)
-        .join(existing, ["destination", "keys"], "anti")
+        shape_fields(rows.select("destination", "window", shape(column)).distinct())
+        .join(declared_fields(rows.sparkSession, schemas), ["destination", "keys"], "anti")
         .select("destination", "keys", "window", F.inline_outer("variants"))
         .groupBy("destination", "keys", "window")
         .agg(agreed_type(F.collect_set("type")).alias("type"), agreed_mode(F.collect_set("mode")).alias("mode"))
+        .where((F.col("type") != CONFLICT) & (F.col("mode") != CONFLICT))
     )
-    with cached(fields.where((F.col("type") != CONFLICT) & (F.col("mode") != CONFLICT))) as candidates:
-        yield candidates
+    if not typed_times:
+        return fields
+    place = ["destination", "window", "path"]
+    strings = field_values(rows, column).dropna(subset="text")
+    spelt = strings.groupBy(*place).agg(F.collect_set(time_type(F.col("text"))).alias("spelt"))
+    typed = F.when(F.size("spelt") == 1, F.col("spelt")[0]).otherwise(F.col("type"))
+    fields = fields.withColumn("path", path_of("keys")).join(spelt, place, "left")
+    return fields.withColumn("type", typed).drop("path", "spelt")
 
 
-def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema], limit: int) -> dict[str, list[Addition]]:
+def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, list[Addition]]:
     """The fields that each table gains when its windows are applied in time order.
 
     Existing fields never change. A path is added by the first window in which it is a candidate
     and its parent is a RECORD field. There is no loop over windows: one aggregation finds every
     path's first window, and only paths found before their parent was added are asked for again.
-    A schema is held in memory, so more than `limit` new paths raise TooManyRows.
+    One row per new path is collected, as the job that loads a table has to hold its schema.
     """
     first: dict[str, dict[Keys, Addition]] = defaultdict(dict)
     asked = candidates
     while True:
         earliest = asked.groupBy("destination", "keys").agg(F.min(F.struct("window", "type", "mode")).alias("first"))
-        for destination, keys, (window, field_type, mode) in collect_at_most(earliest, limit, "new fields"):
+        for destination, keys, (window, field_type, mode) in earliest.collect():
             first[destination][tuple(keys)] = Addition(tuple(keys), field_type, mode, window)
 
         plans = {name: _attach(schema, first[name]) for name, schema in schemas.items()}

@@ -6,13 +6,16 @@ producers, so millions of records share a shape and merge before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.flatten import json_fields, json_strings
-from logloom.functions.json_text import shape_of, utf8_text
+from logloom.functions.flatten import json_fields, json_values
+from logloom.functions.json_text import shape_of, utf8_text, within_limits
+from logloom.functions.labels import LABELS, in_key_order, label_map, overlay, relabelled
+from logloom.functions.records import as_string, once
 from logloom.operators.parse import readable_records
 
 
@@ -21,7 +24,21 @@ def shape(column: str = "data") -> Column:
     return shape_of(utf8_text(column)).alias("shape")
 
 
-def messages_per_shape(messages: DataFrame, column: str = "data") -> DataFrame:
+def shape_and_label_keys() -> Column:
+    """For a matched message, all that its shape after enrichment depends on, as one text to group by."""
+    keys = F.to_json(F.transform_values(in_key_order("project_labels"), lambda _, value: F.lit("")))
+    return F.concat_ws("\n", keys, shape_of(F.col("json"))).alias("shape")
+
+
+def enriched_shapes(grouped: DataFrame, constants: Mapping[str, str]) -> DataFrame:
+    """Turn each `shape_and_label_keys` into the shape of its enriched records, which spares rewriting those."""
+    parts = F.split("shape", "\n", 2)
+    labels = overlay(F.from_json(parts[0], LABELS), label_map(constants))
+    apart = grouped.withColumn("_labels", once(labels)).withColumn("shape", once(parts[1]))
+    return apart.withColumn("shape", once(relabelled(F.col("shape"), F.col("_labels")))).drop("_labels")
+
+
+def messages_per_shape(messages: DataFrame, of_message: Column | None = None) -> DataFrame:
     """Each `shape` with `n_messages`, the number of distinct message ids that have it.
 
     Ids are shuffled with a digest of their shape; the shape itself travels once per task.
@@ -29,7 +46,7 @@ def messages_per_shape(messages: DataFrame, column: str = "data") -> DataFrame:
     message_id, nothing = F.col("message_id"), F.lit(None)
     halves = F.array(F.struct(message_id, nothing.alias("shape")), F.struct(nothing.alias("message_id"), "shape"))
     return (
-        messages.select(message_id, shape(column))
+        messages.select(message_id, shape() if of_message is None else of_message)
         .withColumn("digest", F.unhex(F.sha1("shape")))
         .select("digest", F.inline(halves))
         .distinct()
@@ -44,9 +61,22 @@ def messages_per_shape(messages: DataFrame, column: str = "data") -> DataFrame:
 def shape_fields(shapes: DataFrame) -> DataFrame:
     """One row per path of each readable `shape`, with the shape's other columns and those of `json_fields`."""
     others = shapes.drop("shape").columns
-    return readable_records(shapes, "shape", paths=()).select(*others, F.inline(json_fields("json")))
+    readable = readable_records(shapes, "shape", paths=()).withColumn("json", _json_within_limits())
+    return readable.select(*others, F.inline(json_fields("json")))
+
+
+def field_values(rows: DataFrame, column: str = "data") -> DataFrame:
+    """The part that shapes leave out: the readable rows, once for the `path` of each non-null value or array element.
+
+    `text` is the value if that is a string, and null otherwise.
+    """
+    found = readable_records(rows, column).select(
+        *rows.drop("path").columns, F.inline_outer(json_values(F.col("record"), F.col("json")))
+    )
+    present = F.col("value").isNotNull() & ~F.is_variant_null("value")
+    return found.where(present).withColumn("text", as_string(F.col("value"))).drop("value", "listed")
 
 
-def string_values(messages: DataFrame, skip: Iterable[str] = (), with_others: bool = False) -> DataFrame:
-    """One row per string in the readable messages, the part that shapes leave out; see `json_strings`."""
-    return readable_records(messages, paths=()).select(F.inline(json_strings("json", skip, with_others)))
+@cache
+def _json_within_limits() -> Column:
+    return once(within_limits(F.col("json"), F.lit("")))

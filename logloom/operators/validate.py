@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.conformance import TYPE_CONFLICT, UNKNOWN_FIELD, offences
+from logloom.functions.conformance import MISSING_REQUIRED, TYPE_CONFLICT, UNKNOWN_FIELD, offences
 from logloom.functions.records import once
 from logloom.schema import Schema
 
@@ -33,4 +33,4 @@ def mark_first_offence(parsed: DataFrame, found: Column) -> DataFrame:
 
 def is_misfit() -> Column:
     """True for the rows that `check_fit` refused, false for all others."""
-    return F.coalesce(F.col("reason").isin(UNKNOWN_FIELD, TYPE_CONFLICT), F.lit(False))
+    return F.coalesce(F.col("reason").isin(UNKNOWN_FIELD, TYPE_CONFLICT, MISSING_REQUIRED), F.lit(False))

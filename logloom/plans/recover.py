@@ -10,15 +10,16 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, in_parallel, local_frame
+from logloom.frames import in_parallel, local_frame, materialize, temporary_intermediates
 from logloom.functions.conformance import offences_by_destination
+from logloom.functions.times import utc_day
 from logloom.operators.parse import UNREADABLE, parse_records
 from logloom.operators.validate import mark_first_offence
 from logloom.plans.load import RECOVERED
 from logloom.plans.widen import widener_for
 from logloom.sinks.log_table import LogTable, Widening
 from logloom.sinks.tables import Batch
-from logloom.sinks.warehouse import Warehouse
+from logloom.sinks.warehouse import Warehouse, load_outcome
 from logloom.sources.schemas import destinations
 
 LOAD_FAILED = "load_failed"
@@ -28,12 +29,15 @@ Result = TypeVar("Result")
 _log = logging.getLogger(__name__)
 
 
-def recover_rows(rows: DataFrame, warehouse: Warehouse, batch: Batch, stop_on_error: bool = False) -> None:
+def recover_rows(
+    rows: DataFrame, warehouse: Warehouse, batch: Batch, stop_on_error: bool = False, typed_times: bool = False
+) -> None:
     """Widen each row's `destination`, append the rows that then fit and keep the rest in `rejected_rows`.
 
     With a `window_start` column, a destination's windows take effect in time order: a row is judged
-    by the schema just after its own window. However many windows there are, the rows are read twice
-    and a destination costs one schema change and one append. A missing table is created.
+    by the schema just after its own window. However many windows and tables there are, all rows are judged
+    in one pass, and a destination costs one schema change and one append of its own rows. A missing
+    table is created. With `typed_times`, new fields that hold only dates or times get those types.
 
     If a table cannot be loaded, its rows are kept as `load_failed` and the other tables go on,
     unless `stop_on_error` is set. Any number of jobs may recover into the same tables at once.
@@ -42,31 +46,35 @@ def recover_rows(rows: DataFrame, warehouse: Warehouse, batch: Batch, stop_on_er
     # Once the rows of a failed load have been filed, a retry must not load them as well.
     failures = rejected.notes(batch)["failures"] if rejected.has(batch) else {}
     tables = _Destinations(warehouse, destinations(rows), batch, failures, stop_on_error)
+    retried = F.col("reason").eqNullSafe(LOAD_FAILED) if "reason" in rows.columns else F.lit(False)
 
-    with widener_for(rows, tables.attempt(LogTable.schema), "payload") as widener:
+    with widener_for(rows, tables.attempt(LogTable.schema), "payload", typed_times) as widener:
         widenings = tables.attempt(lambda table: widener.widen(table, batch))
     found = offences_by_destination(
         {name: widening.schema for name, widening in widenings.items()},
         {name: widening.added for name, widening in widenings.items()},
     )
-    with cached(mark_first_offence(parse_records(rows, "payload"), found).drop("json")) as judged:
-        # Computed here, a failure to read the rows is not mistaken for one of the tables.
-        judged.count()
-        tables.attempt(lambda table: table.append_records(_fitting(judged, table), batch, widenings[table.name]))
 
-        lost = F.col("destination").isin(list(failures)) & F.col("record").isNotNull()
+    def append(table: LogTable) -> None:
+        table.append_records(loadable_into(table, judged, RECOVERED), batch, widenings[table.name])
+
+    with temporary_intermediates():
+        parsed = parse_records(rows.withColumn("retried", retried), "payload")
+        judged = split_by_destination(mark_first_offence(parsed, found))
+        tables.attempt(append)
+
+        lost = F.col("destination").isin(list(failures)) & ~F.coalesce("reason", F.lit("")).isin(*UNREADABLE)
         outcomes = judged.withColumn("reason", F.when(lost, LOAD_FAILED).otherwise(F.col("reason")))
         rejected.append(outcomes.where(F.col("reason").isNotNull()), batch, {"failures": failures})
         warehouse.recovery_audit.append(_window_audit(outcomes, widenings, failures), batch)
 
 
-def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, batch: Batch | None = None) -> None:
+def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, batch: Batch) -> None:
     """Deal the windows out to several workers that recover side by side, as separate jobs would.
 
     Windows then no longer take effect in time order: where rows disagree on a new field's type, the
     first worker to publish decides it, and the rows of the other type are rejected.
     """
-    batch = batch or Batch.of_input("recovery", rows)
     worker_of_row = F.pmod(F.xxhash64("window_start"), F.lit(workers))
 
     def work(worker: int) -> None:
@@ -75,6 +83,19 @@ def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, ba
     in_parallel(warehouse.spark, work, range(workers))
 
 
+def split_by_destination(judged: DataFrame) -> DataFrame:
+    """Store parsed failed rows in a folder per destination, so that each table's load reads only its own."""
+    rows = judged.drop("json", "record").withColumn("destination_folder", F.sha1("destination"))
+    return materialize(rows, ["destination_folder"])
+
+
+def loadable_into(table: LogTable, split: DataFrame, origin: str) -> DataFrame:
+    """The rows of `split_by_destination` that are meant for the table and have no `reason`, ready to append."""
+    rows = split.where((F.col("destination_folder") == F.sha1(F.lit(table.name))) & F.col("reason").isNull())
+    about = {"origin": F.lit(origin), "source_id": F.col("failure_id"), "day": utc_day("failed_at")}
+    return parse_records(rows, "payload").withColumns(about)
+
+
 @dataclass(frozen=True)
 class _Destinations:
     """The tables of one batch, of which some may have failed."""
@@ -103,13 +124,11 @@ class _Destinations:
         return dict(sorted(results.items()))
 
 
-def _fitting(judged: DataFrame, table: LogTable) -> DataFrame:
-    rows = judged.where(F.col("reason").isNull() & (F.col("destination") == table.name))
-    return rows.withColumns({"origin": F.lit(RECOVERED), "source_id": F.col("failure_id")})
-
-
 def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failures: Mapping[str, str]) -> DataFrame:
-    """One row per window, also if it loaded nothing. The field counts are null if the table could not be widened."""
+    """One row per window, also if it loaded nothing. The field counts are null if the table could not be widened.
+
+    A `retried` row was counted as rejected before, so it adds no input and only moves that count if it is loaded.
+    """
     tables = [(name, None, None, error) for name, error in failures.items() if name not in widenings]
     for name, widening in widenings.items():
         added_at = [addition.window for addition in widening.added]
@@ -122,7 +141,7 @@ def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failur
     return (
         outcomes.groupBy("destination", *(["window_start"] if windowed else []))
         .agg(
-            F.count("*").alias("n_in"),
+            F.count_if(~F.col("retried")).alias("n_in"),
             F.count_if(F.col("reason").isNull()).alias("n_loaded"),
             F.count_if(F.col("reason").isin(*UNREADABLE)).alias("n_unreadable"),
         )
@@ -132,7 +151,7 @@ def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failur
                 "n_rejected": n_in - n_loaded - n_unreadable,
                 "n_fields_added": F.array_size(F.filter("added_at", lambda start: start == window)).cast("bigint"),
                 "n_fields": F.col("n_final") - F.array_size(F.filter("added_at", lambda start: start > window)),
-                "outcome": F.when(n_loaded == n_in, "complete").when(n_loaded == 0, "failed").otherwise("partial"),
+                "outcome": load_outcome(n_in, n_loaded),
             }
         )
     )

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.frames import in_parallel, local_frame
-from logloom.functions.conformance import sql_string
+from logloom.functions.values import sql_string
+from logloom.plans.stored import entry_schema
 from logloom.schema import Schema, join_path
-from logloom.sinks.log_table import LogTable, Widening
+from logloom.sinks.log_table import LogTable
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import LOG_TABLE, Warehouse
 
@@ -30,7 +31,7 @@ def create_table(
         description, labels = description or LOG_TABLE_DESCRIPTION, labels or LOG_TABLE_LABELS
     if not table.create(schema, description, labels):
         return False
-    return table.append_entries(table.read([]), Batch("created"), Widening(schema))
+    return table.append_empty_file(Batch("created"))
 
 
 def declare_tables(warehouse: Warehouse, schemas: Mapping[str, Schema]) -> None:
@@ -39,21 +40,23 @@ def declare_tables(warehouse: Warehouse, schemas: Mapping[str, Schema]) -> None:
 
 
 def describe_tables(spark: SparkSession, tables: Iterable[LogTable]) -> DataFrame:
-    """One row per table and field at any depth, from the tables' stored definitions."""
+    """One row per table and field at any depth, as Spark reads them from the tables' Parquet files."""
     rows = []
     for table in tables:
         definition = table.versions()[-1]
+        stored = entry_schema(spark.read.parquet(table.generations()[-1].path, mergeSchema=True))
         rows += [
             (table.name, join_path(keys), position, field.type, field.mode, definition.description, definition.labels)
-            for keys, position, field in definition.widening.schema.walk()
+            for keys, position, field in stored.walk()
         ]
     columns = "table_name string, path string, position int, type string, mode string, description string"
     return local_frame(spark, rows, f"{columns}, labels map<string,string>")
 
 
 def register_table(table: LogTable) -> None:
-    """Let SQL read `dataset.table` from the session's catalog. Call it again after the table has gained fields.
+    """Let SQL read `dataset.table` from the session's catalog.
 
+    Call it again after the table has gained fields, and after a rewrite before its old folders are expired.
     `dataset.table` is a view with exactly the table's fields, description and labels. It reads
     `dataset.table_v<n>`, an external table with the n-th schema that points at the table's folder.
     """
@@ -63,14 +66,15 @@ def register_table(table: LogTable) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)}")
     if not spark.catalog.tableExists(files):
         columns = table.read([]).schema
-        spark.catalog.createTable(files, table.folder.path, "parquet", columns, recursiveFileLookup="true")
+        spark.catalog.createTable(files, table.generations()[-1].path, "parquet", columns, recursiveFileLookup="true")
     spark.catalog.refreshTable(files)
 
     description, labels = versions[-1].description, versions[-1].labels
     comment = "" if description is None else f"COMMENT {sql_string(description)}"
     pairs = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in labels.items())
     properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} {comment} {properties} AS SELECT entry.* FROM {files}")
+    rows = f"SELECT entry.* FROM {files} WHERE {table.live_files_condition()}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {comment} {properties} AS {rows}")
 
 
 def _quoted(name: str) -> str:

@@ -7,16 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, materialize
-from logloom.functions.entries import entry_field
+from logloom.frames import cached, materialize, temporary_intermediates
+from logloom.functions.entries import entry_field, entry_time, typed_entry
 from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, sorted_labels
-from logloom.functions.times import parse_instant, utc_day
+from logloom.functions.times import utc_day
 from logloom.operators.joins import lookup
 from logloom.operators.ordered import with_preceding
 from logloom.operators.parse import parse_records
 from logloom.operators.projects import last_updates
 from logloom.operators.validate import check_fit
 from logloom.schema import Schema
+from logloom.sinks.intake import new_input
 from logloom.sinks.log_table import LogTable, Widening
 from logloom.sinks.tables import Batch, Check, Table
 from logloom.sinks.warehouse import Warehouse
@@ -24,8 +25,8 @@ from logloom.sinks.warehouse import Warehouse
 STORED, INSERTED = "stored", "inserted"
 NO_IDENTITY = "no_identity"
 
-# Room for the files written in one second, and for the rows of one file.
-_FILE_BITS, _ROW_BITS = 24, 32
+# A row's position in its batch has the number of the writing task above these bits.
+_ROW_BITS = 33
 
 
 class RowCountMismatch(RuntimeError):
@@ -47,29 +48,38 @@ def expect_rows(expected: int, total: Column | None = None) -> Check:
     return check
 
 
+def arrival_day(schema: Schema) -> Column:
+    """The day under which an entry from another table is filed."""
+    return utc_day(F.coalesce(entry_time(schema, "receiveTimestamp"), entry_time(schema, "timestamp")))
+
+
 def import_stored(stored: DataFrame, table: LogTable, batch: Batch | None = None) -> None:
-    """Append rows of `row_id` and `entry` from an earlier table."""
+    """Append rows of `row_id` and `entry` from an earlier table. Files that were imported before are left out."""
     schema = entry_schema(stored)
     table.declare(schema)
-    rows = stored.withColumns({"origin": F.lit(STORED), "source_id": F.col("row_id")})
-    table.append_entries(rows, batch or Batch.of_input(STORED, stored), Widening(schema))
+    about = {"origin": F.lit(STORED), "source_id": F.col("row_id"), "day": arrival_day(schema)}
+    for rows, name in new_input(STORED, stored, table.folder, batch):
+        table.append_entries(rows.withColumns(about), name, Widening(schema))
 
 
 def as_stored(table: LogTable) -> DataFrame:
-    """A destination table as rows of `row_id` and `entry`, numbered by the age of their file and their place in it."""
-    rows = table.read()
-    if not table.batches():
-        return rows.select(F.col("source_id").alias("row_id"), "entry")
-    rows = rows.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.row_index", "entry")
-
-    # Files are ranked within the second in which they were written, so that no task sorts them all.
-    files = rows.select("file_path", F.unix_seconds("file_modification_time").alias("second")).distinct()
-    rank = F.row_number().over(Window.partitionBy("second").orderBy("file_path"))
-    files = materialize(files.select("file_path", (F.shiftleft("second", _FILE_BITS) + rank).alias("position")))
-    numbered = with_preceding(files, "n_before", F.sum, F.lit(1), [], F.col("position"), _FILE_BITS + 8)
-    first_ids = numbered.select("file_path", F.shiftleft(F.coalesce("n_before", F.lit(0)), _ROW_BITS).alias("first_id"))
-    row_id = F.col("first_id") + F.col("row_index")
-    return lookup(rows, first_ids, "file_path").select(row_id.alias("row_id"), "entry")
+    """A destination table as rows of `row_id` and `entry`, numbered in the order in which they were loaded."""
+    return _numbered(table.read()).select("row_id", "entry")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Only the tasks that wrote the rows are ranked, first within their sequence number, so no task sorts them all."""
+    position = F.col("loaded.position")
+    task = F.struct("loaded.sequence", "loaded.batch", F.shiftright(position, _ROW_BITS).alias("number"))
+    rows = rows.withColumn("task", task)
+    rank = F.row_number().over(Window.partitionBy("task.sequence").orderBy("task"))
+    tasks = materialize(rows.select("task").distinct().select("task", "task.sequence", rank.alias("rank")))
+    loads = tasks.groupBy("sequence").count()
+    loads = with_preceding(loads, "n_before", F.sum, F.col("count"), [], F.col("sequence"), bucket_bits=12)
+    first_id = F.shiftleft(F.coalesce("n_before", F.lit(0)) + F.col("rank") - 1, _ROW_BITS)
+    first_ids = tasks.join(loads, "sequence").select("task", first_id.alias("first_id"))
+    row_id = F.col("first_id") + position % (1 << _ROW_BITS)
+    return lookup(rows, first_ids, "task").withColumn("row_id", row_id).drop("task", "first_id")
 
 
 def label_stored(stored: DataFrame, projects: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS) -> DataFrame:
@@ -130,7 +140,12 @@ def merge_messages(messages: DataFrame, warehouse: Warehouse, table: LogTable, b
     An entry is known by `insertId` and `timestamp`. Of several messages with one entry the earliest
     is taken. Messages that are unreadable, do not fit or have no identity go to the quarantine.
     """
-    batch = (batch or Batch.of_input("merge", messages)).part(table.name)
+    for rows, name in new_input("merge", messages, table.folder, batch):
+        with temporary_intermediates():
+            _merge(rows, warehouse, table, name.part(table.name))
+
+
+def _merge(messages: DataFrame, warehouse: Warehouse, table: LogTable, batch: Batch) -> None:
     widening = table.decided_for(batch) or Widening(table.schema())
     identity = {
         "insert_id": entry_field(widening.schema, "insertId"),
@@ -140,44 +155,59 @@ def merge_messages(messages: DataFrame, warehouse: Warehouse, table: LogTable, b
     anonymous = F.col("insert_id").isNull() | F.col("log_timestamp").isNull()
     judged = (
         check_fit(parse_records(messages), widening.schema)
-        .withColumn("entry", F.when(fits, F.col("record").cast(widening.schema.to_spark())))
+        .withColumn("entry", F.when(fits, typed_entry(widening.schema)))
         .withColumns(identity)
         .withColumn("reason", F.coalesce("reason", F.when(anonymous, NO_IDENTITY)))
         .withColumns({"data": F.when(~fits, F.col("data")), "destination": F.lit(table.name)})
         .drop("record", "json")
     )
     with cached(judged):
-        first = F.min_by(F.struct("message_id", "entry"), F.struct("publish_time", "message_id"))
-        candidates = judged.where(fits).groupBy(*identity).agg(first.alias("first"))
+        # The winners are picked from the identities alone, and only then are their entries fetched.
+        deliveries = judged.where(fits).groupBy(*identity, "publish_time", "message_id").count()
         held = table.read().withColumns(identity).select(*identity).distinct()
-        new = candidates.join(held, list(identity), "anti").select(
-            F.lit(INSERTED).alias("origin"), F.col("first.message_id").alias("source_id"), "first.entry"
+        winners = materialize(
+            deliveries.groupBy(*identity)
+            .agg(F.min(F.struct("publish_time", "message_id", "count")).alias("first"))
+            .join(held, list(identity), "anti")
+            .select("first.message_id", "first.count")
         )
-        table.append_entries(new, batch, widening)
+        about = {"origin": F.lit(INSERTED), "source_id": F.col("message_id"), "day": utc_day("publish_time")}
+        new = lookup(judged.where(fits), winners, "message_id").withColumns(about).select(*about, "entry", "count")
+        repeated = new.where("count > 1").dropDuplicates(["source_id"])
+        table.append_entries(new.where("count = 1").unionByName(repeated), batch, widening)
         warehouse.quarantine.append(judged.where(~fits), batch)
 
 
 def without_copies(stored: DataFrame) -> DataFrame:
     """Of the rows that share `insertId` and `timestamp`, the one with the highest `row_id`.
 
-    Adds `n_copies`, the number of rows it stands for, and `day`, null without a valid timestamp.
-    Copies are combined before the shuffle, so a much repeated entry is no hot key.
+    Adds `n_copies`, the number of rows it stands for. The few identities with copies are found from those columns
+    alone, and combined before the shuffle, so a much repeated entry is no hot key.
     """
-    insert_id, timestamp = F.col("entry.insertId"), F.col("entry.timestamp")
-    alone = F.when(insert_id.isNull() | timestamp.isNull(), F.col("row_id"))
+    identity = {"_id": F.col("entry.insertId"), "_time": F.col("entry.timestamp")}
+    keyed = stored.drop("n_copies").withColumns(identity)
+    sets = keyed.groupBy(*identity).agg(F.max("row_id").alias("_kept"), F.count("*").alias("n_copies"))
     return (
-        stored.groupBy(insert_id.alias("_id"), timestamp.alias("_time"), alone.alias("_alone"))
-        .agg(
-            F.max("row_id").alias("row_id"),
-            F.max_by("entry", "row_id").alias("entry"),
-            F.count("*").alias("n_copies"),
-        )
-        .select("row_id", "entry", "n_copies", utc_day(parse_instant(timestamp)).alias("day"))
+        lookup(keyed, materialize(sets.where("n_copies > 1").dropna()), *identity)
+        .where("_kept IS NULL OR _kept = row_id")
+        .withColumn("n_copies", F.coalesce("n_copies", F.lit(1)))
+        .drop(*identity, "_kept")
     )
 
 
 def compact(stored: DataFrame, warehouse: Warehouse, name: str = "compacted_logs") -> Table:
-    """Write the rows by day and without copies. The table changes only once every input row is accounted for."""
+    """Write the rows without copies and by the `day` of their timestamp, which is null if that is not valid.
+
+    The table changes only once every input row is accounted for.
+    """
     table = warehouse.table(name, partition_by=["day"])
-    table.replace(without_copies(stored), check=expect_rows(stored.count(), F.col("n_copies")))
+    day = utc_day(entry_time(entry_schema(stored), "timestamp"))
+    rows = without_copies(stored.select("row_id", "entry")).withColumn("day", day)
+    table.replace(rows, check=expect_rows(stored.count(), F.col("n_copies")))
     return table
+
+
+def compact_in_place(table: LogTable) -> None:
+    """Rewrite a destination table itself as one batch, keeping the copy of each entry that was loaded last."""
+    with temporary_intermediates():
+        table.rewrite(lambda rows: without_copies(_numbered(rows)).hint("rebalance", "day"))

@@ -2,17 +2,20 @@
 
     <folder>/rows/           one line per row: {"row_id": ..., "entry": {...}}
     <folder>/schema.json     the fields of `entry`
-    <folder>/manifest.json   the number of rows exported
+    <folder>/manifest.json   the id of the export and its number of rows
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.folders import Folder
-from logloom.plans.stored import entry_schema, expect_rows
+from logloom.functions.times import EXACT_TIMES
+from logloom.plans.stored import arrival_day, entry_schema, expect_rows
 from logloom.schema import Schema, SchemaError
 from logloom.sinks.log_table import LogTable, Widening
 from logloom.sinks.tables import Batch
@@ -26,24 +29,25 @@ def export_json(stored: DataFrame, schema: Schema, path: str) -> None:
         raise SchemaError("the rows have fields that the schema file would not describe")
 
     def fill(staging: Folder) -> None:
-        stored.select("row_id", "entry").write.json((staging / "rows").path)
+        stored.select("row_id", "entry").write.options(**EXACT_TIMES).json((staging / "rows").path)
         (staging / "schema.json").write_text(schema.to_json())
-        (staging / "manifest.json").write_json({"n_rows": stored.count()})
+        (staging / "manifest.json").write_json({"id": uuid.uuid4().hex, "n_rows": stored.count()})
 
     if not Folder(stored.sparkSession, path).publish(fill):
         raise FileExistsError(path)
 
 
 def import_json(path: str, table: LogTable) -> None:
-    """Append an export to a table. A damaged line or a missing row fails the load and leaves no rows."""
+    """Append an export to a table, once. A damaged line or a missing row fails the load and leaves no rows."""
     folder = Folder(table.spark, path)
     schema = Schema.from_json((folder / "schema.json").read_text())
+    manifest = (folder / "manifest.json").read_json()
     columns = StructType().add("row_id", "long").add("entry", schema.to_spark())
     rows = table.spark.read.schema(columns).json((folder / "rows").path, mode="FAILFAST")
     table.declare(schema)
     table.append_entries(
-        rows.withColumns({"origin": F.lit(IMPORTED), "source_id": F.col("row_id")}),
-        Batch.of_input(IMPORTED, rows),
+        rows.withColumns({"origin": F.lit(IMPORTED), "source_id": F.col("row_id"), "day": arrival_day(schema)}),
+        Batch(IMPORTED).part(manifest["id"]),
         Widening(schema),
-        check=expect_rows((folder / "manifest.json").read_json()["n_rows"]),
+        check=expect_rows(manifest["n_rows"]),
     )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.frames import union_all
-from logloom.functions.entries import entry_field, length_or_zero
+from logloom.functions.entries import count_below, entry_field, length_or_zero
 from logloom.operators.parse import UNREADABLE
 from logloom.operators.windows import batch_summaries, with_window
-from logloom.plans import recover, replay
+from logloom.plans import recover, replay, salvage
 from logloom.plans.setup import declare_tables
 from logloom.plans.stored import import_stored
 from logloom.queries.dataset import Dataset
-from logloom.schema import INTEGER, SPARK_TYPES
+from logloom.schema import DATE, INTEGER, SPARK_TYPES, TIME, TIMESTAMP, Schema
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import stream_failed_rows
@@ -61,7 +63,7 @@ def replay_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover, then retry the rejected rows against the final schemas; one row per row that was retried."""
     data = Dataset(spark, data_dir)
     declare_tables(data.warehouse, data.schemas)
-    recover.recover_rows(with_window(data.failed_rows), data.warehouse, Batch.of_input("recovery", data.failed_rows))
+    recover.recover_rows(with_window(data.failed_rows), data.warehouse, Batch("recovery"))
     replay.replay_rejected(data.warehouse)
     retried = (F.col("origin") == replay.REPLAYED) | (F.col("status") == "rejected")
     return _outcomes(data.warehouse).where(retried).drop("origin")
@@ -71,7 +73,7 @@ def recover_with_concurrent_writers(spark: SparkSession, data_dir: str) -> DataF
     """Let several workers recover into the same tables at once; one row per failed row with what became of it."""
     data = Dataset(spark, data_dir)
     declare_tables(data.warehouse, data.schemas)
-    recover.recover_with_workers(with_window(data.failed_rows), data.warehouse, WORKERS)
+    recover.recover_with_workers(with_window(data.failed_rows), data.warehouse, WORKERS, Batch("recovery"))
     return _outcomes(data.warehouse).drop("origin")
 
 
@@ -82,7 +84,7 @@ def append_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create(data.declared)
     import_stored(data.stored, table)
     failed = data.failed_rows.where(F.col("destination") == table.name)
-    recover.recover_rows(failed, data.warehouse, Batch.of_input("recovery", failed), stop_on_error=True)
+    recover.recover_rows(failed, data.warehouse, Batch("recovery"), stop_on_error=True)
 
     schema = table.schema()
     typed_checks = F.array()
@@ -99,14 +101,50 @@ def append_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _after_recovery(spark: SparkSession, data_dir: str) -> Dataset:
+def recover_with_typed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover with new date and time fields typed as such; one row per failed row, with some of those fields."""
+    wanted = {
+        "log_time": ("timestamp", TIMESTAMP),
+        "expire_time": ("protoPayload.metadata.expireTime", TIMESTAMP),
+        "not_before": ("protoPayload.metadata.notBefore", TIMESTAMP),
+        "billing_date": ("protoPayload.metadata.billingDate", DATE),
+        "run_at": ("protoPayload.metadata.runAt", TIME),
+    }
+
+    def times(schema: Schema) -> list[Column]:
+        return [entry_field(schema, *field).alias(name) for name, field in wanted.items()]
+
+    outcomes = _outcomes(_after_recovery(spark, data_dir, typed_times=True).warehouse, times)
+    return outcomes.select("failure_id", "destination", "status", *wanted)
+
+
+def salvage_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what fits of every readable failed row; one row each, with what was kept and what went to the overflow."""
+    data = Dataset(spark, data_dir)
+    declare_tables(data.warehouse, data.schemas)
+    salvage.salvage_rows(data.failed_rows, data.warehouse)
+    return union_all(
+        table.read().select(
+            F.col("source_id").alias("failure_id"),
+            F.lit(table.name).alias("destination"),
+            entry_field(table.schema(), "severity", *SPARK_TYPES).alias("severity"),
+            count_below(F.col("entry"), table.schema().fields, records=False).alias("n_kept"),
+            length_or_zero(F.col("overflow")).alias("n_moved"),
+            F.array_join(F.sort_array(F.array_distinct("overflow.path")), ",").alias("moved_paths"),
+            salvage.overflow_as_json("overflow").alias("overflow"),
+        )
+        for table in data.warehouse.log_tables()
+    )
+
+
+def _after_recovery(spark: SparkSession, data_dir: str, typed_times: bool = False) -> Dataset:
     data = Dataset(spark, data_dir)
     declare_tables(data.warehouse, data.schemas)
-    recover_stream(data.failed_row_stream, data.warehouse, data.to_the_end)
+    recover_stream(data.failed_row_stream, data.warehouse, data.to_the_end, typed_times=typed_times)
     return data
 
 
-def _outcomes(warehouse: Warehouse) -> DataFrame:
+def _outcomes(warehouse: Warehouse, fields: Callable[[Schema], list[Column]] = lambda _: []) -> DataFrame:
     """Where each failed row is now: `loaded` into its table, or kept as `rejected` or `unreadable`."""
     loaded = [
         table.read().select(
@@ -114,9 +152,10 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
             F.lit(table.name).alias("destination"),
             F.lit("loaded").alias("status"),
             "origin",
+            *fields(table.schema()),
         )
         for table in warehouse.log_tables()
     ]
     status = F.when(F.col("reason").isin(*UNREADABLE), "unreadable").otherwise("rejected")
     kept = warehouse.rejected_rows.read().select("failure_id", "destination", status.alias("status"), "path", "reason")
-    return union_all([kept.withColumn("origin", F.lit(None).cast("string")), *loaded])
+    return union_all([kept.select("*", F.lit(None).cast("string").alias("origin"), *fields(Schema())), *loaded])

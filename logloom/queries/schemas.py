@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.frames import materialize
 from logloom.operators.windows import with_window
 from logloom.queries.dataset import Dataset
 from logloom.reports import drift, evolution, fields
 from logloom.reports.fix_plan import fix_plan
 from logloom.sinks.tables import Batch
+from logloom.sources.schemas import destinations
 
 
 def deduce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,19 +73,20 @@ def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of fields on which failed rows disagree with their table or each other, and return it."""
     data = Dataset(spark, data_dir)
     table = data.warehouse.table("schema_conflicts")
-    table.append(drift.conflicts(data.failed_rows, data.schemas), Batch.of_input("conflicts", data.failed_rows))
+    table.append(drift.conflicts(data.failed_rows, data.schemas), Batch("conflicts"))
     return table.read()
 
 
 def merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each table's schema as widened by all its failed rows at once, and list the fields."""
     data = Dataset(spark, data_dir)
-    widenings = evolution.preview_widenings(data.failed_rows, data.schemas)
-    evolution.write_schema_files(widenings, data.warehouse.folder / "merged_schemas")
-    return evolution.merged_fields(spark, widenings)
+    added = materialize(evolution.added_fields(data.failed_rows, data.schemas))
+    tables = {*data.schemas, *destinations(data.failed_rows)}
+    evolution.write_schema_files(added, data.schemas, tables, data.warehouse.folder / "merged_schemas")
+    return evolution.merged_fields(added, data.schemas)
 
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window and schema version in which recovery adds each field."""
     data = Dataset(spark, data_dir)
-    return evolution.field_history(spark, evolution.preview_widenings(with_window(data.failed_rows), data.schemas))
+    return evolution.field_history(materialize(evolution.added_fields(with_window(data.failed_rows), data.schemas)))

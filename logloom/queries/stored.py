@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.entries import count_below
+from logloom.frames import union_all
+from logloom.functions.entries import count_below, entry_field
 from logloom.functions.labels import labels_text, or_no_labels
 from logloom.plans import stored
+from logloom.plans.migrate import migrate_table, unmigrated_rows
 from logloom.plans.transfer import export_json, import_json
 from logloom.queries.dataset import Dataset
 from logloom.reports import access, delivery, fields
+from logloom.schema import REQUIRED, TIMESTAMP, Field
 
 
 def enrich_stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,45 @@ def export_and_reload_json_files(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def migrate_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored table to a schema with typed times, required identities and one field less.
+
+    One row per stored row: whether it was migrated and, if so, its times and the size of its new entry.
+    """
+    times = {
+        "log_time": "timestamp",
+        "receive_time": "receiveTimestamp",
+        "request_time": "protoPayload.requestMetadata.requestAttributes.time",
+    }
+
+    def change(path: str, field: Field) -> Field | None:
+        if path == "protoPayload.authorizationInfo.resourceAttributes":
+            return None
+        field = replace(field, type=TIMESTAMP) if path in times.values() else field
+        return replace(field, mode=REQUIRED) if path in ("insertId", "timestamp") else field
+
+    data = Dataset(spark, data_dir)
+    table, schema = data.warehouse.log_table(), data.declared.changed(change)
+    if table.schema() != schema:
+        table.create(data.declared)
+        stored.import_stored(data.stored, table)
+        migrate_table(table, schema)
+    migrated = table.read().select(
+        F.col("source_id").alias("row_id"),
+        F.lit("migrated").alias("status"),
+        entry_field(schema, "insertId").alias("insert_id"),
+        *(entry_field(schema, path, TIMESTAMP).alias(name) for name, path in times.items()),
+        count_below(F.col("entry"), schema.fields, records=False).alias("n_values"),
+        count_below(F.col("entry"), schema.fields, records=True).alias("n_records"),
+    )
+    refused = unmigrated_rows(table).select(
+        F.col("source_id").alias("row_id"),
+        F.col("reason").alias("status"),
+        F.from_json("json", "insertId string").insertId.alias("insert_id"),
+    )
+    return union_all([migrated, refused])
+
+
 def reconcile_messages_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the entries that are in the subscription, in the stored table, in both, or there twice."""
     data = Dataset(spark, data_dir)

@@ -26,6 +26,9 @@ MIN_SCORE, MIN_RATIO = 4.0, 4.0
 # A subject's habits are blended with this many rows' and hours' worth of everyone's.
 PRIOR_ROWS, PRIOR_HOURS = 20, 20
 
+# Silence is judged for subjects that were active in this share of their hours, and counts as this many messages.
+STEADY_SHARE, SILENCE = 0.98, 0.5
+
 _SUBJECT = ["scope", "name"]
 
 
@@ -55,6 +58,7 @@ def learn_baseline(stored: DataFrame, listings: DataFrame) -> Baseline:
             F.sum("n").alias("rows"),
             F.sum("n_denied").alias("denied"),
             F.count("*").alias("hours"),
+            (F.timestamp_diff("HOUR", F.min("hour_start"), F.max("hour_start")) + 1).alias("span"),
             F.sum(F.log("n")).alias("logs"),
             F.sum(F.log("n") ** 2).alias("squares"),
         )
@@ -66,11 +70,12 @@ def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: Baseline)
     """The flagged hours of publishing, with observed and expected counts, a `score` and the `reasons`.
 
     Expected volume moves with what all subjects send in that hour, so day and night or general
-    growth flag nobody. Hours without any message are not judged; see `silent_projects` for those.
+    growth flag nobody. An hour without any message is judged too, if the subject is hardly ever silent.
     """
-    hours = materialize(_with_habits(_hourly_counts(messages, listings, baseline.methods), baseline.sums))
+    active = materialize(_hourly_counts(messages, listings, baseline.methods))
+    hours = materialize(_with_habits(_with_silent_hours(active, baseline.sums), baseline.sums))
     n, usual = F.col("n_messages"), F.col("log_mean")
-    level = F.sum(F.log(n) - usual) / (F.count("*") + PRIOR_HOURS)
+    level = F.sum(F.when(n > 0, F.log(n) - usual).otherwise(0)) / (F.count_if(n > 0) + PRIOR_HOURS)
     levels = hours.groupBy("scope", "hour_start").agg(level.alias("level"))
     expected = {
         "messages": F.exp(usual + F.col("level")),
@@ -78,7 +83,7 @@ def unusual_hours(messages: DataFrame, listings: DataFrame, baseline: Baseline)
         "new_methods": n * F.col("novelty_rate"),
     }
 
-    ratio = n / expected["messages"]
+    ratio = F.greatest(n, F.lit(SILENCE)) / expected["messages"]
     findings = {
         "volume_surge": F.when(ratio >= MIN_RATIO, F.log(ratio) / F.col("log_spread")),
         "volume_drop": F.when(ratio <= 1 / MIN_RATIO, -F.log(ratio) / F.col("log_spread")),
@@ -137,6 +142,15 @@ def _hourly_counts(messages: DataFrame, listings: DataFrame, methods: DataFrame)
     )
 
 
+def _with_silent_hours(active: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add counts of zero for the hours, between the first and the last message, in which a steady subject sent none."""
+    first, last = active.agg(*(end(F.unix_seconds("hour_start")) for end in (F.min, F.max))).first()
+    seconds = F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"), F.lit(SECONDS_PER_HOUR))
+    steady = sums.where((F.col("hours") >= PRIOR_HOURS) & (F.col("hours") >= STEADY_SHARE * F.col("span")))
+    due = steady.select(*_SUBJECT, F.explode(F.transform(seconds, F.timestamp_seconds)).alias("hour_start"))
+    return active.join(due, due.columns, "full").fillna(0)
+
+
 def _with_habits(hours: DataFrame, sums: DataFrame) -> DataFrame:
     """Add the subject's usual volume and rates. One with little or no history gets those of its whole scope."""
     names = sums.drop(*_SUBJECT).columns
@@ -163,5 +177,5 @@ def _with_habits(hours: DataFrame, sums: DataFrame) -> DataFrame:
 
 def _excess(observed: Column, expected: Column) -> Column:
     """The root of the Poisson deviance: standard deviations, but still meaningful for small expectations."""
-    deviance = 2 * (observed * F.log(observed / expected) - (observed - expected))
+    deviance = 2 * (observed * F.log(F.try_divide(observed, expected)) - (observed - expected))
     return F.when(observed >= MIN_RATIO * expected, F.sqrt(deviance))

@@ -1,58 +1,106 @@
-"""Preview how failed rows would grow their tables' schemas, without loading anything."""
+"""Preview how failed rows would grow their tables' schemas, without loading anything.
+
+A load plans its new fields in memory, where it needs the schema anyway. A preview follows the same rules as a
+DataFrame, so that it can also show a producer that uses data as keys, before any table has to take them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import UTC, datetime
+from collections.abc import Iterable, Mapping
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from logloom.folders import Folder, folder_name
-from logloom.frames import local_frame
-from logloom.operators.deduce import field_candidates, plan_additions
-from logloom.schema import Schema, join_path
-from logloom.sinks.log_table import Widening
-from logloom.sources.schemas import destinations
+from logloom.frames import materialize, union_all
+from logloom.functions.flatten import path_of
+from logloom.operators.deduce import declared_fields, field_candidates
+from logloom.schema import NULLABLE, PLACEHOLDER, RECORD, STRING, Addition, Schema
 
-# Far more than a table could take, so that a preview still shows a producer that uses data as keys.
-MAX_PREVIEW_FIELDS = 1_000_000
+_PATH = ["destination", "keys"]
 
 
-def preview_widenings(failed: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, Widening]:
-    """Each table's schema after its failed rows: all at once, or window by window if they have a `window_start`.
+def added_fields(failed: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
+    """`destination`, `keys`, `window`, `type` and `mode` of each field that the failed rows add.
 
-    A destination without a schema starts from an empty one.
+    They take effect all at once, or window by window if they have a `window_start`. A destination without a schema
+    starts from an empty one.
     """
-    schemas = {**dict.fromkeys(destinations(failed), Schema()), **schemas}
-    with field_candidates(failed, schemas, "payload") as candidates:
-        additions = plan_additions(candidates, schemas, MAX_PREVIEW_FIELDS)
-    return {name: Widening(schemas[name].widened(added), tuple(added)) for name, added in additions.items()}
+    declared = declared_fields(failed.sparkSession, schemas)
+    candidates = materialize(field_candidates(failed, schemas, "payload"))
+    while True:
+        placed = materialize(_first_candidates(candidates, declared))
+        # A path that turned up before its parent was added has to wait for its next window.
+        too_early = placed.where("window < floor").select(*_PATH, "floor")
+        if too_early.isEmpty():
+            return _with_placeholders(placed.where("attached").drop("attached", "floor"))
+        in_time = candidates.join(too_early, _PATH, "left").where("floor IS NULL OR window >= floor")
+        candidates = materialize(in_time.drop("floor"))
+
 
+def write_schema_files(added: DataFrame, schemas: Mapping[str, Schema], tables: Iterable[str], folder: Folder) -> None:
+    """Write the widened schema of each table as `<table>.json` into a new folder, holding one table at a time."""
 
-def write_schema_files(widenings: Mapping[str, Widening], folder: Folder) -> None:
-    """Write each widened schema as `<table>.json` into a new folder."""
-    for name, widening in widenings.items():
-        (folder / f"{folder_name(name)}.json").write_text(widening.schema.to_json())
+    def write(name: str, additions: Iterable[Addition]) -> None:
+        (folder / f"{folder_name(name)}.json").write_text(schemas.get(name, Schema()).widened(additions).to_json())
 
+    unchanged = set(tables)
+    by_table = added.repartition("destination").sortWithinPartitions("destination", "window", "keys")
+    for name, fields in groupby(by_table.toLocalIterator(), lambda field: field.destination):
+        write(name, (Addition(tuple(field["keys"]), field.type, field.mode) for field in fields))
+        unchanged.discard(name)
+    for name in unchanged:
+        write(name, ())
 
-def merged_fields(spark: SparkSession, widenings: Mapping[str, Widening]) -> DataFrame:
+
+def merged_fields(added: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
     """Every field of the widened schemas, and whether it is new."""
-    rows = []
-    for name, widening in widenings.items():
-        added = {addition.keys for addition in widening.added}
-        rows += [(name, join_path(keys), f.type, f.mode, keys in added) for keys, _, f in widening.schema.walk()]
-    return local_frame(spark, rows, "table_name string, path string, type string, mode string, added boolean")
+    old = declared_fields(added.sparkSession, schemas)
+    fields = old.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+    table_name = F.col("destination").alias("table_name")
+    return fields.select(table_name, path_of("keys").alias("path"), "type", "mode", "added")
 
 
-def field_history(spark: SparkSession, widenings: Mapping[str, Widening]) -> DataFrame:
+def field_history(added: DataFrame) -> DataFrame:
     """Every added field with its window and `version`, which counts the table's windows that added any."""
-    rows = []
-    for name, widening in widenings.items():
-        windows = sorted({addition.window for addition in widening.added})
-        versions = {window: version for version, window in enumerate(windows, 1)}
-        rows += [
-            (name, join_path(keys), field_type, mode, datetime.fromtimestamp(window, UTC), versions[window])
-            for keys, field_type, mode, window in widening.added
-        ]
-    columns = "destination string, path string, type string, mode string, window_start timestamp, version int"
-    return local_frame(spark, rows, columns)
+    version = F.row_number().over(Window.partitionBy("destination").orderBy("window"))
+    versions = added.select("destination", "window").distinct().withColumn("version", version)
+    start = F.timestamp_seconds("window").alias("window_start")
+    return added.join(versions, ["destination", "window"]).select(
+        "destination", path_of("keys").alias("path"), "type", "mode", start, "version"
+    )
+
+
+def _first_candidates(candidates: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each path's first candidate. It is `attached` if all above it are RECORDs, which exist from window `floor` on."""
+    first = candidates.groupBy(*_PATH).agg(F.min(F.struct("window", "type", "mode")).alias("first"))
+    first = first.select(*_PATH, "first.*")
+    records = first.unionByName(declared).where(F.col("type") == RECORD).select(*_PATH, "window")
+    ancestors = F.transform("keys", lambda _, length: F.slice("keys", 1, length))
+    return (
+        first.withColumn("ancestor", F.explode(ancestors))
+        .join(records.toDF("destination", "ancestor", "since"), ["destination", "ancestor"], "left")
+        .groupBy(*first.columns)
+        .agg((F.count("since") == F.size("keys") - 1).alias("attached"), F.max("since").alias("floor"))
+    )
+
+
+def _with_placeholders(added: DataFrame) -> DataFrame:
+    """Give a placeholder to each RECORD that its own window leaves childless. It shuts out a later key of its name."""
+    parents = added.withColumn("keys", F.slice("keys", 1, F.size("keys") - 1))
+    childless = added.where(F.col("type") == RECORD).join(parents, [*_PATH, "window"], "anti")
+    placeholders = childless.withColumns(
+        {"keys": F.array_append("keys", PLACEHOLDER), "type": F.lit(STRING), "mode": F.lit(NULLABLE)}
+    )
+    fields = union_all([added, placeholders])
+    named_alike = F.transform("keys", lambda key, index: F.when(key == PLACEHOLDER, F.slice("keys", 1, index + 1)))
+    earlier = placeholders.select(*_PATH, "window").toDF("destination", "prefix", "since")
+    return (
+        fields.withColumn("prefix", F.explode_outer(F.array_compact(named_alike)))
+        .join(earlier, ["destination", "prefix"], "left")
+        .groupBy(*fields.columns)
+        .agg(F.bool_or(F.col("since") < F.col("window")).alias("shut_out"))
+        .where("shut_out IS NOT TRUE")
+        .drop("shut_out")
+    )

@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.entries import is_filled
+from logloom.functions.flatten import path_of
 from logloom.functions.labels import CONSTANT_LABELS
 from logloom.functions.times import is_time_of_day, parse_date, parse_instant
 from logloom.operators.deduce import agreed_mode, agreed_type
-from logloom.operators.enrich import enrich
-from logloom.operators.shapes import messages_per_shape, shape, shape_fields, string_values
-from logloom.schema import NULLABLE, PLACEHOLDER, RECORD, STRING, Schema, join_path
+from logloom.operators.enrich import matched_records
+from logloom.operators.shapes import (
+    enriched_shapes,
+    field_values,
+    messages_per_shape,
+    shape,
+    shape_and_label_keys,
+    shape_fields,
+)
+from logloom.schema import DATE, NULLABLE, PLACEHOLDER, RECORD, STRING, TIME, TIMESTAMP, Schema, join_path
 
 # 2^12 registers give a standard error of 1.6%.
 SKETCH_BITS = 12
@@ -31,7 +39,7 @@ def deduced_schema(messages: DataFrame) -> DataFrame:
     fields = (
         variants.select(F.inline(F.array(own, for_parent)))
         .where(F.size(keys) > 0)
-        .groupBy(_path_of(keys).alias("path"))
+        .groupBy(path_of(keys).alias("path"))
         .agg(
             agreed_type(F.collect_set("type")).alias("type"),
             agreed_mode(F.collect_set("mode")).alias("mode"),
@@ -49,7 +57,8 @@ def temporal_fields(messages: DataFrame, declared: Schema) -> DataFrame:
     """For each undeclared text field, how many of its strings are dates, times of day or timestamps."""
     text, n_values = F.col("text"), F.col("n_values")
     return (
-        string_values(messages, skip=declared.paths(), with_others=True)
+        field_values(messages)
+        .where(~F.col("path").isin(declared.paths()))
         .groupBy("path")
         .agg(
             F.count("*").alias("n_values"),
@@ -62,9 +71,9 @@ def temporal_fields(messages: DataFrame, declared: Schema) -> DataFrame:
         .drop("only_strings")
         .withColumn(
             "type",
-            F.when(F.col("n_date") == n_values, "DATE")
-            .when(F.col("n_time") == n_values, "TIME")
-            .when(F.col("n_timestamp") == n_values, "TIMESTAMP")
+            F.when(F.col("n_date") == n_values, DATE)
+            .when(F.col("n_time") == n_values, TIME)
+            .when(F.col("n_timestamp") == n_values, TIMESTAMP)
             .otherwise(STRING),
         )
     )
@@ -74,7 +83,7 @@ def profile(messages: DataFrame) -> DataFrame:
     """Per path, over distinct messages: how often it occurs, is null or an array, its types and its longest text."""
     n_messages = F.col("n_messages")
     counts = [F.sum(n_messages * F.col(name)).alias(name) for name in ("n_occurrences", "n_null", "n_arrays")]
-    longest = string_values(messages).groupBy("path").agg(F.max(F.length("text")).cast("bigint").alias("max_length"))
+    longest = field_values(messages).groupBy("path").agg(F.max(F.length("text")).cast("bigint").alias("max_length"))
     return (
         shape_fields(messages_per_shape(messages))
         .groupBy("path")
@@ -100,11 +109,13 @@ def sampled_paths(messages: DataFrame, one_in: int = 10) -> DataFrame:
 def text_cardinality(messages: DataFrame) -> DataFrame:
     """The number of strings at each path, and a sketch's estimate of how many of them differ."""
     # The sketch skips empty strings, but not their hash.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("text"), SKETCH_BITS))
+    hashed = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
     return (
-        string_values(messages)
+        field_values(messages)
         .groupBy("path")
-        .agg(F.count("*").alias("n_values"), F.least(distinct, F.count("*")).alias("est_distinct"))
+        .agg(F.count("text").alias("n_values"), F.least(distinct, F.count("text")).alias("est_distinct"))
+        .where("n_values > 0")
     )
 
 
@@ -115,8 +126,9 @@ def column_name_problems(
     key = F.element_at("keys", -1)
     cleaned = F.regexp_replace(key, "[^A-Za-z0-9_]", "_")
     namesakes = Window.partitionBy(F.slice("keys", 1, F.size("keys") - 1), F.lower(cleaned))
+    shapes = messages_per_shape(matched_records(messages, projects), shape_and_label_keys())
     return (
-        shape_fields(messages_per_shape(enrich(messages, projects, constants), "json"))
+        shape_fields(enriched_shapes(shapes, constants))
         .groupBy("keys", "path")
         .agg(F.sum("n_messages").alias("n_messages"))
         .select(
@@ -149,10 +161,3 @@ def fill_rates(stored: DataFrame) -> DataFrame:
 
 def _type_list() -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("variants.type")))), ",")
-
-
-def _path_of(keys: Column) -> Column:
-    def spelt(key: Column) -> Column:
-        return F.when(key.contains("."), F.concat(F.lit("`"), key, F.lit("`"))).otherwise(key)
-
-    return F.array_join(F.transform(keys, spelt), ".")

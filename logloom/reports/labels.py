@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.frames import materialize
 from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, own_labels, sorted_labels, string_labels
-from logloom.functions.records import MEMBERS, as_string, once, value_mode, value_types
+from logloom.functions.records import MEMBERS, as_string, merged, once, value_mode, value_types
 from logloom.functions.times import utc_day
 from logloom.operators.deduce import CONFLICT, agreed_mode, agreed_type
 from logloom.operators.enrich import keyed_records, matched_records
@@ -84,7 +84,7 @@ def new_label_columns(
     """The fields that loading enriched records would add to `resource.labels`, with their type and sources."""
     declared_labels = [keys[2] for keys in declared.by_keys() if len(keys) == 3 and keys[:2] == ("resource", "labels")]
     constant, key = label_map(constants), F.col("label_key")
-    labels = F.map_concat(own_labels("record"), overlay("project_labels", constant).cast(MEMBERS))
+    labels = merged(own_labels("record"), overlay("project_labels", constant).cast(MEMBERS))
     source = (
         F.when(F.map_contains_key(constant, key), CONSTANT)
         .when(F.map_contains_key("project_labels", key), PROJECT)

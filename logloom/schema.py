@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import types as T
 
 STRING, BOOLEAN, INTEGER, FLOAT, RECORD = "STRING", "BOOLEAN", "INTEGER", "FLOAT", "RECORD"
-NULLABLE, REPEATED = "NULLABLE", "REPEATED"
+NUMERIC, BYTES, DATE, TIME, TIMESTAMP = "NUMERIC", "BYTES", "DATE", "TIME", "TIMESTAMP"
+NULLABLE, REQUIRED, REPEATED = "NULLABLE", "REQUIRED", "REPEATED"
+
+# Other names that exported schema files use for these types.
+_SYNONYMS = {"BOOL": BOOLEAN, "INT64": INTEGER, "FLOAT64": FLOAT, "STRUCT": RECORD}
 
 # The type of an array that lies directly in an array. No field can have it.
 ARRAY = "ARRAY"
@@ -19,7 +23,18 @@ ARRAY = "ARRAY"
 # Stands in a record with no known fields, because Parquet cannot store an empty struct.
 PLACEHOLDER = "__unknown__"
 
-SPARK_TYPES = {STRING: T.StringType(), BOOLEAN: T.BooleanType(), INTEGER: T.LongType(), FLOAT: T.DoubleType()}
+SPARK_TYPES = {
+    STRING: T.StringType(),
+    BOOLEAN: T.BooleanType(),
+    INTEGER: T.LongType(),
+    FLOAT: T.DoubleType(),
+    NUMERIC: T.DecimalType(38, 9),
+    BYTES: T.BinaryType(),
+    DATE: T.DateType(),
+    # Checked text of the form HH:mm:ss, which sorts by time.
+    TIME: T.StringType(),
+    TIMESTAMP: T.TimestampType(),
+}
 
 # The window of a field that is not tied to one: it precedes them all.
 ALWAYS = -(2**62)
@@ -103,6 +118,15 @@ class Schema:
 
         return Schema(grow(self.fields, ()))
 
+    def changed(self, change: Callable[[str, Field], Field | None]) -> Schema:
+        """This schema with each field replaced by `change(path, field)`, or dropped where that is None."""
+
+        def visit(fields: tuple[Field, ...], parent: Keys) -> tuple[Field, ...]:
+            kept = filter(None, (change(join_path((*parent, field.name)), field) for field in fields))
+            return tuple(replace(field, fields=visit(field.fields, (*parent, field.name))) for field in kept)
+
+        return Schema(visit(self.fields, ()))
+
     def missing_from(self, table: Schema) -> list[Addition]:
         """What `table` needs to hold every field of this schema; SchemaError if one would change its type."""
         existing = table.by_keys()
@@ -129,13 +153,14 @@ def _parse_fields(items: object, parent: Keys) -> tuple[Field, ...]:
 
 
 def _parse_field(item: dict, parent: Keys) -> Field:
-    name, field_type, mode = item.get("name"), item.get("type"), item.get("mode", NULLABLE)
+    name, field_type, mode = item.get("name"), str(item.get("type")), item.get("mode") or NULLABLE
+    field_type = _SYNONYMS.get(field_type, field_type)
     if not isinstance(name, str):
         raise SchemaError(f"a field in {join_path(parent) or 'the top level'} has no name")
     keys = (*parent, name)
     if field_type not in (*SPARK_TYPES, RECORD):
         raise SchemaError(f"{join_path(keys)} has the unknown type {field_type!r}")
-    if mode not in (NULLABLE, REPEATED):
+    if mode not in (NULLABLE, REQUIRED, REPEATED):
         raise SchemaError(f"{join_path(keys)} has the unknown mode {mode!r}")
     children = _parse_fields(item.get("fields", []), keys)
     if (field_type == RECORD) != bool(children):
@@ -156,18 +181,21 @@ def _to_struct(fields: tuple[Field, ...]) -> T.StructType:
     struct = T.StructType()
     for field in fields:
         element = _to_struct(field.fields) if field.type == RECORD else SPARK_TYPES[field.type]
-        comment = {} if field.description is None else {"comment": field.description}
-        struct.add(field.name, T.ArrayType(element) if field.mode == REPEATED else element, metadata=comment)
+        # What the Spark type cannot tell, since Spark reads every Parquet column as nullable.
+        notes = {} if field.description is None else {"comment": field.description}
+        notes |= {"type": TIME} if field.type == TIME else {}
+        notes |= {"mode": REQUIRED} if field.mode == REQUIRED else {}
+        struct.add(field.name, T.ArrayType(element) if field.mode == REPEATED else element, metadata=notes)
     return struct
 
 
 def _from_spark(column: T.StructField) -> Field:
     repeated = isinstance(column.dataType, T.ArrayType)
     element = column.dataType.elementType if repeated else column.dataType
-    mode, description = REPEATED if repeated else NULLABLE, column.metadata.get("comment")
+    mode, description = REPEATED if repeated else column.metadata.get("mode", NULLABLE), column.metadata.get("comment")
     if isinstance(element, T.StructType):
         return Field(column.name, RECORD, mode, Schema.from_spark(element).fields, description)
     for name, spark_type in SPARK_TYPES.items():
         if element == spark_type:
-            return Field(column.name, name, mode, description=description)
+            return Field(column.name, column.metadata.get("type", name), mode, description=description)
     raise SchemaError(f"no field type for column {column.name} of type {element.simpleString()}")

@@ -9,15 +9,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on these, so every reader applies them to its session.
-REQUIRED_SETTINGS = {
-    # Of a key repeated in one JSON object, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # A label overlay is a map concatenation in which the later map wins.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    # `team` and `Team` are two fields.
-    "spark.sql.caseSensitive": "true",
-}
+# Of a key repeated in one JSON object, the last value counts; by default Spark refuses the object.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# `team` and `Team` are two fields of a typed table.
+TABLE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
 # These only affect speed and memory, so a value chosen by the user stays.
 TUNING_DEFAULTS = {
@@ -49,6 +45,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_for_tables(spark: SparkSession) -> SparkSession:
+    """`configure`, for a session that reads or writes typed log tables. Its column names become case-sensitive."""
+    for key, value in TABLE_SETTINGS.items():
+        spark.conf.set(key, value)
+    return configure(spark)
+
+
 def open_session(name: str) -> SparkSession:
     """The session of a command-line job; master and resources come from spark-submit."""
     spark = SparkSession.builder.appName(f"logloom {name}").config("spark.ui.enabled", "false").getOrCreate()
@@ -56,6 +59,11 @@ def open_session(name: str) -> SparkSession:
     return configure(spark)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session is set up to run at once."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a table; negative if it never does."""
     setting = spark.conf.get(BROADCAST_LIMIT).strip().lower()

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logloom.folders import Folder, partition_name
+from logloom.frames import local_frame, struct_type, union_all
 from logloom.functions.json_text import on_one_line
-from logloom.functions.times import utc_day
-from logloom.sinks.tables import Batch, Table
+from logloom.functions.times import EXACT_TIMES, utc_day
+from logloom.sinks.tables import Batch, ConcurrentRewrite, Table
 
 # `project_id` is the key before enrichment; `update_id` and `labelled_at` name the label change used, if any.
 LOG_COLUMNS = """
     message_id bigint, publish_time timestamp, ordering_key string,
-    project_id string, update_id bigint, labelled_at timestamp, record string
+    project_id string, update_id bigint, labelled_at timestamp, record string, day date
 """
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_RECORD_KEY = '"record":'
 
 # The fastest level shrinks audit logs sixfold, for no more work than writing the saved bytes would be.
 _COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -28,32 +28,51 @@ _COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 def json_line(envelope: list[str]) -> Column:
     """One log line. The record is JSON already, so it is spliced in instead of being serialised again."""
-    head = F.to_json(F.struct(*envelope, F.lit(0).alias("record")), _EXACT_TIMES)
+    head = F.to_json(F.struct(*envelope, F.lit(0).alias("record")), EXACT_TIMES)
     return F.concat(F.left(head, F.length(head) - len("0}")), on_one_line(F.col("record")), F.lit("}"))
 
 
+def read_lines(spark: SparkSession, paths: list[str], root: str, columns: StructType, folders: list[str]) -> DataFrame:
+    """The inverse of `json_line`: only the envelope is parsed. The columns in `folders` come from the path."""
+    layout = StructType([StructField("value", StringType()), *(columns[name] for name in folders)])
+    if any(Folder(spark, path).names(f"{folders[-1]}=") for path in paths):
+        lines = spark.read.load(paths, "text", layout, basePath=root)
+    else:
+        lines = local_frame(spark, [], layout)
+    head = F.substring_index("value", _RECORD_KEY, 1)
+    closed = F.concat(head, F.lit(_RECORD_KEY + "null}"))
+    envelope = F.from_json(closed, StructType([c for c in columns if c.name not in folders]), {"mode": "FAILFAST"})
+    start = F.length(head) + len(_RECORD_KEY)
+    special = {name: F.col(name) for name in folders}
+    special["record"] = F.substr("value", start + 1, F.length("value") - start - 1)
+    return lines.select(*(special.get(c.name, envelope[c.name]).cast(c.dataType).alias(c.name) for c in columns))
+
+
 class JsonLog(Table):
-    """An append-only log. Reading it gives each `record` as JSON text."""
+    """An append-only log, in folders by the `day` of publishing. Reading it gives each `record` as JSON text."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, LOG_COLUMNS)
+        super().__init__(folder, LOG_COLUMNS, partition_by=["day"])
 
     def append_enriched(self, rows: DataFrame, batch: Batch) -> bool:
         """Append the rows that enrichment left with a record."""
-        return self.append(rows.where(F.col("json").isNotNull()).withColumn("record", F.col("json")), batch)
+        lines = {"record": F.col("json"), "day": utc_day("publish_time")}
+        return self.append(rows.where(F.col("json").isNotNull()).withColumns(lines), batch)
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.select(json_line(rows.drop("record").columns)).write.options(**_COMPRESSED).text(path)
+        lines = rows.select(json_line(rows.drop("record", "day").columns), "day")
+        lines.write.options(**_COMPRESSED).partitionBy("day").text(path)
 
-    def _reader(self, columns: StructType) -> DataFrameReader:
-        return self.spark.read.format("json").schema(columns).option("mode", "FAILFAST")
+    def _load(self, paths: list[str], columns: StructType, root: str) -> DataFrame:
+        return read_lines(self.spark, paths, root, columns, ["day"])
 
 
 class TeamLogs:
     """Enriched records in one folder per day and team: `<root>/day=<day>/team_folder=<team>/`.
 
-    Writing a day again swaps its whole folder, so a team that lost its rows of that day loses its
-    folder too; a dynamic partition overwrite would leave it behind. The old day is kept in `_replaced`.
+    Writing a day again swaps its whole folder, so a team that lost its rows of that day loses its folder too; a
+    dynamic partition overwrite would leave it behind. All new days are first published together under `_swaps`, where
+    `read` finds those that a crash has kept from their place and the next write moves them. Old days end up there too.
     """
 
     _ENVELOPE = ["message_id", "publish_time", "project_id", "team"]
@@ -64,24 +83,44 @@ class TeamLogs:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._swaps = folder / "_swaps"
 
     def replace_days(self, enriched: DataFrame, days: Iterable[str] = ()) -> None:
         """Write rows that have `team` and `json`, replacing the days that occur in them and any other `days`."""
-        run = uuid.uuid4().hex
-        staging = self.folder / f"_staging-{run}"
         lines = enriched.withColumn("record", F.col("json")).select(
             json_line(self._ENVELOPE), utc_day("publish_time").alias("day"), partition_name("team").alias("team_folder")
         )
-        # A rebalance gives a small team one file a day, and splits a large one over many tasks.
-        writer = lines.hint("rebalance", "day", "team_folder").write.options(**_COMPRESSED)
-        writer.partitionBy("day", "team_folder").text(staging.path)
-        written = staging.names("day=")
-        for day in sorted({*written, *(f"day={day}" for day in days)}):
-            if (self.folder / day).exists():
-                (self.folder / day).move_to(self.folder / "_replaced" / run / day)
-            if day in written:
-                (staging / day).move_to(self.folder / day)
+
+        def fill(staging: Folder) -> None:
+            # A rebalance gives a small team one file a day, and splits a large one over many tasks.
+            writer = lines.hint("rebalance", "day", "team_folder").write.options(**_COMPRESSED)
+            writer.partitionBy("day", "team_folder").text(staging.path)
+            for day in days:
+                (staging / f"day={day}").create()
+
+        self._finish_swap()
+        number = max(map(int, self._swaps.names("0")), default=0) + 1
+        if not (self._swaps / f"{number:012d}").publish(fill):
+            raise ConcurrentRewrite(self.folder.path)
+        self._finish_swap()
 
     def read(self) -> DataFrame:
         """All days; a filter on `day` or `team_folder` reads only those folders."""
-        return self.folder.spark.read.schema(self._COLUMNS).json(self.folder.path, mode="FAILFAST")
+        spark, columns, swap = self.folder.spark, struct_type(self._COLUMNS), self._last_swap()
+        moving = swap.names("day=")
+        places = {swap.path: moving, self.folder.path: sorted({*self.folder.names("day=")} - {*moving})}
+        parts = [
+            read_lines(spark, [f"{root}/{day}" for day in days], root, columns, ["day", "team_folder"])
+            for root, days in places.items()
+        ]
+        return union_all(parts)
+
+    def _last_swap(self) -> Folder:
+        return self._swaps / max(self._swaps.names("0"), default="none")
+
+    def _finish_swap(self) -> None:
+        swap = self._last_swap()
+        for day in swap.names("day="):
+            if (self.folder / day).exists():
+                (self.folder / day).move_to(swap / "_replaced" / day)
+            (swap / day).move_to(self.folder / day)

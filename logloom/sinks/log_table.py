@@ -1,56 +1,78 @@
-"""The typed destination table, whose schema can gain fields but never loses or retypes one."""
+"""The typed destination table, whose schema gains fields as records need them."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.folders import Folder
-from logloom.schema import Addition, Schema
-from logloom.sinks.tables import Batch, Check, Table
+from logloom.frames import struct_type
+from logloom.functions.entries import typed_entry
+from logloom.schema import REQUIRED, Addition, Schema, SchemaError, join_path
+from logloom.sinks.tables import Batch, Check, ConcurrentRewrite, Table
+
+# Spark handles nested types by recursion and runs out of stack on much deeper ones, so they cannot become columns.
+STORABLE_LEVELS = 110
+
+_BESIDE_ENTRY = """
+    overflow array<struct<path: string, reason: string, pointer: string, json: string>>,
+    loaded struct<sequence: bigint, batch: string, position: bigint>,
+    day date
+"""
 
 
 @dataclass(frozen=True)
 class Widening:
-    """The schema that a batch is judged by, the fields which it added, and why it left some out, if so."""
+    """The schema that a batch is judged by, and the fields which it added."""
 
     schema: Schema
     added: tuple[Addition, ...] = ()
-    problem: str | None = None
+
+    @property
+    def problem(self) -> str | None:
+        too_deep = any(len(addition.keys) > STORABLE_LEVELS for addition in self.added)
+        return f"records with more than {STORABLE_LEVELS} levels cannot be stored" if too_deep else None
 
     def to_notes(self) -> dict:
-        return {"schema": self.schema.to_json(), "added": self.added, "problem": self.problem}
+        return {"schema": self.schema.to_json(), "added": self.added}
 
     @classmethod
     def from_notes(cls, notes: dict) -> Widening:
         added = tuple(Addition(tuple(keys), *rest) for keys, *rest in notes["added"])
-        return cls(Schema.from_json(notes["schema"]), added, notes["problem"])
+        return cls(Schema.from_json(notes["schema"]), added)
 
 
 @dataclass(frozen=True)
 class Definition:
-    """One version of a table's definition."""
+    """One version of a table's definition. `generation` names the folder of its rows once it has been migrated."""
 
     widening: Widening
     batch: str | None = None
     description: str | None = None
     labels: Mapping[str, str] = field(default_factory=dict)
+    generation: str | None = None
 
 
 class LogTable(Table):
-    """Rows of `origin`, `source_id` and the typed record `entry`.
+    """Rows of `origin`, `source_id` and the typed record `entry`, in folders by the `day` on which they arrived.
+
+    `overflow` holds what a salvaged record has beyond its entry, and `loaded` sorts the rows in the order of loading.
 
     Definitions are kept as `_schema/version=<n>/`, each with a `schema.json` field list. A version
     can be published only once, so of two writers that widen the table at the same time one wins and
     the other plans again on top of it. Old files stay as they are and read null in later fields.
     """
 
+    # Rows come roughly in time order, so a task has few days, and a shuffle would gain nothing.
+    gathers_partitions = False
+
     def __init__(self, folder: Folder, name: str):
-        super().__init__(folder)
+        super().__init__(folder, partition_by=["day"])
         self.name = name
         self._versions: list[Definition] = []
 
@@ -65,7 +87,7 @@ class LogTable(Table):
         versions = list(self._versions)
         while (folder := self._version_folder(len(versions))).exists():
             notes = (folder / "definition.json").read_json()
-            about = notes["batch"], notes["description"], notes["labels"]
+            about = notes["batch"], notes["description"], notes["labels"], notes["generation"]
             versions.append(Definition(Widening.from_notes(notes), *about))
         self._versions = versions
         return versions
@@ -81,23 +103,51 @@ class LogTable(Table):
 
     def declare(self, schema: Schema) -> None:
         """Create the table, or add the fields that its schema file has gained since."""
+
+        def gained(current: Schema) -> list[Addition]:
+            added = schema.missing_from(current)
+            new_keys = {addition.keys for addition in added}
+            for keys, _, mode, _ in added:
+                if mode == REQUIRED and keys[:-1] not in new_keys:
+                    raise SchemaError(f"the table's rows lack the REQUIRED field {join_path(keys)}; migrate it instead")
+            return added
+
         if not self.create(schema):
-            self.widen(None, schema.missing_from)
+            self.widen(None, gained)
 
-    def widen(
-        self, batch: Batch | None, propose: Callable[[Schema], Sequence[Addition]], problem: str | None = None
-    ) -> Widening:
+    def widen(self, batch: Batch | None, propose: Callable[[Schema], Sequence[Addition]]) -> Widening:
         """Add the fields that `propose` finds for the current schema, creating the table if it is missing."""
         while True:
             versions = self.versions()
             last = versions[-1] if versions else Definition(Widening(Schema()))
             added = tuple(propose(last.widening.schema))
-            widening = Widening(last.widening.schema.widened(added), added, problem)
+            widening = Widening(last.widening.schema.widened(added), added)
             if versions and not added:
                 return widening
-            if self._publish(len(versions), Definition(widening, batch and str(batch), last.description, last.labels)):
+            if self._publish(len(versions), replace(last, widening=widening, batch=batch and str(batch))):
                 return widening
 
+    def migrate(self, schema: Schema, write: Callable[[DataFrame, Table], None]) -> None:
+        """Let `write` copy the rows into a new generation, then switch to that and to `schema` in one step.
+
+        The generation is named after the table's state and the schema, so a retry finds what it has written.
+        """
+        versions, batches = self.versions(), self.batches()
+        generation = hashlib.sha256(f"{len(versions)} {batches} {schema.to_json()}".encode()).hexdigest()[:32]
+        write(self.read(batches), Table(self._folder_of_generation(generation), partition_by=self.partition_by))
+        definition = replace(versions[-1], widening=Widening(schema), batch=None, generation=generation)
+        if self.batches() != batches or not self._publish(len(versions), definition):
+            raise ConcurrentRewrite(self.folder.path)
+
+    def generations(self) -> list[Folder]:
+        """The folders that have held the table's batches, ending with the present one."""
+        names = dict.fromkeys([None, *(version.generation for version in self.versions())])
+        return [self._folder_of_generation(name) for name in names]
+
+    def superseded_paths(self) -> list[str]:
+        migrated = [(folder / name).path for folder in self.generations()[:-1] for name in folder.names("batch=")]
+        return migrated + super().superseded_paths()
+
     def decided_for(self, batch: Batch) -> Widening | None:
         """What an earlier attempt at `batch` decided. A retry must judge its rows in the same way."""
         if self.has(batch):
@@ -105,22 +155,49 @@ class LogTable(Table):
         return next((version.widening for version in self.versions() if version.batch == str(batch)), None)
 
     def append_entries(self, rows: DataFrame, batch: Batch, widening: Widening, check: Check | None = None) -> bool:
-        """Append rows whose `entry` has the type of `widening.schema`."""
-        return self.append(rows.select("origin", "source_id", "entry"), batch, widening.to_notes(), check)
+        """Append rows whose `entry` has the type of `widening.schema`.
+
+        Their sequence number is higher than that of every batch published before, whatever any clock says.
+        """
+        loaded = F.struct(
+            F.lit((len(self.versions()) << 32) + self._listing().n_written).cast("bigint").alias("sequence"),
+            F.lit(str(batch)).alias("batch"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        return self.append(rows.withColumn("loaded", loaded), batch, widening.to_notes(), check)
+
+    def append_empty_file(self, batch: Batch) -> bool:
+        """Show the schema to readers that know nothing of this library."""
+
+        def fill(staging: Folder) -> None:
+            self.read([]).drop("day").write.parquet((staging / "day=1970-01-01").path)
+
+        return self._folder_of(batch).publish(fill)
 
     def append_records(self, rows: DataFrame, batch: Batch, widening: Widening) -> bool:
-        """Append rows whose `record` is known to fit `widening.schema`."""
-        entries = rows.withColumn("entry", F.col("record").cast(widening.schema.to_spark()))
-        return self.append_entries(entries, batch, widening)
+        """Append rows whose `record`, with the text `json`, is known to fit `widening.schema`."""
+        return self.append_entries(rows.withColumn("entry", typed_entry(widening.schema)), batch, widening)
+
+    @property
+    def _root(self) -> Folder:
+        return self.generations()[-1]
+
+    def _folder_of_generation(self, name: str | None) -> Folder:
+        return self.folder if name is None else self.folder / "_generations" / name
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        others, given = struct_type(_BESIDE_ENTRY), set(rows.columns)
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in others if column.name not in given}
+        return rows.withColumns(nulls).select("origin", "source_id", "entry", *others.names)
 
     def _read_columns(self, batches: Sequence[Batch]) -> StructType:
-        columns = StructType().add("origin", "string").add("source_id", "long")
-        return columns.add("entry", self.schema().to_spark())
+        columns = StructType().add("origin", "string").add("source_id", "long").add("entry", self.schema().to_spark())
+        return StructType([*columns, *struct_type(_BESIDE_ENTRY)])
 
     def _publish(self, version: int, definition: Definition) -> bool:
         def fill(staging: Folder) -> None:
             (staging / "schema.json").write_text(definition.widening.schema.to_json())
-            about = {"batch": definition.batch, "description": definition.description, "labels": definition.labels}
+            about = {name: getattr(definition, name) for name in ("batch", "description", "labels", "generation")}
             (staging / "definition.json").write_json({"name": self.name, **about, **definition.widening.to_notes()})
 
         return self._version_folder(version).publish(fill)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.folders import Folder, folder_name
@@ -34,27 +33,52 @@ class Queue(Table):
         listing = self._deliver_last(job, deliver)
         if not listing.live:
             return
-        with cached(decide(self.read(listing.live))) as decided:
-            n_rows, n_leaving = decided.agg(F.count("*"), F.count_if("leaves")).first()
-            if not (n_rows if update_staying else n_leaving):
-                return
-            leaving = decided.where("leaves").drop("leaves")
+        waiting = self.read(listing.live)
+        decided = decide(waiting)
+        if (waiting if update_staying else decided.where("leaves")).isEmpty():
+            return
 
-            def fill(staging: Folder, notes: dict) -> None:
-                staying = decided.where(~F.col("leaves").eqNullSafe(True))
-                self._fill(staging, staying, {**notes, "job": job, "leaving": leaving.schema.jsonValue()})
-                leaving.write.parquet((staging / _LEAVING).path)
+        def fill(staging: Folder, notes: dict) -> None:
+            leaving, staying = decided.where("leaves").drop("leaves"), decided.where("leaves IS NOT TRUE")
+            self._fill(staging, staying, {**notes, "job": job, "leaving": leaving.schema.jsonValue()})
+            leaving.write.parquet((staging / _LEAVING).path)
 
+        with cached(decided):
             self._supersede(listing, fill)
         self._deliver_last(job, deliver)
 
+    def release(self, job: str, condition: str, deliver: Deliver) -> None:
+        """`settle` by a SQL condition on the rows alone, which is stored instead of a copy of those that leave."""
+        listing = self._deliver_last(job, deliver)
+        waiting = self.read(listing.live)
+        if waiting.where(condition).isEmpty():
+            return
+        staying = waiting.where(f"({condition}) IS NOT TRUE")
+        verdict = {"job": job, "batches": [str(batch) for batch in listing.live], "condition": condition}
+        self._supersede(listing, lambda staging, notes: self._fill(staging, staying, notes | verdict))
+        self._deliver_last(job, deliver)
+
+    def consolidate(self) -> None:
+        if not self._is_unsettled(self._listing()):
+            super().consolidate()
+
+    def superseded_paths(self) -> list[str]:
+        return [] if self._is_unsettled(self._listing()) else super().superseded_paths()
+
+    def _is_unsettled(self, listing: Listing) -> bool:
+        return "job" in listing.notes and not (self._folder_of(listing.rewrite) / _DELIVERED).exists()
+
     def _deliver_last(self, job: str, deliver: Deliver) -> Listing:
         listing = self._listing()
-        if "leaving" in listing.notes and not (done := self._folder_of(listing.rewrite) / _DELIVERED).exists():
-            if listing.notes["job"] != job:
-                raise UnfinishedDelivery(f"run {listing.notes['job']} again: it left {self.folder.path} unsettled")
-            reader = self.spark.read.schema(StructType.fromJson(listing.notes["leaving"]))
-            batch = Batch(f"settled.{folder_name(self.folder.name)}", listing.rewrite.number)
-            deliver(reader.parquet((done.parent / _LEAVING).path), batch)
-            done.write_text("")
+        if self._is_unsettled(listing):
+            notes, folder = listing.notes, self._folder_of(listing.rewrite)
+            if notes["job"] != job:
+                raise UnfinishedDelivery(f"run {notes['job']} again: it left {self.folder.path} unsettled")
+            if "condition" in notes:
+                leaving = self.read([Batch.parse(name) for name in notes["batches"]]).where(notes["condition"])
+            else:
+                reader = self.spark.read.schema(StructType.fromJson(notes["leaving"]))
+                leaving = reader.parquet((folder / _LEAVING).path)
+            deliver(leaving, Batch(f"settled.{folder_name(self.folder.name)}", listing.rewrite.number))
+            (folder / _DELIVERED).write_text("")
         return listing

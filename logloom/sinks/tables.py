@@ -1,7 +1,7 @@
 """Parquet tables to which a retried job can write again without doubling a row.
 
     <table>/batch=<writer>-<number>/     rows appended by one micro-batch or batch job
-    <table>/batch=rewrite-<number>/      rows that stand for all batches named in its notes
+    <table>/batch=rewrite-<number>/      rows that stand for the batches which its notes mark as absorbed
 
 Spark writes the files and a rename makes their folder visible. A batch that exists is never written
 again, and nothing is overwritten or deleted, so a reader never loses files under a running query.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,14 +47,6 @@ class Batch:
         writer, _, number = name.rpartition("-")
         return cls(writer, int(number))
 
-    @classmethod
-    def of_input(cls, job: str, rows: DataFrame) -> Batch:
-        """Named after the input files, so that running a job on the same files again is a retry."""
-        files = sorted(rows.inputFiles())
-        if not files and not rows.isEmpty():
-            raise ValueError("rows that do not come from files need an explicit batch name")
-        return cls(job).part("\n".join(files))
-
     def part(self, label: str) -> Batch:
         """The name of one of several writes that this batch makes to the same table."""
         return Batch(f"{self.writer}.{hashlib.sha256(label.encode()).hexdigest()[:16]}", self.number)
@@ -68,6 +60,11 @@ class Listing(NamedTuple):
     rewrite: Batch | None
     notes: dict
 
+    @property
+    def n_written(self) -> int:
+        """How many batches the table has ever had. It does not fall when superseded folders are expired."""
+        return self.notes.get("n_absorbed", 0) + len(self.live)
+
     def rewritten_for(self, step: Batch | None) -> bool:
         return step is not None and self.notes.get("step") == str(step)
 
@@ -76,9 +73,12 @@ class Table:
     """A Parquet table. Without declared `columns` it has those of its latest batch.
 
     A `sparse` table takes a small share of a large input. Its rows are gathered before they are
-    written, or every input split would leave a tiny file.
+    written, or every input split would leave a tiny file, and a batch without rows leaves no folder.
     """
 
+    # Whether the rows of each partition are brought together before they are appended.
+    gathers_partitions = True
+
     def __init__(
         self,
         folder: Folder,
@@ -117,13 +117,14 @@ class Table:
         columns = self._read_columns(batches)
         if not batches:
             return local_frame(self.spark, [], columns)
-        paths = [self._folder_of(batch).path for batch in batches]
-        if self.partition_by:
-            return self._reader(columns).load(paths, basePath=self.folder.path).select(*columns.names)
-        return self._reader(columns).load(paths)
+        root = self._root.path
+        return self._load([f"{root}/{_PREFIX}{batch}" for batch in batches], columns, root)
 
     def append(self, rows: DataFrame, batch: Batch, notes: dict | None = None, check: Check | None = None) -> bool:
-        """Add rows as `batch`; False if it is there already."""
+        """Add rows as `batch`; False if it is there already, or if a sparse table is given no rows."""
+        if self.sparse and not self.has(batch) and rows.isEmpty():
+            self.folder.create()
+            return False
         return self._folder_of(batch).publish(lambda staging: self._fill(staging, rows, notes or {}, check))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], check: Check | None = None) -> None:
@@ -136,15 +137,42 @@ class Table:
         """`rewrite` with rows that do not depend on the old ones."""
         self._supersede(self._listing(), lambda staging, notes: self._fill(staging, rows, notes, check))
 
+    def consolidate(self) -> None:
+        """Merge the batches appended since the last rewrite into one with large files; jobs may go on appending.
+
+        Earlier rewrites are not read again, so a daily run costs one day's rows and leaves one folder a day.
+        """
+        listing = self._listing()
+        appended = listing._replace(live=[batch for batch in listing.live if batch.writer != _REWRITE])
+        if len(appended.live) > 1:
+            rows = self.read(appended.live).hint("rebalance", *self.partition_by)
+            self._supersede(appended, lambda staging, notes: self._fill(staging, rows, notes))
+
+    def live_files_condition(self) -> str:
+        """SQL that is true for the rows of the present live batches, and of those appended later."""
+        listing = self._listing()
+        batch = f"regexp_extract(_metadata.file_path, '.*/{_PREFIX}([^/]*)-([0-9]+)/', %d)"
+        writer, number = batch % 1, f"try_cast({batch % 2} AS bigint)"
+        absorbed = listing.notes.get("absorbed", {})
+        gone = [f"{writer} = '{name}' AND {number} <= {last}" for name, last in absorbed.items()]
+        unknown = f"{writer} = '{_REWRITE}' AND {number} > {listing.rewrite.number if listing.rewrite else -1}"
+        return f"NOT ({' OR '.join([unknown, *gone])})"
+
+    @property
+    def _root(self) -> Folder:
+        """Where the batches are."""
+        return self.folder
+
     def _supersede(self, listing: Listing, fill: Callable[[Folder, dict], None], step: Batch | None = None) -> None:
         """Publish the next rewrite. Batches appended since `listing` was taken stay live beside it."""
         absorbed = {**listing.notes.get("absorbed", {}), **{batch.writer: batch.number for batch in listing.live}}
         target = self._folder_of(Batch(_REWRITE, listing.rewrite.number + 1 if listing.rewrite else 0))
-        if not target.publish(lambda staging: fill(staging, {"absorbed": absorbed, "step": step and str(step)})):
+        notes = {"absorbed": absorbed, "n_absorbed": listing.n_written, "step": step and str(step)}
+        if not target.publish(lambda staging: fill(staging, notes)):
             raise ConcurrentRewrite(self.folder.path)
 
     def _listing(self) -> Listing:
-        batches = sorted(Batch.parse(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX))
+        batches = sorted(Batch.parse(name.removeprefix(_PREFIX)) for name in self._root.names(_PREFIX))
         rewrite = max((batch for batch in batches if batch.writer == _REWRITE), default=None)
         listing = Listing([], [], rewrite, self.notes(rewrite) if rewrite else {})
         absorbed = listing.notes.get("absorbed", {})
@@ -165,18 +193,20 @@ class Table:
         self._write_files(rows, staging.path)
         (staging / _NOTES).write_json({**notes, "columns": rows.schema.jsonValue()})
         if check is not None:
-            check(self._reader(rows.schema).load(staging.path))
+            check(self._load([staging.path], rows.schema, staging.path))
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by or self.sparse:
+        if self.sparse or (self.partition_by and self.gathers_partitions):
             # Unlike a repartition, a rebalance merges small outputs and splits a hot partition value.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
-    def _reader(self, columns: StructType) -> DataFrameReader:
-        return self.spark.read.format("parquet").schema(columns)
+    def _load(self, paths: list[str], columns: StructType, root: str) -> DataFrame:
+        if self.partition_by:
+            return self.spark.read.load(paths, "parquet", columns, basePath=root).select(*columns.names)
+        return self.spark.read.load(paths, "parquet", columns)
 
     def _read_columns(self, batches: Sequence[Batch]) -> StructType:
         if self.columns is not None:
@@ -186,4 +216,4 @@ class Table:
         return StructType.fromJson(self.notes(batches[-1])["columns"])
 
     def _folder_of(self, batch: Batch) -> Folder:
-        return self.folder / f"{_PREFIX}{batch}"
+        return self._root / f"{_PREFIX}{batch}"

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.folders import Folder, folder_name
-from logloom.session import configure
+from logloom.session import configure_for_tables
 from logloom.sinks.json_log import JsonLog, TeamLogs
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.queues import Queue
@@ -40,7 +41,7 @@ class Warehouse:
     """One root folder, on a file system that all executors share."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = configure(spark)
+        self.spark = configure_for_tables(spark)
         self.folder = Folder(spark, root)
         self._log_tables: dict[str, LogTable] = {}
 
@@ -51,7 +52,7 @@ class Warehouse:
         self.rejected_rows = self.queue("rejected_rows", REFUSED_ROW_COLUMNS)
         self.labelled_logs = self.table("labelled_logs")
         self.load_audit = self.table("load_audit", LOAD_AUDIT_COLUMNS)
-        self.recovery_audit = self.table("recovery_audit", RECOVERY_AUDIT_COLUMNS)
+        self.recovery_audit = self.summary("recovery_audit", RECOVERY_AUDIT_COLUMNS, _one_row_per_window)
 
     def table(
         self, name: str, columns: str | None = None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -75,7 +76,29 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """The batch folders, of all tables, that a rewrite has made unnecessary."""
-        return [path for name in self.folder.names() for path in Table(self.folder / name).superseded_paths()]
+        tables = [*(Queue(self.folder / name) for name in self.folder.names()), *self.log_tables()]
+        return [path for table in tables for path in table.superseded_paths()]
+
+    def consolidate(self) -> None:
+        """Merge the small batches that streams have appended. `failed_rows` is left alone: a stream reads it."""
+        shared = [self.enriched_log, self.quarantine, self.rejected_rows, self.load_audit, self.recovery_audit]
+        for table in [*shared, *self.log_tables()]:
+            table.consolidate()
 
     def checkpoint(self, job: str) -> str:
         return (self.folder / "checkpoints" / folder_name(job)).path
+
+
+def load_outcome(n_in: Column, n_loaded: Column) -> Column:
+    return F.when(n_loaded == n_in, "complete").when(n_loaded == 0, "failed").otherwise("partial")
+
+
+def _one_row_per_window(audit: DataFrame) -> DataFrame:
+    """Late rows and replays load a window in several goes."""
+    counts = ("n_in", "n_loaded", "n_rejected", "n_unreadable", "n_fields_added")
+    return audit.groupBy("destination", "window_start").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("n_fields").alias("n_fields"),
+        load_outcome(F.sum("n_in"), F.sum("n_loaded")).alias("outcome"),
+        F.max("error").alias("error"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.folders import Folder
 from logloom.frames import deal_out, missing_tasks
-from logloom.session import configure
+from logloom.session import configure, configure_for_tables, task_slots
 
 MESSAGE_COLUMNS = (
     "message_id bigint, publish_time timestamp, ordering_key string, attributes map<string,string>, data binary"
@@ -42,8 +42,7 @@ def stream_files(
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     else:
-        slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        reader = reader.option("maxBytesPerTrigger", slots * BATCH_BYTES_PER_SLOT)
+        reader = reader.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_SLOT)
     if Folder(spark, path).is_file():
         # The file source accepts folders and patterns only, so a single file is named by a pattern.
         path = re.sub(r"[^/]$", r"[\g<0>]", path)
@@ -85,7 +84,7 @@ def stream_updates(spark: SparkSession, path: str, max_files: int | None = None)
 
 def read_stored_logs(spark: SparkSession, path: str) -> DataFrame:
     """Rows of `row_id` and a typed `entry`, whose fields are taken from the files."""
-    return configure(spark).read.parquet(path)
+    return configure_for_tables(spark).read.parquet(path)
 
 
 def _format_of(path: str) -> str:

@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.session import configure
+from logloom.session import configure, task_slots
+
+MESSAGES_PER_SLOT = 100_000
 
 _OFFSET_BITS = 48
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, max_messages: int | None = None) -> DataFrame:
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    if max_messages is not None:
-        options["maxOffsetsPerTrigger"] = str(max_messages)
-    return as_messages(configure(spark).readStream.format("kafka").options(includeHeaders=True, **options).load())
+    reader = configure(spark).readStream.format("kafka").options(**topic_options(spark, servers, topic, max_messages))
+    return as_messages(reader.load())
+
+
+def topic_options(spark: SparkSession, servers: str, topic: str, max_messages: int | None = None) -> dict[str, str]:
+    """Read from the start, in micro-batches of `max_messages` or else of a size that the cluster can cache."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_messages or task_slots(spark) * MESSAGES_PER_SLOT),
+    }
 
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records of one topic in the message envelope. Partition and offset together are the id."""
-    headers = F.transform("headers", lambda header: F.struct(header.key, header.value.cast("string")))
+    latest_first = F.reverse("headers")
+
+    def last_value(key: Column) -> Column:
+        return F.struct(key, F.filter(latest_first, lambda header: header.key == key)[0].value.cast("string"))
+
+    headers = F.transform(F.array_distinct("headers.key"), last_value)
     return records.select(
         (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),

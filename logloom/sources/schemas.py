@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.folders import Folder
-from logloom.frames import collect_at_most
 from logloom.schema import Schema
 from logloom.sources.files import read_files
 
-# Jobs hold one schema per destination table in memory and refuse to run on more tables than this.
-MAX_TABLES = 10_000
-
 
 def read_schema_file(spark: SparkSession, path: str) -> Schema:
     return Schema.from_json(Folder(spark, path).read_text())
@@ -19,10 +15,10 @@ def read_schema_file(spark: SparkSession, path: str) -> Schema:
 
 def read_schema_table(spark: SparkSession, path: str) -> dict[str, Schema]:
     """The schemas in a Parquet table of `table_name` and `schema_json`. One malformed schema fails them all."""
-    rows = collect_at_most(read_files(spark, path, "table_name string, schema_json string"), MAX_TABLES, "tables")
+    rows = read_files(spark, path, "table_name string, schema_json string").collect()
     return {name: Schema.from_json(text) for name, text in sorted(rows)}
 
 
 def destinations(rows: DataFrame) -> list[str]:
     """The names of the tables that the rows are meant for."""
-    return sorted(name for (name,) in collect_at_most(rows.select("destination").distinct(), MAX_TABLES, "tables"))
+    return sorted(name for (name,) in rows.select("destination").distinct().collect())

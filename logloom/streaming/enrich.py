@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import cached, materialize, spread, union_all
+from logloom.frames import cached, materialize, recorded_intermediates, spread, union_all
 from logloom.functions.labels import CONSTANT_LABELS
 from logloom.functions.times import plus_minutes
 from logloom.operators.deliveries import first_deliveries
@@ -15,12 +16,13 @@ from logloom.operators.enrich import QUARANTINE, UNKNOWN_PROJECT, apply_labels,
 from logloom.operators.history import label_changes, match_as_published
 from logloom.operators.joins import lookup
 from logloom.operators.parse import parse_records, promote_attributes
-from logloom.operators.projects import first_appearances, last_updates, listed_labels
+from logloom.operators.projects import first_appearances, listed_labels
 from logloom.plans.enrichment import EXPIRED, as_first_logged, publish_enriched, without_spare_bytes
+from logloom.sinks.queues import UnfinishedDelivery
 from logloom.sinks.tables import Batch
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import MESSAGE_COLUMNS, UPDATE_COLUMNS
-from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, Progress, StreamOptions, is_past, run_stream
+from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, StreamOptions, run_stream
 
 DEFAULT_HOLD_MINUTES = 10
 
@@ -63,14 +65,17 @@ def enrich_stream_as_published(
     Each batch looks for new updates and rebuilds the lookup table only if there are any. So changes
     take effect without a restart, and a late message still gets the labels of its own time.
     """
-    changes, built_from = None, None
+    changes, built_from, stored_in = None, None, []
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        nonlocal changes, built_from
+        nonlocal changes, built_from, stored_in
         updates = read_updates()
         fingerprint = updates.agg(F.count("*"), F.bit_xor(F.xxhash64("update_id"))).first()
         if fingerprint != built_from:
-            changes, built_from = label_changes(listings, updates), fingerprint
+            for outdated in stored_in:
+                outdated.remove()
+            with recorded_intermediates() as stored_in:
+                changes, built_from = label_changes(listings, updates), fingerprint
         matched = mark_unknown(match_as_published(rows, changes))
         publish_enriched(apply_labels(matched, constants), warehouse, batch)
 
@@ -90,12 +95,14 @@ def enrich_stream_with_hold(
     """Enrich a stream, holding messages of unlisted projects until the project appears among the updates.
 
     A held message gets the labels of its project's first update if that is at most `hold_minutes`
-    after the message; otherwise it is quarantined as `expired`. Either is decided once the updates,
-    which may be `delay_minutes` out of order, have passed that time. Held messages wait in a table
-    rather than in a stream-stream join, whose watermark would drop late ones.
+    after the message; otherwise it is quarantined as `expired`. Either is decided when all input is
+    read and either no more will come or that time is `delay_minutes` past. An expired message is still
+    released if an update that was in time arrives after all. Held messages wait in a table rather than
+    in a stream-stream join, whose watermark would drop late ones.
     """
+    job, deadline = "enrich-with-hold", plus_minutes("publish_time", hold_minutes)
     held = warehouse.queue("held_messages", f"{MESSAGE_COLUMNS}, project_id string")
-    changes = warehouse.summary("first_and_last_updates", UPDATE_COLUMNS, _first_and_last, large=True)
+    changes = warehouse.summary("first_updates", UPDATE_COLUMNS, first_appearances, large=True)
     projects = materialize(listed_labels(listings))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -108,31 +115,26 @@ def enrich_stream_with_hold(
             held.append(enriched.where(unknown), batch)
             warehouse.quarantine.append(enriched.where(F.col("reason").isNotNull() & ~unknown), batch)
 
-    def settle(progress: Progress) -> None:
-        known = changes.read()
-
-        def decide(waiting: DataFrame) -> DataFrame:
-            deadline = plus_minutes("publish_time", hold_minutes)
-            in_time = F.col("changed_at") <= deadline
-            return lookup(waiting, first_appearances(known), "project_id").select(
-                *waiting.columns,
-                F.when(in_time, F.col("update_id")).alias("update_id"),
-                F.when(in_time, F.col("changed_at")).alias("labelled_at"),
-                F.when(in_time, F.col("labels")).alias("project_labels"),
-                is_past(F.least("changed_at", deadline), progress, known, "changed_at", delay_minutes).alias("leaves"),
-            )
-
-        def deliver(decided: DataFrame, batch: Batch) -> None:
-            expired = F.when(F.col("project_labels").isNull(), EXPIRED)
-            rows = parse_records(spread(decided), paths=()).withColumn("reason", expired)
-            publish_enriched(apply_labels(rows, constants), warehouse, batch)
-
-        held.settle("enrich-with-hold", decide, deliver)
+    def decide(waiting: DataFrame, leaves: Column) -> DataFrame:
+        first = changes.read().select("project_id", "update_id", "changed_at", "labels")
+        in_time = F.col("changed_at") <= deadline
+        found = {"update_id": "update_id", "labelled_at": "changed_at", "project_labels": "labels"}
+        rows = lookup(waiting.drop("update_id"), first, "project_id")
+        rows = rows.withColumns({name: F.when(in_time, F.col(source)) for name, source in found.items()})
+        return rows.withColumn("leaves", leaves)
+
+    def deliver(decided: DataFrame, batch: Batch) -> None:
+        expired = F.when(F.col("project_labels").isNull(), EXPIRED)
+        rows = parse_records(spread(decided), paths=()).withColumn("reason", expired)
+        publish_enriched(apply_labels(rows, constants), warehouse, batch)
+
+    def settle(read_before: int) -> None:
+        rescued = (F.col("reason") == EXPIRED) & F.col("project_labels").isNotNull()
+        due = F.unix_seconds(F.least("changed_at", deadline)) < read_before
+        # While a replay is moving rows out of the quarantine, the second look can wait for the next turn.
+        with suppress(UnfinishedDelivery):
+            warehouse.quarantine.settle(job, lambda rows: decide(rows, rescued), deliver)
+        held.settle(job, lambda rows: decide(rows, due), deliver)
 
     both = union_all([messages, updates.select(F.struct(*updates.columns).alias("update"))])
     run_stream(both, handle, options, settle=settle, delay_minutes=delay_minutes)
-
-
-def _first_and_last(updates: DataFrame) -> DataFrame:
-    """A project's first update labels its held messages; the last one shows how far the updates have come."""
-    return first_appearances(updates).unionByName(last_updates(updates))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logloom.folders import partition_name
 from logloom.frames import spread
@@ -13,7 +12,7 @@ from logloom.plans.recover import recover_rows
 from logloom.sinks.tables import Batch, Table
 from logloom.sinks.warehouse import Warehouse
 from logloom.sources.files import FAILED_ROW_COLUMNS
-from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, Progress, StreamOptions, is_past, run_stream
+from logloom.streaming.runner import DEFAULT_DELAY_MINUTES, StreamOptions, run_stream
 
 WINDOWED_COLUMNS = f"{FAILED_ROW_COLUMNS}, window_start timestamp, window_end timestamp"
 
@@ -42,23 +41,21 @@ def recover_stream(
     window_minutes: float = DEFAULT_WINDOW_MINUTES,
     delay_minutes: float = DEFAULT_DELAY_MINUTES,
     stop_on_error: bool = False,
+    typed_times: bool = False,
 ) -> None:
-    """Recover failed rows window by window, in time order.
+    """Recover failed rows window by window, in time order; see `recover_rows` for the options.
 
-    Rows wait until their window has been over for `delay_minutes`, so the result does not depend on
-    how they were cut into micro-batches. A row later than that is not dropped: it is recovered as a
-    further batch of its window, against the schema that the table has by then.
+    Rows wait until all input is read and either no more will come or their window has been over for `delay_minutes`.
+    So the result depends neither on their order nor on how they were cut into micro-batches. A row that arrives
+    after its window was recovered is not dropped: it is judged by the schema that the table has by then.
     """
     waiting = warehouse.queue("open_windows", WINDOWED_COLUMNS, sparse=False)
 
-    def settle(progress: Progress) -> None:
-        def decide(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("leaves", is_past(F.col("window_end"), progress, rows, "failed_at", delay_minutes))
+    def deliver(rows: DataFrame, batch: Batch) -> None:
+        recover_rows(spread(rows), warehouse, batch, stop_on_error, typed_times)
 
-        def deliver(rows: DataFrame, batch: Batch) -> None:
-            recover_rows(spread(rows), warehouse, batch, stop_on_error)
-
-        waiting.settle("recover", decide, deliver)
+    def settle(read_before: int) -> None:
+        waiting.release("recover", f"unix_seconds(window_end) <= {read_before}", deliver)
 
     windowed = with_window(failed, window_minutes)
     run_stream(windowed, waiting.append, options, settle=settle, delay_minutes=delay_minutes)

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.folders import Folder
-from logloom.frames import cached
-from logloom.functions.times import plus_minutes
+from logloom.frames import cached, temporary_intermediates
 from logloom.sinks.tables import Batch
 
-# How far out of order rows may arrive before a job that waits for them goes ahead.
+# How long after its own time a row may arrive before an endless job that waits for it goes ahead.
 DEFAULT_DELAY_MINUTES = 1.0
 
+# In epoch seconds, later than any row.
+END_OF_TIME = 2**62
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,7 +29,7 @@ class StreamOptions:
 
     With `interval_seconds` it starts a micro-batch that often until it is stopped. Without, it reads
     what has arrived and returns; `flush` then says that no more input will come, so that jobs which
-    wait for late rows decide on all of theirs.
+    wait for late rows decide on all of theirs. Without `flush` they decide on none.
     """
 
     checkpoint: str
@@ -35,30 +37,26 @@ class StreamOptions:
     flush: bool = True
 
 
-class Progress(Enum):
-    """How much of its input a job has read."""
-
-    BEHIND = auto()
-    CAUGHT_UP = auto()
-    FINISHED = auto()
-
-
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], None],
     options: StreamOptions,
     stateful: bool = False,
-    settle: Callable[[Progress], None] | None = None,
+    settle: Callable[[int], None] | None = None,
     delay_minutes: float = 0,
 ) -> None:
     """Call `handle` on every micro-batch, and `settle` now and then or at the end of the input.
 
-    Rows that wait for `delay_minutes` anyway are settled only twice in that time, as each turn copies them.
+    `settle` gets the time, in epoch seconds, before which all rows have been read: `delay_minutes` before the last
+    moment at which no input was unread, or `END_OF_TIME`. The times in the rows play no part, so the order of a
+    backlog decides nothing. Rows that wait that long anyway are settled only twice in that time.
+
     A batch is named after the query's id and its number. A retry has the same name, while a job
     that starts from a new checkpoint cannot collide with the batches of an earlier one.
     """
     metadata = Folder(stream.sparkSession, options.checkpoint) / "metadata"
 
+    @temporary_intermediates()
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(metadata.read_json()["id"], number)
         _log.info("batch %s", batch)
@@ -70,29 +68,45 @@ def run_stream(
             rows.count()
             handle(rows, batch)
 
+    def start(**trigger: object) -> StreamingQuery:
+        writer = stream.writeStream.option("checkpointLocation", options.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+    def read_all_there_is() -> None:
+        query = start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     interval = options.interval_seconds
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-    writer = stream.writeStream.option("checkpointLocation", options.checkpoint)
-    query = writer.trigger(**trigger).foreachBatch(on_batch).start()
+    if interval is None:
+        read_all_there_is()
+        if settle is not None and options.flush:
+            with temporary_intermediates():
+                settle(END_OF_TIME)
+        return
+
+    every_interval = {"processingTime": f"{interval} seconds"}
+    running = start(**every_interval)
     try:
-        if interval is None or settle is None:
-            query.awaitTermination()
-        else:
-            while not query.awaitTermination(max(interval, delay_minutes * 60 / 2)):
-                idle = query.lastProgress is not None and not query.status["isDataAvailable"]
-                settle(Progress.CAUGHT_UP if idle else Progress.BEHIND)
+        while settle is not None and not running.awaitTermination(max(interval, delay_minutes * 60 / 2)):
+            read_up_to = time.time() - interval
+            if running.lastProgress is None or running.status["isDataAvailable"]:
+                # A busy stream cannot tell how far behind it is, so it is made to catch up.
+                _stop_between_batches(running, interval)
+                read_all_there_is()
+                running = start(**every_interval)
+            with temporary_intermediates():
+                settle(int(read_up_to - delay_minutes * 60))
+        running.awaitTermination()
     finally:
-        query.stop()
-    if interval is None and settle is not None:
-        settle(Progress.FINISHED if options.flush else Progress.BEHIND)
+        running.stop()
 
 
-def is_past(time: Column, progress: Progress, seen: DataFrame, column: str, delay_minutes: float) -> Column:
-    """Whether no row at or before `time` is expected any more, if rows come at most `delay_minutes` late.
-
-    The clock is the newest time in `seen`, or the wall clock once the job has read all there is.
-    """
-    if progress is Progress.FINISHED:
-        return F.lit(True)
-    now = F.current_timestamp() if progress is Progress.CAUGHT_UP else seen.agg(F.max(column)).scalar()
-    return F.coalesce(time < plus_minutes(now, -delay_minutes), F.lit(False))
+def _stop_between_batches(query: StreamingQuery, patience_seconds: float) -> None:
+    """A batch that is interrupted all the same is simply retried."""
+    deadline = time.monotonic() + patience_seconds
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()

@@ -69,4 +69,6 @@ def empty_data(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Inputs(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

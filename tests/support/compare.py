@@ -30,7 +30,7 @@ def assert_right(name, frame, data):
     if hasattr(bounds, name):
         getattr(bounds, name)(data, rows)
         return
-    if frame.schema.names[-1] == "record":
+    if frame.schema.names[-1] in ("record", "overflow"):
         rows = [(*row[:-1], row[-1] and json.loads(row[-1])) for row in rows]
     assert_same_rows(rows, getattr(expected, name)(data))
 

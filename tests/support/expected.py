@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 from tests.support import rules
 from tests.support.inputs import MAIN_TABLE, distinct
@@ -12,6 +13,7 @@ from tests.support.rules import CONSTANTS, as_text, get, grouped, labels_text, o
 
 PRINCIPAL = "protoPayload.authenticationInfo.principalEmail"
 SERVICE = "protoPayload.serviceName"
+METADATA = "protoPayload.metadata"
 
 
 def _refusal(row, data):
@@ -193,11 +195,11 @@ def failed_row_batches_stream(data):
         yield destination, start, start + timedelta(seconds=6), len(rows), n_bytes, ids
 
 
-def _recovery(data):
+def _recovery(data, typed_times=False):
     """Each window in time order: destination, start, the fields it adds, the schema then, its rows' statuses."""
     schemas = defaultdict(dict, data.schemas)
     for (destination, start), rows in grouped(data.failed, lambda f: (f.destination, f.window)).items():
-        added = rules.widen(schemas[destination], [f.record for f in rows])
+        added = rules.widen(schemas[destination], [f.record for f in rows], typed_times)
         schema = schemas[destination] = schemas[destination] | added
         statuses = [
             (f, "unreadable" if f.record is None else "rejected" if offences(f.record, schema) else "loaded")
@@ -210,6 +212,74 @@ def recover_failed_rows(data):
     return [(f.failure_id, f.destination, f.window, status) for *_, rows in _recovery(data) for f, status in rows]
 
 
+def _times(record, schema, **paths):
+    readers = {"TIMESTAMP": rules.instant, "DATE": date.fromisoformat, "TIME": str}
+    texts = [(kind, get(record, path), schema.get(tuple(path.split(".")))) for kind in paths for path in paths[kind]]
+    return [readers[kind](text) if isinstance(text, str) and field[0] == kind else None for kind, text, field in texts]
+
+
+def recover_with_typed_times(data):
+    instants = ["timestamp", f"{METADATA}.expireTime", f"{METADATA}.notBefore"]
+    paths = {"TIMESTAMP": instants, "DATE": [f"{METADATA}.billingDate"], "TIME": [f"{METADATA}.runAt"]}
+    for *_, schema, rows in _recovery(data, typed_times=True):
+        for f, status in rows:
+            yield f.failure_id, f.destination, status, *_times(f.record if status == "loaded" else {}, schema, **paths)
+
+
+def load_with_exported_schema(data):
+    added = {"checksum": "NUMERIC", "spanId": "BYTES", METADATA: "RECORD", f"{METADATA}.billingDate": "DATE"}
+    added |= {f"{METADATA}.runAt": "TIME", f"{METADATA}.notBefore": "TIMESTAMP"}
+    added |= {"receiveTimestamp": "TIMESTAMP"} if ("receiveTimestamp",) in data.declared else {}
+    schema = data.declared | {tuple(path.split(".")): (kind, "NULLABLE") for path, kind in added.items()}
+    schema |= {("insertId",): ("STRING", "REQUIRED"), ("timestamp",): ("TIMESTAMP", "REQUIRED")}
+    for m in data.messages:
+        reasons = ["unreadable"] if m.record is None else [reason for _, reason in offences(m.record, schema)]
+        record = {} if reasons else m.record
+        checksum = None if record.get("checksum") is None else Decimal(as_text(record["checksum"]))
+        times = _times(record, schema, TIMESTAMP=["timestamp", "receiveTimestamp"], DATE=[f"{METADATA}.billingDate"])
+        times += _times(record, schema, TIME=[f"{METADATA}.runAt"], TIMESTAMP=[f"{METADATA}.notBefore"])
+        yield m.message_id, min(reasons, default="loaded"), as_text(record.get("insertId")), *times, checksum
+
+
+def _salvaged(record, schema, parent=(), pointer=""):
+    """Pointer, path and value of each key that moves; None for each scalar that stays."""
+    for key, value in record.items():
+        keys, place = (*parent, key), f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}"
+        if keys not in schema or not rules.takes(schema[keys], value):
+            yield place, path_of(keys), value
+            continue
+        for number, item in enumerate(value if isinstance(value, list) else [value]):
+            inner = f"{place}/{number}" if isinstance(value, list) else place
+            yield from _salvaged(item, schema, keys, inner) if isinstance(item, dict) else [None] * (item is not None)
+
+
+def salvage_failed_rows(data):
+    for f in (f for f in data.failed if f.record is not None):
+        schema = data.schemas.get(f.destination, {})
+        parts = list(_salvaged(f.record, schema))
+        moved = list(filter(None, parts))
+        overflow = {place: value for place, _, value in moved}
+        severity = None if "/severity" in overflow else as_text(_field(f.record, schema, "severity", *rules.SCALARS))
+        paths = ",".join(sorted({path for _, path, _ in moved}))
+        yield f.failure_id, f.destination, severity, len(parts) - len(moved), len(moved), paths, overflow
+
+
+def migrate_log_table(data):
+    for row in data.rows("stored_logs"):
+        paths = "timestamp", "receiveTimestamp", "protoPayload.requestMetadata.requestAttributes.time"
+        insert_id, texts = row.entry["insertId"], [get(row.entry, path) for path in paths]
+        if insert_id is None or texts[0] is None:
+            yield row.row_id, "missing_required", insert_id, *[None] * 5
+        elif any(text is not None and rules.instant(text) is None for text in texts):
+            yield row.row_id, "type_conflict", insert_id, *[None] * 5
+        else:
+            for check in rules.present(get(row.entry, "protoPayload.authorizationInfo")):
+                del check["resourceAttributes"]
+            values = [item for _, value in rules.occurrences(row.entry) for item in rules.present(value)]
+            n_records = sum(isinstance(value, dict) for value in values)
+            yield row.row_id, "migrated", insert_id, *map(rules.instant, texts), len(values) - n_records, n_records
+
+
 def recovery_audit(data):
     for destination, start, added, schema, rows in _recovery(data):
         n = Counter(status for _, status in rows)

@@ -9,12 +9,20 @@ import json
 import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from fractions import Fraction
 
 CONSTANTS = {"seal_id": "seal999", "env": "enrich"}
 SCALARS = ("STRING", "BOOLEAN", "INTEGER", "FLOAT")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class Written(float):
+    """A number with a fraction or exponent that remembers how it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def _refuse(constant):
     raise ValueError(constant)
 
@@ -22,7 +30,8 @@ def _refuse(constant):
 def parse(data):
     """The record in a payload, or None if it is unreadable."""
     try:
-        record = json.loads(data.decode() if isinstance(data, bytes) else data, parse_constant=_refuse)
+        text = data.decode() if isinstance(data, bytes) else data
+        record = json.loads(text, parse_constant=_refuse, parse_float=Written)
     except (ValueError, TypeError):
         return None
     return record if isinstance(record, dict) else None
@@ -40,6 +49,8 @@ def string(value, path):
 
 
 def as_text(value):
+    if isinstance(value, Written):
+        return value.text
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
@@ -52,7 +63,7 @@ def type_of(value):
         return "BOOLEAN"
     if isinstance(value, int):
         return "INTEGER" if -(2**63) <= value < 2**63 else "FLOAT"
-    return {float: "FLOAT", str: "STRING", dict: "RECORD", list: "ARRAY"}[type(value)]
+    return {float: "FLOAT", Written: "FLOAT", str: "STRING", dict: "RECORD", list: "ARRAY"}[type(value)]
 
 
 def present(value):
@@ -87,8 +98,11 @@ def values_by_keys(records):
     return found
 
 
-def deduce(values):
+def deduce(values, typed_times=False):
     types = set().union(*map(types_of, values))
+    if typed_times and types == {"STRING"}:
+        classes = {time_type(text) for value in values for text in present(value)}
+        types = classes if len(classes) == 1 else types
     modes = set(map(mode_of, values)) - {None}
     if types == {"INTEGER", "FLOAT"}:
         types = {"FLOAT"}
@@ -107,12 +121,25 @@ def read_schema(fields, parent=()):
 
 def takes(field, value):
     field_type, mode = field
-    accepted = {"STRING": SCALARS, "FLOAT": ("FLOAT", "INTEGER")}.get(field_type, (field_type,))
-    return value is None or (mode_of(value) == mode and types_of(value) <= set(accepted))
+    right_mode = isinstance(value, list) == (mode == "REPEATED")
+    return value is None or (right_mode and all(_takes_item(field_type, item) for item in present(value)))
+
+
+def _takes_item(field_type, item):
+    kind = type_of(item)
+    if field_type in ("DATE", "TIME", "TIMESTAMP"):
+        return kind == "STRING" and time_type(item) == field_type
+    if field_type == "BYTES":
+        return kind == "STRING" and len(item) % 4 == 0 and re.fullmatch("[A-Za-z0-9+/]*={0,2}", item)
+    if field_type == "NUMERIC" and kind in ("INTEGER", "FLOAT"):
+        exact = Fraction(as_text(item))
+        return abs(exact) < 10**29 and (exact * 10**9).denominator == 1
+    return kind in {"STRING": SCALARS, "FLOAT": ("FLOAT", "INTEGER")}.get(field_type, (field_type,))
 
 
 def offences(record, schema, parent=()):
-    found = set()
+    required = [keys for keys, (_, mode) in schema.items() if mode == "REQUIRED" and keys[:-1] == parent]
+    found = {(path_of(keys), "missing_required") for keys in required if record.get(keys[-1]) is None}
     for key, value in record.items():
         keys = (*parent, key)
         if keys not in schema:
@@ -125,13 +152,13 @@ def offences(record, schema, parent=()):
     return found
 
 
-def widen(schema, records):
+def widen(schema, records, typed_times=False):
     """The fields that one batch of records adds to the schema."""
     added = {}
     for keys, values in sorted(values_by_keys(records).items()):
         parent = schema.get(keys[:-1]) or added.get(keys[:-1])
         if keys not in schema and (len(keys) == 1 or (parent and parent[0] == "RECORD")):
-            field = deduce(values)
+            field = deduce(values, typed_times)
             if "CONFLICT" not in field:
                 added[keys] = field
     parents = {keys[:-1] for keys in added}
@@ -162,6 +189,14 @@ def instant(text):
         return None
 
 
+def time_type(text):
+    if instant(f"{text}T00:00:00Z"):
+        return "DATE"
+    if len(text) == 8 and instant(f"2000-01-01T{text}Z"):
+        return "TIME"
+    return "TIMESTAMP" if instant(text) else "STRING"
+
+
 def day_of(text):
     time = instant(text)
     return time and time.date()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.cli import main
 from logloom.cli.commands import COMMANDS
-from tests.support.build import AUDIT_FIELDS, at, entry, message, write_tables
+from tests.support.build import AUDIT_FIELDS, add_file, at, entry, field, message, write_tables
 from tests.support.compare import rows_of
 
 
@@ -146,6 +147,36 @@ def test_import_merge_and_copy_a_table(run, warehouse):
     assert sorted(rows_of(compacted)) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("seconds_between", [0, -100])
+def test_compaction_keeps_the_later_load_whatever_the_files_times(run, spark, warehouse, tmp_path, seconds_between):
+    table, dated = warehouse.log_table(f"enriched_logs.t{-seconds_between}"), set()
+    name = f"--table t{-seconds_between}"
+    for number, severity in enumerate(["old", "older", "new"]):
+        rows = [(9 - number, entry("p", insertId="a", timestamp="t", severity=severity))]
+        run(f"import-stored {name} --stored {add_file(tmp_path / severity, 'stored_logs', rows)}")
+        for file in set(Path(table.folder.path).rglob("*.parquet")) - dated:
+            os.utime(file, (at(number * seconds_between).timestamp(),) * 2)
+            dated.add(file)
+    for lines in (["compact"], ["consolidate", "compact"]):
+        for line in lines:
+            run(line if line == "consolidate" else f"{line} {name}")
+        assert rows_of(warehouse.table("compacted_logs").read().select("entry.severity", "n_copies")) == [("new", 3)]
+
+    run(f"compact {name} --in-place")
+    run(f"register-table {name}")
+    assert rows_of(spark.table(table.name).select("severity")) == [("new",)]
+    assert loaded(table) == [(7, "stored")] and run("list-superseded").count(table.folder.path) == 4
+
+
+def test_salvage_then_migrate(run, warehouse, tmp_path):
+    run("load --input {log_messages} --schema-file {tmp}/schema.json --once")
+    run("salvage --input {tmp}/warehouse/failed_rows")
+    assert loaded(warehouse.log_table()) == [(1, "direct"), (2, "salvaged")]
+    (tmp_path / "new.json").write_text(json.dumps([field("insertId", mode="REQUIRED")]))
+    run("migrate --schema-file {tmp}/new.json")
+    assert rows_of(warehouse.log_table().read().select("entry")) == [({"insertId": "a"},)]
+
+
 def test_inputs_may_be_json_lines(run, warehouse, tmp_path):
     data = base64.b64encode(json.dumps(entry("p")).encode()).decode()
     envelope = {"message_id": 9, "publish_time": "2025-03-03T00:00:00Z", "data": data}

@@ -11,13 +11,15 @@ import pytest
 from logloom.frames import local_frame
 from logloom.functions.conformance import offences_by_destination
 from logloom.operators.parse import parse_records
-from logloom.plans import widen
+from logloom.plans.load import backfill
 from logloom.plans.recover import recover_rows
+from logloom.queries.dataset import Dataset
 from logloom.schema import Addition, Schema
+from logloom.sinks.log_table import STORABLE_LEVELS
 from logloom.sinks.tables import Batch
 from logloom.sources.files import FAILED_ROW_COLUMNS
 from tests.support import random_json, rules
-from tests.support.build import failure, write_tables
+from tests.support.build import entry, failure, message, write_tables
 from tests.support.compare import QUERIES, assert_right, rows_of
 from tests.support.inputs import Inputs
 
@@ -58,21 +60,28 @@ def recover(spark, warehouse, *rows):
     return sorted(rows_of(warehouse.rejected_rows.read().select("failure_id", "reason")))
 
 
-def test_a_record_too_deep_for_a_table_is_kept_whole(spark, warehouse):
+def test_a_record_deeper_than_spark_can_store_is_kept_whole_and_reported(spark, warehouse):
     def nested(key, depth):
         return f'{{"{key}":[' * depth + "1" + "]}" * depth
 
-    rows = ("logs.t", nested("a", widen.MAX_DEPTH)), ("logs.t", nested("b", widen.MAX_DEPTH + 1))
-    assert recover(spark, warehouse, *rows) == [(1, "unknown_field")]
+    rows = ("logs.t", nested("a", STORABLE_LEVELS)), ("logs.t", nested("b", STORABLE_LEVELS + 1))
+    assert STORABLE_LEVELS > 101 and recover(spark, warehouse, *rows) == [(1, "unknown_field")]
     assert warehouse.log_table("logs.t").read().selectExpr("to_json(entry)").first()[0] == rows[0][1]
+    assert "levels" in warehouse.recovery_audit.read().first().error
 
 
-def test_a_flood_of_keys_holds_back_only_its_own_records(spark, warehouse):
-    flood = {"users": {f"user{number}": {"n": 1} for number in range(widen.MAX_FIELDS + 1)}}
-    rows = ("logs.flooded", flood), ("logs.flooded", {"a": 1}), ("logs.calm", {"a": 1})
-    assert recover(spark, warehouse, *rows) == [(0, "unknown_field")]
-    errors = dict(rows_of(warehouse.recovery_audit.read().select("destination", "error")))
-    assert errors == {"logs.flooded": "some fields not added: more than 10000 new fields", "logs.calm": None}
+def test_floods_of_keys_are_added_like_any_others(spark, tmp_path, warehouse):
+    flood = {f"key{number}": "x" for number in range(10_001)}
+    records = [entry("p", insertId=str(number)) for number in range(50)] + [entry("p", flood), entry("p", **flood)]
+    tables = {"log_messages": [message(*row) for row in enumerate(records)], "project_listings": [(1, "p", {"a": "b"})]}
+    inputs, table = Inputs(write_tables(tmp_path, **tables)), warehouse.log_table()
+    data = Dataset(spark, inputs.folder)
+    backfill(data.messages, data.projects, warehouse, table, data.declared)
+
+    wanted = inputs.declared | rules.widen(inputs.declared, [m.enriched for m in inputs.messages])
+    assert rules.read_schema(json.loads(table.schema().to_json())) == wanted
+    loaded = table.read().select("source_id", "entry.resource.labels.key10000", "entry.key10000")
+    assert sorted(rows_of(loaded)) == [*((n, None, None) for n in range(50)), (50, "x", None), (51, None, "x")]
 
 
 def test_loaded_rows_hold_every_value_in_its_fields_type(spark, warehouse):

@@ -10,17 +10,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.folders import Folder, folder_name
 from logloom.frames import local_frame
 from logloom.functions.labels import json_labels_text
 from logloom.operators.enrich import FAIL, enrich
 from logloom.operators.windows import window_seconds, with_window
 from logloom.plans import enrichment, recover, replay, setup, stored, transfer
 from logloom.queries.dataset import Dataset
+from logloom.reports import access
 from logloom.schema import Field, Schema
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.tables import Batch
 from logloom.sources import files
-from logloom.sources.kafka import as_messages
+from logloom.sources.kafka import as_messages, topic_options
 from logloom.streaming import monitors
 from logloom.streaming.enrich import enrich_stream_as_published, enrich_stream_with_hold
 from logloom.streaming.load import load_stream
@@ -28,7 +30,7 @@ from logloom.streaming.recover import recover_stream
 from logloom.streaming.runner import StreamOptions
 from tests.support import awkward, expected, rules
 from tests.support.build import add_file, at, entry, failure, message, write_tables
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import QUERIES, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -90,10 +92,10 @@ def test_a_running_stream_picks_up_label_changes(spark, tmp_path, warehouse):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(enrich_stream_as_published, data.message_stream, data.listings, updates, warehouse, options)
         try:
-            wait_until(warehouse.quarantine.batches, job)
+            wait_until(warehouse.enriched_log.batches, job)
             add_file(folder, "project_updates", [(1, "p", at(10), False, {"team": "new"})])
             add_file(folder, "log_messages", [message(2, entry("p"), at(10)), message(3, entry("p"), at(9))])
-            wait_until(lambda: len(warehouse.quarantine.batches()) == 2, job)
+            wait_until(lambda: len(warehouse.enriched_log.batches()) == 2, job)
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
@@ -101,37 +103,47 @@ def test_a_running_stream_picks_up_label_changes(spark, tmp_path, warehouse):
     assert logged_teams(warehouse) == [(1, "old"), (2, "new"), (3, "old")]
 
 
-def test_held_messages_wait_across_restarts_until_the_updates_have_passed(spark, tmp_path, warehouse):
-    folder = write_tables(tmp_path, log_messages=[message(1, entry("soon")), message(2, entry("never"))])
+@pytest.mark.parametrize("order", [1, -1])
+def test_held_messages_fare_alike_in_any_order_of_updates(spark, tmp_path, warehouse, order):
+    folder = write_tables(tmp_path, log_messages=[message(1, entry("soon")), message(2, entry("tardy"))])
 
-    def run_after(*updates):
-        add_file(folder, "project_updates", updates)
-        data, options = Dataset(spark, folder), StreamOptions(warehouse.checkpoint("job"), flush=False)
+    def run_after(update, flush):
+        add_file(folder, "project_updates", [update])
+        data, options = Dataset(spark, folder), StreamOptions(warehouse.checkpoint("job"), flush=flush)
         enrich_stream_with_hold(data.message_stream, data.update_stream, data.listings, warehouse, options)
         return logged_teams(warehouse), column(warehouse.quarantine.read(), "reason")
 
-    assert run_after((1, "soon", at(100), False, {"team": "second"})) == ([], [])
-    earlier = (2, "soon", at(90), False, {"team": "first"})
-    assert run_after(earlier, (3, "other", at(300), True, None)) == ([(1, "first")], [])
-    assert run_after((4, "other", at(700), True, None)) == ([(1, "first")], ["expired"])
+    first, second = (2, "soon", at(90), False, {"team": "first"}), (1, "soon", at(100), False, {"team": "second"})
+    *earlier, last = [(3, "other", at(days=1), True, None), second, first][::order]
+    assert [run_after(update, flush=False) for update in earlier] == [([], [])] * 2
+    assert run_after(last, flush=True) == ([(1, "first")], ["expired"])
+    after_all = 4, "tardy", at(600), False, {"team": "late"}
+    assert run_after(after_all, flush=True) == ([(1, "first"), (2, "late")], [])
 
 
-def test_a_window_is_recovered_once_it_is_over_and_late_rows_are_kept(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("order", [1, -1])
+def test_windows_are_recovered_alike_in_any_order_and_late_rows_are_kept(spark, tmp_path, warehouse, order):
     table = warehouse.log_table("logs.t")
 
-    def run_after(*rows):
-        stream = files.stream_failed_rows(spark, add_file(tmp_path, "failed_rows", rows))
-        recover_stream(stream, warehouse, StreamOptions(warehouse.checkpoint("job"), flush=False))
+    def run_after(number, seconds, payload, flush):
+        folder = add_file(tmp_path, "failed_rows", [failure(number, table.name, seconds, payload)])
+        options = StreamOptions(warehouse.checkpoint("job"), flush=flush)
+        recover_stream(files.stream_failed_rows(spark, folder), warehouse, options)
         return column(table.read(), "source_id")
 
-    assert run_after(failure(1, table.name, 0, {"a": 1})) == []
-    assert run_after(failure(2, table.name, 1, {"a": 1.5}), failure(3, table.name, 100, {"b": 1})) == [1, 2]
-    assert run_after(failure(4, table.name, 2, {"c": True})) == [1, 2, 4]
-    assert [(field.name, field.type) for field in table.schema().fields] == [("a", "FLOAT"), ("c", "BOOLEAN")]
+    *earlier, last = [(1, 0, {"a": 1}), (3, 100, {"b": 1}), (2, 1, {"a": 1.5})][::order]
+    assert [run_after(*row, flush=False) for row in earlier] == [[], []]
+    assert run_after(*last, flush=True) == [1, 2, 3]
+    assert run_after(4, 2, {"c": True}, flush=True) == [1, 2, 3, 4]
+    assert [field.type for field in table.schema().fields] == ["FLOAT", "INTEGER", "BOOLEAN"]
+    audit = warehouse.recovery_audit.read().select("window_start", "n_in", "n_fields_added", "outcome")
+    assert sorted(rows_of(audit)) == [(at(0), 3, 2, "complete"), (at(96), 1, 1, "complete")]
 
 
-def test_a_running_recovery_closes_its_last_window_by_the_clock(spark, tmp_path, warehouse):
-    stream = files.stream_failed_rows(spark, add_file(tmp_path, "failed_rows", [failure(1, "logs.t", 0, {"a": 1})]))
+def test_a_running_recovery_reads_its_whole_backlog_and_then_goes_by_the_clock(spark, tmp_path, warehouse):
+    for number, (seconds, value) in enumerate([(0, 1), *[(500, 2)] * 4, (1, 1.5)]):
+        folder = add_file(tmp_path, "failed_rows", [failure(number, "logs.t", seconds, {"a": value})])
+    stream = files.stream_failed_rows(spark, folder, max_files=1)
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(recover_stream, stream, warehouse, StreamOptions(warehouse.checkpoint("job"), 1), 0.1, 0.01)
         try:
@@ -139,7 +151,7 @@ def test_a_running_recovery_closes_its_last_window_by_the_clock(spark, tmp_path,
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert column(warehouse.log_table("logs.t").read(), "source_id") == [1]
+    assert column(warehouse.log_table("logs.t").read(), "source_id") == list(range(6))
 
 
 def test_a_failed_load_keeps_its_rows_and_spares_the_other_tables(spark, warehouse, monkeypatch):
@@ -165,6 +177,8 @@ def test_a_failed_load_keeps_its_rows_and_spares_the_other_tables(spark, warehou
         replay.replay_rejected(warehouse)
     assert [column(table.read(), "source_id") for table in warehouse.log_tables()] == [[1], [3]]
     assert column(warehouse.rejected_rows.read(), "failure_id") == [2]
+    audit = sorted(rows_of(warehouse.recovery_audit.read().select("destination", "n_in", "n_loaded", "n_rejected")))
+    assert audit == [("logs.down", 2, 1, 0), ("logs.up", 1, 1, 0)]
 
 
 def test_concurrent_workers_lose_no_field_and_no_row(spark, warehouse):
@@ -211,16 +225,30 @@ def test_each_new_path_is_announced_once(spark, data, tmp_path, warehouse):
     assert column(warehouse.table("field_alerts").read(), "path") == ["a", "b", "b.c"]
 
 
-def test_routing_a_day_again_replaces_that_day_only(spark, warehouse):
+def test_routing_a_day_again_replaces_that_day_only_and_a_crash_hides_none(spark, warehouse, monkeypatch):
     def route(project, team, *days):
         messages = local_frame(spark, [message(day, entry("p"), at(days=day)) for day in days], files.MESSAGE_COLUMNS)
         projects = local_frame(spark, [(1, project, {"team": team})], files.LISTING_COLUMNS)
         enrichment.route_by_team(messages, projects, warehouse)
 
+    def teams():
+        return sorted(rows_of(warehouse.team_logs.read().select("message_id", "team_folder")))
+
+    def move_away_and_stop(folder, target, move_to=Folder.move_to):
+        move_to(folder, target)
+        raise OSError("stopped")
+
     route("p", "red", 0, 1, 2)
     route("p", "blue", 1)
     route("other", "green", 2)
-    assert sorted(rows_of(warehouse.team_logs.read().select("message_id", "team_folder"))) == [(0, "red"), (1, "blue")]
+    assert teams() == [(0, "red"), (1, "blue")]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_away_and_stop)
+        route("p", "tan", 0, 1)
+    assert teams() == [(0, "tan"), (1, "tan")]
+    route("p", "pink", 3)
+    assert teams() == [(0, "tan"), (1, "tan"), (3, "pink")]
 
 
 def test_merging_the_same_messages_again_inserts_nothing(data, awkward_data, warehouse):
@@ -258,7 +286,7 @@ def test_an_export_reloads_exactly_or_not_at_all(data, warehouse, tmp_path):
     export = str(tmp_path / "export")
     transfer.export_json(data.stored, data.declared, export)
     transfer.import_json(export, warehouse.log_table())
-    assert_same_rows(rows_of(warehouse.log_table().read().drop("origin")), rows_of(data.stored))
+    assert_same_rows(rows_of(warehouse.log_table().read().select("source_id", "entry")), rows_of(data.stored))
     with pytest.raises(FileExistsError):
         transfer.export_json(data.stored, data.declared, export)
 
@@ -280,6 +308,36 @@ def test_rows_without_a_time_are_windowed_by_their_arrival(spark):
     assert start.timestamp() % 6 == 0 and start.timestamp() <= time.time() and before < end.timestamp()
 
 
+def test_merged_schema_files_list_the_existing_fields_first(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(Dataset, "scratch", lambda _, purpose: str(tmp_path / purpose))
+    fields = rows_of(QUERIES["merge_schema"](spark, awkward_data.folder))
+    written = {file.stem: json.loads(file.read_text()) for file in tmp_path.glob("warehouse/merged_schemas/*.json")}
+    listed = [
+        (name, rules.path_of(keys), *field)
+        for name in written
+        for keys, field in rules.read_schema(written[name]).items()
+    ]
+    assert_same_rows(listed, [(folder_name(name), *rest) for name, *rest, _ in fields])
+    declared = [field["name"] for field in awkward_data.schema_files[awkward.MAIN]]
+    assert [field["name"] for field in written[awkward.MAIN]][: len(declared)] == declared
+
+
+def test_daily_caller_sketches_combine_over_any_range_of_days(spark, tmp_path):
+    calls = [(day, f"user{n}") for day in range(4) for n in range(day, day + 3)]
+    payloads = [(day, {"authenticationInfo": {"principalEmail": user}}) for day, user in calls]
+    messages = [message(n, entry("p", protoPayload=payload), at(days=day)) for n, (day, payload) in enumerate(payloads)]
+    data = Dataset(spark, write_tables(tmp_path, log_messages=messages, project_listings=[(1, "p", {"team": "red"})]))
+    days = at(days=1).date(), at(days=2).date()
+    found = access.estimate_callers(access.daily_caller_sketches(data.messages, data.projects), *days)
+    counts = rows_of(found.select("day", "n_rows", "est_principals"))
+    assert set(counts) == {(days[0], 3, 3), (days[1], 3, 3), (None, 6, 4)}
+
+
+def test_a_kafka_backlog_is_read_in_bounded_batches(spark):
+    assert 0 < int(topic_options(spark, "broker", "topic")["maxOffsetsPerTrigger"]) < 10**8
+    assert topic_options(spark, "broker", "topic", 5)["maxOffsetsPerTrigger"] == "5"
+
+
 def test_kafka_records_become_messages(spark):
     columns = """key binary, value binary, partition int, offset bigint, timestamp timestamp,
         headers array<struct<key:string,value:binary>>"""

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.frames import local_frame
-from logloom.functions.flatten import json_fields, json_strings
+from logloom.functions.flatten import json_fields, json_values
 from logloom.functions.json_text import overlaid_in_place, read_record, shape_of, skim_record, with_top_level
 from logloom.functions.labels import label_map, relabelled
-from logloom.functions.records import string_field
+from logloom.functions.records import as_string, string_field
 from tests.support import awkward, random_json, rules
 from tests.support.compare import rows_of
 
@@ -89,7 +89,10 @@ def test_top_level_members_are_added_or_replaced(spark, records):
 
 
 def test_flattening_finds_every_value(spark, records):
-    for text, fields, strings in evaluate(spark, records, json_fields(TEXT), json_strings(TEXT)):
+    listed = json_values(read_record(F.col(TEXT)), F.col(TEXT))
+    texts = F.transform(listed, lambda item: F.struct(item.path.alias("path"), as_string(item.value).alias("text")))
+    only_strings = F.filter(texts, lambda item: item.text.isNotNull())
+    for text, fields, strings in evaluate(spark, records, json_fields(TEXT), only_strings):
         values = rules.values_by_keys([json.loads(text)])
         occurrences = {tuple(field["keys"]): field["n_occurrences"] for field in fields}
         assert occurrences == {keys: len(found) for keys, found in values.items()}

@@ -42,6 +42,7 @@ def test_only_the_planted_hours_are_unusual(spark, tmp_path):
         usual(2) + [call("p2", "read", granted=False)] * 8,
         usual(3) + [call("p3", "wipe")] * 8,
         usual(4)[:-199],
+        usual(5)[:-300],
     ]
     history = [{**record, "timestamp": at(hours=hour).isoformat()} for hour in range(-400, 0) for record in usual(hour)]
     records = [(hour, record) for hour, of_hour in enumerate(hours) for record in of_hour]
@@ -55,6 +56,7 @@ def test_only_the_planted_hours_are_unusual(spark, tmp_path):
     flagged = QUERIES["unusual_project_activity"](spark, folder).select("scope", "name", "hour_start", "reasons")
     assert sorted(rows_of(flagged)) == [
         ("project", "large", at(hours=4), "volume_drop"),
+        ("project", "large", at(hours=5), "volume_drop"),
         ("project", "p1", at(hours=1), "volume_surge"),
         ("project", "p2", at(hours=2), "denials"),
         ("project", "p3", at(hours=3), "new_methods"),

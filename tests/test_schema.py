@@ -8,14 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.schema import Addition, Field, Schema, SchemaError, join_path
+from logloom.schema import SPARK_TYPES, Addition, Field, Schema, SchemaError, join_path
 from tests.support.build import field
 
 
 def _fields(children):
-    scalar = st.tuples(st.sampled_from(["STRING", "BOOLEAN", "INTEGER", "FLOAT"]), st.just(()))
+    scalar = st.tuples(st.sampled_from(list(SPARK_TYPES)), st.just(()))
     kinds = scalar if children is None else scalar | st.tuples(st.just("RECORD"), children)
-    modes = st.sampled_from(["NULLABLE", "REPEATED"])
+    modes = st.sampled_from(["NULLABLE", "REQUIRED", "REPEATED"])
     members = st.dictionaries(st.text("aA.` é", max_size=3), st.tuples(kinds, modes), min_size=1, max_size=3)
     return members.map(lambda found: tuple(Field(name, kind, mode, sub) for name, ((kind, sub), mode) in found.items()))
 

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from logloom.folders import Folder
+from logloom.frames import materialize, temporary_intermediates
 from logloom.session import CHECKPOINT_DIR, REQUIRED_SETTINGS, configure, scratch_path
 
 
@@ -20,9 +22,18 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_path(cluster, "part")
 
 
-def test_tuning_chosen_by_the_user_stays(spark):
+def test_temporary_results_are_removed_and_others_stay(spark):
+    kept = materialize(spark.range(1))
+    with temporary_intermediates():
+        (file, *_) = materialize(spark.range(1)).inputFiles()
+    assert not Folder(spark, file).exists() and kept.count() == 1
+
+
+def test_the_users_tuning_and_sql_semantics_stay(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.inMemoryColumnarStorage.batchSize", "77")
     configure(session)
     assert session.conf.get("spark.sql.inMemoryColumnarStorage.batchSize") == "77"
+    assert session.conf.get("spark.sql.caseSensitive") == "false"
+    assert session.conf.get("spark.sql.mapKeyDedupPolicy") == "EXCEPTION"
     assert {key: session.conf.get(key) for key in REQUIRED_SETTINGS} == REQUIRED_SETTINGS

@@ -35,6 +35,33 @@ def test_a_batch_is_written_once(spark, warehouse):
     assert ids(table) == [0, 0, 1]
 
 
+def test_a_side_output_without_rows_leaves_no_folder(spark, warehouse):
+    queue = warehouse.queue("side", "id bigint")
+    assert not queue.append(spark.range(5).where("id < 0"), Batch("job"))
+    assert queue.folder.exists() and queue.folder.names() == [] and ids(queue) == []
+
+
+def test_consolidation_merges_only_what_was_appended_since_the_last(spark, warehouse):
+    table = warehouse.table("t", "id bigint")
+    for number in range(6):
+        table.append(spark.range(number, number + 1), Batch("job", number))
+        if number % 3 == 2:
+            table.consolidate()
+    assert not table.append(spark.range(9), Batch("job", 5))
+    assert table.batches() == [Batch("rewrite", 0), Batch("rewrite", 1)] and ids(table) == list(range(6))
+
+
+def test_a_queue_releases_the_same_rows_after_a_crash_without_having_copied_them(spark, warehouse):
+    queue, target = warehouse.queue("waiting", "id bigint"), warehouse.table("target", "id bigint")
+    queue.append(spark.range(4), Batch("job", 0))
+    with pytest.raises(RuntimeError):
+        queue.release("job", "id < 2", lambda rows, batch: refuse(rows))
+    assert warehouse.superseded_paths() == [] and not list(Path(queue.folder.path).glob("*/_leaving"))
+    queue.append(spark.range(1), Batch("job", 1))
+    queue.release("job", "id = 3", target.append)
+    assert (ids(queue), ids(target)) == ([0, 2], [0, 1, 3])
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
     table = warehouse.table("t", "id bigint")
     table.append(spark.range(2), Batch("job", 0))
@@ -118,7 +145,7 @@ def test_the_log_has_one_line_of_plain_json_per_record(spark, warehouse):
     rows = local_frame(spark, [(1, at(0.000001), text)], "message_id bigint, publish_time timestamp, json string")
     log = warehouse.enriched_log
     log.append_enriched(rows, Batch("job"))
-    written = b"".join(gzip.decompress(file.read_bytes()) for file in Path(log.folder.path).glob("*/part-*"))
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in Path(log.folder.path).glob("*/day=*/part-*"))
     (line,) = written.splitlines()
     envelope = {"message_id": 1, "publish_time": "2025-03-03T00:00:00.000001Z"}
     assert json.loads(line) == {**envelope, "record": json.loads(text)}
