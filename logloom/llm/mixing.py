@@ -178,8 +178,7 @@ def _trial_rates(mixture: Mixture, gradient: np.ndarray) -> Column:
     """The rates after one more step, for each step length."""
     member = F.col("member")
     now = F.struct(_rate(mixture, member).alias("rate"), _pull(F.lit(gradient), member).alias("pull"))
-    lengths = F.lit(np.array(_STEP_LENGTHS))
-    return let(now, lambda at: F.transform(lengths, lambda length: _projected(at["rate"] - length * at["pull"], mixture)))
+    return let(now, lambda at: F.array(*(_projected(at.rate - length * at.pull, mixture) for length in _STEP_LENGTHS)))
 
 
 def _group_totals(members: DataFrame, rates: Column, count: int, n_domains: int, n_sources: int) -> np.ndarray:

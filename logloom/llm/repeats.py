@@ -169,7 +169,9 @@ def _addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (((hashes >> 32) * n_shards >> 32 << 32) | (hashes & _LOWER_HALF)).astype(np.int64)
 
 
-def _anchor_counts(units: Bytes | Words, matcher: Matcher, n_shards: int, layout: Layout) -> tuple[np.ndarray, pa.Table]:
+def _anchor_counts(
+    units: Bytes | Words, matcher: Matcher, n_shards: int, layout: Layout
+) -> tuple[np.ndarray, pa.Table]:
     """The shard of each distinct anchor of a pack, and its record."""
     indexed, probes = (_addresses(hashes, n_shards) for hashes in matcher.anchors(units))
     marked = np.sort(np.concatenate([2 * indexed, 2 * probes + 1]))

@@ -56,7 +56,7 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_PAYLOAD_BYTES) -> DataF
         "refers_to_date": original["date"],
         "payload": F.lit(b""),
     }
-    keyed = records.select(F.col("record_id").alias("repeat_id"), content["guard"].alias("guard"), F.struct("*").alias("row"))
+    keyed = records.select("record_id", content["guard"], F.struct("*")).toDF("repeat_id", "guard", "row")
     old = {name: F.col("row")[name] for name in records.columns}
     new = {name: F.when(original.isNotNull(), value).otherwise(old[name]) for name, value in revisit.items()}
     joined = keyed.join(repeats, ["repeat_id", "guard"], "left")

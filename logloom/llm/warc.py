@@ -10,6 +10,7 @@ system, are streamed rather than loaded, and a retried task leaves no second fil
 from __future__ import annotations
 
 import gzip
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -41,6 +42,7 @@ _RECORD = pa.schema(
 )
 _DERIVED_HEADERS = ("content-length", "warc-block-digest")
 _BLANK_LINE = b"\r\n\r\n"
+_CONTINUATION = re.compile(r"\r\n[ \t]+")
 _BATCH_BYTES = 4 << 20
 _GZIP_LEVEL = 3
 
@@ -147,7 +149,7 @@ def _split_records(file: str, pieces: Iterable[bytes]) -> Iterator[tuple[list[tu
     """The header fields and block of each record, from a file that was cut at every blank line."""
     pieces = iter(pieces)
     for head in filter(bytes.strip, pieces):
-        version, *lines = head.decode(errors="replace").strip().replace("\r\n\t", " ").replace("\r\n ", " ").split("\r\n")
+        version, *lines = _CONTINUATION.sub(" ", head.strip().decode(errors="replace")).split("\r\n")
         fields = [(name, value.strip(" \t")) for name, _, value in (line.partition(":") for line in lines)]
         length = next((value for name, value in fields if name.lower() == "content-length"), "")
         if not version.startswith("WARC/") or not length.isdecimal():

@@ -22,7 +22,7 @@ def filters(spark):
 
 
 def test_odd_rows(spark, filters):
-    expected = {None: "und", "": "und", "12 !? 😀 ́": "und", "θθθθθθ": "xθ", "ααααα": "xα", "中": "bb", "q": "bb"}
+    expected = {None: "und", "": "und", "12 !? 😀 \u0301": "und", "θθθθθθ": "xθ", "ααααα": "xα", "中": "bb", "q": "bb"}
     expected |= {prose("new", 8, language).upper(): language for language in SYLLABLES}
     expected[prose(1, 20_000, "aa") + " " + prose(1, 60_000, "cc")] = "cc"
     rows = [(None, text) for text in expected] * 2

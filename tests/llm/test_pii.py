@@ -46,7 +46,8 @@ def new(result):
 
 
 def test_names_keep_gender_script_and_who_is_who(new):
-    found = re.fullmatch(r"(\S+) (\S+) met Mr\. (\w+)\. Later Ms\. \2 said: \1 is me, not \3 or Maryland\.", new["people"])
+    story = r"(\S+) (\S+) met Mr\. (\w+)\. Later Ms\. \2 said: \1 is me, not \3 or Maryland\."
+    found = re.fullmatch(story, new["people"])
     assert found[1] in GIVEN_NAMES["Latin", FEMALE]
     assert len({*found.groups(), "Mary", "Smith", "O'Neil"}) == 6
     she, her_family, _, he, his_family = new["russian"].split()

@@ -32,7 +32,7 @@ def members(folder):
 
 
 def test_round_trip_restores_every_payload(spark, tmp_path):
-    bodies = [*ODD_TEXTS, LOOK_ALIKE, "\r", "x\r\n", "x\r\n\r", "\r\n" * 5, "\n", "﻿x", "y" * (17 << 20)]
+    bodies = [*ODD_TEXTS, LOOK_ALIKE, "\r", "x\r\n", "x\r\n\r", "\r\n" * 5, "\n", "\ufeffx", "y" * (17 << 20)]
     bodies += ["é" * 500] * 3 + [LOOK_ALIKE * 50] * 2 + ["z" * 999] * 2
     rows = [(n, f"http://example.com/{n}", body) for n, body in enumerate(bodies)]
     rows += [(None, None, "é" * 500), (50, "http://example.com/a b\r\nWARC-Type: x", "ok"), rows[15], rows[17]]
@@ -48,7 +48,8 @@ def test_round_trip_restores_every_payload(spark, tmp_path):
 
 
 def test_archives_hold_one_record_per_member_with_fresh_headers(spark, tmp_path):
-    responses = response_records(frame(spark, [(n, f"http://example.com/{n}", "x" * 1000) for n in (1, 2)], PAGES), NOON)
+    pages = frame(spark, [(n, f"http://example.com/{n}", "x" * 1000) for n in (1, 2)], PAGES)
+    responses = response_records(pages, NOON)
     write_archives(deduplicate(responses), f"{tmp_path}/out")
     records = {fields["WARC-Type"]: (fields, block) for fields, block in members(tmp_path / "out")}
     for fields, block in records.values():
@@ -87,7 +88,8 @@ def test_a_broken_archive_fails_loudly(spark, tmp_path, content):
 
 @pytest.mark.parametrize("copies", [0, 3])
 def test_query_on_copies_of_sample_data(spark, tmp_path, copies):
-    rows = [(3 * i + n, url, html) for i, url, html in sample_rows("pages", "page_id", "url", "html") for n in range(copies)]
+    pages = sample_rows("pages", "page_id", "url", "html")
+    rows = [(3 * i + n, url, html) for i, url, html in pages for n in range(copies)]
     frame(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     last = {html: page_id for page_id, _, html in sorted(rows) if len(html.encode()) >= 1000}
     expected = [
