@@ -89,11 +89,15 @@ def fit_filters(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Langua
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= _TYPICAL * F.col("highest"))
     )
-    filters = typical.select("number", "gram").groupBy("number").applyInArrow(_fill_filter, "number int, bits binary")
+    # Filters are put together in words of 64 slots, so no task gets a whole language.
+    single_bits = typical.select("number", "gram").mapInArrow(_filter_words, "number int, word int, bits long")
+    words = single_bits.groupBy("number", "word").agg(F.bit_or("bits").alias("bits")).toArrow()
 
     slices, fill = np.zeros((-(-len(sizes) // 8), 1 << _SLOT_BITS), np.uint8), np.zeros(len(sizes))
-    for number, packed in filters.collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    for number in range(len(sizes)):
+        own, packed = words.filter(pc.field("number") == number), np.zeros((1 << _SLOT_BITS) // 64, "<i8")
+        packed[own["word"]] = own["bits"]
+        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         slices[number // 8] |= bits << (number % 8)
         fill[number] = np.count_nonzero(bits) / (len(bits) + 1)
     return LanguageFilters([row.lang for row in sizes], slices, fill**_PROBES)
@@ -150,8 +154,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"number": pa.repeat(number, len(grams)), "gram": grams, "n": counts})
 
 
-def _fill_filter(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(1 << _SLOT_BITS, bool)
+def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits[np.concatenate(_slots(batch["gram"].to_numpy().view(np.uint64)))] = True
-    yield pa.record_batch({"number": pa.repeat(key[0], 1), "bits": [np.packbits(bits).tobytes()]})
+        for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
+            word, bit = np.divmod(slots, 64)
+            yield pa.record_batch({"number": batch["number"], "word": word.astype(np.int32), "bits": 1 << bit})
