@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize
+from logloom.functions.records import let, once
 from logloom.llm.arrays import lists
-from logloom.llm.columns import let, uniform
+from logloom.llm.columns import uniform
 from logloom.llm.domains import DomainClassifier
 from logloom.llm.texts import Words, map_texts
 
@@ -186,7 +187,7 @@ def _group_totals(members: DataFrame, rates: Column, count: int, n_domains: int,
     # The share of 1 after the posteriors gives the total of the source itself.
     shares = F.posexplode(F.array_append("member.posteriors", 1.0)).alias("domain", "share")
     cells = (
-        members.select("member", F.explode(F.array(rates)).alias("rates"))
+        members.select("member", once(rates).alias("rates"))
         .select("member.source", "member.n_tokens", "rates", shares)
         .groupBy("source", "domain")
         .agg(*(F.sum(F.col("n_tokens") * F.col("share") * F.col("rates")[trial]) for trial in range(count)))

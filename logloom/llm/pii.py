@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize
-from logloom.llm.columns import interleave, let
+from logloom.functions.records import let, once
+from logloom.llm.columns import interleave
 from logloom.llm.entities import entity_of, may_have_mentions, mention_pattern, name_parts
 from logloom.llm.surrogates import assign_surrogates, in_format_of
 from logloom.operators.joins import lookup
@@ -29,11 +30,11 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) ->
     other, and no rows give no rows. Only the documents with a match are shuffled.
     """
     text = F.col("text")
-    flagged = F.coalesce(may_have_mentions(text), F.lit(False))
+    rows = docs.select("doc_id", text, F.struct("*").alias("row")).withColumn("flagged", once(may_have_mentions(text)))
     # The id keeps a crowd of copies apart, and the digest keeps rows apart that share an id.
     row_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(text, 256)).alias("row_key")
     mentions = materialize(
-        docs.where(flagged)
+        rows.where("flagged")
         .select(row_key, F.posexplode_outer(let(name_parts(text), _mentions)).alias("position", "found"))
         .select("row_key", "position", "found.mention", "found.entity.*")
     )
@@ -43,9 +44,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) ->
     edits = lookup(mentions, surrogates, "kind", "value").select("row_key", edit.alias("edit"))
     edits = edits.groupBy("row_key").agg(F.sort_array(F.collect_set("edit")).alias("edits"))
 
-    joined = docs.where(flagged).select(row_key, F.struct("*").alias("row"), text).join(edits, "row_key")
+    joined = rows.where("flagged").select(row_key, "row", text).join(edits, "row_key")
     changes = {"text": interleave(F.split(text, mention_pattern(name_parts(text))), F.col("edits.new"))}
-    clean = docs.where(~flagged)
+    clean = rows.where("flagged IS NOT TRUE").select("row.*")
     if kinds_column:
         changes[kinds_column] = F.array_compact("edits.kind")
         clean = clean.withColumn(kinds_column, F.array().cast("array<string>"))
