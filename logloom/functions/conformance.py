@@ -11,6 +11,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -168,6 +169,7 @@ def _fitting_object(fields: tuple[Field, ...], levels: int) -> str:
     return rf"\{{\s*+(?:(?:{pairs})[\s,]*+)*+\}}"
 
 
+@cache
 def _record_and_mark(exact_numbers: bool) -> dict[str, Column]:
     record, mark = F.col("record"), number_mark(F.col("json"))
     return {"record": with_numbers_as_text(record, F.col("json"), mark) if exact_numbers else record, "mark": mark}

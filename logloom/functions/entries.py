@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from dataclasses import replace
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ _OFFENCES = "array<struct<path:string,reason:string>>"
 def typed_entry(schema: Schema) -> Column:
     """The entry of a `record` that fits. Numbers are taken from `json`, so text and NUMERIC fields keep every digit."""
     undecoded = schema.changed(lambda _, field: replace(field, type=STRING) if field.type == BYTES else field)
-    entry = with_numbers_as_text(F.col("record"), F.col("json")).cast(undecoded.to_spark())
+    entry = _exact_record().cast(undecoded.to_spark())
     return entry if undecoded == schema else let(entry, lambda value: converted(value, undecoded.fields, schema.fields))
 
 
@@ -136,6 +136,11 @@ def count_below(value: Column, fields: Fields, records: bool) -> Column:
     return reduce(operator.add, counted, F.lit(0).cast("bigint"))
 
 
+@cache
+def _exact_record() -> Column:
+    return with_numbers_as_text(F.col("record"), F.col("json"))
+
+
 def _converted_element(element: Column, old: Field, new: Field) -> Column:
     """A scalar changes its type by way of its text."""
     if new.type == RECORD:

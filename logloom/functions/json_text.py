@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ _STANDARD_JSON = {
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
+_ANY_DEPTH = {"maxNestingDepth": _UNLIMITED}
 
 # The tokens of standard JSON. An integer that matches _SMALL_INTEGER is sure to fit 64 bits.
 _PLAIN = r'(?>[^"\\\x00-\x1f]*)'
@@ -67,27 +68,29 @@ def read_record(text: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("bigint") == seal)
         return F.when(intact & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(items, 0))
 
-    valid = _skimmed(_with_short_keys(text), (), {"maxNestingDepth": _UNLIMITED}).isNotNull()
+    valid = skim_record(text, ()).isNotNull()
     oversized = F.when((F.octet_length(text) > 2 * VARIANT_LEVELS) & valid, _parse(text, number_mark(text)))
     return F.coalesce(let(F.from_json(sealed, "array<variant>", _STANDARD_JSON), only_object), oversized)
 
 
-def skim_record(text: Column, paths: Iterable[str]) -> Column:
+def skim_record(text: Column, paths: Sequence[str]) -> Column:
     """Like `read_record`, but the VARIANT may lack everything outside the dotted `paths`.
 
     The whole text is still checked; not building the other values halves the cost. A text that
     this quick reading stumbles over, such as one with a list where a path expects an object, is
     read in full.
     """
+    if not paths:
+        return F.to_variant_object(let(_with_short_keys(text), lambda short: _skimmed(short, (), _ANY_DEPTH)))
     return F.coalesce(F.to_variant_object(_skimmed(text, paths, {})), read_record(text))
 
 
 def _skimmed(text: Column, paths: Iterable[str], options: Mapping[str, str]) -> Column:
     """A struct of the values at the paths; null if the text is no single object or has another form there."""
-    seal = F.xxhash64(text)
-    mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.hex(F.xxhash64(text))
+    mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    item = _struct_of([path.split(".") for path in paths]).add("_seal", "long")
+    item = _struct_of([path.split(".") for path in paths]).add("_seal", "string")
     layout = StructType().add("items", ArrayType(item)).add("trouble", "string")
 
     def record(skimmed: Column) -> Column:

@@ -35,7 +35,7 @@ def enriched_shapes(grouped: DataFrame, constants: Mapping[str, str]) -> DataFra
     parts = F.split("shape", "\n", 2)
     labels = overlay(F.from_json(parts[0], LABELS), label_map(constants))
     apart = grouped.withColumn("_labels", once(labels)).withColumn("shape", once(parts[1]))
-    return apart.withColumn("shape", once(relabelled(F.col("shape"), F.col("_labels")))).drop("_labels")
+    return apart.withColumn("shape", _relabelled_shape()).drop("_labels")
 
 
 def messages_per_shape(messages: DataFrame, of_message: Column | None = None) -> DataFrame:
@@ -77,6 +77,11 @@ def field_values(rows: DataFrame, column: str = "data") -> DataFrame:
     return found.where(present).withColumn("text", as_string(F.col("value"))).drop("value", "listed")
 
 
+@cache
+def _relabelled_shape() -> Column:
+    return once(relabelled(F.col("shape"), F.col("_labels")))
+
+
 @cache
 def _json_within_limits() -> Column:
     return once(within_limits(F.col("json"), F.lit("")))

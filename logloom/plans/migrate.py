@@ -11,10 +11,9 @@ from logloom.functions.conformance import gravest
 from logloom.functions.entries import conversion_offences, converted
 from logloom.functions.records import once
 from logloom.functions.times import EXACT_TIMES
-from logloom.plans.stored import expect_rows
 from logloom.schema import Schema
 from logloom.sinks.log_table import LogTable
-from logloom.sinks.tables import Batch, Table
+from logloom.sinks.tables import Batch, Table, expect_rows
 
 # `json` is the whole entry under the old schema.
 UNMIGRATED_COLUMNS = "origin string, source_id bigint, day date, json string, path string, reason string"

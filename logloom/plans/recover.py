@@ -85,15 +85,15 @@ def recover_with_workers(rows: DataFrame, warehouse: Warehouse, workers: int, ba
 
 def split_by_destination(judged: DataFrame) -> DataFrame:
     """Store parsed failed rows in a folder per destination, so that each table's load reads only its own."""
-    rows = judged.drop("json", "record").withColumn("destination_folder", F.sha1("destination"))
-    return materialize(rows, ["destination_folder"])
+    place = {"destination_folder": F.sha1("destination"), "day": utc_day("failed_at")}
+    rows = judged.drop("json", "record").withColumns(place)
+    return materialize(rows.hint("rebalance", *place), ["destination_folder"])
 
 
 def loadable_into(table: LogTable, split: DataFrame, origin: str) -> DataFrame:
     """The rows of `split_by_destination` that are meant for the table and have no `reason`, ready to append."""
     rows = split.where((F.col("destination_folder") == F.sha1(F.lit(table.name))) & F.col("reason").isNull())
-    about = {"origin": F.lit(origin), "source_id": F.col("failure_id"), "day": utc_day("failed_at")}
-    return parse_records(rows, "payload").withColumns(about)
+    return parse_records(rows, "payload").withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")})
 
 
 @dataclass(frozen=True)

@@ -29,9 +29,10 @@ def create_table(
     """
     if table.name == LOG_TABLE:
         description, labels = description or LOG_TABLE_DESCRIPTION, labels or LOG_TABLE_LABELS
-    if not table.create(schema, description, labels):
-        return False
-    return table.append_empty_file(Batch("created"))
+    created = table.create(schema, description, labels)
+    if not table.batches():
+        table.append_empty_file(Batch("created"))
+    return created
 
 
 def declare_tables(warehouse: Warehouse, schemas: Mapping[str, Schema]) -> None:

@@ -17,9 +17,10 @@ from logloom.operators.parse import parse_records
 from logloom.operators.projects import last_updates
 from logloom.operators.validate import check_fit
 from logloom.schema import Schema
+from logloom.sinks.buckets import BucketedTable
 from logloom.sinks.intake import new_input
 from logloom.sinks.log_table import LogTable, Widening
-from logloom.sinks.tables import Batch, Check, Table
+from logloom.sinks.tables import Batch, Table, expect_rows
 from logloom.sinks.warehouse import Warehouse
 
 STORED, INSERTED = "stored", "inserted"
@@ -29,25 +30,10 @@ NO_IDENTITY = "no_identity"
 _ROW_BITS = 33
 
 
-class RowCountMismatch(RuntimeError):
-    """Written rows do not account for the input. They were not published."""
-
-
 def entry_schema(stored: DataFrame) -> Schema:
     return Schema.from_spark(stored.schema["entry"].dataType)
 
 
-def expect_rows(expected: int, total: Column | None = None) -> Check:
-    """A check for `Table` writes: the rows written, or their `total`, must come to `expected`."""
-
-    def check(written: DataFrame) -> None:
-        found = written.count() if total is None else written.agg(F.sum(total)).first()[0] or 0
-        if found != expected:
-            raise RowCountMismatch(f"expected {expected} rows but wrote {found}")
-
-    return check
-
-
 def arrival_day(schema: Schema) -> Column:
     """The day under which an entry from another table is filed."""
     return utc_day(F.coalesce(entry_time(schema, "receiveTimestamp"), entry_time(schema, "timestamp")))
@@ -108,19 +94,18 @@ def label_stored(stored: DataFrame, projects: DataFrame, constants: Mapping[str,
     )
 
 
-def relabel(table: Table, updates: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS) -> DataFrame:
+def relabel(table: BucketedTable, updates: DataFrame, constants: Mapping[str, str] = CONSTANT_LABELS) -> DataFrame:
     """Bring the enriched rows of a `label_stored` table up to their projects' last updates.
 
-    Returns the corrections, found from the label columns alone. If there are none the table is not
-    touched; otherwise one pass rewrites it. Rows of deleted projects keep their labels.
+    Returns the corrections, found from the label columns alone. Only the buckets that have any are
+    written again. Rows of deleted projects keep their labels.
     """
     changed = last_updates(updates).where(~F.col("deleted")).select("project_id", "labels")
     old = F.col("entry.resource.labels")
     new = F.when(F.col("matched") & F.col("labels").isNotNull(), overlay("own_labels", "labels", label_map(constants)))
 
-    before = table.read()
     corrections = materialize(
-        lookup(before, changed, "project_id")
+        lookup(table.read(), changed, "project_id")
         .select("row_id", "project_id", old.alias("old_labels"), new.alias("new_labels"))
         .where(sorted_labels("old_labels") != sorted_labels("new_labels"))
     )
@@ -130,7 +115,7 @@ def relabel(table: Table, updates: DataFrame, constants: Mapping[str, str] = CON
         return lookup(rows, changed, "project_id").withColumn("entry", entry).select(*rows.columns)
 
     if not corrections.isEmpty():
-        table.rewrite(corrected, check=expect_rows(before.count()))
+        table.update(corrections, corrected)
     return corrections
 
 
@@ -173,7 +158,7 @@ def _merge(messages: DataFrame, warehouse: Warehouse, table: LogTable, batch: Ba
         )
         about = {"origin": F.lit(INSERTED), "source_id": F.col("message_id"), "day": utc_day("publish_time")}
         new = lookup(judged.where(fits), winners, "message_id").withColumns(about).select(*about, "entry", "count")
-        repeated = new.where("count > 1").dropDuplicates(["source_id"])
+        repeated = new.where("count > 1").dropDuplicates(["source_id"]).hint("rebalance", "day")
         table.append_entries(new.where("count = 1").unionByName(repeated), batch, widening)
         warehouse.quarantine.append(judged.where(~fits), batch)
 

@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from logloom.folders import Folder
 from logloom.functions.times import EXACT_TIMES
-from logloom.plans.stored import arrival_day, entry_schema, expect_rows
+from logloom.plans.stored import arrival_day, entry_schema
 from logloom.schema import Schema, SchemaError
 from logloom.sinks.log_table import LogTable, Widening
-from logloom.sinks.tables import Batch
+from logloom.sinks.tables import Batch, expect_rows
 
 IMPORTED = "imported"
 

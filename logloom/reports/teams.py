@@ -14,7 +14,7 @@ from logloom.frames import materialize
 from logloom.functions.audit import METHOD, PRINCIPAL, SERVICE
 from logloom.functions.records import string_field
 from logloom.operators.enrich import keyed_records
-from logloom.operators.joins import lookup
+from logloom.operators.joins import lookup, lookup_for_totals
 from logloom.operators.projects import listed_labels
 
 # The parts of a record that count as activity. Labels are not among them.
@@ -90,11 +90,9 @@ def _model(weights: DataFrame, projects: DataFrame) -> DataFrame:
     labelled, candidate = F.col("team").isNotNull(), F.col("team").alias("candidate")
     sizes = F.sum("own_weight").alias("team_weight"), F.count("*").alias("team_size")
     in_team = F.struct("candidate", "shared", "team_weight", "team_size")
+    shared = weights.where(labelled).groupBy(candidate, "feature").agg(F.sum("weight").alias("shared"))
     return (
-        weights.where(labelled)
-        .groupBy(candidate, "feature")
-        .agg(F.sum("weight").alias("shared"))
-        .join(projects.where(labelled).groupBy(candidate).agg(*sizes), "candidate")
+        lookup_for_totals(shared, projects.where(labelled).groupBy(candidate).agg(*sizes), "candidate")
         .groupBy("feature")
         .agg(F.sum("shared").alias("feature_weight"), F.collect_list(in_team).alias("teams"))
     )

@@ -14,7 +14,7 @@ from logloom.folders import Folder
 from logloom.frames import struct_type
 from logloom.functions.entries import typed_entry
 from logloom.schema import REQUIRED, Addition, Schema, SchemaError, join_path
-from logloom.sinks.tables import Batch, Check, ConcurrentRewrite, Table
+from logloom.sinks.tables import Batch, Check, ConcurrentRewrite, Listing, Table
 
 # Spark handles nested types by recursion and runs out of stack on much deeper ones, so they cannot become columns.
 STORABLE_LEVELS = 110
@@ -180,7 +180,13 @@ class LogTable(Table):
 
     @property
     def _root(self) -> Folder:
-        return self.generations()[-1]
+        """As of the last look at the definitions, which every listing, read and append takes first."""
+        known = self._versions or self.versions()
+        return self._folder_of_generation(known[-1].generation if known else None)
+
+    def _listing(self) -> Listing:
+        self.versions()
+        return super()._listing()
 
     def _folder_of_generation(self, name: str | None) -> Folder:
         return self.folder if name is None else self.folder / "_generations" / name

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,21 @@ class ConcurrentRewrite(RuntimeError):
     """Another job rewrote the table first. Nothing was changed; run again."""
 
 
+class RowCountMismatch(RuntimeError):
+    """Written rows do not account for the input. They were not published."""
+
+
+def expect_rows(expected: int, total: Column | None = None) -> Check:
+    """A check for `Table` writes: the rows written, or their `total`, must come to `expected`."""
+
+    def check(written: DataFrame) -> None:
+        found = written.count() if total is None else written.agg(F.sum(total)).first()[0] or 0
+        if found != expected:
+            raise RowCountMismatch(f"expected {expected} rows but wrote {found}")
+
+    return check
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
     """Names one write. A writer uses its numbers in ascending order, and the same one for a retry."""
@@ -117,8 +132,7 @@ class Table:
         columns = self._read_columns(batches)
         if not batches:
             return local_frame(self.spark, [], columns)
-        root = self._root.path
-        return self._load([f"{root}/{_PREFIX}{batch}" for batch in batches], columns, root)
+        return self._load([path for batch in batches for path in self._paths_of(batch)], columns, self._root.path)
 
     def append(self, rows: DataFrame, batch: Batch, notes: dict | None = None, check: Check | None = None) -> bool:
         """Add rows as `batch`; False if it is there already, or if a sparse table is given no rows."""
@@ -215,5 +229,8 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return StructType.fromJson(self.notes(batches[-1])["columns"])
 
+    def _paths_of(self, batch: Batch) -> list[str]:
+        return [self._folder_of(batch).path]
+
     def _folder_of(self, batch: Batch) -> Folder:
         return self._root / f"{_PREFIX}{batch}"

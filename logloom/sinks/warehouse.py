@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.folders import Folder, folder_name
 from logloom.session import configure_for_tables
+from logloom.sinks.buckets import BucketedTable
 from logloom.sinks.json_log import JsonLog, TeamLogs
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.queues import Queue
@@ -50,7 +51,7 @@ class Warehouse:
         self.quarantine = self.queue("quarantine", QUARANTINE_COLUMNS)
         self.failed_rows = Table(self.folder / "failed_rows", REFUSED_ROW_COLUMNS, sparse=True)
         self.rejected_rows = self.queue("rejected_rows", REFUSED_ROW_COLUMNS)
-        self.labelled_logs = self.table("labelled_logs")
+        self.labelled_logs = BucketedTable(self.folder / "labelled_logs", "project_id")
         self.load_audit = self.table("load_audit", LOAD_AUDIT_COLUMNS)
         self.recovery_audit = self.summary("recovery_audit", RECOVERY_AUDIT_COLUMNS, _one_row_per_window)
 
@@ -76,7 +77,9 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """The batch folders, of all tables, that a rewrite has made unnecessary."""
-        tables = [*(Queue(self.folder / name) for name in self.folder.names()), *self.log_tables()]
+        # Any of the others may be a queue, which holds its folders back while rows are on their way out.
+        others = [Queue(self.folder / name) for name in self.folder.names() if name != self.labelled_logs.folder.name]
+        tables = [self.labelled_logs, *others, *self.log_tables()]
         return [path for table in tables for path in table.superseded_paths()]
 
     def consolidate(self) -> None:

@@ -101,6 +101,7 @@ def enrich_stream_with_hold(
     in a stream-stream join, whose watermark would drop late ones.
     """
     job, deadline = "enrich-with-hold", plus_minutes("publish_time", hold_minutes)
+    in_time = F.col("changed_at") <= deadline
     held = warehouse.queue("held_messages", f"{MESSAGE_COLUMNS}, project_id string")
     changes = warehouse.summary("first_updates", UPDATE_COLUMNS, first_appearances, large=True)
     projects = materialize(listed_labels(listings))
@@ -116,20 +117,17 @@ def enrich_stream_with_hold(
             warehouse.quarantine.append(enriched.where(F.col("reason").isNotNull() & ~unknown), batch)
 
     def decide(waiting: DataFrame, leaves: Column) -> DataFrame:
-        first = changes.read().select("project_id", "update_id", "changed_at", "labels")
-        in_time = F.col("changed_at") <= deadline
-        found = {"update_id": "update_id", "labelled_at": "changed_at", "project_labels": "labels"}
-        rows = lookup(waiting.drop("update_id"), first, "project_id")
-        rows = rows.withColumns({name: F.when(in_time, F.col(source)) for name, source in found.items()})
-        return rows.withColumn("leaves", leaves)
+        first = changes.read().select("project_id", "changed_at", F.struct("update_id", "labels").alias("first"))
+        return lookup(waiting, first, "project_id").withColumn("leaves", leaves)
 
     def deliver(decided: DataFrame, batch: Batch) -> None:
-        expired = F.when(F.col("project_labels").isNull(), EXPIRED)
-        rows = parse_records(spread(decided), paths=()).withColumn("reason", expired)
+        found = {"update_id": "first.update_id", "labelled_at": "changed_at", "project_labels": "first.labels"}
+        rows = spread(decided).withColumns({name: F.when(in_time, F.col(source)) for name, source in found.items()})
+        rows = parse_records(rows, paths=()).withColumn("reason", F.when(F.col("project_labels").isNull(), EXPIRED))
         publish_enriched(apply_labels(rows, constants), warehouse, batch)
 
     def settle(read_before: int) -> None:
-        rescued = (F.col("reason") == EXPIRED) & F.col("project_labels").isNotNull()
+        rescued = (F.col("reason") == EXPIRED) & in_time
         due = F.unix_seconds(F.least("changed_at", deadline)) < read_before
         # While a replay is moving rows out of the quarantine, the second look can wait for the next turn.
         with suppress(UnfinishedDelivery):

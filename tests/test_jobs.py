@@ -20,7 +20,7 @@ from logloom.queries.dataset import Dataset
 from logloom.reports import access
 from logloom.schema import Field, Schema
 from logloom.sinks.log_table import LogTable
-from logloom.sinks.tables import Batch
+from logloom.sinks.tables import Batch, RowCountMismatch
 from logloom.sources import files
 from logloom.sources.kafka import as_messages, topic_options
 from logloom.streaming import monitors
@@ -269,6 +269,22 @@ def test_relabelling_keeps_all_other_fields_and_a_second_run_changes_nothing(dat
     assert_same_rows(rows_of(table.read().select("row_id", rest)), rows_of(data.stored.select("row_id", rest)))
 
 
+def test_relabelling_one_project_leaves_the_files_of_most_others(spark, tmp_path, warehouse):
+    rows = [(n, entry(f"p{n}")) for n in range(100)]
+    listings = [(n, f"p{n}", {"team": "old"}) for n in range(100)]
+    data = Dataset(spark, write_tables(tmp_path, stored_logs=rows, project_listings=listings))
+    table = warehouse.labelled_logs
+    table.replace(stored.label_stored(data.stored, data.projects))
+    for project in ("p1", "p2", "p1"):
+        before = set(table.read().inputFiles())
+        update = 1, project, at(), False, {"team": f"new {table.batches()[0]}"}
+        stored.relabel(table, local_frame(spark, [update], files.UPDATE_COLUMNS))
+        assert len(before ^ set(table.read().inputFiles())) == 2 < len(before)
+    assert column(table.read().where("entry.resource.labels.team != 'old'"), "row_id") == [1, 2]
+    assert table.read().count() == 100
+    assert [Path(path).name for path in warehouse.superseded_paths()] == ["batch=rewrite-00000001"]
+
+
 def test_compacting_again_removes_nothing_and_a_failure_leaves_the_table(data, warehouse, monkeypatch):
     table = stored.compact(data.stored, warehouse)
     kept = dict(rows_of(table.read().select("row_id", "entry")))
@@ -277,7 +293,7 @@ def test_compacting_again_removes_nothing_and_a_failure_leaves_the_table(data, w
 
     without_copies = stored.without_copies
     monkeypatch.setattr(stored, "without_copies", lambda rows: without_copies(rows).where("row_id > 0"))
-    with pytest.raises(stored.RowCountMismatch):
+    with pytest.raises(RowCountMismatch):
         stored.compact(data.stored, warehouse)
     assert column(table.read(), "row_id") == sorted(kept)
 
@@ -291,7 +307,7 @@ def test_an_export_reloads_exactly_or_not_at_all(data, warehouse, tmp_path):
         transfer.export_json(data.stored, data.declared, export)
 
     Path(export, "rows", "stray.json").write_text('{"row_id": 999, "entry": {}}\n')
-    with pytest.raises(stored.RowCountMismatch):
+    with pytest.raises(RowCountMismatch):
         transfer.import_json(export, warehouse.log_table("logs.second"))
     assert warehouse.log_table("logs.second").read().isEmpty()
 

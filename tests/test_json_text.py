@@ -59,6 +59,11 @@ def test_a_text_is_readable_exactly_if_it_is_one_standard_object(spark, texts, p
         assert (readable, key) == (wanted is not None, rules.string(wanted, KEY)), text
 
 
+def test_a_text_can_be_checked_without_building_any_value(spark, texts):
+    for text, readable in evaluate(spark, texts, skim_record(F.col(TEXT), []).isNotNull()):
+        assert readable == (rules.parse(text) is not None), text
+
+
 def test_a_shape_keeps_structure_and_damage(spark, texts):
     for text, shape in evaluate(spark, texts, shape_of(F.col(TEXT))):
         assert structure(rules.parse(shape)) == structure(rules.parse(text)), (text, shape)
