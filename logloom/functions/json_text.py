@@ -69,7 +69,7 @@ def read_record(text: Column) -> Column:
         return F.when(intact & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(items, 0))
 
     valid = skim_record(text, ()).isNotNull()
-    oversized = F.when((F.octet_length(text) > 2 * VARIANT_LEVELS) & valid, _parse(text, number_mark(text)))
+    oversized = F.when((F.octet_length(text) > 2 * VARIANT_LEVELS) & valid, _parse(within_limits(text, number_mark(text))))
     return F.coalesce(let(F.from_json(sealed, "array<variant>", _STANDARD_JSON), only_object), oversized)
 
 
@@ -81,15 +81,16 @@ def skim_record(text: Column, paths: Sequence[str]) -> Column:
     read in full.
     """
     if not paths:
-        return F.to_variant_object(let(_with_short_keys(text), lambda short: _skimmed(short, (), _ANY_DEPTH)))
-    return F.coalesce(F.to_variant_object(_skimmed(text, paths, {})), read_record(text))
+        return F.to_variant_object(_skimmed(text, (), without_limits=True))
+    return F.coalesce(F.to_variant_object(_skimmed(text, paths)), read_record(text))
 
 
-def _skimmed(text: Column, paths: Iterable[str], options: Mapping[str, str]) -> Column:
+def _skimmed(text: Column, paths: Iterable[str], without_limits: bool = False) -> Column:
     """A struct of the values at the paths; null if the text is no single object or has another form there."""
     seal = F.hex(F.xxhash64(text))
     mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    inner, options = (_with_short_keys(text, text), _ANY_DEPTH) if without_limits else (text, {})
+    sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), inner, F.lit(","), mark, F.lit("]}"))
     item = _struct_of([path.split(".") for path in paths]).add("_seal", "string")
     layout = StructType().add("items", ArrayType(item)).add("trouble", "string")
 
@@ -146,8 +147,7 @@ def rebuilt(text: Column, change: Callable[[Column], Column]) -> Column:
     A VARIANT rounds very long numbers and writes 2.0 as 2, so numbers pass through it as marked strings.
     """
     mark = number_mark(text)
-    source = F.when(text.rlike(r"[:,\[]\s*+[\d-]"), _quote_numbers(text, mark)).otherwise(text)
-    result = unquoted(F.to_json(let(_parse(source, mark), change)), mark)
+    result = unquoted(F.to_json(let(_parse(_quote_numbers(within_limits(text, mark), mark)), change)), mark)
     return F.aggregate(_long_keys(text), result, lambda restored, key: F.replace(restored, _stand_in(key), key))
 
 
@@ -158,7 +158,8 @@ def has_respelt_numbers(text: Column) -> Column:
 
 def with_numbers_as_text(record: Column, text: Column, mark: Column | str = "") -> Column:
     """The record of a text, read again if it `has_respelt_numbers`: each number is then a string after the `mark`."""
-    return F.when(has_respelt_numbers(text), _parse(_quote_numbers(text, F.lit(mark)), F.lit(mark))).otherwise(record)
+    quoted = _quote_numbers(within_limits(text, F.lit(mark)), F.lit(mark))
+    return F.when(has_respelt_numbers(text), _parse(quoted)).otherwise(record)
 
 
 def number_mark(text: Column) -> Column:
@@ -172,18 +173,8 @@ def within_limits(valid: Column, mark: Column) -> Column:
     A key that is too long becomes its start and a digest. An object or array that lies too deep becomes a string: the
     `mark`, a `#` and its text in hexadecimal.
     """
-
-    def cut(text: Column) -> Column:
-        def piece(cuts: Column, index: Column) -> Column:
-            start = F.coalesce(F.get(cuts, index - 1), F.lit(0))
-            part = F.substr(text.cast("binary"), start + 1, cuts[index] - start)
-            quoted = F.concat(F.lit('"'), mark, F.lit("#"), F.hex(part), F.lit('"'))
-            return F.when(index % 2 == 0, part.cast("string")).otherwise(quoted)
-
-        pieces = let(_deep_cuts(text), lambda cuts: F.transform(cuts, lambda _, index: piece(cuts, index)))
-        return F.when(F.regexp_count(text, F.lit(r"[\[{]")) > VARIANT_LEVELS, F.array_join(pieces, "")).otherwise(text)
-
-    return let(let(valid, _with_short_keys), cut)
+    too_deep = F.regexp_count(valid, F.lit(r"[\[{]")) > VARIANT_LEVELS
+    return _with_short_keys(valid, F.when(too_deep, _with_deep_parts_quoted(valid, mark)).otherwise(valid))
 
 
 def unquoted(json: Column, mark: Column) -> Column:
@@ -193,12 +184,8 @@ def unquoted(json: Column, mark: Column) -> Column:
         halves = F.split(part, '"', 2)
         return F.when(index == 0, part).otherwise(F.concat(F.unhex(halves[0]).cast("string"), halves[1]))
 
-    def restored(text: Column) -> Column:
-        parts = F.transform(F.split(text, F.concat(F.lit('"'), mark, F.lit("#"))), decoded)
-        numbers = F.regexp_replace(F.array_join(parts, ""), F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
-        return F.when(text.contains(mark), numbers).otherwise(text)
-
-    return let(json, restored)
+    parts = F.transform(F.split(json, F.concat(F.lit('"'), mark, F.lit("#"))), decoded)
+    return F.regexp_replace(F.array_join(parts, ""), F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
 
 
 def with_top_level(text: Column, strings: Mapping[str, Column]) -> Column:
@@ -218,31 +205,35 @@ def _all_different(keys: Column) -> Column:
     return F.size(F.array_distinct(keys)) == F.size(keys)
 
 
-def _parse(valid: Column, mark: Column) -> Column:
+def _parse(valid: Column) -> Column:
     """Only inside another type does a VARIANT heed the parser's options."""
-    listed = F.concat(F.lit("["), within_limits(valid, mark), F.lit("]"))
-    return F.get(F.from_json(listed, "array<variant>", _STANDARD_JSON), 0)
+    return F.from_json(F.concat(F.lit("["), valid, F.lit("]")), "array<variant>", _STANDARD_JSON)[0]
+
 
+def _with_deep_parts_quoted(text: Column, mark: Column) -> Column:
+    """Walk from bracket to bracket with an array of the depth, the byte offset, and the offsets at which to cut."""
 
-def _deep_cuts(text: Column) -> Column:
-    """The byte offsets at which the parts that lie too deep start and end, and then the end of the text."""
+    def step(state: Column, token: Column) -> Column:
+        opens = token.rlike(r"[\[{]\z").cast("int")
+        depth, end = state[0] + 2 * opens - 1, state[1] + F.octet_length(token)
+        cut = F.array_repeat(end - opens, (depth - opens == VARIANT_LEVELS).cast("int"))
+        return F.concat(F.array(depth, end), F.slice(state, 3, F.size(state)), cut)
 
-    def state(depth: Column, end: Column, cuts: Column) -> Column:
-        return F.struct(depth, end, cuts).cast("struct<depth:int,end:int,cuts:array<int>>")
+    def pieces(state: Column) -> Column:
+        def piece(start: Column, index: Column) -> Column:
+            end = F.coalesce(F.get(state, index + 3), F.octet_length(text))
+            part = F.substr(text.cast("binary"), start + 1, end - start)
+            quoted = F.concat(F.lit('"'), mark, F.lit("#"), F.hex(part), F.lit('"'))
+            return F.when(index % 2 == 0, part.cast("string")).otherwise(quoted)
 
-    def step(before: Column, token: Column) -> Column:
-        depth = before.depth + F.when(token.endswith("[") | token.endswith("{"), 1).otherwise(-1)
-        end = before.end + F.octet_length(token)
-        with_cut = F.array_append(before.cuts, F.when(depth > before.depth, end - 1).otherwise(end))
-        crosses = F.least(depth, before.depth) == VARIANT_LEVELS
-        return state(depth, end, F.when(crosses, with_cut).otherwise(before.cuts))
+        return F.array_join(F.transform(F.slice(state, 3, F.size(state)), piece), "")
 
-    tokens = F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0)
-    return F.array_append(F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array()), step).cuts, F.octet_length(text))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), F.lit([0, 0, 0]), step, pieces)
 
 
-def _with_short_keys(text: Column) -> Column:
-    return F.aggregate(_long_keys(text), text, lambda result, key: F.replace(result, key, _stand_in(key)))
+def _with_short_keys(source: Column, text: Column) -> Column:
+    """Put stand-ins into `text` for the keys of `source` that are too long."""
+    return F.aggregate(_long_keys(source), text, lambda result, key: F.replace(result, key, _stand_in(key)))
 
 
 def _quote_numbers(text: Column, mark: Column) -> Column:
