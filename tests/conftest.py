@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         # Small inputs are mostly planning, for which the JVM's optimising compiler costs more than it saves.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m")
+        # Generated classes are shared between tests and between streams instead of being compiled again.
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
