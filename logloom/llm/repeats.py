@@ -6,11 +6,12 @@ anchors into shards by hash.
 
 1. Packs send their anchor hashes to the shards, and learn which of them occur more than once.
 2. Packs send the text around those anchors, as snippets. A `Matcher` finds the equal windows among a shard's snippets.
-3. The windows that are not the first of their kind go back to their packs and are cut out.
+3. An anchor that is frequent would crowd its shard. Its snippets go by a hash of their text instead, which settles
+   the copies. The windows of the distinct ones are then sent on one by one, and matched in a second such step.
+4. The windows that are not the first of their kind go back to their packs and are cut out.
 
 Hashes only decide where text goes; what is removed is decided on the text itself. Packs and shards keep their size
 as the corpus grows. Equal anchors and snippets are combined before each shuffle, and again while a shard reads them.
-The windows of a frequent anchor travel one by one under a hash of their whole text, so boilerplate crowds no shard.
 All steps read one shuffle of the documents and are deterministic, so Spark can redo whatever a lost executor held.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Generator, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +46,20 @@ from logloom.llm.texts import Bytes, Words
 
 _ANCHORS = bundle_schema(tag="int", count="short", indexed="boolean")
 _HITS = bundle_schema(tag="int", frequent="boolean")
-_SNIPPETS = bundle_schema(with_text=True, lane="byte", doc_id="long", first="int", count="int", lead="short")
+_SNIPPETS = bundle_schema(with_text=True, lane="byte", pack="int", first="int", count="int", doc_id="long", lead="short")
 _REPEATS = bundle_schema(first="int", count="int")
 _RESULT = "doc_id long, size long, spans array<struct<start: long, end: long>>, kept binary"
 
 _SNIPPETS_AT_ONCE = 1 << 16
 _SLAB_BYTES = 1 << 18
-_LANES = 128
+# A shard is matched in lanes. The snippets of frequent anchors have one of their own.
+_LANES, _CROWDED = 128, -1
 _LOWER_HALF = 0xFFFF_FFFF
 
+Settled = TypeVar("Settled")
+# Records, and the shard of each.
+Routed = tuple[np.ndarray, pa.Table]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -124,16 +130,21 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout())
         found = _snippets(number, pack, unbundle(hits), matcher, n_shards)
         return pa.Table.from_batches([bundle(number, shards, snippets) for shards, snippets in found])
 
-    def find_repeats(key: tuple, snippets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in _repeats(map(unbundle, snippets), matcher, layout):
-            yield bundle(key[0].as_py(), repeats["sender"].to_numpy(), repeats.drop_columns("sender"))
+    def match_snippets(key: tuple, snippets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shards, records in _matched(map(unbundle, snippets), matcher, n_shards, layout):
+            yield bundle(key[0].as_py(), shards, records)
+
+    def match_windows(key: tuple, windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, settled in _matched(map(unbundle, windows), matcher, n_shards, layout):
+            yield bundle(key[0].as_py(), settled["pack"].to_numpy(), settled.select(["first", "count"]))
 
     number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n_packs)).cast("int")
     packs = docs.withColumn("pack", number).groupBy("pack")
     anchors = packs.applyInArrow(send_anchors, _ANCHORS).groupBy("receiver")
     hits = anchors.applyInArrow(find_hits, _HITS).groupBy("receiver")
     snippets = packs.cogroup(hits).applyInArrow(send_snippets, _SNIPPETS).groupBy("receiver")
-    repeats = snippets.applyInArrow(find_repeats, _REPEATS).groupBy("receiver")
+    windows = snippets.applyInArrow(match_snippets, _SNIPPETS).groupBy("receiver")
+    repeats = windows.applyInArrow(match_windows, _REPEATS).groupBy("receiver")
     return packs.cogroup(repeats).applyInArrow(lambda pack, found: _cut(pack, unbundle(found), matcher), _RESULT)
 
 
@@ -169,9 +180,7 @@ def _addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (((hashes >> 32) * n_shards >> 32 << 32) | (hashes & _LOWER_HALF)).astype(np.int64)
 
 
-def _anchor_counts(
-    units: Bytes | Words, matcher: Matcher, n_shards: int, layout: Layout
-) -> tuple[np.ndarray, pa.Table]:
+def _anchor_counts(units: Bytes | Words, matcher: Matcher, n_shards: int, layout: Layout) -> Routed:
     """The shard of each distinct anchor of a pack, and its record."""
     indexed, probes = (_addresses(hashes, n_shards) for hashes in matcher.anchors(units))
     marked = np.sort(np.concatenate([2 * indexed, 2 * probes + 1]))
@@ -182,8 +191,8 @@ def _anchor_counts(
 
 
 def _combined(
-    tables: Iterable[pa.Table], combine: Callable[[pa.Table], tuple[pa.Table, pa.Table]], limit: int
-) -> Generator[pa.Table, None, pa.Table]:
+    tables: Iterable[pa.Table], combine: Callable[[pa.Table], tuple[Settled, pa.Table]], limit: int
+) -> Generator[Settled, None, pa.Table]:
     """Read tables in bounded memory: yield what `combine` settles on the way, and return what it leaves open."""
     held, unseen = [], 0
     for table in tables:
@@ -223,54 +232,58 @@ def _hits(tables: Iterable[pa.Table], layout: Layout) -> Iterator[pa.Table]:
     yield answers(anchors, bounds, frequent | (indexed & (counts > 1)), frequent)
 
 
-def _snippets(
-    number: int, pack: pa.Table, hits: pa.Table, matcher: Matcher, n_shards: int
-) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """A pack's snippets with their shards. Those already known to be repeats travel without their text."""
+def _snippets(number: int, pack: pa.Table, hits: pa.Table, matcher: Matcher, n_shards: int) -> Iterator[Routed]:
+    """A pack's snippets. Those that repeat another one of the pack are settled at once."""
     units, doc_ids = _units(pack, matcher), np.sort(pack["doc_id"].drop_null().to_numpy())
-    addresses = (hits["sender"].to_numpy().astype(np.int64) << 32) | hits["tag"].to_numpy().view(np.uint32)
-    hit, frequent = KeyTable(addresses), KeyTable(addresses[hits["frequent"].to_numpy()])
-    data = units.data.tobytes()
-
-    def records(runs: Runs, texts: list[bytes]) -> pa.Table:
-        return pa.table(
-            {
-                "doc_id": doc_ids[np.searchsorted(units.bounds, runs.first, "right") - 1],
-                "first": runs.first.astype(np.int32),
-                "count": runs.count.astype(np.int32),
-                "lead": runs.lead.astype(np.int16),
-                "text": pa.array(texts, pa.large_binary()),
-            }
-        )
-
-    def routed(snippets: pa.Table, addresses: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-        return addresses >> 32, snippets.add_column(0, "lane", [(addresses % _LANES).astype(np.int8)])
-
+    answered = (hits["sender"].to_numpy().astype(np.int64) << 32) | hits["tag"].to_numpy().view(np.uint32)
+    hit, frequent = KeyTable(answered), KeyTable(answered[hits["frequent"].to_numpy()])
     all_runs = matcher.runs(units, lambda hashes: hit.contains(_addresses(hashes, n_shards)))
-    crowded = frequent.contains(_addresses(all_runs.key, n_shards))
-    repeats = [all_runs.take(slice(0))]
-    for part in batches(np.where(crowded, all_runs.count, 1), _SNIPPETS_AT_ONCE):
-        runs, alone = _windows_apart(all_runs.take(part), crowded[part])
-        starts, ends = units.offset(runs.first), units.offset(runs.first + runs.count + matcher.length - 1)
-        snippets = records(runs, [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-        later = _later_copies(snippets, matcher)
-        repeats.append(runs.take(later))
-        alone &= ~later
-        runs.key[alone] = xxh64(units.data, starts[alone], ends[alone])
-        yield routed(snippets.filter(~later), _addresses(runs.key[~later], n_shards))
-
-    known = Runs.concatenated(repeats)
-    first, end = merge_spans(known.first, known.first + known.count)
-    merged = Runs(first, end - first, np.zeros_like(first), np.zeros_like(first))
-    yield routed(records(merged, [b""] * len(first)), np.full(len(first), number % n_shards << 32))
-
-
-def _windows_apart(runs: Runs, chosen: np.ndarray) -> tuple[Runs, np.ndarray]:
-    """Split the chosen runs into runs of one window, and tell which of the new runs come from them."""
-    parts = np.where(chosen, runs.count, 1)
-    source, step = owners(parts), ranges(0, parts)
-    runs, chosen = runs.take(source), chosen[source]
-    return Runs(runs.first + step, np.where(chosen, 1, runs.count), runs.lead - step, runs.key), chosen
+    for start in range(0, len(all_runs.first) + 1, _SNIPPETS_AT_ONCE):
+        runs = all_runs.take(slice(start, start + _SNIPPETS_AT_ONCE))
+        doc_id = doc_ids[np.searchsorted(units.bounds, runs.first, "right") - 1]
+        texts = _stretches(units, runs.first, runs.count + matcher.length - 1)
+        snippets = _records((number << 32) + runs.first, runs.count, doc_id, runs.lead, texts)
+        settled, distinct = _settle_copies(snippets, matcher, n_shards)
+        yield settled
+
+        snippets, addresses = snippets.filter(distinct), _addresses(runs.key[distinct], n_shards)
+        crowded = frequent.contains(addresses)
+        addresses[crowded] = _addresses_of_texts(snippets["text"].filter(crowded), n_shards)
+        yield _routed(snippets, addresses, crowded)
+
+
+def _stretches(units: Bytes | Words, first: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+    starts, ends, data = units.offset(first), units.offset(first + sizes), memoryview(units.data)
+    joined = b"".join([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+    return byte_strings(joined, bounds_of(ends - starts))
+
+
+def _records(places: np.ndarray, count: np.ndarray, doc_id: np.ndarray, lead: np.ndarray, text: pa.Array) -> pa.Table:
+    """Snippets of `count` windows. A place has the pack in its upper half and the position in the lower."""
+    numbers = {"pack": places >> 32, "first": places & _LOWER_HALF, "count": count}
+    numbers = {name: values.astype(np.int32) for name, values in numbers.items()}
+    return pa.table({**numbers, "doc_id": doc_id, "lead": lead.astype(np.int16), "text": text})
+
+
+def _places(snippets: pa.Table) -> np.ndarray:
+    return (snippets["pack"].to_numpy().astype(np.int64) << 32) | snippets["first"].to_numpy()
+
+
+def _addresses_of_texts(texts: pa.Array | pa.ChunkedArray, n_shards: int) -> np.ndarray:
+    data, bounds = flat_bytes(texts)
+    return _addresses(xxh64(data, bounds[:-1], bounds[1:]), n_shards)
+
+
+def _routed(snippets: pa.Table, addresses: np.ndarray, crowded: np.ndarray | bool = False) -> Routed:
+    lanes = np.where(crowded, _CROWDED, addresses % _LANES)
+    return addresses >> 32, snippets.add_column(0, "lane", [lanes.astype(np.int8)])
+
+
+def _settled(places: np.ndarray, counts: np.ndarray | int, n_shards: int) -> Routed:
+    """Windows known to be repeats travel on as snippets without text, by way of one shard for each pack."""
+    first, end = merge_spans(places, places + counts)
+    unused, no_text = np.zeros_like(first), byte_strings(b"", np.zeros(len(first) + 1, np.int64))
+    return _routed(_records(first, end - first, unused, unused, no_text), (first >> 32) % n_shards << 32)
 
 
 def _is_later(classes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, matcher: Matcher) -> np.ndarray:
@@ -283,35 +296,55 @@ def _is_later(classes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, m
     return later
 
 
-def _later_copies(snippets: pa.Table, matcher: Matcher) -> np.ndarray:
+def _settle_copies(snippets: pa.Table, matcher: Matcher, n_shards: int) -> tuple[Routed, np.ndarray]:
+    """Settle the snippets that an earlier one equals or that have no text, and tell which are left."""
     classes = snippets["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    return _is_later(classes, snippets["doc_id"].to_numpy(), snippets["first"].to_numpy(), matcher)
+    places = _places(snippets)
+    repeat = _is_later(classes, snippets["doc_id"].to_numpy(), places, matcher)
+    repeat |= pc.binary_length(snippets["text"]).to_numpy() == 0
+    return _settled(places[repeat], snippets["count"].to_numpy()[repeat], n_shards), ~repeat
 
 
-def _repeats(tables: Iterable[pa.Table], matcher: Matcher, layout: Layout) -> Iterator[pa.Table]:
-    """The runs of windows in a shard that have an earlier equal."""
+def _matched(tables: Iterable[pa.Table], matcher: Matcher, n_shards: int, layout: Layout) -> Iterator[Routed]:
+    """Settle the windows of a shard that have an earlier equal, and send on those of frequent anchors."""
 
-    def drop_copies(snippets: pa.Table) -> tuple[pa.Table, pa.Table]:
-        repeat = _later_copies(snippets, matcher) | (pc.binary_length(snippets["text"]).to_numpy() == 0)
-        return snippets.select(["sender", "first", "count"]).filter(repeat), snippets.filter(~repeat)
+    def drop_copies(snippets: pa.Table) -> tuple[Routed, pa.Table]:
+        settled, distinct = _settle_copies(snippets, matcher, n_shards)
+        return settled, snippets.filter(distinct)
 
     copies, snippets = drop_copies((yield from _combined(tables, drop_copies, layout.buffer_bytes)))
+    yield copies
+
+    crowded = snippets.filter(pc.equal(snippets["lane"], _CROWDED))
+    for part in batches(crowded["count"].to_numpy(), _SNIPPETS_AT_ONCE):
+        copies, windows = drop_copies(_windows_apart(crowded[part], matcher))
+        yield copies
+        yield _routed(windows, _addresses_of_texts(windows["text"], n_shards))
+
     # Equal windows share a lane, so the lanes can be matched a few at a time.
-    snippets = snippets.sort_by("lane")
+    snippets = snippets.sort_by("lane")[len(crowded) :]
     lane_bytes = np.bincount(snippets["lane"].to_numpy(), pc.binary_length(snippets["text"]).to_numpy())
     lane_bounds = bounds_of(np.bincount(snippets["lane"].to_numpy()))
     slabs = (lane_bounds[[lanes.start, lanes.stop]] for lanes in batches(lane_bytes.astype(int), _SLAB_BYTES))
-    yield pa.concat_tables([copies, *(_later_windows(snippets[start:end], matcher) for start, end in slabs)])
+    later = [_later_windows(snippets[start:end], matcher) for start, end in slabs]
+    yield _settled(np.concatenate([np.zeros(0, np.int64), *later]), 1, n_shards)
+
+
+def _windows_apart(snippets: pa.Table, matcher: Matcher) -> pa.Table:
+    """One snippet for each window."""
+    units, counts = matcher.units(snippets["text"]), snippets["count"].to_numpy()
+    source, step = owners(counts), ranges(0, counts)
+    doc_id, lead = snippets["doc_id"].to_numpy()[source], snippets["lead"].to_numpy()[source] - step
+    texts = _stretches(units, units.bounds[source] + step, matcher.length)
+    return _records(_places(snippets)[source] + step, np.ones_like(step), doc_id, lead, texts)
 
 
-def _later_windows(snippets: pa.Table, matcher: Matcher) -> pa.Table:
+def _later_windows(snippets: pa.Table, matcher: Matcher) -> np.ndarray:
+    """The places of the windows that have an earlier equal among these snippets."""
     counts = snippets["count"].to_numpy()
     classes = matcher.window_classes(matcher.units(snippets["text"]), snippets["lead"].to_numpy())
-    places = ranges((snippets["sender"].to_numpy().astype(np.int64) << 32) | snippets["first"].to_numpy(), counts)
-    later = places[_is_later(classes, np.repeat(snippets["doc_id"].to_numpy(), counts), places, matcher)]
-    first, end = merge_spans(later, later + 1)
-    columns = {"sender": first >> 32, "first": first & _LOWER_HALF, "count": end - first}
-    return pa.table({name: values.astype(np.int32) for name, values in columns.items()})
+    places = ranges(_places(snippets), counts)
+    return places[_is_later(classes, np.repeat(snippets["doc_id"].to_numpy(), counts), places, matcher)]
 
 
 def _cut(pack: pa.Table, repeats: pa.Table, matcher: Matcher) -> pa.Table:
