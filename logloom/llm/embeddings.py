@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ class PivotIndex:
     # A vector is described by this many pivots and entered in the lists of the first `lists` of them.
     described: int = 12
     lists: int = 4
+    # A list belongs to this many pivots. With 2 (and `lists=6`), lists stay short up to many billions of vectors.
+    pivots_per_list: int = 1
     # Candidates have at least this many pivots of their descriptions in common.
     shared: int = 4
     tile_rows: int = 4096
@@ -100,10 +103,12 @@ def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFr
         return _search_tile(tile, min_cosine, index.lists, shared)
 
     described = materialize(distinct.withColumn("pivots", F.arrow_udf(nearest, "array<int>")("embedding")))
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists))).withColumns(
+    ranks = combinations(range(min(index.lists, len(chosen))), min(index.pivots_per_list, len(chosen)))
+    names = F.array(*(F.sort_array(F.array(*(F.col("pivots")[rank] for rank in some))) for some in ranks))
+    postings = described.withColumn("list", F.explode(names.cast("array<array<int>>"))).withColumns(
         {"length": F.size("embedding"), "listed": F.lit(True), "probing": F.lit(True)}
     )
-    return in_tiles(postings, ["label", "length", "pivot"], "key", index.tile_rows).applyInArrow(search, _FOUND)
+    return in_tiles(postings, ["label", "length", "list"], "key", index.tile_rows).applyInArrow(search, _FOUND)
 
 
 def _choose_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
@@ -153,7 +158,8 @@ def _search_tile(tile: pa.Table, min_cosine: float, n_lists: int, min_shared: in
     column = np.arange(len(listed))[:, None]
     describes, lists_lower = np.zeros((2, len(names), len(listed)), np.uint8)
     describes[local[listed], column] = 1
-    lists_lower[local[listed, :n_lists], column] = pivots[listed, :n_lists] < tile["pivot"][0].as_py()
+    own, entered = tile["list"][0].as_py(), pivots[listed, :n_lists]
+    lists_lower[local[listed, :n_lists], column] = (entered < max(own)) & ~np.isin(entered, own)
 
     forest, n_links = Forest(tile["node"].to_numpy()), np.zeros(len(tile), np.int64)
     for part in batches(np.full(len(probing), len(listed)), PAIRS_AT_ONCE):

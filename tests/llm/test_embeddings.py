@@ -32,19 +32,20 @@ def planted(n_pairs, crowd):
     return list(zip(range(len(vectors)), vectors.tolist(), labels))
 
 
-def test_recall_at_the_threshold_both_among_pairs_and_in_a_crowd(spark):
+@pytest.mark.parametrize("index", [PivotIndex(), PivotIndex(min_pivots=1000, lists=6, pivots_per_list=2)])
+def test_recall_at_the_threshold_both_among_pairs_and_in_a_crowd(spark, index):
     rows = planted(1000, 1000)
-    found = np.array(sorted(near_duplicate_vectors(frame(spark, rows, VECTORS)).collect()))[:, 1]
+    found = np.array(sorted(near_duplicate_vectors(frame(spark, rows, VECTORS), index=index).collect()))[:, 1]
     exact = np.array(brute_force(rows))[:, 1]
     assert (found <= exact).all()
     assert found[1:1000].sum() >= 0.98 * exact[1:1000].sum() > 500
     assert found[2000:].sum() >= 0.98 * exact[2000:].sum()
 
 
-@pytest.mark.parametrize("tile_rows", [30, 4096])
-def test_every_pair_counts_once_however_many_lists_and_tiles_hold_it(spark, tile_rows):
+@pytest.mark.parametrize("tile_rows, pivots_per_list", [(30, 1), (4096, 2)])
+def test_every_pair_counts_once_however_many_lists_and_tiles_hold_it(spark, tile_rows, pivots_per_list):
     rows = planted(30, 50)
-    everywhere = PivotIndex(min_pivots=3, max_pivots=3, tile_rows=tile_rows)
+    everywhere = PivotIndex(min_pivots=3, max_pivots=3, pivots_per_list=pivots_per_list, tile_rows=tile_rows)
     found = near_duplicate_vectors(frame(spark, rows, VECTORS), index=everywhere).collect()
     assert in_any_order(found) == in_any_order(brute_force(rows))
 
