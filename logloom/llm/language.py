@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _PROBES = 2
 _GRAM_BYTES = (3, 4, 6)
 # An n-gram is typical of a language if its frequency there is at least this part of its highest in any language.
 _TYPICAL = 0.25
-_POSITIONS_AT_ONCE = 1 << 16
+_POSITIONS_AT_ONCE, _PORTIONS_AT_ONCE = 1 << 16, 64
 
 
 @dataclass(frozen=True)
@@ -148,9 +149,10 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number in pc.unique(batch["number"]):
-            for texts in pieces(batch["text"].filter(pc.equal(batch["number"], number))):
-                grams = np.concatenate([np.zeros(0, np.uint64), *(grams for grams, _ in _grams(texts))])
-                grams, counts = np.unique(grams.view(np.int64), return_counts=True)
+            texts = batch["text"].filter(pc.equal(batch["number"], number))
+            portions = (grams for piece in pieces(texts) for grams, _ in _grams(piece))
+            while some := list(islice(portions, _PORTIONS_AT_ONCE)):
+                grams, counts = np.unique(np.concatenate(some).view(np.int64), return_counts=True)
                 yield pa.record_batch({"number": pa.repeat(number, len(grams)), "gram": grams, "n": counts})
 
 

@@ -32,19 +32,16 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) ->
     text = F.col("text")
     rows = docs.select("doc_id", text, F.struct("*").alias("row")).withColumn("flagged", once(may_have_mentions(text)))
     # The id keeps a crowd of copies apart, and the digest keeps rows apart that share an id.
-    row_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(text, 256)).alias("row_key")
-    mentions = materialize(
-        rows.where("flagged")
-        .select(row_key, F.posexplode_outer(let(name_parts(text), _mentions)).alias("position", "found"))
-        .select("row_key", "position", "found.mention", "found.entity.*")
-    )
+    flagged = rows.where("flagged").withColumn("row_key", F.concat_ws(":", "doc_id", F.sha2(text, 256)))
+    found = flagged.select("row_key", F.posexplode_outer(let(name_parts(text), _mentions)).alias("position", "found"))
+    mentions = materialize(found.select("row_key", "position", "found.mention", "found.entity.*"))
     surrogates = assign_surrogates(mentions.where(F.col("kind").isNotNull()), key)
     new = F.when(F.col("kind").isNotNull(), in_format_of(F.col("mention"), F.col("kind"), F.col("surrogate")))
     edit = F.struct("position", F.coalesce(new, "mention").alias("new"), "kind")
     edits = lookup(mentions, surrogates, "kind", "value").select("row_key", edit.alias("edit"))
     edits = edits.groupBy("row_key").agg(F.sort_array(F.collect_set("edit")).alias("edits"))
 
-    joined = rows.where("flagged").select(row_key, "row", text).join(edits, "row_key")
+    joined = flagged.join(edits, "row_key")
     changes = {"text": interleave(F.split(text, mention_pattern(name_parts(text))), F.col("edits.new"))}
     clean = rows.where("flagged IS NOT TRUE").select("row.*")
     if kinds_column:

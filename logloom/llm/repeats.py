@@ -63,7 +63,12 @@ Routed = tuple[np.ndarray, pa.Table]
 
 @dataclass(frozen=True)
 class Layout:
-    """How the work is cut up. The result does not depend on it."""
+    """How the work is cut up. The result does not depend on it.
+
+    The more shards there are, the fewer records share a bundle: all shuffles together take twice the text's bytes
+    while bundles are full, and under six times when each record travels alone. Larger packs and shards put that off,
+    at the price of a task's memory.
+    """
 
     pack_bytes: int = 2 << 20
     packs_per_shard: int = 4

@@ -90,6 +90,12 @@ def test_crowded_formats_still_give_distinct_stand_ins_that_are_nobody_s(spark):
     assert len(first_words) == len(found) and not first_words & {text.split()[0] for text in addresses + people}
 
 
+def test_a_long_text_of_nothing_but_mentions(spark):
+    line = "192.0.2.17 kim@example.com Mary Smith\n"
+    lines = pseudonymize(frame(spark, [(1, line * 10_000)]), "key").first().text.splitlines()
+    assert lines == lines[:1] * 10_000 and not set(lines[0].split()) & set(line.split())
+
+
 def test_the_key_decides(spark, new):
     docs = frame(spark, [(1, TEXTS["email again"])])
     assert pseudonymize(docs, "key").first().text == new["email again"] != pseudonymize(docs, "other").first().text
