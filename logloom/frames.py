@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -112,18 +113,27 @@ def input_bytes(rows: DataFrame, up_to: int) -> int:
     return total
 
 
-def missing_tasks(rows: DataFrame) -> int | None:
-    """How many tasks should parse an input that has too few splits for its size; None if it has enough."""
+class Shares(NamedTuple):
+    """How to deal out a small input: to this many tasks, in runs of this many rows."""
+
+    tasks: int
+    run_length: int
+
+
+def missing_tasks(rows: DataFrame) -> Shares | None:
+    """How tasks should share an input that has too few splits for its size; None if it has enough."""
     cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if splits >= cores:
         return None
     tasks = min(cores, input_bytes(rows, up_to=cores * MIN_BYTES_PER_TASK) // MIN_BYTES_PER_TASK)
-    return tasks if tasks > splits else None
+    return Shares(tasks, rows.count() // (tasks * len(rows.inputFiles())) + 1) if tasks > splits else None
 
 
-def deal_out(rows: DataFrame, tasks: int | None) -> DataFrame:
-    """Spread the rows of Parquet files evenly. Going by position parts copies, without the sort of a round robin."""
-    return rows.repartition(tasks, "_metadata.row_index") if tasks else rows
+def deal_out(rows: DataFrame, shares: Shares | None) -> DataFrame:
+    """Spread the rows of Parquet files evenly. Like a real split, a run of rows spans few days and fills few files."""
+    if shares is None:
+        return rows
+    return rows.repartitionById(shares.tasks, (F.col("_metadata.row_index") / shares.run_length).cast("int"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ def recover_rows(
     )
 
     def append(table: LogTable) -> None:
-        table.append_records(loadable_into(table, judged, RECOVERED), batch, widenings[table.name])
+        table.append_records(fitting.where(is_meant_for(table)), batch, widenings[table.name])
 
     with temporary_intermediates():
         parsed = parse_records(rows.withColumn("retried", retried), "payload")
         judged = split_by_destination(mark_first_offence(parsed, found))
+        fitting = loadable(judged, RECOVERED)
         tables.attempt(append)
 
         lost = F.col("destination").isin(list(failures)) & ~F.coalesce("reason", F.lit("")).isin(*UNREADABLE)
@@ -90,10 +91,14 @@ def split_by_destination(judged: DataFrame) -> DataFrame:
     return materialize(rows.hint("rebalance", *place), ["destination_folder"])
 
 
-def loadable_into(table: LogTable, split: DataFrame, origin: str) -> DataFrame:
-    """The rows of `split_by_destination` that are meant for the table and have no `reason`, ready to append."""
-    rows = split.where((F.col("destination_folder") == F.sha1(F.lit(table.name))) & F.col("reason").isNull())
-    return parse_records(rows, "payload").withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")})
+def loadable(split: DataFrame, origin: str) -> DataFrame:
+    """The rows of `split_by_destination` that have no `reason`, ready to append."""
+    parsed = parse_records(split.where(F.col("reason").isNull()), "payload")
+    return parsed.withColumns({"origin": F.lit(origin), "source_id": F.col("failure_id")})
+
+
+def is_meant_for(table: LogTable) -> Column:
+    return F.col("destination_folder") == F.sha1(F.lit(table.name))
 
 
 @dataclass(frozen=True)

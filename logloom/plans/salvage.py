@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.frames import in_parallel, temporary_intermediates
 from logloom.functions.conformance import fitting_part, offending_values
 from logloom.operators.parse import parse_records
-from logloom.plans.recover import loadable_into, split_by_destination
+from logloom.plans.recover import is_meant_for, loadable, split_by_destination
 from logloom.schema import REQUIRED, SchemaError
 from logloom.sinks.intake import new_input
 from logloom.sinks.tables import Batch
@@ -39,13 +39,15 @@ def overflow_as_json(overflow: Column | str) -> Column:
 
 
 def _salvage(split: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    readable = loadable(split, SALVAGED)
+
     def append(name: str) -> None:
         table = warehouse.log_table(name)
         widening = table.widen(batch, lambda _: ())
         if any(field.mode == REQUIRED for field in widening.schema.by_keys().values()):
             raise SchemaError(f"{name} has REQUIRED fields, so parts of records cannot be loaded into it")
         parts = {"entry": fitting_part(widening.schema), "overflow": offending_values({name: widening.schema})}
-        table.append_entries(loadable_into(table, split, SALVAGED).withColumns(parts), batch, widening)
+        table.append_entries(readable.where(is_meant_for(table)).withColumns(parts), batch, widening)
 
     in_parallel(warehouse.spark, append, destinations(split))
     warehouse.rejected_rows.append(split.where(F.col("reason").isNotNull()), batch)

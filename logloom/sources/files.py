@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.folders import Folder
-from logloom.frames import deal_out, missing_tasks
+from logloom.frames import Shares, deal_out, missing_tasks
 from logloom.session import configure, configure_for_tables, task_slots
 
 MESSAGE_COLUMNS = (
@@ -31,9 +31,9 @@ def read_files(spark: SparkSession, path: str, columns: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, columns: str, max_files: int | None = None, tasks: int | None = None
+    spark: SparkSession, path: str, columns: str, max_files: int | None = None, shares: Shares | None = None
 ) -> DataFrame:
-    """The files that are or will be at `path`, dealt out to `tasks`.
+    """The files that are or will be at `path`, dealt out in `shares`.
 
     A micro-batch takes `max_files`, or else about one split per task slot, so that a backlog of any
     size is worked off in steps that the cluster can cache.
@@ -47,7 +47,7 @@ def stream_files(
         # The file source accepts folders and patterns only, so a single file is named by a pattern.
         path = re.sub(r"[^/]$", r"[\g<0>]", path)
     # By default, a file that arrives with a timestamp a week behind the newest would be skipped.
-    return deal_out(reader.option("maxFileAge", "36500d").load(path), tasks)
+    return deal_out(reader.option("maxFileAge", "36500d").load(path), shares)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +57,8 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, path: str, max_files: int | None = None, backlog: bool = False) -> DataFrame:
     """Messages as a stream. If only the present `backlog` will be read and it is small, all cores get a part."""
-    tasks = _parsing_tasks(read_files(spark, path, MESSAGE_COLUMNS), path) if backlog else None
-    return stream_files(spark, path, MESSAGE_COLUMNS, max_files, tasks)
+    shares = _parsing_tasks(read_files(spark, path, MESSAGE_COLUMNS), path) if backlog else None
+    return stream_files(spark, path, MESSAGE_COLUMNS, max_files, shares)
 
 
 def read_failed_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +91,6 @@ def _format_of(path: str) -> str:
     return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
 
 
-def _parsing_tasks(rows: DataFrame, path: str) -> int | None:
+def _parsing_tasks(rows: DataFrame, path: str) -> Shares | None:
     """Parquet packs payloads so tightly that a small input has too few splits; JSON lines split well as they are."""
     return missing_tasks(rows) if _format_of(path) == "parquet" else None
