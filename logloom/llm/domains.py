@@ -42,7 +42,7 @@ def fit_classifier(
 ) -> DomainClassifier:
     """Learn from at most `sample_rows` rows of `labels` (`doc_id`, `domain`) and their texts in `docs`.
 
-    Rows with a null teach nothing, and repeated rows count once. Only the sample's features reach the Spark driver.
+    Rows with a null teach nothing, and repeated rows count once. Only the sample's features are collected.
     """
     order = [F.xxhash64("doc_id"), "doc_id", "domain"]
     chosen = labels.select("doc_id", "domain").dropna().distinct().orderBy(*order).limit(sample_rows)
