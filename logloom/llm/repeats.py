@@ -46,7 +46,9 @@ from logloom.llm.texts import Bytes, Words
 
 _ANCHORS = bundle_schema(tag="int", count="short", indexed="boolean")
 _HITS = bundle_schema(tag="int", frequent="boolean")
-_SNIPPETS = bundle_schema(with_text=True, lane="byte", pack="int", first="int", count="int", doc_id="long", lead="short")
+_SNIPPETS = bundle_schema(
+    with_text=True, lane="byte", pack="int", first="int", count="int", doc_id="long", lead="short"
+)
 _REPEATS = bundle_schema(first="int", count="int")
 _RESULT = "doc_id long, size long, spans array<struct<start: long, end: long>>, kept binary"
 
