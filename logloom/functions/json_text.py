@@ -68,8 +68,8 @@ def read_record(text: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("bigint") == seal)
         return F.when(intact & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(items, 0))
 
-    valid = skim_record(text, ()).isNotNull()
-    oversized = F.when((F.octet_length(text) > 2 * VARIANT_LEVELS) & valid, _parse(within_limits(text, number_mark(text))))
+    large_but_valid = (F.octet_length(text) > 2 * VARIANT_LEVELS) & skim_record(text, ()).isNotNull()
+    oversized = F.when(large_but_valid, _parse(within_limits(text, number_mark(text))))
     return F.coalesce(let(F.from_json(sealed, "array<variant>", _STANDARD_JSON), only_object), oversized)
 
 
