@@ -1,8 +1,8 @@
 """The Spark plan behind both exact-repeat operators: bring equal windows together without shuffling every window.
 
 A window is a fixed number of units (bytes or words) of one document. Its anchor is a shorter stretch inside it that
-its content alone determines, so equal windows have equal anchors. Documents are dealt into small packs by id, and
-anchors into shards by hash.
+its content alone determines, so equal windows have equal anchors. Documents are dealt into packs by id, and anchors
+into shards by hash.
 
 1. Packs send their anchor hashes to the shards, and learn which of them occur more than once.
 2. Packs send the text around those anchors, as snippets. A `Matcher` finds the equal windows among a shard's snippets.
@@ -67,16 +67,18 @@ Routed = tuple[np.ndarray, pa.Table]
 class Layout:
     """How the work is cut up. The result does not depend on it.
 
-    The more shards there are, the fewer records share a bundle: all shuffles together take twice the text's bytes
-    while bundles are full, and under six times when each record travels alone. Larger packs and shards put that off,
-    at the price of a task's memory.
+    What a pack sends to one shard is one bundle, so bundles thin out as the shards multiply: all shuffles together
+    take twice the text's bytes while bundles are full, and under six times when each record travels alone. Doubling
+    either size puts that off to a corpus twice as large. Packs are the cheaper to enlarge, since a task works on one
+    part of a pack at a time, whereas it needs up to some fifteen bytes of memory for each byte of its shard.
     """
 
-    pack_bytes: int = 2 << 20
-    packs_per_shard: int = 4
+    pack_bytes: int = 8 << 20
+    part_bytes: int = 1 << 20
+    shard_bytes: int = 8 << 20
     # An anchor with more occurrences than this (at most 32,766) is frequent.
     frequent: int = 4096
-    # A task combines what it holds whenever it has read this much.
+    # A task combines what it has read, and sends what it has found, whenever that amounts to this much.
     buffer_bytes: int = 24 << 20
 
 
@@ -96,6 +98,14 @@ class Runs(NamedTuple):
         return Runs(*map(np.concatenate, zip(*parts)))
 
 
+class _Part(NamedTuple):
+    """Consecutive documents of a pack, their units, and the position in the pack at which those start."""
+
+    docs: pa.Table
+    units: Bytes | Words
+    start: int
+
+
 class Matcher(Protocol):
     """What distinguishes one method from the other. Positions count units over all texts at hand."""
 
@@ -123,10 +133,13 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout())
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_packs = max(4 * cores, -(-total // layout.pack_bytes))
-    n_shards = max(2 * cores, n_packs // layout.packs_per_shard)
+    n_shards = max(2 * cores, -(-total // layout.shard_bytes))
+
+    def searched(pack: pa.Table) -> Iterator[_Part]:
+        return _parts(pack.filter(pc.is_valid(pack["doc_id"])), matcher, layout)
 
     def send_anchors(key: tuple, pack: pa.Table) -> pa.Table:
-        return pa.table(bundle(key[0].as_py(), *_anchor_counts(_units(pack, matcher), matcher, n_shards, layout)))
+        return pa.table(bundle(key[0].as_py(), *_anchor_counts(searched(pack), matcher, n_shards, layout)))
 
     def find_hits(key: tuple, anchors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hits in _hits(map(unbundle, anchors), layout):
@@ -134,17 +147,21 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout())
 
     def send_snippets(key: tuple, pack: pa.Table, hits: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        found = _snippets(number, pack, unbundle(hits), matcher, n_shards)
+        found = _gathered(_snippets(number, searched(pack), unbundle(hits), matcher, n_shards), layout)
         return pa.Table.from_batches([bundle(number, shards, snippets) for shards, snippets in found])
 
     def match_snippets(key: tuple, snippets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shards, records in _matched(map(unbundle, snippets), matcher, n_shards, layout):
+        for shards, records in _gathered(_matched(map(unbundle, snippets), matcher, n_shards, layout), layout):
             yield bundle(key[0].as_py(), shards, records)
 
     def match_windows(key: tuple, windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, settled in _matched(map(unbundle, windows), matcher, n_shards, layout):
+        for _, settled in _gathered(_matched(map(unbundle, windows), matcher, n_shards, layout), layout):
             yield bundle(key[0].as_py(), settled["pack"].to_numpy(), settled.select(["first", "count"]))
 
+    def cut(pack: pa.Table, repeats: pa.Table) -> pa.Table:
+        found = unbundle(repeats)
+        return pa.concat_tables(_cut(part, found, matcher) for part in _parts(pack, matcher, layout))
+
     number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n_packs)).cast("int")
     packs = docs.withColumn("pack", number).groupBy("pack")
     anchors = packs.applyInArrow(send_anchors, _ANCHORS).groupBy("receiver")
@@ -152,7 +169,7 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, layout: Layout = Layout())
     snippets = packs.cogroup(hits).applyInArrow(send_snippets, _SNIPPETS).groupBy("receiver")
     windows = snippets.applyInArrow(match_snippets, _SNIPPETS).groupBy("receiver")
     repeats = windows.applyInArrow(match_windows, _REPEATS).groupBy("receiver")
-    return packs.cogroup(repeats).applyInArrow(lambda pack, found: _cut(pack, unbundle(found), matcher), _RESULT)
+    return packs.cogroup(repeats).applyInArrow(cut, _RESULT)
 
 
 def anchored_runs(hashes: np.ndarray, reach: int, windows: np.ndarray) -> Runs:
@@ -172,13 +189,26 @@ def anchored_runs(hashes: np.ndarray, reach: int, windows: np.ndarray) -> Runs:
     return Runs(first, np.diff(bounds), anchors - first, hashes[anchors])
 
 
-def _in_order(pack: pa.Table) -> pa.Table:
-    """The order in which every step counts a pack's positions. Null ids come last."""
-    return pack.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _parts(pack: pa.Table, matcher: Matcher, layout: Layout) -> Iterator[_Part]:
+    """At least one part, in the order in which every step counts a pack's positions. Null ids come last."""
+    pack, start = pack.sort_by([("doc_id", "ascending"), ("text", "ascending")]), 0
+    sizes = pc.binary_length(pack["text"]).fill_null(0).to_numpy()
+    for rows in list(batches(sizes, layout.part_bytes)) or [slice(0)]:
+        units = matcher.units(pack["text"][rows])
+        yield _Part(pack[rows], units, start)
+        start += int(units.bounds[-1])
 
 
-def _units(pack: pa.Table, matcher: Matcher) -> Bytes | Words:
-    return matcher.units(_in_order(pack)["text"][: len(pack) - pack["doc_id"].null_count])
+def _gathered(routed: Iterable[Routed], layout: Layout) -> Iterator[Routed]:
+    """The same records in few large portions, which fill their bundles better."""
+    shards, tables = [], []
+    for more_shards, more in routed:
+        if sum(table.nbytes for table in tables) > layout.buffer_bytes:
+            yield np.concatenate(shards), pa.concat_tables(tables)
+            shards, tables = [], []
+        shards.append(more_shards)
+        tables.append(more)
+    yield np.concatenate(shards), pa.concat_tables(tables)
 
 
 def _addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -187,10 +217,14 @@ def _addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (((hashes >> 32) * n_shards >> 32 << 32) | (hashes & _LOWER_HALF)).astype(np.int64)
 
 
-def _anchor_counts(units: Bytes | Words, matcher: Matcher, n_shards: int, layout: Layout) -> Routed:
+def _anchor_counts(parts: Iterable[_Part], matcher: Matcher, n_shards: int, layout: Layout) -> Routed:
     """The shard of each distinct anchor of a pack, and its record."""
-    indexed, probes = (_addresses(hashes, n_shards) for hashes in matcher.anchors(units))
-    marked = np.sort(np.concatenate([2 * indexed, 2 * probes + 1]))
+
+    def with_probe_bit(part: _Part) -> np.ndarray:
+        indexed, probes = (_addresses(hashes, n_shards) for hashes in matcher.anchors(part.units))
+        return np.concatenate([2 * indexed, 2 * probes + 1])
+
+    marked = np.sort(np.concatenate([with_probe_bit(part) for part in parts]))
     bounds = run_bounds(marked >> 1)
     marked = marked[bounds[:-1]]
     counts = np.minimum(np.diff(bounds), layout.frequent + 1).astype(np.int16)
@@ -239,24 +273,24 @@ def _hits(tables: Iterable[pa.Table], layout: Layout) -> Iterator[pa.Table]:
     yield answers(anchors, bounds, frequent | (indexed & (counts > 1)), frequent)
 
 
-def _snippets(number: int, pack: pa.Table, hits: pa.Table, matcher: Matcher, n_shards: int) -> Iterator[Routed]:
-    """A pack's snippets. Those that repeat another one of the pack are settled at once."""
-    units, doc_ids = _units(pack, matcher), np.sort(pack["doc_id"].drop_null().to_numpy())
+def _snippets(number: int, parts: Iterable[_Part], hits: pa.Table, matcher: Matcher, n_shards: int) -> Iterator[Routed]:
+    """A pack's snippets. Those that repeat another one nearby are settled at once."""
     answered = (hits["sender"].to_numpy().astype(np.int64) << 32) | hits["tag"].to_numpy().view(np.uint32)
     hit, frequent = KeyTable(answered), KeyTable(answered[hits["frequent"].to_numpy()])
-    all_runs = matcher.runs(units, lambda hashes: hit.contains(_addresses(hashes, n_shards)))
-    for start in range(0, len(all_runs.first) + 1, _SNIPPETS_AT_ONCE):
-        runs = all_runs.take(slice(start, start + _SNIPPETS_AT_ONCE))
-        doc_id = doc_ids[np.searchsorted(units.bounds, runs.first, "right") - 1]
-        texts = _stretches(units, runs.first, runs.count + matcher.length - 1)
-        snippets = _records((number << 32) + runs.first, runs.count, doc_id, runs.lead, texts)
-        settled, distinct = _settle_copies(snippets, matcher, n_shards)
-        yield settled
+    for docs, units, start in parts:
+        all_runs = matcher.runs(units, lambda hashes: hit.contains(_addresses(hashes, n_shards)))
+        for done in range(0, len(all_runs.first) + 1, _SNIPPETS_AT_ONCE):
+            runs = all_runs.take(slice(done, done + _SNIPPETS_AT_ONCE))
+            doc_id = docs["doc_id"].to_numpy()[np.searchsorted(units.bounds, runs.first, "right") - 1]
+            texts = _stretches(units, runs.first, runs.count + matcher.length - 1)
+            snippets = _records((number << 32) + start + runs.first, runs.count, doc_id, runs.lead, texts)
+            settled, distinct = _settle_copies(snippets, matcher, n_shards)
+            yield settled
 
-        snippets, addresses = snippets.filter(distinct), _addresses(runs.key[distinct], n_shards)
-        crowded = frequent.contains(addresses)
-        addresses[crowded] = _addresses_of_texts(snippets["text"].filter(crowded), n_shards)
-        yield _routed(snippets, addresses, crowded)
+            snippets, addresses = snippets.filter(distinct), _addresses(runs.key[distinct], n_shards)
+            crowded = frequent.contains(addresses)
+            addresses[crowded] = _addresses_of_texts(snippets["text"].filter(crowded), n_shards)
+            yield _routed(snippets, addresses, crowded)
 
 
 def _stretches(units: Bytes | Words, first: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
@@ -354,27 +388,29 @@ def _later_windows(snippets: pa.Table, matcher: Matcher) -> np.ndarray:
     return places[_is_later(classes, np.repeat(snippets["doc_id"].to_numpy(), counts), places, matcher)]
 
 
-def _cut(pack: pa.Table, repeats: pa.Table, matcher: Matcher) -> pa.Table:
-    pack = _in_order(pack)
-    units = matcher.units(pack["text"])
-    first = repeats["first"].to_numpy().astype(np.int64)
+def _cut(part: _Part, repeats: pa.Table, matcher: Matcher) -> pa.Table:
+    """The result for one part, given the repeated windows of its whole pack."""
+    docs, units, start = part
+    first = repeats["first"].to_numpy().astype(np.int64) - start
+    inside = (0 <= first) & (first < units.bounds[-1])
+    first, counts = first[inside], repeats["count"].to_numpy()[inside]
     # With the document in the upper half, spans of neighbouring documents never touch.
     first |= (np.searchsorted(units.bounds, first, "right") - 1) << 32
-    starts, ends = merge_spans(first, first + repeats["count"].to_numpy() + matcher.length - 1)
+    starts, ends = merge_spans(first, first + counts + matcher.length - 1)
     doc, starts, ends = starts >> 32, starts & _LOWER_HALF, ends & _LOWER_HALF
     spans = pa.StructArray.from_arrays([starts - units.bounds[doc], ends - units.bounds[doc]], ["start", "end"])
-    span_bounds = np.searchsorted(doc, np.arange(len(pack) + 1))
+    span_bounds = np.searchsorted(doc, np.arange(len(docs) + 1))
 
-    data, bounds = flat_bytes(pack["text"])
+    data, bounds = flat_bytes(docs["text"])
     cut_from, cut_to = units.source_offset(starts), np.minimum(units.source_offset(ends), bounds[doc + 1])
     stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
     keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = byte_strings(data[keep], bounds - bounds_of(cut_to - cut_from)[span_bounds]).cast(pa.binary())
     return pa.table(
         {
-            "doc_id": pack["doc_id"],
+            "doc_id": docs["doc_id"],
             "size": np.diff(units.bounds),
             "spans": lists(spans, span_bounds),
-            "kept": pc.if_else(pc.is_valid(pack["text"]), kept, None),
+            "kept": pc.if_else(pc.is_valid(docs["text"]), kept, None),
         }
     )

@@ -17,7 +17,7 @@ from logloom.llm.substrings import remove_repeated_words
 from logloom.llm.suffix_array import remove_repeated_bytes, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, final_plan, frame, in_any_order, prose, sample_dir, sample_rows
 
-CRAMPED = Layout(pack_bytes=20_000, frequent=3, buffer_bytes=1)
+CRAMPED = Layout(pack_bytes=20_000, part_bytes=500, frequent=3, buffer_bytes=1)
 
 
 def brute_force(rows, split, length, within_documents):
