@@ -15,8 +15,30 @@ _NUMBER_START, _NUMBER_END = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
 
 EMAIL = r"[\p{L}\d._%+-]++@(?:[\p{L}\d-]++\.){1,8}\p{L}{2,}"
 
+# The countries of the Single Euro Payments Area, by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|VA",
+    23: "GI",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
+# The kinds that are the same entity however their characters are grouped.
+GROUPED = ("iban", "ssn", "card", "phone")
+
 # In the order in which they are tried.
 NUMBERS = {
+    "iban": "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -26,7 +48,7 @@ NUMBERS = {
     ),
 }
 
-_VALUE = rf"(?<![\p{{L}}\d._%+-]){EMAIL}|(?=[\d(+]){_NUMBER_START}(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
+_VALUE = rf"(?<![\p{{L}}\d._%+-]){EMAIL}|(?=[0-9A-Z(+]){_NUMBER_START}(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
 _NAME = r"(?:\p{Lu}')?\p{Lu}[\p{Ll}\p{M}]++(?:-?\p{Lu}[\p{Ll}\p{M}]++)?+(?!\p{L})"
@@ -70,13 +92,14 @@ def mention_pattern(names: Column) -> Column:
 
 def entity_of(mention: Column, names: Column) -> Column:
     """`kind`, `value` and `gender`. Spellings of one entity share a value; the kind of a mere look-alike is null."""
-    digits = F.regexp_replace(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\D", "")
+    bare = F.regexp_replace(F.regexp_replace(mention, _COUNTRY_CODE, ""), "[^0-9A-Z]", "")
     shapes = {kind: mention.rlike(f"^(?:{pattern})$") for kind, pattern in {"email": EMAIL, **NUMBERS}.items()}
-    shapes["card"] &= luhn_sum(digits) % 10 == 0
+    shapes["card"] &= luhn_sum(bare) % 10 == 0
+    shapes["iban"] &= iban_remainder(bare) == 1
     name = F.get(F.filter(names, lambda part: part["word"] == mention), 0)
 
     def entity(kind: Column) -> Column:
-        value = F.when(kind == "email", F.lower(mention)).when(kind.isin("ssn", "card", "phone"), digits)
+        value = F.when(kind == "email", F.lower(mention)).when(kind.isin(*GROUPED), bare)
         return F.struct(kind.alias("kind"), value.otherwise(mention).alias("value"), name["gender"].alias("gender"))
 
     return let(F.coalesce(first_that(shapes), name["kind"]), entity)
@@ -100,6 +123,15 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda total, x: total + x)
 
 
+def iban_remainder(iban: Column) -> Column:
+    """The checksum of a bank account number without spaces, which is valid if this is one. A counts as 10, Z as 35."""
+
+    def extended(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    return F.aggregate(F.split(F.regexp_replace(iban, "^(.{4})(.*)", "$2$1"), ""), F.lit(0), extended)
+
+
 def first_that(conditions: Mapping[str, Column]) -> Column:
     """The first name whose condition holds, otherwise null."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

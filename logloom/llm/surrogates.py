@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import count
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import materialize, union_all
 from logloom.llm.columns import interleave
-from logloom.llm.entities import country_code, first_that, gender_of, luhn_sum
+from logloom.llm.entities import GROUPED, country_code, first_that, gender_of, iban_remainder, luhn_sum
 from logloom.llm.names import ALPHABETS, FAMILY_ENDINGS, FEMALE, GIVEN_NAMES, MALE
 
 # A format can run out of free values. After this many attempts stand-ins grow longer, so every entity gets one.
@@ -43,9 +44,9 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
 def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     """Write a stand-in as the mention is written: with its separators and country code, or in its capitals."""
     code = country_code(mention)
-    separators = F.split(F.substr(mention, F.length(code) + 1), r"\d")
+    separators = F.split(F.substr(mention, F.length(code) + 1), "[0-9A-Z]")
     return (
-        F.when(kind.isin("ssn", "card", "phone"), F.concat(code, interleave(separators, F.split(surrogate, ""))))
+        F.when(kind.isin(*GROUPED), F.concat(code, interleave(separators, F.split(surrogate, ""))))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -100,6 +101,17 @@ def _card(value: Column, growth: int) -> Column:
     return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _bank_account(value: Column, growth: int) -> Column:
+    """The same country, letters for letters and digits for digits, and valid check digits."""
+
+    def like(char: Column, turn: Column) -> Column:
+        return F.when(char.rlike(r"\d"), _letter(turn, "0123456789")).otherwise(_letter(turn, ascii_uppercase))
+
+    country, old = F.left(value, F.lit(2)), F.concat(F.substr(value, F.lit(5)), F.lit("0" * growth))
+    account = F.array_join(F.transform(F.split(old, ""), like), "")
+    return F.format_string("%s%02d%s", country, 98 - iban_remainder(F.concat(country, F.lit("00"), account)), account)
+
+
 def _address(value: Column, growth: int) -> Column:
     """Four numbers of the same widths. When those run out, of any width; and after that, beyond 255."""
 
@@ -144,6 +156,7 @@ _INVENT: dict[str, Callable[[Column, int], Column]] = {
     "ssn": _number,
     "phone": _number,
     "card": _card,
+    "iban": _bank_account,
     "given": _given_name,
     "family": _family_name,
 }

@@ -13,6 +13,7 @@ from logloom.llm.pii import pseudonymize
 from tests.llm.corpus import CLASHING, ODD_TEXTS, final_plan, frame, in_any_order, prose, sample_dir, sample_rows
 
 CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.56; order 4111111111111112. The Smith Tower."]
+CLEAN += ["Part DE00370400440532013000 of series NO12."]
 
 TEXTS = {
     "people": "Mary Smith met Mr. O'Neil. Later Ms. Smith said: Mary is me, not O'Neil or Maryland.",
@@ -21,6 +22,7 @@ TEXTS = {
     "email again": "jo.e42@mail.example.com",
     "phone": "+1 (202) 555-0143 192.0.2.17 202-555-0143 +44 20 7946 0958",
     "card": "4111 1111 1111 1111 is 4111111111111111, not 000-12-3456",
+    "iban": "GB82 WEST 1234 5698 7654 32, GB82WEST12345698765432, BE68 5390 0754 7034 100 EUR",
     "long": prose("long", 50_000) + " 192.0.2.17",
 }
 
@@ -56,10 +58,10 @@ def test_names_keep_gender_script_and_who_is_who(new):
     assert set(new["russian"].split()) & set(TEXTS["russian"].split()) == {"и"}
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "long"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "iban", "long"])
 def test_formats_stay_and_values_go(new, name):
     assert shape(new[name]) == shape(TEXTS[name])
-    assert not re.search(r"(?i)jo\.e42|example|0143|192\.0\.2|7946|1111|3456", new[name])
+    assert not re.search(r"(?i)jo\.e42|example|0143|192\.0\.2|7946|1111|3456|WEST|7654|5390", new[name])
 
 
 def test_spellings_of_one_entity_share_a_stand_in_across_documents(new):
@@ -72,6 +74,13 @@ def test_spellings_of_one_entity_share_a_stand_in_across_documents(new):
     assert spaced.replace(" ", "") == plain and is_valid_card(plain)
 
 
+def test_bank_accounts_keep_their_country_and_a_valid_checksum(new):
+    spaced, plain, other = (part.replace(" ", "") for part in new["iban"].removesuffix(" 100 EUR").split(","))
+    assert spaced == plain and (plain[:2], other[:2]) == ("GB", "BE")
+    for iban in (plain, other):
+        assert int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_odd_rows_and_other_columns_stay(result, new):
     rows = result.collect()
     assert in_any_order([row.text, row.kinds] for row in rows if row.doc_id == 100) == in_any_order(
