@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.frames import in_parallel, local_frame, materialize, temporary_intermediates
@@ -15,6 +15,7 @@ from logloom.functions.conformance import offences_by_destination
 from logloom.functions.times import utc_day
 from logloom.operators.parse import UNREADABLE, parse_records
 from logloom.operators.validate import mark_first_offence
+from logloom.plans.isolate import FailedWindows, append_windows, error_summary, failed_windows
 from logloom.plans.load import RECOVERED
 from logloom.plans.widen import widener_for
 from logloom.sinks.log_table import LogTable, Widening
@@ -39,7 +40,7 @@ def recover_rows(
     in one pass, and a destination costs one schema change and one append of its own rows. A missing
     table is created. With `typed_times`, new fields that hold only dates or times get those types.
 
-    If a table cannot be loaded, its rows are kept as `load_failed` and the other tables go on,
+    If a window or a whole table cannot be written, its rows are kept as `load_failed` and all others go on,
     unless `stop_on_error` is set. Any number of jobs may recover into the same tables at once.
     """
     rejected = warehouse.rejected_rows
@@ -55,16 +56,21 @@ def recover_rows(
         {name: widening.added for name, widening in widenings.items()},
     )
 
-    def append(table: LogTable) -> None:
-        table.append_records(fitting.where(is_meant_for(table)), batch, widenings[table.name])
+    def append(table: LogTable) -> FailedWindows:
+        own = fitting.where(is_meant_for(table))
+        if "window_start" in own.columns and not stop_on_error:
+            return append_windows(own, table, batch, widenings[table.name])
+        table.append_records(own, batch, widenings[table.name])
+        return failed_windows(table, batch)
 
     with temporary_intermediates():
         parsed = parse_records(rows.withColumn("retried", retried), "payload")
         judged = split_by_destination(mark_first_offence(parsed, found))
         fitting = loadable(judged, RECOVERED)
-        tables.attempt(append)
+        judged = judged.withColumn("window_error", _window_error(tables.attempt(append)))
 
         lost = F.col("destination").isin(list(failures)) & ~F.coalesce("reason", F.lit("")).isin(*UNREADABLE)
+        lost |= F.col("window_error").isNotNull() & F.col("reason").isNull()
         outcomes = judged.withColumn("reason", F.when(lost, LOAD_FAILED).otherwise(F.col("reason")))
         rejected.append(outcomes.where(F.col("reason").isNotNull()), batch, {"failures": failures})
         warehouse.recovery_audit.append(_window_audit(outcomes, widenings, failures), batch)
@@ -123,12 +129,22 @@ class _Destinations:
                 if self.stop_on_error or table.has(self.batch):
                     raise
                 _log.exception("could not load %s; its rows are kept as %s", name, LOAD_FAILED)
-                self.failures[name] = f"{type(error).__name__}: {error}".splitlines()[0]
+                self.failures[name] = error_summary(error)
 
         in_parallel(self.warehouse.spark, run, [name for name in self.names if name not in self.failures])
         return dict(sorted(results.items()))
 
 
+def _window_error(failed: Mapping[str, FailedWindows]) -> Column:
+    """Why a row's window was left out of its destination's load; null if it was not."""
+    errors = (
+        F.when((F.col("destination") == name) & (F.unix_seconds("window_start") == start), error)
+        for name, windows in failed.items()
+        for start, error in windows.items()
+    )
+    return F.coalesce(*errors, F.lit(None).cast("string"))
+
+
 def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failures: Mapping[str, str]) -> DataFrame:
     """One row per window, also if it loaded nothing. The field counts are null if the table could not be widened.
 
@@ -149,6 +165,7 @@ def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failur
             F.count_if(~F.col("retried")).alias("n_in"),
             F.count_if(F.col("reason").isNull()).alias("n_loaded"),
             F.count_if(F.col("reason").isin(*UNREADABLE)).alias("n_unreadable"),
+            F.max("window_error").alias("window_error"),
         )
         .join(local_frame(outcomes.sparkSession, tables, columns), "destination", "left")
         .withColumns(
@@ -157,6 +174,7 @@ def _window_audit(outcomes: DataFrame, widenings: Mapping[str, Widening], failur
                 "n_fields_added": F.array_size(F.filter("added_at", lambda start: start == window)).cast("bigint"),
                 "n_fields": F.col("n_final") - F.array_size(F.filter("added_at", lambda start: start > window)),
                 "outcome": load_outcome(n_in, n_loaded),
+                "error": F.coalesce("window_error", "error"),
             }
         )
     )

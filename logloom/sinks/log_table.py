@@ -154,8 +154,10 @@ class LogTable(Table):
             return Widening.from_notes(self.notes(batch))
         return next((version.widening for version in self.versions() if version.batch == str(batch)), None)
 
-    def append_entries(self, rows: DataFrame, batch: Batch, widening: Widening, check: Check | None = None) -> bool:
-        """Append rows whose `entry` has the type of `widening.schema`.
+    def append_entries(
+        self, rows: DataFrame, batch: Batch, widening: Widening, check: Check | None = None, notes: dict | None = None
+    ) -> bool:
+        """Append rows whose `entry` has the type of `widening.schema`, which is kept among the batch's `notes`.
 
         Their sequence number is higher than that of every batch published before, whatever any clock says.
         """
@@ -164,7 +166,7 @@ class LogTable(Table):
             F.lit(str(batch)).alias("batch"),
             F.monotonically_increasing_id().alias("position"),
         )
-        return self.append(rows.withColumn("loaded", loaded), batch, widening.to_notes(), check)
+        return self.append(rows.withColumn("loaded", loaded), batch, widening.to_notes() | (notes or {}), check)
 
     def append_empty_file(self, batch: Batch) -> bool:
         """Show the schema to readers that know nothing of this library."""
@@ -174,9 +176,9 @@ class LogTable(Table):
 
         return self._folder_of(batch).publish(fill)
 
-    def append_records(self, rows: DataFrame, batch: Batch, widening: Widening) -> bool:
+    def append_records(self, rows: DataFrame, batch: Batch, widening: Widening, notes: dict | None = None) -> bool:
         """Append rows whose `record`, with the text `json`, is known to fit `widening.schema`."""
-        return self.append_entries(rows.withColumn("entry", typed_entry(widening.schema)), batch, widening)
+        return self.append_entries(rows.withColumn("entry", typed_entry(widening.schema)), batch, widening, notes=notes)
 
     @property
     def _root(self) -> Folder:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from logloom.plans import enrichment, recover, replay, setup, stored, transfer
 from logloom.queries.dataset import Dataset
 from logloom.reports import access
 from logloom.schema import Field, Schema
+from logloom.sinks import log_table
 from logloom.sinks.log_table import LogTable
 from logloom.sinks.tables import Batch, RowCountMismatch
 from logloom.sources import files
@@ -181,6 +183,36 @@ def test_a_failed_load_keeps_its_rows_and_spares_the_other_tables(spark, warehou
     assert audit == [("logs.down", 2, 1, 0), ("logs.up", 1, 1, 0)]
 
 
+@pytest.mark.parametrize("stops_before_filing", [False, True])
+def test_a_window_that_cannot_be_written_spares_the_others(spark, warehouse, monkeypatch, stops_before_filing):
+    seconds_and_values = [(0, "fine"), (6, "poison"), (7, "fine"), (8, ["misfit"]), (12, "fine"), (600, "fine")]
+    failed = [failure(n, "logs.t", second, {"a": value}) for n, (second, value) in enumerate(seconds_and_values)]
+    rows, typed_entry = with_window(local_frame(spark, failed, files.FAILED_ROW_COLUMNS)), log_table.typed_entry
+
+    def unless_poisoned(schema):
+        return F.when(F.col("json").contains("poison"), F.raise_error("unwritable")).otherwise(typed_entry(schema))
+
+    def stop(_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(log_table, "typed_entry", unless_poisoned)
+        if stops_before_filing:
+            patch.setattr(recover, "_window_error", stop)
+        recover.recover_rows(rows, warehouse, Batch("job"))
+    recover.recover_rows(rows, warehouse, Batch("job"))
+
+    table, audit = warehouse.log_table("logs.t"), warehouse.recovery_audit.read().orderBy("window_start").collect()
+    assert column(table.read(), "source_id") == [0, 4, 5]
+    rejected = sorted(rows_of(warehouse.rejected_rows.read().select("failure_id", "reason")))
+    assert rejected == [(1, "load_failed"), (2, "load_failed"), (3, "type_conflict")]
+    assert [row.outcome for row in audit] == ["complete", "failed", "complete", "complete"]
+    assert ["unwritable" in (row.error or "") for row in audit] == [False, True, False, False]
+
+    replay.replay_rejected(warehouse)
+    assert column(table.read(), "source_id") == [0, 1, 2, 4, 5]
+
+
 def test_concurrent_workers_lose_no_field_and_no_row(spark, warehouse):
     failed = [failure(n, "logs.t", 6 * n, {f"own{n}": n, "shared": {f"own{n}": [n]}}) for n in range(24)]
     rows = with_window(local_frame(spark, failed, files.FAILED_ROW_COLUMNS))
