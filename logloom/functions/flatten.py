@@ -38,6 +38,9 @@ _FIELD = pa.struct(
 )
 _NO_VALUES = "CAST(array() AS array<struct<path:string,value:variant,listed:boolean>>)"
 
+# A value inside this many arrays is no value of their path, though its members are listed.
+UNLISTED = 2
+
 
 def json_fields(json_text: Column | str) -> Column:
     """An array with one struct per path of a JSON object; null where the text is null.
@@ -50,10 +53,13 @@ def json_fields(json_text: Column | str) -> Column:
     return F.arrow_udf(_fields_of_batch, from_arrow_type(pa.list_(_FIELD)))(json_text)
 
 
-def json_values(record: Column, json_text: Column) -> Column:
+def json_values(
+    record: Column, json_text: Column, path: Column | None = None, nesting: Column | int = UNLISTED
+) -> Column:
     """An array with the `path` and VARIANT `value` of every member of every object; for an array, of its elements.
 
     Each step opens the objects and arrays that the step before has found. A text has no more levels than brackets.
+    For a part of a record, give its `path` and its `nesting`: the number of arrays between it and the last key.
     """
     members = f"""flatten(transform(map_entries({values.members("item.value")}), member -> transform(
         coalesce({values.elements("member.value")}, array(member.value)),
@@ -61,13 +67,18 @@ def json_values(record: Column, json_text: Column) -> Column:
     inner = f"""transform({values.elements("item.value")},
         value -> struct(item.path AS path, value AS value, false AS listed))"""
     opened = f"flatten(transform(levels[0], item -> coalesce({members}, {inner}, {_NO_VALUES})))"
+    start = f"""transform(
+        coalesce(IF(given.nesting = 0, {values.elements("given.record")}, NULL), array(given.record)),
+        value -> struct(given.path AS path, value AS value, given.nesting < {UNLISTED} AS listed))"""
     return values.sql_of(
         f"""aggregate(
             sequence(1, given.brackets),
-            array(concat({_NO_VALUES}, array(struct(NULL AS path, given.record AS value, false AS listed)))),
+            array(concat({_NO_VALUES}, {start})),
             (levels, level) -> IF(size(levels[0]) = 0, levels, concat(array({opened}), levels)),
             levels -> filter(flatten(levels), item -> item.listed))""",
         record=record,
+        path=F.lit(path).cast("string"),
+        nesting=F.lit(nesting),
         brackets=F.regexp_count(json_text, F.lit(r"[{\[]")),
     )
 

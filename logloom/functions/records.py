@@ -29,7 +29,7 @@ def members(record: Column | str, path: str = "") -> Column:
 
 def as_string(value: Column) -> Column:
     """A VARIANT's text if it is a JSON string. A plain cast would also turn numbers and objects into text."""
-    return F.when(_container_type(value).isNull() & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    return F.when(container_type(value).isNull() & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
 
 def string_field(record: Column | str, path: str) -> Column:
@@ -56,7 +56,7 @@ def value_type(value: Column) -> Column:
     family = F.substring_index(F.schema_of_variant(value), "(", 1)
     names = {"STRING": STRING, "BOOLEAN": BOOLEAN, "BIGINT": INTEGER, "DECIMAL": FLOAT, "DOUBLE": FLOAT}
     scalar_types = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(_container_type(value), scalar_types[family])
+    return F.coalesce(container_type(value), scalar_types[family])
 
 
 def value_types(value: Column) -> Column:
@@ -70,6 +70,6 @@ def value_mode(value: Column) -> Column:
     return F.when(value.try_cast(ELEMENTS).isNotNull(), REPEATED).when(~F.is_variant_null(value), NULLABLE)
 
 
-def _container_type(value: Column) -> Column:
+def container_type(value: Column) -> Column:
     """RECORD, ARRAY or null. Unlike `schema_of_variant`, this does not descend into a value, however deep it is."""
     return F.when(value.try_cast("struct<>").isNotNull(), RECORD).when(value.try_cast(ELEMENTS).isNotNull(), ARRAY)

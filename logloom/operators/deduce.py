@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from logloom.frames import local_frame
 from logloom.functions.flatten import path_of
 from logloom.functions.times import time_type
-from logloom.operators.shapes import field_values, shape, shape_fields
+from logloom.operators.shapes import shape, shape_fields
+from logloom.operators.unnest import field_values
 from logloom.schema import (
     ALWAYS,
     ARRAY,

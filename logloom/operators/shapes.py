@@ -12,10 +12,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.flatten import json_fields, json_values
+from logloom.functions.flatten import json_fields
 from logloom.functions.json_text import shape_of, utf8_text, within_limits
 from logloom.functions.labels import LABELS, in_key_order, label_map, overlay, relabelled
-from logloom.functions.records import as_string, once
+from logloom.functions.records import once
 from logloom.operators.parse import readable_records
 
 
@@ -65,18 +65,6 @@ def shape_fields(shapes: DataFrame) -> DataFrame:
     return readable.select(*others, F.inline(json_fields("json")))
 
 
-def field_values(rows: DataFrame, column: str = "data") -> DataFrame:
-    """The part that shapes leave out: the readable rows, once for the `path` of each non-null value or array element.
-
-    `text` is the value if that is a string, and null otherwise.
-    """
-    found = readable_records(rows, column).select(
-        *rows.drop("path").columns, F.inline_outer(json_values(F.col("record"), F.col("json")))
-    )
-    present = F.col("value").isNotNull() & ~F.is_variant_null("value")
-    return found.where(present).withColumn("text", as_string(F.col("value"))).drop("value", "listed")
-
-
 @cache
 def _relabelled_shape() -> Column:
     return once(relabelled(F.col("shape"), F.col("_labels")))

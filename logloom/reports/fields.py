@@ -13,14 +13,8 @@ from logloom.functions.labels import CONSTANT_LABELS
 from logloom.functions.times import is_time_of_day, parse_date, parse_instant
 from logloom.operators.deduce import agreed_mode, agreed_type
 from logloom.operators.enrich import matched_records
-from logloom.operators.shapes import (
-    enriched_shapes,
-    field_values,
-    messages_per_shape,
-    shape,
-    shape_and_label_keys,
-    shape_fields,
-)
+from logloom.operators.shapes import enriched_shapes, messages_per_shape, shape, shape_and_label_keys, shape_fields
+from logloom.operators.unnest import field_values
 from logloom.schema import DATE, NULLABLE, PLACEHOLDER, RECORD, STRING, TIME, TIMESTAMP, Schema, join_path
 
 # 2^12 registers give a standard error of 1.6%.

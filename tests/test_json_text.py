@@ -14,6 +14,7 @@ from logloom.functions.flatten import json_fields, json_values
 from logloom.functions.json_text import overlaid_in_place, read_record, shape_of, skim_record, with_top_level
 from logloom.functions.labels import label_map, relabelled
 from logloom.functions.records import as_string, string_field
+from logloom.operators.unnest import field_values
 from tests.support import awkward, random_json, rules
 from tests.support.compare import rows_of
 
@@ -93,6 +94,20 @@ def test_top_level_members_are_added_or_replaced(spark, records):
         assert exactly(result) == {**exactly(text), "a": "x}", "new": None}, text
 
 
+@pytest.mark.parametrize("compiled_levels", [0, 1, 2, 3, 6])
+def test_unnesting_finds_every_value_wherever_the_compiled_levels_end(spark, records, compiled_levels):
+    nested = ['{"a": [[{"b": "x"}, "y", []], "z", null, {}], "": {"": ["w"]}}', '{"a":[' * 20 + '"deep"' + "]}" * 20]
+    rows = list(enumerate([*records, *nested, "{}"]))
+    found = field_values(local_frame(spark, rows, "number int, payload string"), "payload", compiled_levels)
+    assert Counter(rows_of(found.drop("payload"))) == Counter(
+        (number, rules.path_of(keys), item if isinstance(item, str) else None)
+        for number, text in rows
+        for keys, values in rules.values_by_keys([json.loads(text)]).items()
+        for value in values
+        for item in rules.present(value)
+    )
+
+
 def test_flattening_finds_every_value(spark, records):
     listed = json_values(read_record(F.col(TEXT)), F.col(TEXT))
     texts = F.transform(listed, lambda item: F.struct(item.path.alias("path"), as_string(item.value).alias("text")))
