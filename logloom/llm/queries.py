@@ -83,12 +83,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = warc.response_records(read_table(spark, data_dir, "pages"), datetime.now(UTC))
     warc.write_archives(deduplicate(responses), folder)
 
-    payload = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    records = warc.read_archives(spark, folder).withColumns(payload)
-    records = materialize(records.select("page_id", "record_type", "record_id", "refers_to", *payload))
-    return resolve_revisits(records, ["page_id", *payload]).select(
+    stored = {"size": F.length("payload").cast("long"), "sha1": F.sha1("payload")}
+    records = warc.read_archives(spark, folder).withColumns(stored)
+    records = materialize(records.select("page_id", "record_type", "record_id", "refers_to", "payload_digest", *stored))
+    return resolve_revisits(records, ["page_id", *stored]).select(
         "page_id",
-        *(F.coalesce(F.col("original")[name], name).alias(name) for name in payload),
+        F.coalesce("original.size", "size").alias("payload_bytes"),
+        F.coalesce("original.sha1", "sha1").alias("payload_digest"),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )

@@ -66,15 +66,21 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_PAYLOAD_BYTES) -> DataF
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("page_id", "payload")) -> DataFrame:
     """Add or replace `original`: the named columns of the response that a revisit refers to.
 
-    It is null for other records, and for a revisit whose response is not among `records`. These are read more than
+    Not every crawler names that response, and deduplicating merged crawls can turn it into a revisit in its turn. Its
+    place is then taken by the response with the same `payload_digest` and the largest `page_id`.
+
+    `original` is null for other records, and for a revisit that neither way resolves. `records` are read more than
     once, so store them first if they come straight from archives.
     """
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = (
-        records.where(F.col("record_type") == "response")
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.max(F.struct(*columns)).alias("original"))
-    )
+    is_revisit, own_id = F.col("record_type").eqNullSafe("revisit"), F.col("record_id")
     records = records.drop("original")
-    resolved = lookup(records.where(is_revisit), responses, "refers_to")
+    responses = records.where(F.col("record_type") == "response")
+    by_id = responses.select(own_id.alias("refers_to"), own_id.alias("named")).distinct()
+    by_digest = responses.groupBy("payload_digest").agg(F.max(F.struct("page_id", own_id)).alias("equal"))
+    originals = responses.groupBy(own_id).agg(F.max(F.struct(*columns)).alias("original"))
+
+    revisits = records.where(is_revisit).select("refers_to", "payload_digest", F.struct("*").alias("row"))
+    targets = lookup(lookup(revisits, by_id, "refers_to"), by_digest, "payload_digest")
+    targets = targets.select("row", F.coalesce("named", "equal.record_id").alias("record_id"))
+    resolved = lookup(targets, originals, "record_id").select("row.*", "original")
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)

@@ -68,6 +68,27 @@ def test_archives_hold_one_record_per_member_with_fresh_headers(spark, tmp_path)
         write_archives(responses, f"{tmp_path}/out")
 
 
+def test_revisits_survive_when_their_response_becomes_a_revisit_in_a_merged_crawl(spark, tmp_path):
+    for name, ids in {"first": (1, 2), "second": (3, 4)}.items():
+        pages = frame(spark, [(n, f"http://example.com/{n}", "x" * 1000) for n in ids], PAGES)
+        write_archives(deduplicate(response_records(pages, NOON)), f"{tmp_path}/crawls/{name}")
+    write_archives(deduplicate(read_archives(spark, f"{tmp_path}/crawls/*")), f"{tmp_path}/merged")
+    found = resolve_revisits(materialize(read_archives(spark, f"{tmp_path}/merged"))).select("page_id", "original")
+    assert sorted(found.collect()) == [*((n, (4, b"x" * 1000)) for n in (1, 2, 3)), (4, None)]
+
+
+def test_a_named_response_goes_before_an_equal_digest(spark):
+    responses = [(1, "response", "a", None, "x"), (2, "response", "b", None, "x"), (3, "response", "c", None, None)]
+    claims = {("a", "x"): 1, ("a", None): 1, (None, "x"): 2, ("lost", "x"): 2, ("lost", "y"): None, (None, None): None}
+    revisits = [(9, "revisit", "r", *claim) for claim in claims]
+    columns = "page_id long, record_type string, record_id string, refers_to string, payload_digest string"
+    records = frame(spark, responses + revisits, columns)
+    found = resolve_revisits(records, ["page_id"]).where("page_id = 9")
+    assert found.columns == [*records.columns, "original"]
+    answers = found.select("refers_to", "payload_digest", "original.page_id").collect()
+    assert in_any_order(answers) == in_any_order((*claim, page_id) for claim, page_id in claims.items())
+
+
 def test_foreign_records_keep_their_bytes_and_other_headers(spark, tmp_path):
     block = bytes(range(256))
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-IP-Address:\r\n 192.0.2.1\r\nContent-Length: 256\r\n\r\n"
