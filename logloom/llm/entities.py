@@ -11,6 +11,7 @@ from logloom.functions.records import let
 from logloom.llm.names import FEMALE, GIVEN_NAMES, MALE, TITLES
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _NUMBER_START, _NUMBER_END = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
 
 EMAIL = r"[\p{L}\d._%+-]++@(?:[\p{L}\d-]++\.){1,8}\p{L}{2,}"
@@ -40,6 +41,10 @@ GROUPED = ("iban", "ssn", "card", "phone")
 NUMBERS = {
     "iban": "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
+    # Only public addresses, which start with 2 or 3; the others are too much like names in program code.
+    "ipv6": (
+        f"[23][0-9A-Fa-f]{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,6}}::(?:{_HEXTET}(?::{_HEXTET}){{0,4}})?)"
+    ),
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
@@ -84,8 +89,9 @@ def name_parts(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of one text: any address or number, and any part of its `names` wherever that stands."""
-    words = F.array_join(F.sort_array(names["word"], asc=False), "|")
+    """The pattern of one text: any address or number, and any part of its `names`, also in capitals."""
+    spellings = F.concat(names["word"], F.transform(names["word"], lambda word: F.upper(word)))
+    words = F.array_join(F.sort_array(spellings, asc=False), "|")
     with_names = F.concat(F.lit(_VALUE + r"|(?=\p{Lu})(?<!\p{L})(?:"), words, F.lit(r")(?!\p{L})"))
     return F.when(F.size(names) > 0, with_names).otherwise(_VALUE)
 
@@ -96,15 +102,23 @@ def entity_of(mention: Column, names: Column) -> Column:
     shapes = {kind: mention.rlike(f"^(?:{pattern})$") for kind, pattern in {"email": EMAIL, **NUMBERS}.items()}
     shapes["card"] &= luhn_sum(bare) % 10 == 0
     shapes["iban"] &= iban_remainder(bare) == 1
-    name = F.get(F.filter(names, lambda part: part["word"] == mention), 0)
+    name = F.get(F.filter(names, lambda part: mention.isin(part["word"], F.upper(part["word"]))), 0)
 
     def entity(kind: Column) -> Column:
         value = F.when(kind == "email", F.lower(mention)).when(kind.isin(*GROUPED), bare)
-        return F.struct(kind.alias("kind"), value.otherwise(mention).alias("value"), name["gender"].alias("gender"))
+        value = value.when(kind == "ipv6", _eight_groups(mention)).otherwise(F.coalesce(name["word"], mention))
+        return F.struct(kind.alias("kind"), value.alias("value"), name["gender"].alias("gender"))
 
     return let(F.coalesce(first_that(shapes), name["kind"]), entity)
 
 
+def _eight_groups(ipv6: Column) -> Column:
+    """An address in lower case, with `::` written out and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(ipv6, F.lit(_HEXTET)))
+    whole = F.btrim(F.replace(F.lower(ipv6), F.lit("::"), F.concat(F.lit(":"), zeros)), F.lit(":"))
+    return F.regexp_replace(whole, r"\b0+\B", "")
+
+
 def country_code(mention: Column) -> Column:
     return F.regexp_extract(mention, _COUNTRY_CODE, 0)
 

@@ -19,11 +19,11 @@ from logloom.operators.joins import lookup
 def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = None) -> DataFrame:
     """The rows of `docs` (`doc_id`, `text` and any others) with stand-ins for the personal data in their whole `text`.
 
-    Found are e-mail and IPv4 addresses, phone and social security numbers, valid card and European bank account
-    numbers, and people: those introduced by a title or a known given name, and then each part of their names anywhere
-    in that text. A stand-in has the kind, format and script of the original, and a name its gender. Throughout the
-    corpus, all spellings of one entity get the same stand-in, different entities get different ones, and none is a
-    real value found elsewhere in it.
+    Found are e-mail, IPv4 and public IPv6 addresses, phone and social security numbers, valid card and European bank
+    account numbers, and people: those introduced by a title or a known given name, and then each part of their names
+    anywhere in that text, also in capitals. A stand-in has the kind, format and script of the original, and a name its
+    gender. Throughout the corpus, all spellings of one entity get the same stand-in, different entities get different
+    ones, and none is a real value found elsewhere in it.
 
     Whoever knows `key` can test guesses, and it shows in Spark's query plans, so guard those like the key.
 

@@ -16,6 +16,8 @@ from logloom.llm.names import ALPHABETS, FAMILY_ENDINGS, FEMALE, GIVEN_NAMES, MA
 
 # A format can run out of free values. After this many attempts stand-ins grow longer, so every entity gets one.
 _ATTEMPTS_PER_LENGTH = 3
+# A group of an IPv6 address from its first digit that is not zero.
+_SIGNIFICANT = "[1-9A-Fa-f][0-9A-Fa-f]*"
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
@@ -45,8 +47,10 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     """Write a stand-in as the mention is written: with its separators and country code, or in its capitals."""
     code = country_code(mention)
     separators = F.split(F.substr(mention, F.length(code) + 1), "[0-9A-Z]")
+    ipv6 = interleave(F.split(mention, _SIGNIFICANT), F.regexp_extract_all(surrogate, F.lit(_SIGNIFICANT), 0))
     return (
         F.when(kind.isin(*GROUPED), F.concat(code, interleave(separators, F.split(surrogate, ""))))
+        .when(kind == "ipv6", F.when(mention == F.lower(mention), ipv6).otherwise(F.upper(ipv6)))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -124,6 +128,17 @@ def _address(value: Column, growth: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _ipv6_address(value: Column, growth: int) -> Column:
+    """A public address with groups of the same widths; those that are zero stay, so it can be shortened alike."""
+
+    def group(old: Column, turn: Column) -> Column:
+        least = F.pow(16, F.length(old) - 1).cast("int")
+        new = F.when(turn == 0, 0x2000 + _draw(turn, 0x2000 << growth)).when(old == "0", 0)
+        return F.lower(F.hex(new.otherwise(least + _draw(turn, 15 * least))))
+
+    return F.array_join(F.transform(F.split(value, ":"), group), ":")
+
+
 def _email(value: Column, growth: int) -> Column:
     """Digits for digits, and vowels and consonants for their like in the same script. The top-level domain stays."""
 
@@ -153,6 +168,7 @@ def _family_name(value: Column, growth: int) -> Column:
 _INVENT: dict[str, Callable[[Column, int], Column]] = {
     "email": _email,
     "ip": _address,
+    "ipv6": _ipv6_address,
     "ssn": _number,
     "phone": _number,
     "card": _card,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from ipaddress import ip_address, ip_network
 
 import pytest
 import regex
@@ -13,10 +14,12 @@ from logloom.llm.pii import pseudonymize
 from tests.llm.corpus import CLASHING, ODD_TEXTS, final_plan, frame, in_any_order, prose, sample_dir, sample_rows
 
 CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.56; order 4111111111111112. The Smith Tower."]
-CLEAN += ["Part DE00370400440532013000 of series NO12."]
+CLEAN += ["Part DE00370400440532013000 of series NO12.", "face::add(rows[2000::2]) at 2024:01:15 12:30:45"]
 
 TEXTS = {
     "people": "Mary Smith met Mr. O'Neil. Later Ms. Smith said: Mary is me, not O'Neil or Maryland.",
+    "capitals": "Signed: MARY SMITH. Mary Smith is no SMITHSON.",
+    "ipv6": "2001:db8::7:a1 2001:0DB8:0000:0000:0000:0000:0007:00A1 2001:db8:7::a1 [2001:db8::]:80",
     "russian": "Ольга Петрова и Иван Петров",
     "email": "Write to jo.e42@mail.example.com, or JO.E42@MAIL.EXAMPLE.COM.",
     "email again": "jo.e42@mail.example.com",
@@ -58,6 +61,19 @@ def test_names_keep_gender_script_and_who_is_who(new):
     assert set(new["russian"].split()) & set(TEXTS["russian"].split()) == {"и"}
 
 
+def test_a_name_in_capitals_is_the_same_person(new):
+    signature, person = re.fullmatch(r"Signed: (.+)\. (.+) is no SMITHSON\.", new["capitals"]).groups()
+    assert signature == person.upper() and new["people"].startswith(f"{person} met") and person != "Mary Smith"
+
+
+def test_long_and_short_forms_of_an_ipv6_address_share_a_stand_in(new):
+    short, long, other, prefix = re.fullmatch(r"(\S+) (\S+) (\S+) \[(\S+::)]:80", new["ipv6"]).groups()
+    assert long == ip_address(short).exploded.upper() and short == ip_address(long).compressed
+    addresses = set(map(ip_address, (short, other, prefix)))
+    assert len(addresses) == 3 and len(new["ipv6"]) == len(TEXTS["ipv6"])
+    assert all(ip in ip_network("2000::/3") and ip not in ip_network("2001:db8::/32") for ip in addresses)
+
+
 @pytest.mark.parametrize("name", ["email", "phone", "card", "iban", "long"])
 def test_formats_stay_and_values_go(new, name):
     assert shape(new[name]) == shape(TEXTS[name])
