@@ -4,6 +4,10 @@ Close vectors rank a set of reference points alike. Each vector is described by
 entered in the inverted lists of the first few. Vectors that meet in a list and share enough pivots are candidates,
 and their cosine is verified (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files";
 Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search"). A link can be missed, but none is invented.
+
+A large crowd of near copies is bound to be sampled, and gets a pivot in its middle. The vectors within half the linking
+angle of a pivot are its core. By the triangle inequality they link with each other and with no other core, so they are
+counted instead of compared, and only the vectors outside cores probe the lists.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from logloom.operators.joins import lookup
 MIN_COSINE = 0.98
 
 _FOUND = "key string, node long, parent long, n_links long"
+# In radians; far more than rounding can add to an angle.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,8 @@ def near_duplicate_vectors(
     or non-finite component. Repeated rows are each returned and link with each other; an id that is the smallest of two
     different vectors joins their groups. Other columns are ignored, and no rows give no rows.
 
-    Copies are indexed once, with their number. Tasks count links and report spanning ones only, never all pairs.
+    Copies are indexed once, with their number, and the work for a tight crowd of near copies grows only with its size.
+    Tasks count links and report spanning ones only, never all pairs.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").withColumn("key", _copy_key())
     distinct = materialize(
@@ -92,38 +99,58 @@ def _copy_key() -> Column:
 
 
 def _search(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
-    chosen = _choose_pivots(distinct, min_cosine, index)
+    angle = math.acos(min(min_cosine, 1))
+    separation = min(2 * angle, math.pi / 4)
+    core_radius = (separation - angle) / 2 - _ROUNDING
+    chosen = _choose_pivots(distinct, min_cosine, separation, index)
     pivots = distinct.sparkSession.sparkContext.broadcast(chosen)
     shared = min(index.shared, len(chosen))
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return _nearest_pivots(vectors, pivots.value, index.described)
+    def describe(vectors: pa.Array) -> pa.Array:
+        return _describe(vectors, pivots.value, index.described, core_radius)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, min_cosine, index.lists, shared)
 
-    described = materialize(distinct.withColumn("pivots", F.arrow_udf(nearest, "array<int>")("embedding")))
+    place = F.arrow_udf(describe, "pivots array<int>, in_core boolean")("embedding")
+    described = materialize(
+        distinct.withColumns({"pivots": place["pivots"], "in_core": place["in_core"], "length": F.size("embedding")})
+    )
     ranks = combinations(range(min(index.lists, len(chosen))), min(index.pivots_per_list, len(chosen)))
     names = F.array(*(F.sort_array(F.array(*(F.col("pivots")[rank] for rank in some))) for some in ranks))
     postings = described.withColumn("list", F.explode(names.cast("array<array<int>>"))).withColumns(
-        {"length": F.size("embedding"), "listed": F.lit(True), "probing": F.lit(True)}
+        {"listed": F.lit(True), "probing": ~F.col("in_core")}
     )
-    return in_tiles(postings, ["label", "length", "list"], "key", index.tile_rows).applyInArrow(search, _FOUND)
+    tiles = in_tiles(postings, ["label", "length", "list"], "key", index.tile_rows)
+    return tiles.applyInArrow(search, _FOUND).unionByName(_links_within_cores(described))
+
+
+def _links_within_cores(described: DataFrame) -> DataFrame:
+    core = ["label", "length", "pivot"]
+    members = described.where("in_core").withColumn("pivot", F.col("pivots")[0])
+    cores = members.groupBy(*core).agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    return lookup(members, cores, *core).selectExpr("key", "node", "parent", "size - copies AS n_links")
 
 
-def _choose_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors, less those close to an earlier one: near copies would rank pivots among themselves at random."""
+def _choose_pivots(distinct: DataFrame, min_cosine: float, separation: float, index: PivotIndex) -> np.ndarray:
+    """Sampled vectors, each moved to the middle of its sampled near copies, and over the angle `separation` apart."""
     wanted = min(max(math.isqrt(distinct.count()), index.min_pivots), index.max_pivots)
-    sample = _unit_rows(distinct.orderBy("key").limit(wanted).toArrow()["embedding"]).astype(np.float32)
-    too_close = math.cos(min(2 * math.acos(min(min_cosine, 1)), math.pi / 4))
-    apart = np.ones(len(sample), bool)
-    for part in batches(np.full(len(sample), len(sample)), PAIRS_AT_ONCE):
-        apart[part] = ~np.tril(sample[part] @ sample.T >= too_close, part.start - 1).any(axis=1)
-    return sample[apart]
+    sample = _unit_rows(_scaled_rows(distinct.orderBy("key").limit(wanted).toArrow()["embedding"]))
+    pivots = _thinned(sample, separation)
+    for part in batches(np.full(len(pivots), len(sample)), PAIRS_AT_ONCE):
+        pivots[part] += (pivots[part] @ sample.T >= max(min_cosine, 0)) @ sample
+    return _thinned(_unit_rows(pivots), separation).astype(np.float32)
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = _scaled_rows(vectors)
+def _thinned(units: np.ndarray, separation: float) -> np.ndarray:
+    """The rows that are close to no earlier one: near copies would rank pivots among themselves at random."""
+    apart = np.ones(len(units), bool)
+    for part in batches(np.full(len(units), len(units)), PAIRS_AT_ONCE):
+        apart[part] = ~np.tril(units[part] @ units.T >= math.cos(separation), part.start - 1).any(axis=1)
+    return units[apart]
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -135,25 +162,33 @@ def _scaled_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
+def _describe(vectors: pa.Array, pivots: np.ndarray, count: int, core_radius: float) -> pa.Array:
+    """The `count` nearest `pivots` of each vector, in order, and whether it is `in_core` of the first."""
     count = min(count, len(pivots))
-    nearest = np.zeros((len(vectors), count), np.int32)
+    nearest, cosines = np.zeros((len(vectors), count), np.int32), np.zeros(len(vectors))
     for part in batches(np.full(len(vectors), max(pivots.shape)), PAIRS_AT_ONCE):
-        rows = _scaled_rows(vectors[part])[:, : pivots.shape[1]].astype(np.float32)
-        distances = -rows @ pivots[:, : rows.shape[1]].T
+        rows = _unit_rows(_scaled_rows(vectors[part]))[:, : pivots.shape[1]]
+        distances = -rows.astype(np.float32) @ pivots[:, : rows.shape[1]].T
         best = np.argpartition(distances, count - 1)[:, :count]
         nearest[part] = np.take_along_axis(best, np.argsort(np.take_along_axis(distances, best, 1)), 1)
-    return pa.FixedSizeListArray.from_arrays(nearest.ravel(), count).cast(pa.list_(pa.int32()))
+        first = _unit_rows(pivots[nearest[part, 0]].astype(float))
+        cosines[part] = np.einsum("ij,ij->i", rows, first[:, : rows.shape[1]])
+    in_order = pa.FixedSizeListArray.from_arrays(nearest.ravel(), count).cast(pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([in_order, np.arccos(cosines.clip(-1, 1)) <= core_radius], ["pivots", "in_core"])
 
 
 def _search_tile(tile: pa.Table, min_cosine: float, n_lists: int, min_shared: int) -> pa.Table:
-    """Count the links of one tile. A pair belongs to the lowest list that both are in, with the lower key listed."""
+    """Count the links of one tile.
+
+    A pair belongs to the lowest list that both are in. The listed one is that in a core, or else the lower key.
+    """
     tile = tile.sort_by("key")
     rows, copies = _scaled_rows(tile["embedding"]), tile["copies"].to_numpy()
     squares = np.einsum("ij,ij->i", rows, rows)
     pivots = np.asarray(pc.list_flatten(tile["pivots"])).reshape(len(tile), -1)
     names, local = np.unique(pivots, return_inverse=True)
     listed, probing = np.flatnonzero(tile["listed"]), np.flatnonzero(tile["probing"])
+    in_core = tile["in_core"].to_numpy()[listed]
 
     column = np.arange(len(listed))[:, None]
     describes, lists_lower = np.zeros((2, len(names), len(listed)), np.uint8)
@@ -166,7 +201,7 @@ def _search_tile(tile: pa.Table, min_cosine: float, n_lists: int, min_shared: in
         probes = probing[part]
         shared = describes[local[probes]].sum(axis=1, dtype=np.uint16)
         candidate = (shared >= min_shared) & ~lists_lower[local[probes, :n_lists]].any(axis=1)
-        candidate &= listed < probes[:, None]
+        candidate &= in_core | (listed < probes[:, None])
         some_probe, some_listed = candidate.any(axis=1), candidate.any(axis=0)
         left, right = probes[some_probe], listed[some_listed]
         cosines = rows[left] @ rows[right].T / np.sqrt(np.outer(squares[left], squares[right]))

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm import queries
 from logloom.llm.embeddings import PivotIndex, near_duplicate_vectors
@@ -50,6 +51,24 @@ def test_every_pair_counts_once_however_many_lists_and_tiles_hold_it(spark, tile
     assert in_any_order(found) == in_any_order(brute_force(rows))
 
 
+@pytest.mark.parametrize("dimensions, tile_rows", [(2, 4096), (64, 100)])
+def test_crowds_with_a_tight_middle_and_a_loose_rim_are_counted_exactly(spark, dimensions, tile_rows):
+    rng = np.random.default_rng(1)
+    noise = rng.uniform(0, 0.25, (600, 1)) * rng.normal(size=(600, dimensions))
+    vectors = (np.repeat(rng.normal(size=(2, dimensions)), 300, axis=0) + noise).tolist()
+    rows = [(n, vector, n % 2) for n, vector in enumerate(vectors + vectors[:40])]
+    everywhere = PivotIndex(described=32, lists=32, tile_rows=tile_rows)
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), index=everywhere).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows))
+
+
+def test_a_crowd_with_far_too_many_pairs_to_compare(spark):
+    size = 200_000
+    embedding = F.array(*(1 + 0.01 * F.rand(seed) for seed in range(0, 400, 100)))
+    crowd = spark.range(size).select(F.col("id").alias("vec_id"), embedding.alias("embedding"), F.lit(1).alias("label"))
+    assert near_duplicate_vectors(crowd).groupBy("n_links", "component_id").count().collect() == [(size - 1, 0, size)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
