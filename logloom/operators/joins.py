@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ HOT_KEY_SAMPLE = 0.01
 # A table whose files are this many times smaller than the broadcast limit is sure to stay within it.
 _MARGIN = 4
 
+# A Bloom filter has at most this many words of 64 bits, however many keys it stands for.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, sample: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Left join to a table that has at most one row per key.
@@ -48,6 +53,22 @@ def lookup_for_totals(totals: DataFrame, table: DataFrame, *keys: str) -> DataFr
     return totals.join(table, list(keys), "left") if is_small(table) else lookup(materialize(totals), table, *keys)
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Spare a later join with the table from shuffling rows that have no match. Every row that has one stays.
+
+    The rows stay in place and pass a Bloom filter of the table's keys. Of those without a match it lets one in twenty
+    through at ten million keys, and more beyond. A small table needs no filter, since its join shuffles nothing.
+    """
+    if is_small(table):
+        return rows
+    word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
+    # A shift counts modulo 64.
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*keys, F.lit(n))) for n in range(_BITS_PER_KEY))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bloom = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "semi")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind a table are well within the broadcast limit. False if it has none to go by."""
     limit = broadcast_limit(table.sparkSession) // _MARGIN

@@ -11,7 +11,7 @@ from logloom.frames import cached, materialize, temporary_intermediates
 from logloom.functions.entries import entry_field, entry_time, typed_entry
 from logloom.functions.labels import CONSTANT_LABELS, label_map, overlay, sorted_labels
 from logloom.functions.times import utc_day
-from logloom.operators.joins import lookup
+from logloom.operators.joins import likely_matches, lookup
 from logloom.operators.ordered import with_preceding
 from logloom.operators.parse import parse_records
 from logloom.operators.projects import last_updates
@@ -157,7 +157,8 @@ def _merge(messages: DataFrame, warehouse: Warehouse, table: LogTable, batch: Ba
             .select("first.message_id", "first.count")
         )
         about = {"origin": F.lit(INSERTED), "source_id": F.col("message_id"), "day": utc_day("publish_time")}
-        new = lookup(judged.where(fits), winners, "message_id").withColumns(about).select(*about, "entry", "count")
+        candidates = likely_matches(judged.where(fits), winners, "message_id")
+        new = lookup(candidates, winners, "message_id").withColumns(about).select(*about, "entry", "count")
         repeated = new.where("count > 1").dropDuplicates(["source_id"]).hint("rebalance", "day")
         table.append_entries(new.where("count = 1").unionByName(repeated), batch, widening)
         warehouse.quarantine.append(judged.where(~fits), batch)
