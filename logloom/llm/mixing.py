@@ -10,27 +10,33 @@ weighted by the inverse of the groups' overlap, which lets small and large group
 
 Rates are never collected or rewritten: a step is one number per group, and any document's rate follows from replaying
 the steps on its memberships. An iteration is one aggregation over a narrow table, and tries several step lengths.
+
+Sources may be as many as documents, so their targets and steps stay in a table. They do not overlap with each other,
+which lets them be eliminated from a step's equations: only the small block of the domains is solved in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.frames import materialize
+from logloom.frames import local_frame, materialize
 from logloom.functions.records import let, once
 from logloom.llm.arrays import lists
 from logloom.llm.columns import uniform
 from logloom.llm.domains import DomainClassifier
 from logloom.llm.texts import Words, map_texts
+from logloom.operators.joins import lookup
 
 MAX_RATE = 4.0
-# Fitting stops once every group is this close to its target, as a share of all tokens, or no longer gets closer.
+# Fitting stops once every group is this close to its target, or no longer gets closer. A domain's error counts as a
+# share of all tokens, and a source's as a share of its own target, since among many sources each is next to nothing.
 TOLERANCE = 5e-4
 MAX_ITERATIONS = 40
 
@@ -38,101 +44,130 @@ _STEP_LENGTHS = (0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 10.0, 30.0)
 _LEAST_GAIN = 0.01
 # Keeps domains that the classifier cannot tell apart from being pulled apart with extreme rates.
 _RIDGE = 1e-3
+# The steps of this many sources are written into a plan, and those of more are joined. The rates are the same.
+_INLINE_SOURCES = 64
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. Groups are the classifier's domains, then `sources`, then all other sources as one."""
+    """Fitted rates. A step has a number for each of the classifier's domains, and one for each source."""
 
     classifier: DomainClassifier
-    sources: list[str]
+    # One row for each source that has tokens: `source`, its `steps`, and its `wanted` and `expected` tokens.
+    sources: DataFrame
     start: float
     max_rate: float
     steps: tuple[list[float], ...] = ()
-    # The wanted and the expected tokens of each group that has a target, under ("domain" or "source", name).
-    totals: Mapping[tuple[str, str | None], tuple[float, float]] | None = None
+    # The wanted and the expected tokens of each domain that has a target, under ("domain", name).
+    totals: Mapping[tuple[str, str], tuple[float, float]] | None = None
+
+
+class _Outcome(NamedTuple):
+    """How close one set of rates comes to the targets."""
 
+    loss: float
+    domain_errors: np.ndarray
+    domain_gradient: np.ndarray
+    sources_missed: int
 
-def tempered_source_weights(docs: DataFrame, exponent: float, max_sources: int = 256) -> dict[str | None, float]:
-    """Weights that grow with the sources' bytes to the power `exponent`, which below 1 favours the small ones.
 
-    The `max_sources` largest are named. All others and the null source count as one, under None.
+def tempered_source_weights(docs: DataFrame, exponent: float) -> DataFrame:
+    """Every `source` that has text, null included, and as its `weight` its bytes to the power `exponent`.
+
+    An exponent below 1 favours the small sources.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).where("size > 0"))
-    named = dict(sizes.dropna().orderBy(F.desc("size"), "source").take(max_sources))
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(named.values())
-    return {source: size**exponent for source, size in {**named, None: rest}.items() if size}
+    sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")).where("size > 0")
+    return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: DataFrame | Mapping[str | None, float] | None = None,
     epochs: float = 1.0,
     max_rate: float = MAX_RATE,
 ) -> Mixture:
     """Fit rates on all of `docs` (`text`, `source`), for a mixture of `epochs` times their tokens.
 
-    Tokens are words parted by white space. Each set of weights is scaled to add up to 1 over its groups that have any
-    tokens; a group that it does not name gets 0, and the source None stands for all unnamed ones, null included. A set
-    that leaves no weight asks for nothing. Targets out of reach are approached as far as `max_rate` allows.
+    Tokens are words parted by white space. `source_weights` may be a table (`source`, `weight`) of any length, and null
+    is a source like any other. Each set of weights is scaled to add up to 1 over its groups that have any tokens; a
+    group that it does not name gets 0. A set that leaves no weight asks for nothing.
+
+    Targets out of reach are approached as far as `max_rate` allows.
     """
-    source_weights = source_weights or {}
-    if min([*domain_weights.values(), *source_weights.values(), epochs, max_rate - epochs]) < 0:
+    if not isinstance(source_weights, DataFrame):
+        source_weights = local_frame(docs.sparkSession, (source_weights or {}).items(), "source string, weight double")
+    weights = materialize(source_weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight")))
+    if min([*domain_weights.values(), epochs, max_rate - epochs]) < 0 or not weights.where("weight < 0").isEmpty():
         raise ValueError("weights must not be negative, and epochs must be from 0 to max_rate")
-    mixture = Mixture(classifier, sorted(source_weights.keys() - {None}), float(epochs), float(max_rate))
-    members = materialize(docs.select(_membership(mixture).alias("member")))
-    n_domains, n_sources = len(classifier.domains), len(mixture.sources) + 1
-
-    def group_totals(rates: Column, count: int) -> np.ndarray:
-        return _group_totals(members, rates, count, n_domains, n_sources)
+    members = materialize(docs.select("source", _membership(classifier).alias("member")))
+    members = members.where("member.n_tokens > 0").withColumn("key", _source_key())
+    n_domains = len(classifier.domains)
 
     # With the posteriors of one domain as rates, the totals are that domain's overlaps with all groups.
-    *overlaps, available = group_totals(F.array_append("member.posteriors", 1.0), n_domains + 1)
-    overlap = np.diag(available)
-    overlap[:n_domains] = np.reshape(overlaps, (n_domains, len(available)))
-    overlap[:, :n_domains] = overlap[:n_domains].T
-
-    groups = [("domain", name) for name in classifier.domains] + [("source", name) for name in [*mixture.sources, None]]
-    budget = epochs * available[n_domains:].sum()
-    targets = budget * np.append(
-        _shares([domain_weights.get(name, 0) for name in classifier.domains], available[:n_domains]),
-        _shares([source_weights.get(name, 0) for name in [*mixture.sources, None]], available[n_domains:]),
+    overlaps = _source_totals(members, F.array_append("member.posteriors", 1.0), n_domains + 1, n_domains)
+    sources = materialize(overlaps.join(weights, "key", "left")).withColumn("tokens", F.col("totals")[n_domains])
+    overlap, through_sources, total_weight = _aggregated(
+        sources,
+        _grid("sum(totals[{row}][{column}])", n_domains + 1, n_domains + 1),
+        _grid("sum(tokens[{row}] * tokens[{column}] / element_at(tokens, -1))", n_domains + 1, n_domains + 1),
+        F.sum("weight"),
     )
+    available, budget = overlap[-1], epochs * overlap[-1, -1]
+    targets = budget * _shares([domain_weights.get(name, 0) for name in classifier.domains], available[:-1])
     aimed = np.flatnonzero(~np.isnan(targets))
-    overlap = overlap[np.ix_(aimed, aimed)]
-    metric = np.linalg.inv(overlap + _RIDGE * np.diag(available[aimed]))
 
-    error = (epochs * available - targets)[aimed]
+    # Eliminating the sources leaves the Schur complement of their diagonal block. Without targets they take no part.
+    damping = 1 / (1 + _RIDGE) if total_weight else 0.0
+    metric = np.linalg.inv((overlap + _RIDGE * np.diag(available) - damping * through_sources)[np.ix_(aimed, aimed)])
+    own_tokens = F.col("tokens")[n_domains]
+    sources = sources.withColumns(
+        {
+            "wanted": F.try_divide(F.coalesce("weight", F.lit(0.0)) * float(budget), F.lit(float(total_weight))),
+            "expected": own_tokens * float(epochs),
+            "scale": damping / own_tokens,
+            "steps": F.array().cast("array<double>"),
+            "totals": F.array(F.transform("tokens", lambda tokens: tokens * float(epochs))),
+        }
+    )
+
+    mixture = Mixture(classifier, sources, float(epochs), float(max_rate))
+    (now,) = _outcomes(sources, 1, targets, metric)
     for _ in range(MAX_ITERATIONS):
-        if np.abs(error).max(initial=0) <= TOLERANCE * budget:
+        if np.abs(now.domain_errors).max(initial=0) <= TOLERANCE * budget and not now.sources_missed:
             break
-        gradient = np.zeros(len(groups))
-        gradient[aimed] = metric @ error
-        errors = (group_totals(_trial_rates(mixture, gradient), len(_STEP_LENGTHS)) - targets)[:, aimed]
-        losses = np.einsum("ti,ij,tj->t", errors, metric, errors)
-        if losses.min() > (1 - _LEAST_GAIN) * (error @ metric @ error):
+        gradient = np.zeros(n_domains)
+        gradient[aimed] = now.domain_gradient
+        tried = _try_step(members, mixture, gradient)
+        outcomes = _outcomes(tried, len(_STEP_LENGTHS), targets, metric)
+        best = int(np.argmin([outcome.loss for outcome in outcomes]))
+        if outcomes[best].loss > (1 - _LEAST_GAIN) * now.loss:
             break
-        error, step = errors[losses.argmin()], _STEP_LENGTHS[losses.argmin()] * gradient
-        mixture = replace(mixture, steps=(*mixture.steps, step.tolist()))
-    wanted, expected = targets[aimed].tolist(), (targets[aimed] + error).tolist()
-    return replace(mixture, totals={groups[group]: pair for group, pair in zip(aimed, zip(wanted, expected))})
+        now, length = outcomes[best], _STEP_LENGTHS[best]
+        sources = tried.withColumns(
+            {"steps": F.array_append("steps", length * F.col("gradient")), "expected": F.col("totals")[best][n_domains]}
+        )
+        mixture = replace(mixture, sources=sources, steps=(*mixture.steps, (length * gradient).tolist()))
+    wanted, expected = targets[aimed].tolist(), (targets[aimed] + now.domain_errors).tolist()
+    totals = {("domain", classifier.domains[domain]): pair for domain, pair in zip(aimed, zip(wanted, expected))}
+    return replace(mixture, sources=sources.select("source", "steps", "wanted", "expected"), totals=totals)
 
 
 def mixing_plan(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add or replace `n_tokens`, `posteriors` (by domain), `rate` and `n_copies`, whose expected value is the rate.
 
     The draw depends on `seed`, `doc_id` and `text` alone, so repeated rows fare alike, and null is a value like any
-    other. Texts count whole; null and empty ones have no tokens and get no copies. Nothing is shuffled.
+    other. Texts count whole; null and empty ones have no tokens and get no copies. In a source that the fit has not
+    seen, the domains alone decide. Nothing is shuffled unless the sources are too many to broadcast.
     """
-    member = _membership(mixture)
+    member, steps = _membership(mixture.classifier), _unused_name(docs)
     domains = F.lit(mixture.classifier.domains).cast("array<string>")
-    rate = let(member, lambda bound: F.when(bound["n_tokens"] > 0, _rate(mixture, bound)).otherwise(0.0))
-    planned = docs.withColumns(
+    rate = let(member, lambda bound: F.when(bound["n_tokens"] > 0, _rate(mixture, bound, steps)).otherwise(0.0))
+    planned = _with_source_steps(docs, mixture.sources, steps).withColumns(
         {"n_tokens": member["n_tokens"], "posteriors": F.map_from_arrays(domains, member["posteriors"]), "rate": rate}
     )
-    return planned.withColumn("n_copies", F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id", "text")))
+    return planned.drop(steps).withColumn("n_copies", F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id", "text")))
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -141,17 +176,34 @@ def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return mixing_plan(docs, mixture, seed).withColumn("copy", F.explode(copies))
 
 
-def _membership(mixture: Mixture) -> Column:
-    """`n_tokens`, `posteriors`, and `source` as a position among the mixture's sources."""
-    classifier = mixture.classifier
+def _membership(classifier: DomainClassifier) -> Column:
+    """`n_tokens` and `posteriors`."""
 
     def classify(texts: pa.Array) -> pa.Array:
         posteriors = lists(classifier.posteriors(texts).ravel(), np.arange(len(texts) + 1) * len(classifier.domains))
         return pa.StructArray.from_arrays([np.diff(Words.split(texts).bounds), posteriors], ["n_tokens", "posteriors"])
 
-    position = F.array_position(F.lit(mixture.sources).cast("array<string>"), F.col("source"))
-    source = F.when(position > 0, position - 1).otherwise(len(mixture.sources)).cast("int")
-    return map_texts("text", classify, "n_tokens long, posteriors array<double>").withField("source", source)
+    return map_texts("text", classify, "n_tokens long, posteriors array<double>")
+
+
+def _source_key() -> Column:
+    """A join key under which the null source matches itself and no other."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _unused_name(rows: DataFrame) -> str:
+    return "_" * (max(map(len, rows.columns)) + 1)
+
+
+def _with_source_steps(docs: DataFrame, sources: DataFrame, output: str) -> DataFrame:
+    """Add the column `output`: the steps of each row's source, or null if it is not among `sources`."""
+    key = f"{output}_"
+    steps = sources.select(_source_key().alias(key), F.col("steps").alias(output))
+    few = steps.take(_INLINE_SOURCES + 1)
+    if len(few) > _INLINE_SOURCES:
+        return lookup(docs.withColumn(key, _source_key()), steps, key).drop(key)
+    by_source = F.create_map(*(F.lit(part) for name, own in few for part in (name, np.array(own, float))))
+    return docs.withColumn(output, F.try_element_at(by_source.cast("map<string, array<double>>"), _source_key()))
 
 
 def _shares(weights: list[float], available: np.ndarray) -> np.ndarray:
@@ -160,39 +212,74 @@ def _shares(weights: list[float], available: np.ndarray) -> np.ndarray:
     return weights / (np.nansum(weights) or np.nan)
 
 
-def _pull(step: Column, member: Column) -> Column:
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.transform(left, lambda x, at: x * right[at]), F.lit(0.0), lambda total, x: total + x)
+
+
+def _pull(domain_step: Column, source_step: Column, member: Column) -> Column:
     """How far a step lowers a document's rate."""
-    by_domain = F.transform(member["posteriors"], lambda posterior, domain: posterior * step[domain])
-    return F.aggregate(by_domain, step[F.size(member["posteriors"]) + member["source"]], lambda total, x: total + x)
+    return _dot(member["posteriors"], domain_step) + F.coalesce(source_step, F.lit(0.0))
 
 
 def _projected(rate: Column, mixture: Mixture) -> Column:
     return F.least(F.greatest(rate, F.lit(0.0)), F.lit(mixture.max_rate))
 
 
-def _rate(mixture: Mixture, member: Column) -> Column:
+def _rate(mixture: Mixture, member: Column, source_steps: str) -> Column:
     steps = F.array(*(F.lit(np.array(step)) for step in mixture.steps)).cast("array<array<double>>")
-    return F.aggregate(steps, F.lit(mixture.start), lambda rate, step: _projected(rate - _pull(step, member), mixture))
+    pulls = F.transform(steps, lambda step, turn: _pull(step, F.get(source_steps, turn), member))
+    return F.aggregate(pulls, F.lit(mixture.start), lambda rate, pull: _projected(rate - pull, mixture))
 
 
-def _trial_rates(mixture: Mixture, gradient: np.ndarray) -> Column:
-    """The rates after one more step, for each step length."""
+def _try_step(members: DataFrame, mixture: Mixture, gradient: np.ndarray) -> DataFrame:
+    """The sources, with the `gradient` that goes with that of the domains, and their `totals` for each step length."""
+    error = F.coalesce(F.col("expected") - F.col("wanted"), F.lit(0.0))
+    sources = mixture.sources.withColumn("gradient", F.col("scale") * (error - _dot(F.lit(gradient), F.col("tokens"))))
     member = F.col("member")
-    now = F.struct(_rate(mixture, member).alias("rate"), _pull(F.lit(gradient), member).alias("pull"))
-    return let(now, lambda at: F.array(*(_projected(at.rate - length * at.pull, mixture) for length in _STEP_LENGTHS)))
-
-
-def _group_totals(members: DataFrame, rates: Column, count: int, n_domains: int, n_sources: int) -> np.ndarray:
-    """The expected tokens of every group (columns) under each of `count` alternative `rates` (rows)."""
-    # The share of 1 after the posteriors gives the total of the source itself.
-    shares = F.posexplode(F.array_append("member.posteriors", 1.0)).alias("domain", "share")
-    cells = (
-        members.select("member", once(rates).alias("rates"))
-        .select("member.source", "member.n_tokens", "rates", shares)
-        .groupBy("source", "domain")
-        .agg(*(F.sum(F.col("n_tokens") * F.col("share") * F.col("rates")[trial]) for trial in range(count)))
+    pull = _pull(F.lit(gradient), F.col("gradient"), member)
+    now = F.struct(_rate(mixture, member, "steps").alias("rate"), pull.alias("pull"))
+    rates = let(now, lambda at: F.array(*(_projected(at.rate - length * at.pull, mixture) for length in _STEP_LENGTHS)))
+    members = lookup(members, sources.select("key", "steps", "gradient"), "key")
+    totals = _source_totals(members, rates, len(_STEP_LENGTHS), len(gradient))
+    return materialize(totals.join(sources.drop("source", "totals"), "key"))
+
+
+def _source_totals(members: DataFrame, rates: Column, count: int, n_domains: int) -> DataFrame:
+    """Each source's `totals`: under each of `count` alternative `rates`, its expected tokens by domain, then in all."""
+    tokens = F.transform(F.array_append("member.posteriors", 1.0), lambda share: share * F.col("member.n_tokens"))
+    return (
+        members.select("source", tokens.alias("tokens"), once(rates).alias("rates"))
+        .groupBy("source")
+        .agg(_grid("sum(rates[{row}] * tokens[{column}])", count, n_domains + 1).alias("totals"))
+        .withColumn("key", _source_key())
+    )
+
+
+def _outcomes(sources: DataFrame, count: int, targets: np.ndarray, metric: np.ndarray) -> list[_Outcome]:
+    """Sum up each of the `count` alternatives in the sources' `totals`."""
+    error = "coalesce(element_at(totals[{row}], -1) - wanted, 0)"
+    size = "if(wanted > 0, wanted, element_at(tokens, -1))"
+    totals, through_sources, source_losses, missed = _aggregated(
+        sources,
+        _grid("sum(totals[{row}][{column}])", count, len(targets) + 1),
+        _grid(f"sum(scale * {error} * tokens[{{column}}])", count, len(targets) + 1),
+        _grid(f"sum(scale * pow({error}, 2))", count, 1),
+        _grid(f"count_if(abs({error}) > {TOLERANCE} * {size})", count, 1),
     )
-    totals = np.zeros((count, n_domains + n_sources))
-    for source, domain, *sums in sorted(cells.collect()):
-        totals[:, domain if domain < n_domains else n_domains + source] += sums
-    return totals
+    aimed = np.flatnonzero(~np.isnan(targets))
+    errors = totals[:, aimed] - targets[aimed]
+    remaining = errors - through_sources[:, aimed]
+    gradients = remaining @ metric
+    losses = source_losses.ravel() + (remaining * gradients).sum(axis=1)
+    return list(map(_Outcome, losses, errors, gradients, map(int, missed.ravel())))
+
+
+def _grid(term: str, n_rows: int, n_columns: int) -> Column:
+    """An array of arrays, from SQL with the blanks `{row}` and `{column}`."""
+    rows = (", ".join(term.format(row=row, column=column) for column in range(n_columns)) for row in range(n_rows))
+    return F.array(*(F.expr(f"array({row})") for row in rows))
+
+
+def _aggregated(rows: DataFrame, *aggregates: Column) -> list[np.ndarray]:
+    """The aggregates over all rows. A sum over none is 0."""
+    return [np.nan_to_num(np.array(value, float)) for value in rows.agg(*aggregates).first()]

@@ -35,7 +35,8 @@ def shares(plan, weight="rate"):
     for row in plan:
         for group, part in [*row.posteriors.items(), (row.source, 1)]:
             totals[group] += row[weight] * row.n_tokens * part
-    return {group: total / sum(row.n_tokens for row in plan) for group, total in totals.items()}
+    n_tokens = sum(row.n_tokens for row in plan)
+    return {group: total / n_tokens for group, total in totals.items()}
 
 
 def test_held_out_texts_are_classified_and_blends_belong_to_both(classifier):
@@ -68,9 +69,36 @@ def test_a_target_out_of_reach_is_approached_up_to_the_highest_rate(docs, classi
     assert shares(plan)["aa"] < 0.01
 
 
-def test_sources_beyond_the_named_ones_count_as_one(spark):
+def test_every_source_with_text_has_its_own_weight(spark):
     docs = frame(spark, [(1, "x" * 16, "a"), (2, "x" * 3, "b"), (3, "x", None), (4, None, "c")], DOCS)
-    assert tempered_source_weights(docs, 0.5, max_sources=1) == {"a": 4, None: 2}
+    assert dict(tempered_source_weights(docs, 0.5).collect()) == pytest.approx({"a": 4, "b": 3**0.5, None: 1})
+
+
+def tempered_shares(rows):
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.encode())
+    total = sum(size**0.7 for size in sizes.values())
+    return {source: size**0.7 / total for source, size in sizes.items()}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_of_a_thousand_sources_meets_its_own_target(spark, classifier, setting, broadcast_limit):
+    sources = [None, "", *(f"site {n}" for n in range(997))] * 3 + ["big"] * 1500
+    rows = [(n, prose(n, 30 + n % 20, list(SYLLABLES)[n // 999 % 3]), source) for n, source in enumerate(sources)]
+    docs, domains = frame(spark, rows, DOCS), {"aa": 0.5, "bb": 0.3, "cc": 0.2}
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        planned = mixing_plan(docs, fit_mixture(docs, classifier, domains, tempered_source_weights(docs, 0.7)))
+        plan = planned.collect()
+    assert planned.columns == [*docs.columns, "n_tokens", "posteriors", "n_copies"] and len(plan) == len(rows)
+    assert shares(plan) == pytest.approx(domains | tempered_shares(rows), rel=0.003)
+
+
+def test_sources_are_fitted_even_if_each_is_a_negligible_share(spark, classifier):
+    rows = [(n, "word " * (5 + n % 10), f"site {n}") for n in range(4000)]
+    docs = frame(spark, rows, DOCS)
+    plan = mixing_plan(docs, fit_mixture(docs, classifier, {}, tempered_source_weights(docs, 0.7))).collect()
+    assert shares(plan) == pytest.approx({**shares(plan), **tempered_shares(rows)}, rel=0.001)
 
 
 def test_without_labels_rates_stay_equal_and_no_rows_give_no_rows(spark, docs, classifier):
