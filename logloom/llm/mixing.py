@@ -3,7 +3,7 @@
 A document counts towards each domain by its posterior, and towards its source in full. With `A[group, document]` the
 tokens that a document adds to a domain or source, the sampling rates `r` solve
 
-    minimise  |A r - targets|²  subject to  0 <= r <= max_rate
+    minimise  |A r - targets|²  subject to  0 <= r, and r <= max_rate if the caller sets one
 
 by projected gradient descent, started from equal rates so that they move no further than they must. Errors are
 weighted by the inverse of the groups' overlap, which lets small and large groups converge alike.
@@ -17,6 +17,8 @@ which lets them be eliminated from a step's equations: only the small block of t
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -34,7 +36,6 @@ from logloom.llm.domains import DomainClassifier
 from logloom.llm.texts import Words, map_texts
 from logloom.operators.joins import lookup
 
-MAX_RATE = 4.0
 # Fitting stops once every group is this close to its target, or no longer gets closer. A domain's error counts as a
 # share of all tokens, and a source's as a share of its own target, since among many sources each is next to nothing.
 TOLERANCE = 5e-4
@@ -48,6 +49,10 @@ _RIDGE = 1e-3
 _INLINE_SOURCES = 64
 
 
+class MissedTargets(UserWarning):
+    """The fitted rates leave a domain or source further from its target than `TOLERANCE`."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates. A step has a number for each of the classifier's domains, and one for each source."""
@@ -86,7 +91,7 @@ def fit_mixture(
     domain_weights: Mapping[str, float],
     source_weights: DataFrame | Mapping[str | None, float] | None = None,
     epochs: float = 1.0,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
 ) -> Mixture:
     """Fit rates on all of `docs` (`text`, `source`), for a mixture of `epochs` times their tokens.
 
@@ -94,7 +99,8 @@ def fit_mixture(
     is a source like any other. Each set of weights is scaled to add up to 1 over its groups that have any tokens; a
     group that it does not name gets 0. A set that leaves no weight asks for nothing.
 
-    Targets out of reach are approached as far as `max_rate` allows.
+    Rates go as high as the targets need. Targets that contradict each other, or that `max_rate` puts out of reach, are
+    approached, and any miss is reported by a `MissedTargets` warning with the wanted and the expected tokens.
     """
     if not isinstance(source_weights, DataFrame):
         source_weights = local_frame(docs.sparkSession, (source_weights or {}).items(), "source string, weight double")
@@ -151,6 +157,15 @@ def fit_mixture(
         mixture = replace(mixture, sources=sources, steps=(*mixture.steps, (length * gradient).tolist()))
     wanted, expected = targets[aimed].tolist(), (targets[aimed] + now.domain_errors).tolist()
     totals = {("domain", classifier.domains[domain]): pair for domain, pair in zip(aimed, zip(wanted, expected))}
+    missed = [
+        f"domain {name} wants {want:.0f} tokens and can expect {expect:.0f}"
+        for (_, name), (want, expect) in totals.items()
+        if abs(expect - want) > TOLERANCE * budget
+    ]
+    if now.sources_missed:
+        missed.append(f"{now.sources_missed} of the sources miss their targets, see `Mixture.sources`")
+    if missed:
+        warnings.warn("; ".join(missed), MissedTargets, stacklevel=2)
     return replace(mixture, sources=sources.select("source", "steps", "wanted", "expected"), totals=totals)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from logloom.llm import queries
 from logloom.llm.domains import fit_classifier
-from logloom.llm.mixing import fit_mixture, mix, mixing_plan, tempered_source_weights
+from logloom.llm.mixing import MissedTargets, fit_mixture, mix, mixing_plan, tempered_source_weights
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, final_plan, frame, prose, sample_dir, sample_rows
 
 DOCS = "doc_id long, text string, source string"
@@ -69,6 +69,25 @@ def test_a_target_out_of_reach_is_approached_up_to_the_highest_rate(docs, classi
     assert shares(plan)["aa"] < 0.01
 
 
+@pytest.mark.filterwarnings("error::logloom.llm.mixing.MissedTargets")
+def test_a_scarce_domain_is_repeated_as_often_as_its_target_needs(docs, classifier):
+    targets = {"aa": 0.05, "bb": 0.03, "cc": 0.92}
+    found = shares(mixing_plan(docs, fit_mixture(docs, classifier, targets)).collect())
+    assert {domain: found[domain] for domain in targets} == pytest.approx(targets, abs=0.001)
+
+
+def test_a_tiny_source_is_repeated_as_often_as_its_target_needs(spark, classifier):
+    rows = [(1, "word " * 100_000, "huge"), (2, "word ", "tiny")]
+    docs = frame(spark, rows, DOCS)
+    plan = mixing_plan(docs, fit_mixture(docs, classifier, {}, tempered_source_weights(docs, 0.7))).collect()
+    assert shares(plan)["tiny"] == pytest.approx(tempered_shares(rows)["tiny"], rel=0.001)
+
+
+def test_missed_targets_are_reported(docs, classifier):
+    with pytest.warns(MissedTargets, match=r"domain cc wants \d+ tokens and can expect \d+; \d of the sources"):
+        fit_mixture(docs, classifier, {"cc": 1}, {"small": 1}, max_rate=1)
+
+
 def test_every_source_with_text_has_its_own_weight(spark):
     docs = frame(spark, [(1, "x" * 16, "a"), (2, "x" * 3, "b"), (3, "x", None), (4, None, "c")], DOCS)
     assert dict(tempered_source_weights(docs, 0.5).collect()) == pytest.approx({"a": 4, "b": 3**0.5, None: 1})
