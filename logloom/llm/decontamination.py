@@ -6,7 +6,10 @@ For each partition, documents are signed in passages of a matching size, which t
 least chance that a signature value agrees, and so into a number of agreements that a contained item all but surely
 reaches, even if it is scattered over the document. Candidates are verified on the shingles themselves.
 
-Words are lower-cased runs of letters and digits, so a change of case, punctuation or layout hides nothing.
+An item shorter than a shingle is one shingle of its own width, which is looked up directly.
+
+Words are lower-cased runs of letters and digits, so a change of case, punctuation or layout hides nothing. In scripts
+that put no spaces between words, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +40,11 @@ _MISS_CHANCE = 1e-4
 _ITEM_BYTES = 128
 _LEAK = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 _LEAKS = "array<struct<item_id: long, containment: double>>"
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese"
+)
+# The Japanese marks for long vowels and voicing belong to no single script.
+_UNSPACED = "[ーｰﾞﾟ" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS.split()) + "]"
 
 
 def mark_leaks(
@@ -49,9 +58,10 @@ def mark_leaks(
     """Add or replace the column `output`: the sorted `item_id` and `containment` of the items in each whole `text`.
 
     `benchmark` has `item_id` and `text`. Containment is the share of an item's distinct shingles that the document
-    has, and must reach `min_containment`; an item at exactly that share is missed once in 10,000 times at most. Null
-    texts and those shorter than a shingle neither contain nor are contained. Repeated items are listed once, a null
-    `item_id` like any other. Each row of `docs` is judged alone, whatever its other columns hold.
+    has, and must reach `min_containment`; an item at exactly that share is missed once in 10,000 times at most. An
+    item shorter than a shingle is contained wherever all its words stand in a row, and is never missed. Null texts and
+    those without a word neither contain nor are contained. Repeated items are listed once, a null `item_id` like any
+    other. Each row of `docs` is judged alone, whatever its other columns hold.
 
     The corpus is not shuffled. A benchmark beyond `block_bytes` is searched block by block, with one pass for each.
     """
@@ -91,11 +101,20 @@ class _Partition:
     agreements: int
 
 
+@dataclass(frozen=True)
+class _ShortPartition:
+    """Items of `width` words, fewer than a shingle has, and the hash of each."""
+
+    width: int
+    items: np.ndarray
+    hashes: KeyTable
+
+
 class ContainmentIndex:
     """The signatures of one block of items, partitioned by powers of two of their number of distinct shingles."""
 
     def __init__(self, items: pa.Table, shingle_words: int, min_containment: float):
-        self._ids, self._words = items["item_id"].to_pylist(), Words.folded(items["text"])
+        self._ids, self._words = items["item_id"].to_pylist(), _words(items["text"])
         self._width, self._threshold = shingle_words, min_containment
         hashes, counts = self._words.shingles(shingle_words)
         indexed = np.flatnonzero(counts)
@@ -110,17 +129,25 @@ class ContainmentIndex:
             chance = min_containment * smallest / (smallest + passage - 1)
             table = KeyTable(_keys(signatures[chosen]))
             self._partitions.append(_Partition(passage, indexed[chosen], table, _agreements_needed(chance)))
+        self._widths = np.minimum(np.diff(self._words.bounds), shingle_words)
+        self._short_partitions = []
+        for width in np.setdiff1d(self._widths, [0, shingle_words]).tolist():
+            short = np.flatnonzero(self._widths == width)
+            hashes, counts = self._words.shingles(width)
+            self._short_partitions.append(_ShortPartition(width, short, KeyTable(hashes[bounds_of(counts)[short]])))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
-        words = Words.folded(texts)
-        text, item = np.divmod(self._candidates(words), max(len(self._ids), 1))
+        words = _words(texts)
+        candidates = np.union1d(self._candidates(words), self._short_candidates(words))
+        text, item = np.divmod(candidates, max(len(self._ids), 1))
         leaks, n_leaks, bounds = [], np.zeros(len(texts), int), run_bounds(text)
         for start, end in zip(bounds, bounds[1:]):
-            present = words.shingle_set(text[start], self._width)
-            for candidate in item[start:end]:
-                shingles = self._words.shingle_set(candidate, self._width)
-                if (containment := len(shingles & present) / len(shingles)) >= self._threshold:
+            widths = self._widths[item[start:end]].tolist()
+            present = {width: words.shingle_set(text[start], width) for width in set(widths)}
+            for candidate, width in zip(item[start:end], widths):
+                shingles = self._words.shingle_set(candidate, width)
+                if (containment := len(shingles & present[width]) / len(shingles)) >= self._threshold:
                     leaks.append((self._ids[candidate], containment))
                     n_leaks[text[start]] += 1
         return lists(pa.array(leaks, _LEAK), bounds_of(n_leaks))
@@ -146,6 +173,20 @@ class ContainmentIndex:
             found.append(pairs[agreements >= partition.agreements])
         return np.sort(np.concatenate(found))
 
+    def _short_candidates(self, words: Words) -> np.ndarray:
+        """The same for the items that are shorter than a shingle."""
+        found = np.zeros(0, int)
+        for partition in self._short_partitions:
+            hashes, counts = words.shingles(partition.width)
+            text = owners(counts)
+            for asked, row in partition.hashes.matches(hashes):
+                found = np.union1d(found, text[asked] * len(self._ids) + partition.items[row])
+        return found
+
+
+def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    return Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
 
 def _signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of MinHash values for each stretch of shingles."""

@@ -13,15 +13,20 @@ from tests.llm.corpus import ODD_TEXTS, final_plan, frame, in_any_order, prose,
 ITEMS = "item_id long, text string"
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items):
-    items = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
+    widths = {text: min(len(words_of(text)), 5) for _, text in items if words_of(text)}
+    items = [(item_id, shingles(text, widths[text])) for item_id, text in set(items) if text in widths]
     for doc_id, text in docs:
-        present = shingles(text)
+        present = set().union(*(shingles(text, width) for width in set(widths.values())))
         shares = [(item_id, len(wanted & present) / len(wanted)) for item_id, wanted in items]
         yield doc_id, sorted(found for found in shares if found[1] >= 0.8)
 
@@ -44,6 +49,30 @@ def test_whole_partial_scattered_and_restyled_items(spark, block_bytes):
     assert 35 <= sum(bool(leaks) for _, leaks in found) <= len(docs) - 15
 
 
+@pytest.mark.parametrize("longest", [4, 6])
+def test_items_shorter_than_a_shingle_are_found_only_whole(spark, longest):
+    items = [(size, " ".join(f"word{size}x{n}" for n in range(size))) for size in range(1, longest + 1)]
+    texts = list(ODD_TEXTS)
+    for size, item in items:
+        around = [prose(size, 3000), prose(-size, 50)]
+        texts += [item, f" “{item.upper()}”, ".join(around), f" {item}s ".join(around), item.replace(" ", " and ")]
+    docs, items = list(enumerate(texts)), [*items, (10, items[1][1]), (11, "?!")]
+    marked = mark_leaks(frame(spark, docs), frame(spark, items, ITEMS)).collect()
+    found = [(row.doc_id, list(map(tuple, row.leaks))) for row in marked]
+    assert in_any_order(found) == in_any_order(brute_force(docs, items))
+    assert sum(bool(leaks) for _, leaks in found) == 2 * longest + 1
+
+
+def test_items_in_unspaced_scripts_are_found_inside_longer_runs(spark):
+    # Questions made up for the test, each with letters of its script to put around it.
+    cases = [("哪一条河流经过这座古老的城市", "请问"), ("このコーヒーはどこで作られましたか", "さて"), ("แมวชอบกินอะไร", "ถาม")]
+    items = [(n, item) for n, (item, _) in enumerate(cases)]
+    docs = [(n, around + item + around) for n, (item, around) in enumerate(cases)]
+    docs += [(10 + n, around + item[:7] + around) for n, (item, around) in enumerate(cases)]
+    marked = mark_leaks(frame(spark, docs), frame(spark, items, ITEMS)).collect()
+    assert {row.doc_id: row.leaks for row in marked if row.leaks} == {n: [(n, 1.0)] for n, _ in items}
+
+
 def test_clean_rows_stay_whole_and_in_place(spark):
     docs = frame(spark, [(1, prose(1, 50)), (2, prose(2, 50)), (3, None)])
     kept = drop_contaminated(docs, frame(spark, [(1, prose(2, 15))], ITEMS))
