@@ -43,6 +43,21 @@ def test_recall_at_the_threshold_both_among_pairs_and_in_a_crowd(spark, index):
     assert found[2000:].sum() >= 0.98 * exact[2000:].sum()
 
 
+def pairs_in_a_cone(n_pairs, dimensions=384):
+    """Pairs at a cosine of 0.981, among vectors whose other cosines lie around 0.9."""
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(n_pairs, dimensions - 1, 2))).Q
+    own = np.vstack([planes[..., 0], planes @ [0.81, math.sqrt(1 - 0.81**2)]])
+    vectors = np.column_stack([np.full(len(own), math.sqrt(0.9)), math.sqrt(0.1) * own])
+    return [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+
+
+def test_recall_with_thousands_of_pivots_in_a_narrow_cone(spark):
+    vectors = frame(spark, pairs_in_a_cone(3000), VECTORS)
+    found = near_duplicate_vectors(vectors, index=PivotIndex(min_pivots=3000)).collect()
+    assert all(row.n_links == 1 and row.component_id == row.vec_id % 3000 for row in found if row.n_links)
+    assert np.mean([row.n_links for row in found]) >= 0.99
+
+
 @pytest.mark.parametrize("tile_rows, pivots_per_list", [(30, 1), (4096, 2)])
 def test_every_pair_counts_once_however_many_lists_and_tiles_hold_it(spark, tile_rows, pivots_per_list):
     rows = planted(30, 50)
