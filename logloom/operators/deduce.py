@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.frames import local_frame
+from logloom.frames import local_frame, materialize, union_all
 from logloom.functions.flatten import path_of
 from logloom.functions.times import time_type
 from logloom.operators.shapes import shape, shape_fields
@@ -24,12 +23,13 @@ from logloom.schema import (
     REPEATED,
     STRING,
     Addition,
-    Keys,
     Schema,
 )
 
 CONFLICT = "CONFLICT"
 
+_PATH = ["destination", "keys"]
+
 
 def agreed_type(types: Column) -> Column:
     """The field type that takes all of these distinct value types, or CONFLICT."""
@@ -86,61 +86,61 @@ def field_candidates(
     return fields.withColumn("type", typed).drop("path", "spelt")
 
 
-def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema]) -> dict[str, list[Addition]]:
-    """The fields that each table gains when its windows are applied in time order.
+def plan_additions(candidates: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
+    """The fields that each table gains when its windows are applied in time order, in the columns of `candidates`.
 
     Existing fields never change. A path is added by the first window in which it is a candidate
     and its parent is a RECORD field. There is no loop over windows: one aggregation finds every
-    path's first window, and only paths found before their parent was added are asked for again.
-    One row per new path is collected, as the job that loads a table has to hold its schema.
+    path's first window, and is repeated only if a path was found before its parent was added.
     """
-    first: dict[str, dict[Keys, Addition]] = defaultdict(dict)
-    asked = candidates
+    declared = declared_fields(candidates.sparkSession, schemas)
+    candidates = candidates.join(declared, _PATH, "anti")
     while True:
-        earliest = asked.groupBy("destination", "keys").agg(F.min(F.struct("window", "type", "mode")).alias("first"))
-        for destination, keys, (window, field_type, mode) in earliest.collect():
-            first[destination][tuple(keys)] = Addition(tuple(keys), field_type, mode, window)
-
-        plans = {name: _attach(schema, first[name]) for name, schema in schemas.items()}
-        too_early = [(name, *item) for name, (_, early) in plans.items() for item in early.items()]
-        if not too_early:
-            return {name: _with_placeholders(attached) for name, (attached, _) in plans.items()}
-
-        for name, keys, _ in too_early:
-            del first[name][keys]
-        floors = local_frame(candidates.sparkSession, too_early, "destination string, keys array<string>, floor bigint")
-        asked = candidates.join(floors, ["destination", "keys"]).where(F.col("window") >= F.col("floor"))
-
-
-def _attach(schema: Schema, first: Mapping[Keys, Addition]) -> tuple[list[Addition], dict[Keys, int]]:
-    """The candidates that have a RECORD parent in time, and the parent's window for those that precede it."""
-    existing = schema.by_keys()
-    record_since = {keys: ALWAYS for keys, field in existing.items() if field.type == RECORD}
-    record_since[()] = ALWAYS
-    attached, too_early = [], {}
-    for keys in sorted(first):
-        addition, parent_since = first[keys], record_since.get(keys[:-1])
-        if keys in existing or parent_since is None:
-            continue
-        if addition.window < parent_since:
-            too_early[keys] = parent_since
-            continue
-        attached.append(addition)
-        if addition.type == RECORD:
-            record_since[keys] = addition.window
-    return attached, too_early
-
-
-def _with_placeholders(additions: list[Addition]) -> list[Addition]:
-    """Give a placeholder to each RECORD that its own window leaves childless; order all by window and path."""
-    filled = {(addition.keys[:-1], addition.window) for addition in additions}
-    placeholders: dict[Keys, Addition] = {}
-    kept = []
-    for addition in additions:
-        keys = addition.keys
-        if any(keys[:depth] in placeholders for depth in range(1, len(keys) + 1)):
-            continue
-        kept.append(addition)
-        if addition.type == RECORD and (keys, addition.window) not in filled:
-            placeholders[(*keys, PLACEHOLDER)] = Addition((*keys, PLACEHOLDER), STRING, NULLABLE, addition.window)
-    return sorted([*kept, *placeholders.values()], key=lambda addition: (addition.window, addition.keys))
+        placed = materialize(_first_candidates(candidates, declared))
+        # A path that turned up before its parent was added has to wait for its next window.
+        too_early = placed.where("window < floor").select(*_PATH, "floor")
+        if too_early.isEmpty():
+            return _with_placeholders(placed.where("attached").drop("attached", "floor"))
+        in_time = candidates.join(too_early, _PATH, "left").where("floor IS NULL OR window >= floor")
+        candidates = materialize(in_time.drop("floor"))
+
+
+def additions_to(table: str, planned: DataFrame) -> list[Addition]:
+    """One table's part of `plan_additions`, by window and path. The job that loads a table has to hold its schema."""
+    own = planned.where(F.col("destination") == table).toLocalIterator()
+    additions = (Addition(tuple(field["keys"]), field.type, field.mode, field.window) for field in own)
+    return sorted(additions, key=lambda addition: (addition.window, addition.keys))
+
+
+def _first_candidates(candidates: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each path's first candidate. It is `attached` if all above it are RECORDs, which exist from window `floor` on."""
+    first = candidates.groupBy(*_PATH).agg(F.min(F.struct("window", "type", "mode")).alias("first"))
+    first = first.select(*_PATH, "first.*")
+    records = first.unionByName(declared).where(F.col("type") == RECORD).select(*_PATH, "window")
+    ancestors = F.transform("keys", lambda _, length: F.slice("keys", 1, length))
+    return (
+        first.withColumn("ancestor", F.explode(ancestors))
+        .join(records.toDF("destination", "ancestor", "since"), ["destination", "ancestor"], "left")
+        .groupBy(*first.columns)
+        .agg((F.count("since") == F.size("keys") - 1).alias("attached"), F.max("since").alias("floor"))
+    )
+
+
+def _with_placeholders(added: DataFrame) -> DataFrame:
+    """Give a placeholder to each RECORD that its own window leaves childless. It shuts out a later key of its name."""
+    parents = added.withColumn("keys", F.slice("keys", 1, F.size("keys") - 1))
+    childless = added.where(F.col("type") == RECORD).join(parents, [*_PATH, "window"], "anti")
+    placeholders = childless.withColumns(
+        {"keys": F.array_append("keys", PLACEHOLDER), "type": F.lit(STRING), "mode": F.lit(NULLABLE)}
+    )
+    fields = union_all([added, placeholders])
+    named_alike = F.transform("keys", lambda key, index: F.when(key == PLACEHOLDER, F.slice("keys", 1, index + 1)))
+    earlier = placeholders.select(*_PATH, "window").toDF("destination", "prefix", "since")
+    return (
+        fields.withColumn("prefix", F.explode_outer(F.array_compact(named_alike)))
+        .join(earlier, ["destination", "prefix"], "left")
+        .groupBy(*fields.columns)
+        .agg(F.bool_or(F.col("since") < F.col("window")).alias("shut_out"))
+        .where("shut_out IS NOT TRUE")
+        .drop("shut_out")
+    )

@@ -1,7 +1,7 @@
 """Preview how failed rows would grow their tables' schemas, without loading anything.
 
-A load plans its new fields in memory, where it needs the schema anyway. A preview follows the same rules as a
-DataFrame, so that it can also show a producer that uses data as keys, before any table has to take them.
+A preview plans the new fields as a load does, but keeps them in a DataFrame, so that it can also show a producer that
+uses data as keys, before any table has to take them.
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.folders import Folder, folder_name
-from logloom.frames import materialize, union_all
+from logloom.frames import materialize
 from logloom.functions.flatten import path_of
-from logloom.operators.deduce import declared_fields, field_candidates
-from logloom.schema import NULLABLE, PLACEHOLDER, RECORD, STRING, Addition, Schema
-
-_PATH = ["destination", "keys"]
+from logloom.operators.deduce import declared_fields, field_candidates, plan_additions
+from logloom.schema import Addition, Schema
 
 
 def added_fields(failed: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
@@ -27,16 +25,7 @@ def added_fields(failed: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
     They take effect all at once, or window by window if they have a `window_start`. A destination without a schema
     starts from an empty one.
     """
-    declared = declared_fields(failed.sparkSession, schemas)
-    candidates = materialize(field_candidates(failed, schemas, "payload"))
-    while True:
-        placed = materialize(_first_candidates(candidates, declared))
-        # A path that turned up before its parent was added has to wait for its next window.
-        too_early = placed.where("window < floor").select(*_PATH, "floor")
-        if too_early.isEmpty():
-            return _with_placeholders(placed.where("attached").drop("attached", "floor"))
-        in_time = candidates.join(too_early, _PATH, "left").where("floor IS NULL OR window >= floor")
-        candidates = materialize(in_time.drop("floor"))
+    return plan_additions(materialize(field_candidates(failed, schemas, "payload")), schemas)
 
 
 def write_schema_files(added: DataFrame, schemas: Mapping[str, Schema], tables: Iterable[str], folder: Folder) -> None:
@@ -70,37 +59,3 @@ def field_history(added: DataFrame) -> DataFrame:
     return added.join(versions, ["destination", "window"]).select(
         "destination", path_of("keys").alias("path"), "type", "mode", start, "version"
     )
-
-
-def _first_candidates(candidates: DataFrame, declared: DataFrame) -> DataFrame:
-    """Each path's first candidate. It is `attached` if all above it are RECORDs, which exist from window `floor` on."""
-    first = candidates.groupBy(*_PATH).agg(F.min(F.struct("window", "type", "mode")).alias("first"))
-    first = first.select(*_PATH, "first.*")
-    records = first.unionByName(declared).where(F.col("type") == RECORD).select(*_PATH, "window")
-    ancestors = F.transform("keys", lambda _, length: F.slice("keys", 1, length))
-    return (
-        first.withColumn("ancestor", F.explode(ancestors))
-        .join(records.toDF("destination", "ancestor", "since"), ["destination", "ancestor"], "left")
-        .groupBy(*first.columns)
-        .agg((F.count("since") == F.size("keys") - 1).alias("attached"), F.max("since").alias("floor"))
-    )
-
-
-def _with_placeholders(added: DataFrame) -> DataFrame:
-    """Give a placeholder to each RECORD that its own window leaves childless. It shuts out a later key of its name."""
-    parents = added.withColumn("keys", F.slice("keys", 1, F.size("keys") - 1))
-    childless = added.where(F.col("type") == RECORD).join(parents, [*_PATH, "window"], "anti")
-    placeholders = childless.withColumns(
-        {"keys": F.array_append("keys", PLACEHOLDER), "type": F.lit(STRING), "mode": F.lit(NULLABLE)}
-    )
-    fields = union_all([added, placeholders])
-    named_alike = F.transform("keys", lambda key, index: F.when(key == PLACEHOLDER, F.slice("keys", 1, index + 1)))
-    earlier = placeholders.select(*_PATH, "window").toDF("destination", "prefix", "since")
-    return (
-        fields.withColumn("prefix", F.explode_outer(F.array_compact(named_alike)))
-        .join(earlier, ["destination", "prefix"], "left")
-        .groupBy(*fields.columns)
-        .agg(F.bool_or(F.col("since") < F.col("window")).alias("shut_out"))
-        .where("shut_out IS NOT TRUE")
-        .drop("shut_out")
-    )
