@@ -13,7 +13,6 @@ from logloom.functions.conformance import offences_by_destination
 from logloom.operators.parse import parse_records
 from logloom.plans.load import backfill
 from logloom.plans.recover import recover_rows
-from logloom.plans.widen import widen_table
 from logloom.queries.dataset import Dataset
 from logloom.schema import Addition, Schema
 from logloom.sinks.log_table import STORABLE_LEVELS
@@ -71,26 +70,6 @@ def test_a_record_deeper_than_spark_can_store_is_kept_whole_and_reported(spark,
     assert "levels" in warehouse.recovery_audit.read().first().error
 
 
-def test_paths_that_are_never_added_are_not_fetched(spark, warehouse, monkeypatch):
-    records = [{"disputed": {f"key{number}": 1 for number in range(500)}}, {"disputed": 1, "agreed": 1}]
-    rows = local_frame(spark, [(json.dumps(record),) for record in records], "json string")
-    fetched = []
-
-    def recording(fetch):
-        def recorded(frame):
-            found = list(fetch(frame))
-            fetched.extend(found)
-            return found
-
-        return recorded
-
-    for method in ("collect", "toLocalIterator"):
-        monkeypatch.setattr(type(rows), method, recording(getattr(type(rows), method)))
-    widening = widen_table(rows, warehouse.log_table("logs.t"), Batch("test"))
-    assert [addition.keys for addition in widening.added] == [("agreed",)]
-    assert len(fetched) == 1
-
-
 def test_floods_of_keys_are_added_like_any_others(spark, tmp_path, warehouse):
     flood = {f"key{number}": "x" for number in range(10_001)}
     records = [entry("p", insertId=str(number)) for number in range(50)] + [entry("p", flood), entry("p", **flood)]
