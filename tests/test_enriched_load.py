@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from logloom.frames import local_frame
 from logloom.functions.entries import typed_entry
+from logloom.operators.joins import lookup
 from logloom.operators.parse import with_record
 from logloom.operators.validate import check_fit, check_rewritten
+from logloom.plans.load import backfill
 from logloom.queries.dataset import Dataset
 from logloom.schema import Schema
 from logloom.streaming.load import enrich_and_load
@@ -69,3 +71,17 @@ def test_the_stream_caches_no_copy_of_its_messages(spark, setting, tmp_path, war
         enrich_and_load(data.message_stream, data.projects, warehouse, table, data.declared, data.to_the_end)
     assert_loaded_or_kept(warehouse)
     assert not {"data", "json", "record"} & set(copies)
+
+
+def test_a_backfill_matches_its_messages_once_and_joins_one_text_each(spark, setting, tmp_path, warehouse, monkeypatch):
+    data, joined = dataset(spark, tmp_path), []
+
+    def recorded(rows, *arguments, **options):
+        joined.append(rows)
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr("logloom.operators.enrich.lookup", recorded)
+    with setting(BROADCAST, "-1"):
+        backfill(data.messages, data.projects, warehouse, warehouse.log_table(), data.declared)
+    assert_loaded_or_kept(warehouse)
+    assert [rows.where("data IS NOT NULL AND json IS NOT NULL").count() for rows in joined] == [0]
