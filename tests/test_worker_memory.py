@@ -7,6 +7,9 @@ import json
 import pyarrow as pa
 
 from logloom.functions import flatten
+from tests.support.build import failure, write_tables
+from tests.support.compare import QUERIES, assert_right
+from tests.support.inputs import Inputs
 
 
 def test_the_fields_held_at_once_do_not_grow_with_the_batch():
@@ -18,3 +21,17 @@ def test_the_fields_held_at_once_do_not_grow_with_the_batch():
         return max(part.nbytes for part in slices)
 
     assert largest_slice(10_000) < 1.1 * largest_slice(2_000) < 4 * 1024 * 1024
+
+
+def test_a_replay_needs_no_more_than_a_slice_of_shapes_at_once(spark, tmp_path, monkeypatch):
+    disputed = [failure(0, "d.t", 0, {"a": 1}), failure(1, "d.t", 0, {"a": True})]
+    later = [failure(n, "d.t", 6 * n, {"a": 1, "k" * 4000: n}) for n in range(2, 600)]
+    data, list_fields = Inputs(write_tables(tmp_path, failed_rows=disputed + later)), flatten._fields_of_slice
+
+    def within_a_slice(texts):
+        if texts.nbytes > 256 * 1024:
+            raise MemoryError(f"{texts.nbytes} bytes of shapes at once")
+        return list_fields(texts)
+
+    monkeypatch.setattr(flatten, "_fields_of_slice", within_a_slice)
+    assert_right("replay_rejected_rows", QUERIES["replay_rejected_rows"](spark, data.folder), data)
