@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
+import pytest
 
 from logloom.functions import flatten
 from tests.support.build import failure, write_tables
@@ -23,6 +24,21 @@ def test_the_fields_held_at_once_do_not_grow_with_the_batch():
     assert largest_slice(10_000) < 1.1 * largest_slice(2_000) < 4 * 1024 * 1024
 
 
+@pytest.mark.parametrize(
+    "inner",
+    ['{"a":' * 500 + "1" + "}" * 500, json.dumps({"k" * 2000: {f"c{n}": 1 for n in range(500)}})],
+    ids=["deep", "wide below a long key"],
+)
+def test_the_fields_held_at_once_do_not_grow_with_the_number_of_shapes_with_long_paths(inner):
+    def largest_slice(n_texts):
+        batch = pa.array([None, "{}", *(f'{{"key{n:02d}":{inner}}}' for n in range(n_texts)), None], pa.string())
+        slices = list(flatten._fields_of_batches(iter([batch])))
+        assert pa.concat_arrays(slices).equals(flatten._fields_of_slice(batch))
+        return max(part.nbytes for part in slices)
+
+    assert largest_slice(20) < 1.1 * largest_slice(5) < 8 * 1024 * 1024
+
+
 def test_a_replay_needs_no_more_than_a_slice_of_shapes_at_once(spark, tmp_path, monkeypatch):
     disputed = [failure(0, "d.t", 0, {"a": 1}), failure(1, "d.t", 0, {"a": True})]
     later = [failure(n, "d.t", 6 * n, {"a": 1, "k" * 4000: n}) for n in range(2, 600)]
