@@ -11,10 +11,10 @@ from logloom.plans.load import load_enriched
 from logloom.plans.widen import widen_table
 from logloom.queries.dataset import Dataset
 from logloom.sinks.tables import Batch
-from logloom.streaming.load import enrich_and_load
+from logloom.streaming.load import enrich_and_load, load_stream
 from logloom.streaming.runner import StreamOptions
 from tests.support.build import entry, message, write_tables
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -34,6 +34,11 @@ def run_enriched_load(data, warehouse):
     enrich_and_load(data.message_stream, data.projects, warehouse, warehouse.log_table(), data.declared, options)
 
 
+def run_load_with_recovery(data, warehouse):
+    options = StreamOptions(warehouse.checkpoint("job"))
+    load_stream(data.message_stream, warehouse, warehouse.log_table(), data.declared, options, recover=True)
+
+
 def audited(warehouse):
     return rows_of(warehouse.load_audit.read().select("n_received", "n_loaded", "n_refused"))
 
@@ -60,7 +65,30 @@ def test_stored_messages_are_read_again_only_for_refused_ones(spark, setting, tm
     assert warehouse.quarantine.has(batch) == (n_loaded < len(messages))
 
 
-@pytest.mark.parametrize(("run", "counts"), [(run_enriched_load, (11, 4, 7))])
+def test_a_load_with_recovery_neither_reads_its_table_nor_probes_for_refused_rows(spark, tmp_path, warehouse):
+    data, table = dataset(spark, tmp_path, MIXED), warehouse.log_table()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table, "read", stop)
+        patch.setattr(type(data.messages), "isEmpty", stop)
+        run_load_with_recovery(data, warehouse)
+
+    direct = [(message_id, "direct") for message_id in (1, 1, None, 3, 4)]
+    assert_same_rows(rows_of(table.read().select("source_id", "origin")), [*direct, (2, "recovered")])
+    reasons = ["type_conflict", "type_conflict", "bad_utf8", "bad_json", "bad_json"]
+    assert_same_rows(
+        rows_of(warehouse.quarantine.read().select("message_id", "data", "reason")),
+        [(row[0], row[-1], reason) for row, reason in zip(MISFITS + UNREADABLE, reasons)],
+    )
+    assert audited(warehouse) == [(11, 6, 5)]
+
+
+@pytest.mark.parametrize("run", [run_enriched_load, run_load_with_recovery])
+def test_an_empty_batch_is_audited(spark, tmp_path, warehouse, run):
+    run(dataset(spark, tmp_path, []), warehouse)
+    assert audited(warehouse) == [(0, 0, 0)] and warehouse.quarantine.batches() == []
+
+
+@pytest.mark.parametrize(("run", "counts"), [(run_enriched_load, (11, 4, 7)), (run_load_with_recovery, (11, 6, 5))])
 def test_a_retry_audits_the_rows_that_the_first_attempt_loaded(spark, tmp_path, warehouse, run, counts):
     data = dataset(spark, tmp_path, MIXED)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -70,7 +98,7 @@ def test_a_retry_audits_the_rows_that_the_first_attempt_loaded(spark, tmp_path,
     assert audited(warehouse) == [counts]
 
 
-@pytest.mark.parametrize("run", [run_enriched_load])
+@pytest.mark.parametrize("run", [run_enriched_load, run_load_with_recovery])
 def test_the_audit_fails_if_refused_rows_were_not_kept(spark, tmp_path, warehouse, monkeypatch, run):
     monkeypatch.setattr(warehouse.quarantine, "append", lambda *_, **__: False)
     with pytest.raises(Exception, match="do not add up"):
