enrich_stream_exactly_once: let the log's write stand for two extra jobs

Symptom: Each batch was counted only to save the ids it had delivered, and its enriched copy was opened again only to see whether anything had to be quarantined.
Evidence: For 520,533 messages these two jobs were 4 of 14 stages and 3 of the 8 cache scans in the plans. The input files were already read just once.
Fix: Writing the log reads the whole batch anyway, so it now saves the ids and counts the rows to quarantine. A retry that finds the log written still makes its own pass, so no id is forgotten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1297 -> 1218 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 5.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 5316 -> 5429 s, shuffle 19.61 -> 19.61 GB, spill 0.00 -> 0.00 GB, read 42.78 -> 25.92 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 655 -> 655 MB; with hot keys, at 1 GB of input CPU 1192 -> 1275 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -49,7 +49,11 @@ def enrich_stream(
         enriched = enrich(rows, projects() if snapshot is None else snapshot, constants, on_missing)
         publish_enriched(promote_attributes(enriched, attributes), warehouse, batch)
 
-    run_stream(first_deliveries(messages) if deduplicate else messages, handle, options, stateful=deduplicate)
+    def writes_log(batch: Batch) -> bool:
+        return not warehouse.enriched_log.has(batch)
+
+    stream = first_deliveries(messages) if deduplicate else messages
+    run_stream(stream, handle, options, stateful=deduplicate, reads_whole=writes_log)
 
 
 def enrich_stream_as_published(

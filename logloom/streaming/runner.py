@@ -44,6 +44,7 @@ def run_stream(
     stateful: bool = False,
     settle: Callable[[int], None] | None = None,
     delay_minutes: float = 0,
+    reads_whole: Callable[[Batch], bool] = lambda _: False,
 ) -> None:
     """Call `handle` on every micro-batch, and `settle` now and then or at the end of the input.
 
@@ -53,6 +54,8 @@ def run_stream(
 
     A batch is named after the query's id and its number. A retry has the same name, while a job
     that starts from a new checkpoint cannot collide with the batches of an earlier one.
+
+    Each batch of a `stateful` stream is first read through once, unless `reads_whole` says that `handle` will.
     """
     metadata = Folder(stream.sparkSession, options.checkpoint) / "metadata"
 
@@ -65,7 +68,8 @@ def run_stream(
             return
         # State is saved only by computing the whole batch, which a retry with its outputs in place would skip.
         with cached(rows):
-            rows.count()
+            if not reads_whole(batch):
+                rows.count()
             handle(rows, batch)
 
     def start(**trigger: object) -> StreamingQuery:

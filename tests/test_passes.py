@@ -11,9 +11,10 @@ from logloom.plans.load import load_enriched
 from logloom.plans.widen import widen_table
 from logloom.queries.dataset import Dataset
 from logloom.sinks.tables import Batch
+from logloom.streaming.enrich import enrich_stream
 from logloom.streaming.load import enrich_and_load, load_stream
 from logloom.streaming.runner import StreamOptions
-from tests.support.build import entry, message, write_tables
+from tests.support.build import add_file, entry, message, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 
 BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
@@ -39,6 +40,15 @@ def run_load_with_recovery(data, warehouse):
     load_stream(data.message_stream, warehouse, warehouse.log_table(), data.declared, options, recover=True)
 
 
+def run_without_repeats(data, warehouse):
+    options = StreamOptions(warehouse.checkpoint("job"))
+    enrich_stream(data.message_stream, data.projects, warehouse, options, deduplicate=True)
+
+
+def assert_ids(table, ids):
+    assert_same_rows(rows_of(table.read().select("message_id")), [(message_id,) for message_id in ids])
+
+
 def audited(warehouse):
     return rows_of(warehouse.load_audit.read().select("n_received", "n_loaded", "n_refused"))
 
@@ -104,3 +114,32 @@ def test_the_audit_fails_if_refused_rows_were_not_kept(spark, tmp_path, warehous
     with pytest.raises(Exception, match="do not add up"):
         run(dataset(spark, tmp_path, MIXED), warehouse)
     assert audited(warehouse) == []
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_first_deliveries_are_neither_counted_nor_probed(spark, setting, tmp_path, warehouse, broadcast_limit):
+    data = dataset(spark, tmp_path, (CLEAN + UNMATCHED + UNREADABLE) * 2)
+    with setting(BROADCAST, broadcast_limit), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(data.message_stream), "count", stop)
+        patch.setattr(type(data.message_stream), "isEmpty", stop)
+        run_without_repeats(data, warehouse)
+
+    assert_ids(warehouse.enriched_log, [1, 2, None])
+    assert_ids(warehouse.quarantine, [3, 4, 5, 6, 7])
+
+
+@pytest.mark.parametrize("stopped_after", [None, "enriched_log", "quarantine"])
+def test_ids_are_remembered_though_their_batch_logs_nothing(spark, tmp_path, warehouse, stopped_after):
+    data = dataset(spark, tmp_path, UNMATCHED + UNREADABLE)
+    if stopped_after:
+        output = getattr(warehouse, stopped_after)
+        append = output.append
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(output, "append", lambda *arguments, **options: stop(append(*arguments, **options)))
+            run_without_repeats(data, warehouse)
+    run_without_repeats(data, warehouse)
+
+    add_file(tmp_path, "log_messages", CLEAN + UNMATCHED + UNREADABLE)
+    run_without_repeats(data, warehouse)
+    assert_ids(warehouse.enriched_log, [1, 2, None])
+    assert_ids(warehouse.quarantine, [3, 4, 5, 6, 7])
